@@ -1,0 +1 @@
+"""One small runnable job per building block, each over whole extracts."""
