@@ -21,6 +21,12 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def describe(self, name: str) -> str:
+        """The path, files, bytes and time of change of an entry, to tell later whether it was replaced."""
+        content = self._system.getContentSummary(self._child(name))
+        changed = self._system.getFileStatus(self._child(name)).getModificationTime()
+        return f"{self.path}/{name} {content.getFileCount()} {content.getLength()} {changed}"
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

@@ -2,18 +2,18 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.columns import conform
 from starforge.operators.lookups import lookup
+from starforge.parallel import Once, concurrently
 from starforge.plans import dimensions, facts
 from starforge.plans.keys import BIGINT_KEYS, dense_keys, positional_keys
 from starforge.plans.prices import cpi_index
 from starforge.schema import DIMENSION_KEYS, table_specs
-from starforge.session import concurrently, materialize
+from starforge.session import materialize
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import TableStore
 from starforge.sources.extracts import Extracts
@@ -72,14 +72,10 @@ class BuiltStar(Star):
         super().__init__(extracts.spark, settings)
         self.extracts = extracts
         self._dense = dense
-        self._tables = dict(given or {})
-        self._locks = {name: Lock() for name in self.specs}
+        self._table = Once(lambda name: self._dimension(name) if name in DIMENSION_KEYS else self._fact(name), given)
 
     def __getitem__(self, name: str) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._tables:
-                self._tables[name] = self._dimension(name) if name in DIMENSION_KEYS else self._fact(name)
-            return self._tables[name]
+        return self._table(name)
 
     def dimensions_of(self, fact: str) -> dict[str, DataFrame]:
         return self.tables(*self.specs[fact].foreign_keys)
@@ -155,7 +151,10 @@ def draft_star(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
     return BuiltStar(Extracts(spark, source), settings, dense=False)
 
 
-def open_star(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> Star:
-    """The star for a report: read from `source` if that is a warehouse, else derived from its extracts."""
+def open_star(spark: SparkSession, source: str, settings: Settings = DEFAULTS, dense: bool = False) -> Star:
+    """The star for a report: read from `source` if that is a warehouse, else derived from its extracts.
+
+    A report that shows keys asks for `dense` ones.
+    """
     store = TableStore(spark, source)
-    return StoredStar(store, settings) if store.tables else draft_star(spark, source, settings)
+    return StoredStar(store, settings) if store.tables else BuiltStar(Extracts(spark, source), settings, dense)

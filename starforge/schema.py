@@ -15,6 +15,13 @@ DIMENSION_KEYS = {
 DIMENSIONS = tuple(DIMENSION_KEYS)
 FACTS = ("fact_order_item", "fact_payment", "fact_review")
 TABLES = DIMENSIONS + FACTS
+# The ids by which the extracts name the members of the three dimensions that have one.
+NATURAL_IDS = {"dim_customer": "customer_id", "dim_product": "product_id", "dim_seller": "seller_id"}
+
+
+def rejected_table(name: str) -> str:
+    """The table that keeps the rows rejected from table `name`."""
+    return f"rejected_{name}"
 
 
 @dataclass(frozen=True)

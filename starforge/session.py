@@ -1,17 +1,10 @@
-"""Session set-up, reliable checkpoints and side-by-side Spark actions."""
+"""Session set-up and reliable checkpoints."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Hashable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item", bound=Hashable)
-Result = TypeVar("Result")
-
 # Without this, Spark leaves a hot join key in one task whenever the next step groups by that key.
 FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -59,15 +52,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which outlives any executor."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def concurrently(
-    spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Run `task` on a handful of items at once, so that their Spark jobs share the cluster."""
-    items = list(items)
-    if len(items) < 2:
-        return {item: task(item) for item in items}
-    with ThreadPoolExecutor(len(items)) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(task), item) for item in items}
-    return {item: future.result() for item, future in futures.items()}

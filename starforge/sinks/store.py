@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from starforge.files import Folder
 from starforge.operators.columns import conform, stack
 from starforge.operators.dedup import keep_last
-from starforge.session import concurrently, prepare, scratch_folder
+from starforge.parallel import concurrently
+from starforge.session import prepare, scratch_folder
 
 # Upserts are kept as patches and merged while reading. One more than this rewrites the table instead.
 MAX_PATCHES = 8
@@ -70,9 +71,9 @@ class TableStore:
         return self.read(name)
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables in one commit, writing them side by side."""
+        """Replace several tables in one commit."""
         with self.change() as change:
-            concurrently(self.spark, lambda name: change.replace(name, tables[name]), tables)
+            change.replace_all(tables)
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
@@ -126,6 +127,10 @@ class Change:
         """Make `rows` the whole table, in one folder per value of `partition_by`."""
         self.tables[name] = _Table(dict(rows.dtypes), [self._write(name, rows, partition_by)], list(partition_by))
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, writing them side by side."""
+        concurrently(self.store.spark, lambda name: self.replace(name, tables[name]), tables)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name. Stored files stay as they are."""
         if name not in self.tables:
@@ -159,6 +164,11 @@ class Change:
         table = self.tables[name]
         self.replace(name, self.store._read(table), table.partition_by)
 
+    def add_column(self, name: str, column: str, kind: str) -> None:
+        """Give a table another column without touching its files. Stored rows read it as null."""
+        table = self.tables[name]
+        self.tables[name] = replace(table, types={**table.types, column: kind})
+
     def rename(self, name: str, new_name: str) -> None:
         self.tables[new_name] = self.tables.pop(name)
 

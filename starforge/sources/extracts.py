@@ -1,14 +1,14 @@
 """A folder of extracts, as Parquet tables or as landed files."""
 
 from collections.abc import Iterable
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.files import Folder
 from starforge.operators.dedup import keep_first, keep_last
-from starforge.session import concurrently, materialize, prepare
+from starforge.parallel import Once, concurrently
+from starforge.session import materialize, prepare
 from starforge.sources.landing import read_csv_extract, read_rate_answers
 from starforge.sources.layouts import LAYOUTS, ROW_NO, ExtractError, Layout
 
@@ -23,8 +23,7 @@ class Extracts:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = prepare(spark)
         self.folder = Folder(spark, folder)
-        self._opened: dict[str, DataFrame] = {}
-        self._locks = {name: Lock() for name in LAYOUTS}
+        self._table = Once(self._open)
 
     def __getitem__(self, name: str) -> DataFrame:
         """The extract with all of its declared columns."""
@@ -36,7 +35,7 @@ class Extracts:
 
     def open(self, *names: str) -> "Extracts":
         """List and inspect several extracts side by side, ahead of their use."""
-        concurrently(self.spark, self._table, [name for name in names if name not in self._opened])
+        concurrently(self.spark, self._table, names)
         return self
 
     def first_rows(self, name: str, key: str, *columns: str) -> DataFrame:
@@ -47,28 +46,29 @@ class Extracts:
         """`row_no` and `columns` of the last row per non-null `key`."""
         return keep_last(self.read(name, ROW_NO, key, *columns).where(F.isnotnull(key)), [key], ROW_NO)
 
+    def describe(self, *names: str) -> list[str]:
+        """Texts that change when one of these extracts is delivered anew."""
+        return [self.folder.describe(self._entry(name)) for name in names]
+
     def _require(self, name: str, columns: Iterable[str]) -> DataFrame:
         table = self._table(name)
         if missing := [column for column in columns if column not in table.columns]:
             raise ExtractError(f"{name} lacks the columns {missing}")
         return table
 
-    def _table(self, name: str) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._opened:
-                self._opened[name] = self._find(LAYOUTS[name])
-            return self._opened[name]
-
-    def _find(self, layout: Layout) -> DataFrame:
-        root = self.folder.path
-        if self.folder.has(f"{layout.name}.parquet"):
-            return read_parquet_extract(self.spark, f"{root}/{layout.name}.parquet", layout)
-        if layout.name == "fx_payloads" and self.folder.has(layout.name):
-            return read_rate_answers(self.spark, f"{root}/{layout.name}")
-        for entry in (f"{layout.name}.csv", layout.name):
+    def _entry(self, name: str) -> str:
+        for entry in (f"{name}.parquet", f"{name}.csv", name):
             if self.folder.has(entry):
-                return materialize(read_csv_extract(self.spark, f"{root}/{entry}", layout))
-        raise ExtractError(f"{root} holds no extract {layout.name}")
+                return entry
+        raise ExtractError(f"{self.folder.path} holds no extract {name}")
+
+    def _open(self, name: str) -> DataFrame:
+        path = f"{self.folder.path}/{self._entry(name)}"
+        if path.endswith(".parquet"):
+            return read_parquet_extract(self.spark, path, LAYOUTS[name])
+        if name == "fx_payloads":
+            return read_rate_answers(self.spark, path)
+        return materialize(read_csv_extract(self.spark, path, LAYOUTS[name]))
 
 
 def read_parquet_extract(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

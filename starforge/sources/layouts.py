@@ -88,4 +88,5 @@ LAYOUTS = {
     )
 }
 RAW_EXTRACTS = tuple(name for name, layout in LAYOUTS.items() if layout.ordered)
+WAREHOUSE_EXTRACTS = (*RAW_EXTRACTS, "category_translation", "inflation", "fx_payloads")
 ORDER_COLUMNS = list(LAYOUTS["raw_orders"].types)

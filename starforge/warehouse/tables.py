@@ -6,10 +6,10 @@ table as read back. Without a target it writes to a new folder under `spark.chec
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.parallel import concurrently
 from starforge.plans import prices
 from starforge.plans.star import BuiltStar
 from starforge.schema import table_specs
-from starforge.session import concurrently
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import TableStore
 from starforge.sources.extracts import Extracts
