@@ -5,7 +5,7 @@ sampled, so every later pass has to see the same ones. A range then only needs t
 before it, which is one number per partition.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,20 +26,22 @@ def add_surrogate_key(
 ) -> DataFrame:
     """Number the rows from `after` + 1 without gaps, as the first column. `order_by` must have no ties."""
     ranged = _into_ranges(rows, order_by)
-    before, row_count = _before_range(ranged, F.count("*"))
-    if after + row_count > _LARGEST_KEY[key_type]:
-        raise OverflowError(f"{name} would reach {after + row_count}, beyond {key_type}; use bigint keys")
-    key = before + F.expr(f"({_SLOT} & {PLACE_MASK}) + {after + 1}")
+    (starts,) = _range_starts(ranged, [F.count("*")])
+    if after + starts[-1] > _LARGEST_KEY[key_type]:
+        raise OverflowError(f"{name} would reach {after + starts[-1]}, beyond {key_type}; use bigint keys")
+    key = _of_own_range(starts) + F.expr(f"({_SLOT} & {PLACE_MASK}) + {after + 1}")
     return ranged.select(key.cast(key_type).alias(name), "*").drop(_SLOT)
 
 
-def add_running_total(rows: DataFrame, value: str, name: str, order_by: Sequence[Column | str]) -> DataFrame:
-    """Add the sum of the integer column `value` up to and including each row. `order_by` must have no ties."""
+def add_running_totals(rows: DataFrame, totals: Mapping[str, Column], order_by: Sequence[Column | str]) -> DataFrame:
+    """Add, by name, the sums of integer values up to and including each row. `order_by` must have no ties."""
     ranged = _into_ranges(rows, order_by)
-    amount = F.sum(F.coalesce(value, F.lit(0)))
-    before, _ = _before_range(ranged, amount)
+    sums = [F.sum(F.coalesce(value, F.lit(0))) for value in totals.values()]
     so_far = Window.partitionBy(_range()).orderBy(_SLOT).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.withColumn(name, before + amount.over(so_far)).drop(_SLOT)
+    starts = _range_starts(ranged, sums)
+    return ranged.withColumns(
+        {name: _of_own_range(start) + total.over(so_far) for name, total, start in zip(totals, sums, starts)}
+    ).drop(_SLOT)
 
 
 def count_before(rows: DataFrame, column: str, name: str, descending: bool = False) -> DataFrame:
@@ -49,7 +51,7 @@ def count_before(rows: DataFrame, column: str, name: str, descending: bool = Fal
     """
     counts = rows.groupBy(column).agg(F.count("*").alias("_rows"))
     order = F.desc(column) if descending else F.asc(column)
-    reached = add_running_total(counts, "_rows", name, [order])
+    reached = add_running_totals(counts, {name: F.col("_rows")}, [order])
     return reached.withColumn(name, F.col(name) - F.col("_rows")).drop("_rows")
 
 
@@ -61,10 +63,13 @@ def _range() -> Column:
     return F.expr(f"int(shiftright({_SLOT}, {PLACE_BITS}))")
 
 
-def _before_range(ranged: DataFrame, measure: Column) -> tuple[Column, int]:
-    """The `measure` of all ranges before a row's own, and that of all ranges together."""
-    sizes = dict(ranged.groupBy(_range()).agg(measure).collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
+def _range_starts(ranged: DataFrame, measures: Sequence[Column]) -> list[list[int]]:
+    """For each measure, its total before every range and, as the last entry, over all ranges."""
+    found = {row[0]: row[1:] for row in ranged.groupBy(_range()).agg(*measures).collect()}
+    ranges = [found.get(index, [0] * len(measures)) for index in range(max(found, default=0) + 1)]
+    return [list(accumulate(values, initial=0)) for values in zip(*ranges)]
+
+
+def _of_own_range(values: Sequence[int]) -> Column:
     # One text literal, folded into an array while planning, stays cheap with any number of partitions.
-    offsets = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
-    return F.get(offsets, _range()), starts[-1]
+    return F.get(F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>"), _range())

@@ -30,6 +30,15 @@ def densify(series: DataFrame, spine: DataFrame, on: str | list[str]) -> DataFra
     return spine.drop("first", "last").join(series, on, "left")
 
 
+def with_empty_periods(series: DataFrame, time: str, step: str, by: Sequence[str] = ()) -> DataFrame:
+    """Insert the missing steps between the first and last row of each series, with 0 in all other columns."""
+    following = F.lead(time).over(Window.partitionBy(*by).orderBy(time))
+    reach = series.withColumn("last", following).withColumnRenamed(time, "first")
+    periods = date_spine(reach.withColumn("last", F.expr(f"coalesce(date(last - INTERVAL {step}), first)")), time, step)
+    kept = (time, *by)
+    return periods.selectExpr(*(name if name in kept else f"IF({time} = first, {name}, 0) AS {name}" for name in series.columns))
+
+
 def so_far(order_by: str, by: Sequence[str] = ()) -> WindowSpec:
     """The rows of a series up to and including the current one."""
     return Window.partitionBy(*by).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)

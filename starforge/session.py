@@ -22,11 +22,16 @@ def build_session(name: str, options: dict[str, str] | None = None) -> SparkSess
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Let adaptive execution split every skewed join, unless the session says otherwise."""
-    if spark.conf.get(FORCE_SKEW_JOIN, None) is None:
-        spark.conf.set(FORCE_SKEW_JOIN, "true")
+    set_if_unset(spark, {FORCE_SKEW_JOIN: "true"})
     return spark
 
 
+def set_if_unset(spark: SparkSession, options: dict[str, str]) -> None:
+    for name, value in options.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only local mode may leave that unset."""
     context = spark.sparkContext
@@ -52,3 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which outlives any executor."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_out(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the checkpoint folder.
+
+    Loops need this form. A checkpoint keeps its plan's size estimate, which every join multiplies until
+    the number itself stalls the planner; a written table has its real size.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -140,20 +140,27 @@ class Change:
         self.tables[name] = replace(table, folders=[*table.folders, folder])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows, each replacing the stored row with its `key`. Keys must be unique and not null."""
+        """Insert rows, each replacing the stored row with its `key`. Keys must be unique and not null.
+
+        In a partitioned table a key must keep its partition; the partitions that `rows` touch are rewritten.
+        """
         if name not in self.tables:
             return self.replace(name, rows)
         table = self.tables[name]
+        rows = conform(rows, table.types)
         if table.partition_by:
-            raise ValueError(f"{name} is partitioned; replace its partitions instead")
-        patch = self._write(name, conform(rows, table.types))
-        self.tables[name] = replace(table, key=list(key), patches=[*table.patches, patch])
+            touched = [row[0] for row in rows.select(table.partition_by[0]).distinct().collect()]
+            merged = self.store._read(table).join(rows, list(key), "left_anti").unionByName(rows)
+            return self.replace_partitions(name, merged, touched)
+        self.tables[name] = replace(table, key=list(key), patches=[*table.patches, self._write(name, rows)])
         if len(table.patches) >= MAX_PATCHES:
             self.compact(name)
 
     def replace_partitions(self, name: str, rows: DataFrame, values: Sequence[object]) -> None:
         """Replace the partitions with these `values` of the first partition column by their share of `rows`."""
         table, chosen = self.tables[name], {str(value) for value in values}
+        if not chosen:
+            return
         rows = conform(rows, table.types).where(_among(table.partition_by[0], sorted(chosen)))
         folder = self._write(name, rows, table.partition_by)
         superseded = {old: sorted(chosen.union(table.superseded.get(old, ()))) for old in table.folders}

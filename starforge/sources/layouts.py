@@ -33,6 +33,11 @@ class Layout:
     def ordered(self) -> bool:
         return self.name.startswith("raw_")
 
+    @property
+    def schema(self) -> str:
+        types = {ROW_NO: "bigint", **self.types} if self.ordered else self.types
+        return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
     def bind(self, found: Sequence[str]) -> dict[str, int]:
         """The place among the `found` columns of each declared column that is there."""
         if not self.positional:

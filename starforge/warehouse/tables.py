@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.parallel import concurrently
 from starforge.plans import prices
 from starforge.plans.star import BuiltStar
-from starforge.schema import table_specs
+from starforge.schema import DIMENSIONS, FACTS
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import TableStore
 from starforge.sources.extracts import Extracts
@@ -20,30 +20,45 @@ UNREADABLE_ANSWERS = "fx_unreadable_answers"
 VALIDATED = "validated"
 
 
-def store_table(spark: SparkSession, name: str, source: str, target: str | None, settings: Settings) -> DataFrame:
-    """Build one of the ten tables and store it.
-
-    A fact is keyed by the dimensions stored at the target. Those that are not there yet are built and
-    stored in the same commit, so that its keys always resolve.
-    """
+def working_store(spark: SparkSession, target: str | None) -> TableStore:
+    """The store for tables as built. A validated warehouse is refused, as these writes skip validation."""
     store = TableStore(spark, target)
     if store.marks.get(VALIDATED):
-        raise ValueError(f"{store.root} is a validated warehouse; only a full refresh may replace its tables")
-    dimensions = table_specs()[name].foreign_keys
-    stored = {dimension: store.read(dimension) for dimension in dimensions if dimension in store}
-    star = BuiltStar(Extracts(spark, source), settings, dense=True, given=stored)
-    names = [name, *(dimension for dimension in dimensions if dimension not in stored)]
-    if "dim_fx" in names:
-        names.append(UNREADABLE_ANSWERS)
+        raise ValueError(f"{store.root} is a validated warehouse; only a full refresh may change its tables")
+    return store
 
-    def rows_of(table: str) -> DataFrame:
-        return unreadable_payloads(star.extracts["fx_payloads"]) if table == UNREADABLE_ANSWERS else star[table]
 
-    with store.change() as change:
-        concurrently(spark, lambda table: change.replace(table, rows_of(table)), names)
+def store_table(spark: SparkSession, name: str, source: str, target: str | None, settings: Settings) -> DataFrame:
+    """Build one of the ten tables and store it in place of an earlier run's."""
+    store = working_store(spark, target)
+    _build_into(store, Extracts(spark, source), settings, [name], by_month=False)
     return store.read(name)
 
 
+def store_missing(store: TableStore, extracts: Extracts, settings: Settings, *names: str) -> BuiltStar:
+    """Store those of the tables that are not stored yet, facts by month. Returns the star behind them."""
+    return _build_into(store, extracts, settings, [name for name in names if name not in store], by_month=True)
+
+
+def _build_into(store: TableStore, extracts: Extracts, settings: Settings, names: list[str], by_month: bool) -> BuiltStar:
+    """Facts are keyed by the stored dimensions. Absent ones join the same commit, so keys always resolve."""
+    kept = {name: store.read(name) for name in DIMENSIONS if name in store and name not in names}
+    star = BuiltStar(extracts, settings, dense=True, given=kept)
+    needed = {table for name in names for table in (name, *star.specs[name].foreign_keys)} - set(kept)
+    with store.change() as change:
+
+        def write(name: str) -> None:
+            if by_month and name in FACTS:
+                change.replace(name, star.attach_month(star[name]).select(*star.specs[name].columns, "month"), ["month"])
+            else:
+                change.replace(name, star[name])
+            if name == "dim_fx":
+                change.replace(UNREADABLE_ANSWERS, unreadable_payloads(extracts["fx_payloads"]))
+
+        concurrently(store.spark, write, sorted(needed))
+    return star
+
+
 def dim_customer(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
