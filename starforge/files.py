@@ -5,6 +5,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def new_folder(root: str, name: str) -> str:
+    """The path of an unused folder under `ROOT/NAME`."""
+    return f"{root}/{name}/{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder in local, HDFS or object storage."""
 

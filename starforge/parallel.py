@@ -8,17 +8,18 @@ from typing import Generic, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def concurrently(spark: SparkSession, task: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
-    """Run `task` for a handful of names at once, and return the results by name."""
-    names = list(names)
-    if len(names) < 2:
-        return {name: task(name) for name in names}
-    with ThreadPoolExecutor(len(names)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(task), name) for name in names}
-    return {name: future.result() for name, future in futures.items()}
+def concurrently(spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Run `task` for a handful of items at once, and return the results by item."""
+    items = list(items)
+    if len(items) < 2:
+        return {item: task(item) for item in items}
+    with ThreadPoolExecutor(len(items)) as pool:
+        futures = {item: pool.submit(inheritable_thread_target(spark)(task), item) for item in items}
+    return {item: future.result() for item, future in futures.items()}
 
 
 class Once(Generic[Result]):

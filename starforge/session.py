@@ -1,10 +1,11 @@
 """Session set-up and reliable checkpoints."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.files import new_folder
+
 # Without this, Spark leaves a hot join key in one task whenever the next step groups by that key.
 FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -50,7 +51,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder in shared storage, for output that the caller gave no place for."""
-    return f"{checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return new_folder(checkpoint_folder(spark), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ All tables are external: dropping one forgets its name and leaves its files.
 """
 
 import hashlib
-import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +17,6 @@ def database_for(folder: str) -> str:
     return f"starforge_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
 
 
-def new_folder(root: str, table: str) -> str:
-    """An unused folder for a table that is to start empty."""
-    return f"{root}/{table}/{uuid.uuid4().hex}"
-
-
 def create_database(spark: SparkSession, database: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(folder)}")
 

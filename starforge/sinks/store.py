@@ -123,6 +123,10 @@ class Change:
         self.tables = dict(store.tables)
         self.marks = dict(store.marks)
 
+    def read(self, name: str) -> DataFrame:
+        """A table with this change's writes in it."""
+        return self.store._read(self.tables[name])
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table, in one folder per value of `partition_by`."""
         self.tables[name] = _Table(dict(rows.dtypes), [self._write(name, rows, partition_by)], list(partition_by))
@@ -150,7 +154,7 @@ class Change:
         rows = conform(rows, table.types)
         if table.partition_by:
             touched = [row[0] for row in rows.select(table.partition_by[0]).distinct().collect()]
-            merged = self.store._read(table).join(rows, list(key), "left_anti").unionByName(rows)
+            merged = self.read(name).join(rows, list(key), "left_anti").unionByName(rows)
             return self.replace_partitions(name, merged, touched)
         self.tables[name] = replace(table, key=list(key), patches=[*table.patches, self._write(name, rows)])
         if len(table.patches) >= MAX_PATCHES:
@@ -168,8 +172,7 @@ class Change:
 
     def compact(self, name: str) -> None:
         """Rewrite a table into one folder of plain Parquet files."""
-        table = self.tables[name]
-        self.replace(name, self.store._read(table), table.partition_by)
+        self.replace(name, self.read(name), self.tables[name].partition_by)
 
     def add_column(self, name: str, column: str, kind: str) -> None:
         """Give a table another column without touching its files. Stored rows read it as null."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.files import new_folder
 from starforge.functions.text import csv_fields
 from starforge.operators.lookups import lookup
 from starforge.operators.numbering import add_surrogate_key
@@ -95,7 +96,7 @@ def append_conformed_orders(
     database = database or catalog.database_for(root)
     catalog.create_database(spark, database, root)
     catalog.drop_table(spark, database, "order_days")
-    catalog.create_table(spark, database, "order_days", ORDER_DAYS, catalog.new_folder(root, "order_days"))
+    catalog.create_table(spark, database, "order_days", ORDER_DAYS, new_folder(root, "order_days"))
     for batch in (extracts["raw_orders"], accepted_records(judge_records(extracts["order_files"]))):
         catalog.append_rows(batch, database, "order_days")
     return catalog.read_table(spark, database, "order_days")
