@@ -57,7 +57,7 @@ def month_number(day: Column | str) -> Column:
 
 
 def month_name(day: Column | str, names: Sequence[str] = MONTH_NAMES) -> Column:
-    return F.element_at(F.lit(list(names)), F.month(day))
+    return F.get(F.lit(list(names)), F.month(day) - 1)
 
 
 def quarter_label(day: Column | str) -> Column:

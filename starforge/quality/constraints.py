@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starforge.operators.columns import conform, labelled, stack
 from starforge.operators.lookups import lookup
 from starforge.parallel import Once, concurrently
-from starforge.plans.star import Star
+from starforge.plans.star import BuiltStar
 from starforge.schema import TableSpec
 from starforge.session import materialize
 
@@ -103,7 +103,7 @@ class Verdict:
 class Validation:
     """Judges each table of a star once, when it is first asked for."""
 
-    def __init__(self, star: Star) -> None:
+    def __init__(self, star: BuiltStar) -> None:
         self.star = star
         self.verdict = Once(self._judge)
 

@@ -1,17 +1,19 @@
 """Describe the extracts before a load, and the tables after it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.columns import labelled, stack
 from starforge.plans.star import build_star, open_star
-from starforge.quality.constraints import Validation, per_column
+from starforge.quality.constraints import per_column
 from starforge.schema import TABLES, TableSpec
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import TableStore
 from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import RAW_EXTRACTS, ROW_NO
-from starforge.warehouse.refresh import publish
+from starforge.warehouse.refresh import scratch_warehouse
 
 PREVIEW_ROWS = {
     "dim_customer": 5,
@@ -59,6 +61,10 @@ def profile_values(table: DataFrame, name: str) -> DataFrame:
     return labelled(whole.withColumn("max_length", longest_text).drop("kind"), table_name=name)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(table.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, table in tables.items())
+
+
 def preview(table: DataFrame, key: str, rows: int = 5) -> DataFrame:
     """The rows with the lowest keys. Each task keeps only its own best, so nothing is fully sorted."""
     return table.orderBy(key).limit(rows)
@@ -74,8 +80,7 @@ def profile_warehouse(spark: SparkSession, source: str, settings: Settings = DEF
     """Describe the columns of a stored warehouse. A folder of extracts is first loaded into a scratch one."""
     store = TableStore(spark, source)
     if not store.tables:
-        store = TableStore(spark)
-        publish(Validation(build_star(spark, source, settings)), store)
+        store = scratch_warehouse(build_star(spark, source, settings))
     return stack(profile(store.read(name), name) for name in TABLES)
 
 

@@ -11,7 +11,7 @@ from starforge.plans import prices
 from starforge.plans.star import BuiltStar
 from starforge.schema import DIMENSIONS, FACTS
 from starforge.settings import DEFAULTS, Settings
-from starforge.sinks.store import TableStore
+from starforge.sinks.store import Change, TableStore
 from starforge.sources.extracts import Extracts
 from starforge.sources.rates import parse_fx_payloads, unreadable_payloads
 
@@ -53,12 +53,17 @@ def _build_into(store: TableStore, extracts: Extracts, settings: Settings, names
             else:
                 change.replace(name, star[name])
             if name == "dim_fx":
-                change.replace(UNREADABLE_ANSWERS, unreadable_payloads(extracts["fx_payloads"]))
+                report_unreadable_answers(change, extracts)
 
         concurrently(store.spark, write, sorted(needed))
     return star
 
 
+def report_unreadable_answers(change: Change, extracts: Extracts) -> None:
+    """Keep the exchange-rate answers that gave no quotes, as filled days would otherwise hide them."""
+    change.replace(UNREADABLE_ANSWERS, unreadable_payloads(extracts["fx_payloads"]))
+
+
 def dim_customer(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
