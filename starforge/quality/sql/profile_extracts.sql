@@ -7,15 +7,13 @@ WITH records AS (
     UNION ALL SELECT 'raw_order_items', to_json(t) FROM (SELECT * EXCLUDE (row_no) FROM raw_order_items) t
     UNION ALL SELECT 'raw_payments', to_json(t) FROM (SELECT * EXCLUDE (row_no) FROM raw_payments) t
     UNION ALL SELECT 'raw_reviews', to_json(t) FROM (SELECT * EXCLUDE (row_no) FROM raw_reviews) t
-), repeats AS (
-    SELECT table_name, count(*) - count(DISTINCT cells::VARCHAR) AS repeated_rows FROM records GROUP BY ALL
 ), named AS (
-    SELECT table_name, column_name, json_extract_string(cells, '$.' || column_name) AS cell,
-           data_type = 'VARCHAR' AS is_text
-    FROM (SELECT *, unnest(json_keys(cells)) AS column_name FROM records)
-    JOIN information_schema.columns USING (table_name, column_name)
+    SELECT table_name, column_name, data_type, cells, json_extract_string(cells, '$.' || column_name) AS cell
+    FROM information_schema.columns LEFT JOIN records USING (table_name)
+    WHERE starts_with(table_name, 'raw_') AND column_name != 'row_no'
 )
-SELECT table_name, column_name, count(*) AS row_count, count(cell) AS non_null, count(DISTINCT cell) AS distinct_values,
-       (max(length(cell)) FILTER (is_text))::INT AS max_length, repeated_rows
-FROM named JOIN repeats USING (table_name)
+SELECT table_name, column_name, count(cells) AS row_count, count(cell) AS non_null,
+       count(DISTINCT cell) AS distinct_values, (max(length(cell)) FILTER (data_type = 'VARCHAR'))::INT AS max_length,
+       count(cells) - count(DISTINCT cells::VARCHAR) AS repeated_rows
+FROM named
 GROUP BY ALL
