@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.geo import distance_km, on_globe
 from starforge.operators.lookups import lookup
-from starforge.session import materialize
+from starforge.session import write_out
 from starforge.sources.extracts import Extracts
 
 ROUTE_EXTRACTS = ("raw_orders", "raw_order_items", "raw_customers", "raw_sellers", "raw_geolocation")
@@ -19,7 +19,7 @@ def with_route(rows: DataFrame, extracts: Extracts) -> DataFrame:
     A zip's place is the sketched median of its points, which is robust against strays and needs no sort.
     """
     points = extracts["raw_geolocation"].where(on_globe("lat", "lng"))
-    centres = materialize(
+    centres = write_out(
         points.groupBy("zip").agg(*(F.percentile_approx(axis, 0.5, _MEDIAN_ACCURACY).alias(axis) for axis in ("lat", "lng")))
     )
     for party in ("seller", "customer"):

@@ -13,7 +13,7 @@ from starforge.plans import dimensions, facts
 from starforge.plans.keys import BIGINT_KEYS, dense_keys, positional_keys
 from starforge.plans.prices import cpi_index
 from starforge.schema import DIMENSION_KEYS, table_specs
-from starforge.session import materialize
+from starforge.session import materialize, write_out
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import TableStore
 from starforge.sources.extracts import Extracts
@@ -105,7 +105,7 @@ class BuiltStar(Star):
             case "dim_product":
                 return dimensions.dim_product(source["raw_products"], source["category_translation"], keying)
             case "dim_order_status":
-                return dimensions.dim_order_status(source.read("raw_orders", "order_status"), keying)
+                return write_out(dimensions.dim_order_status(source.read("raw_orders", "order_status"), keying))
             case "dim_date":
                 reviews = source.read("raw_reviews", "review_creation_date")
                 days = dimensions.dim_date(source.read("raw_orders", PURCHASED), reviews, self.settings)

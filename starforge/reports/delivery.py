@@ -8,7 +8,7 @@ from starforge.operators.lookups import lookup
 from starforge.operators.series import so_far, with_empty_periods
 from starforge.plans.star import open_star
 from starforge.quality.places import distinct_points, median_centres
-from starforge.session import materialize
+from starforge.session import write_out
 from starforge.settings import DEFAULTS, Settings
 from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import DELIVERED, ESTIMATED, PURCHASED
@@ -45,7 +45,7 @@ def freight_by_distance(spark: SparkSession, source: str, settings: Settings = D
     """Freight and lateness by the distance between the centres of the seller's and the customer's zip."""
     star = open_star(spark, source, settings)
     locations = star["dim_location"].selectExpr("string(zip) AS zip", "latitude AS lat", "longitude AS lng")
-    centres = materialize(median_centres(distinct_points(locations)).drop("points"))
+    centres = write_out(median_centres(distinct_points(locations)).drop("points"))
     items = star.nominal_items()
     for party in ("seller", "customer"):
         places = lookup(star[f"dim_{party}"], centres, "zip").selectExpr(

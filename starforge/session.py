@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.files import new_folder
 
-# Without this, Spark leaves a hot join key in one task whenever the next step groups by that key.
-FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# What every job asks of adaptive execution, unless the session has its own value.
+JOIN_OPTIONS = {
+    # Without this, Spark leaves a hot join key in one task whenever the next step groups by that key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by bytes, and copies of one row compress so well that the default limits miss them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Sorting by text ids is most of a lookup's cost. Hash instead where every partition is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
+# These can only be chosen when a session starts.
 SESSION_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -22,8 +32,8 @@ def build_session(name: str, options: dict[str, str] | None = None) -> SparkSess
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Let adaptive execution split every skewed join, unless the session says otherwise."""
-    set_if_unset(spark, {FORCE_SKEW_JOIN: "true"})
+    """Give any session the join options that it has not set itself."""
+    set_if_unset(spark, JOIN_OPTIONS)
     return spark
 
 
@@ -63,8 +73,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def write_out(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the checkpoint folder.
 
-    Loops need this form. A checkpoint keeps its plan's size estimate, which every join multiplies until
-    the number itself stalls the planner; a written table has its real size.
+    A checkpoint keeps its plan's size estimate, while a written table has its real size. Use this for a
+    small table made from a large one, which Spark can then broadcast without shuffling the other side
+    first, and in loops, where joins multiply the estimate until the number itself stalls the planner.
     """
     folder = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
