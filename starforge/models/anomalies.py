@@ -10,16 +10,21 @@ from starforge.plans.star import Star, open_star
 from starforge.session import materialize
 from starforge.settings import DEFAULTS, Settings
 
+
+def _size(amount: str) -> str:
+    """SQL for an amount's order of magnitude. A negative amount counts as nothing, not as a vast ratio."""
+    return f"log1p(IF({amount} < 0, 0, {amount}))"
+
+
 # Each signal, and the least spread it is given, as several are the same for nearly all orders.
-# asinh grows like a logarithm but also takes zero and negative amounts.
 SIGNALS = {
     "price_for_product": ("price_gap", 0.25),
-    "bill": ("asinh(goods + freight)", 0.25),
-    "freight_share": ("asinh(freight) - asinh(goods)", 0.25),
-    "paid_against_bill": ("asinh(coalesce(paid, 0)) - asinh(goods + freight)", 0.5),
+    "bill": (_size("goods + freight"), 0.25),
+    "freight_share": (f"{_size('freight')} - {_size('goods')}", 0.25),
+    "paid_against_bill": (f"{_size('coalesce(paid, 0)')} - {_size('goods + freight')}", 0.5),
     "item_count": ("ln(nullif(items, 0))", 0.5),
     "payment_count": ("ln(nullif(payments, 0))", 0.5),
-    "installments": ("asinh(installments)", 0.5),
+    "installments": (_size("installments"), 0.5),
     "delay": ("delay_days", 3.0),
 }
 
@@ -57,7 +62,7 @@ def _order_measures(star: Star) -> DataFrame:
     usual = items.groupBy("product_sk").agg(F.percentile_approx("price_brl", 0.5, 100).alias("usual_price"))
     payments = star["fact_payment"].selectExpr("order_id", "value_brl", "installments", "1 AS payment")
     return stack([lookup(items, usual, "product_sk"), payments]).groupBy("order_id").agg(
-        F.expr("max(abs(asinh(price_brl) - asinh(usual_price))) AS price_gap"),
+        F.expr(f"max(abs({_size('price_brl')} - {_size('usual_price')})) AS price_gap"),
         F.sum("price_brl").alias("goods"),
         F.sum("freight_value").alias("freight"),
         F.sum("value_brl").alias("paid"),

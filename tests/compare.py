@@ -46,3 +46,8 @@ def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFra
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_same_table(result, run_sql(statement, folder))
+
+
+def files_under(folder: str) -> dict[Path, int]:
+    """Every data file below a folder, with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

@@ -115,6 +115,16 @@ def messy_extracts(seed: int) -> dict[str, list[tuple]]:
     contents = [market.order_file() for _ in range(24)]
     answers = [market.rate_answer() for _ in range(3)]
     answers += [None, "", "503", answers[0][:-1], answers[1] + " x", '{"error": 1}', '{"rates": []}', '{"rates": {}}']
+    requests = list(zip(market.sample(range(100), len(answers)), answers))
+    revisions = [
+        (100 + number, json.dumps({"rates": [{"effectiveDate": "2017-10-13", "mid": mid}]}))
+        for number, mid in enumerate((1.11, 1.19))
+    ]
+    files = [
+        (3 * number, datetime(2018, 1, market.randint(1, 5)), content)
+        for number, content in enumerate(contents + market.choices(contents, k=5))
+    ]
+    returns = "\n".join([",".join(ORDER_COLUMNS), *(f"o{number},,returned,,," for number in range(1, 20))])
     months = [(month, year) for year in (2016, 2017, 2018) for month in range(1, 13) if (month, year) != (4, 2017)]
     return {
         "raw_customers": market.extract(90, lambda: (market.id("c", 30), market.id("c", 150), *market.address())),
@@ -125,14 +135,11 @@ def messy_extracts(seed: int) -> dict[str, list[tuple]]:
         "raw_order_items": market.extract(400, market.item),
         "raw_payments": market.extract(200, market.payment),
         "raw_reviews": market.extract(200, market.review),
-        "order_files": [
-            (3 * number, datetime(2018, 1, market.randint(1, 5)), content)
-            for number, content in enumerate(contents + market.choices(contents, k=5))
-        ],
+        "order_files": [*files, (1, datetime(2018, 2, 1), returns)],
         "category_translation": [("toys", "toys_en"), ("tools", "e" * 101), ("unused", "unused_en")],
         "inflation": [
             (f"{month:02}/{year}", None if (month, year) == (9, 2016) else market.randint(-80, 130) / 100)
             for month, year in market.sample(months, len(months))
         ],
-        "fx_payloads": list(zip(market.sample(range(100), len(answers)), answers)),
+        "fx_payloads": requests + revisions,
     }
