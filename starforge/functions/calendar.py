@@ -70,19 +70,21 @@ def season(day: Column | str, names: Sequence[str] = SEASON_NAMES) -> Column:
 
 
 def _seconds(end: Column, start: Column) -> Column:
-    return (end - start).cast("decimal(18,6)")
+    return (end - start).cast("decimal(18,6)").cast("double")
 
 
 def floor_days(end: Column, start: Column) -> Column:
     """Whole 24-hour days from `start` to `end`, floored: an hour early is -1, 23 hours late is 0."""
-    return F.floor(_seconds(end, start) / 86400).cast("int")
+    gap = end - start
+    truncated = F.extract(F.lit("DAY"), gap)
+    return truncated - (gap < F.make_dt_interval(truncated)).cast("int")
 
 
 def elapsed_days(end: Column, start: Column) -> Column:
     """24-hour days from `start` to `end`, with their fraction."""
-    return _seconds(end, start).cast("double") / 86400
+    return _seconds(end, start) / 86400
 
 
 def elapsed_hours(end: Column, start: Column) -> Column:
     """Hours from `start` to `end`, to two places."""
-    return round2(_seconds(end, start).cast("double") / 3600)
+    return round2(_seconds(end, start) / 3600)

@@ -25,9 +25,9 @@ def growth_factor(percent: Column) -> Column:
     return 1 + percent / 100
 
 
-def real_price(price: Column, index: Column, base: Column) -> Column:
-    """A price paid at price level `index`, restated at price level `base`."""
-    return convert(price, F.try_divide(base, index))
+def uplift(index: Column, base: Column) -> Column:
+    """The rate that converts a price paid at price level `index` to price level `base`."""
+    return F.try_divide(base, index)
 
 
 def cents(amount: Column | str) -> Column:

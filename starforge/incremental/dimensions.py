@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.incremental.deliveries import continue_keys, in_halves, in_parts, merge_in_order, not_stored
 from starforge.operators.columns import labelled, stack
+from starforge.operators.dedup import dedup_rows
 from starforge.operators.lookups import ADDRESS, lookup
 from starforge.operators.sequences import add_neighbours, hot_keys
 from starforge.parallel import concurrently
@@ -39,7 +40,8 @@ def dim_customer_incremental(
 def append_customers(change: Change, customers: DataFrame, delivery: int, key_type: str = "int") -> None:
     """Append the addresses that are not stored yet, under the next keys."""
     store, table = change.store, "dim_customer"
-    new = not_stored(store, table, addresses(customers, "customer_id"), ["customer_id", *ADDRESS])
+    distinct = dedup_rows(addresses(customers, "customer_id"), ROW_NO)
+    new = not_stored(store, table, distinct, ["customer_id", *ADDRESS])
     keyed = continue_keys(store, table, new, "customer_sk", [ROW_NO], key_type)
     change.append(table, keyed.drop(ROW_NO).withColumn("delivery", F.lit(delivery)))
 

@@ -13,49 +13,44 @@ from pyspark.sql import functions as F
 _BLOCK_BITS = (16, 24)
 
 
-def forward_fill(rows: DataFrame, columns: Sequence[str], position: str, by: Sequence[str] = ()) -> DataFrame:
+def forward_fill(rows: DataFrame, column: str, position: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace each null with the last non-null value before it in its `by` group."""
-    return _fill(rows, columns, position, by, backward=False)
+    earlier = add_last_before(rows, column, "_earlier", position, by)
+    return earlier.withColumn(column, F.coalesce(column, "_earlier")).drop("_earlier")
 
 
-def backward_fill(rows: DataFrame, columns: Sequence[str], position: str, by: Sequence[str] = ()) -> DataFrame:
+def backward_fill(rows: DataFrame, column: str, position: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace each null with the next non-null value after it in its `by` group."""
-    return _fill(rows, columns, position, by, backward=True)
+    mirrored = rows.withColumn("_mirrored", F.bitwise_not(position))
+    return forward_fill(mirrored, column, "_mirrored", by).drop("_mirrored")
 
 
-def add_last_before(rows: DataFrame, column: str, name: str, position: str) -> DataFrame:
-    """Add the last non-null value of `column` among the rows strictly before each row."""
-    return _inherit(rows, {column: name}, position, (), False, _BLOCK_BITS)
-
-
-def _fill(rows: DataFrame, columns: Sequence[str], position: str, by: Sequence[str], backward: bool) -> DataFrame:
-    names = {column: f"_near_{column}" for column in columns}
-    near = _inherit(rows, names, position, by, backward, _BLOCK_BITS)
-    return near.withColumns({column: F.coalesce(column, names[column]) for column in columns}).select(rows.columns)
-
-
-def _inherit(
-    rows: DataFrame, names: dict[str, str], position: str, by: Sequence[str], backward: bool, bits: Sequence[int]
+def add_last_before(
+    rows: DataFrame, column: str, name: str, position: str, by: Sequence[str] = (), otherwise: str | None = None
 ) -> DataFrame:
-    """Add, under `names[column]`, each column's nearest non-null value on one side of the row."""
-    order = F.desc(position) if backward else F.asc(position)
-
-    def within(frame: DataFrame, *group: str) -> DataFrame:
-        passed = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return frame.withColumns({name: F.last(column, True).over(passed) for column, name in names.items()})
-
-    if not bits:
-        return within(rows, *by)
-
-    block, place = f"_block_{len(bits)}", f"_place_{len(bits)}"
-    # Structs compare their null fields as equal, so a null group finds its blocks too.
-    blocked = rows.withColumn(block, F.shiftright(position, bits[0])).withColumn(place, F.struct(*by, block))
-    pick = F.min_by if backward else F.max_by
-    ends = blocked.groupBy(*by, block).agg(
-        *(pick(column, F.when(F.isnotnull(column), F.col(position))).alias(column) for column in names)
-    )
-    outer = {column: f"{block}_{column}" for column in names}
-    inherited = _inherit(ends, outer, block, by, backward, bits[1:])
-    inherited = inherited.select(F.struct(*by, block).alias(place), *outer.values())
-    merged = {name: F.coalesce(name, outer[column]) for column, name in names.items()}
-    return within(blocked, place).join(inherited, place).withColumns(merged).drop(block, place, *outer.values())
+    """Add, as `name`, the last non-null value of `column` among the rows strictly before each row.
+
+    Rows without one get the group's first non-null value of the column `otherwise`, if that is given.
+    """
+
+    def inherit(level: DataFrame, place: str, result: str, bits: Sequence[int]) -> DataFrame:
+        before = Window.orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+        if not bits:
+            value = F.last(column, True).over(before.partitionBy(*by))
+            whole = before.partitionBy(*by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            fallback = F.first(otherwise, True).over(whole) if otherwise else F.lit(None)
+            return level.withColumn(result, F.coalesce(value, fallback))
+
+        block, number, inherited = (f"_{role}_{len(bits)}" for role in ("block", "number", "inherited"))
+        # Structs compare their null fields as equal, so a null group finds its blocks too.
+        blocked = level.withColumn(block, F.struct(*by, F.shiftright(place, bits[0]).alias(number)))
+        edges = [f"max_by({column}, {place}) FILTER (WHERE {column} IS NOT NULL) AS {column}"]
+        if otherwise:
+            edges.append(f"min_by({otherwise}, {place}) FILTER (WHERE {otherwise} IS NOT NULL) AS {otherwise}")
+        ends = blocked.groupBy(*by, F.col(block)[number].alias(number)).agg(*map(F.expr, edges))
+        starts = inherit(ends, number, inherited, bits[1:]).select(F.struct(*by, number).alias(block), inherited)
+        inside = blocked.withColumn(result, F.last(column, True).over(before.partitionBy(block)))
+        joined = inside.join(starts, block, "left")
+        return joined.withColumn(result, F.coalesce(result, inherited)).drop(block, inherited)
+
+    return inherit(rows, position, name, _BLOCK_BITS)

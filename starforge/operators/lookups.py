@@ -60,8 +60,8 @@ def lookup_rate(rows: DataFrame, time: str, dim_fx: DataFrame, how: str = "inner
 
 
 def lookup_cpi(rows: DataFrame, time: str, cpi: DataFrame) -> DataFrame:
-    """Add the `cpi` of the month of `time`, null where the index has none."""
-    months = F.broadcast(cpi.selectExpr("month AS _month", "cpi"))
+    """Add the `cpi` and `base` of the month of `time`, null where the index lacks that month."""
+    months = F.broadcast(cpi.selectExpr("month AS _month", "cpi", "base"))
     return rows.join(months, month_of(time) == F.col("_month"), "left").drop("_month")
 
 

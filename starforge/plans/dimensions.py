@@ -1,7 +1,8 @@
 """The seven dimensions.
 
 Customers, products, locations and sellers are deduplicated as whole rows, so one id with two addresses
-keeps two rows. Their keys follow the order in which the rows first appear in the extract.
+keeps two rows. Their keys follow the order in which the rows first appear in the extract. Without
+`distinct` the repeats stay, which saves a shuffle for a reader that only wants each id's lowest key.
 """
 
 from pyspark.sql import DataFrame
@@ -17,8 +18,8 @@ from starforge.sources.layouts import PRODUCT_SIZES, PURCHASED, ROW_NO
 
 
 def addresses(accounts: DataFrame, account_id: str) -> DataFrame:
-    """The distinct addresses of customers or sellers, with the zip as text."""
-    return dedup_rows(accounts.selectExpr(account_id, "string(zip) AS zip", "city", "state", ROW_NO), ROW_NO)
+    """The address in each row of customers or sellers, with the zip as text."""
+    return accounts.selectExpr(account_id, "string(zip) AS zip", "city", "state", ROW_NO)
 
 
 def map_points(geolocation: DataFrame) -> DataFrame:
@@ -28,27 +29,39 @@ def map_points(geolocation: DataFrame) -> DataFrame:
 
 def translate_category(rows: DataFrame, translation: DataFrame) -> DataFrame:
     """Add `category_en` to rows with a `category`; null where it has no translation."""
-    names = translation.selectExpr("product_category_name AS category", "product_category_name_english AS category_en")
+    # Grouping shows Catalyst that a category has one name, so it drops the join where no one reads it.
+    names = translation.groupBy(F.expr("product_category_name AS category")).agg(
+        F.min("product_category_name_english").alias("category_en")
+    )
     return rows.join(names, "category", "left")
 
 
-def dim_customer(customers: DataFrame, keying: Keying = INT_KEYS) -> DataFrame:
-    return keying(addresses(customers, "customer_id"), "customer_sk", [ROW_NO]).drop(ROW_NO)
+def _listed(rows: DataFrame, key: str, keying: Keying, distinct: bool) -> DataFrame:
+    return keying(dedup_rows(rows, ROW_NO) if distinct else rows, key, [ROW_NO]).drop(ROW_NO)
+
+
+def dim_customer(customers: DataFrame, keying: Keying = INT_KEYS, distinct: bool = True) -> DataFrame:
+    """Account addresses. The person behind an account is left out first, so it makes no second row."""
+    return _listed(addresses(customers, "customer_id"), "customer_sk", keying, distinct)
 
 
-def dim_seller(sellers: DataFrame, keying: Keying = INT_KEYS) -> DataFrame:
-    return keying(addresses(sellers, "seller_id"), "seller_sk", [ROW_NO]).drop(ROW_NO)
+def dim_seller(sellers: DataFrame, keying: Keying = INT_KEYS, distinct: bool = True) -> DataFrame:
+    """Seller addresses."""
+    return _listed(addresses(sellers, "seller_id"), "seller_sk", keying, distinct)
 
 
-def dim_location(geolocation: DataFrame, keying: Keying = INT_KEYS) -> DataFrame:
-    return keying(dedup_rows(map_points(geolocation), ROW_NO), "geo_sk", [ROW_NO]).drop(ROW_NO)
+def dim_location(geolocation: DataFrame, keying: Keying = INT_KEYS, distinct: bool = True) -> DataFrame:
+    """Map points, unchecked and unrounded, so a zip keeps all its points and spellings."""
+    return _listed(map_points(geolocation), "geo_sk", keying, distinct)
 
 
-def dim_product(products: DataFrame, translation: DataFrame, keying: Keying = INT_KEYS) -> DataFrame:
+def dim_product(
+    products: DataFrame, translation: DataFrame, keying: Keying = INT_KEYS, distinct: bool = True
+) -> DataFrame:
     """Products by category and size. Rows that differ only in their listing's texts or photos collapse."""
-    listed = products.selectExpr("product_id", "product_category_name AS category", *PRODUCT_SIZES, ROW_NO)
-    keyed = keying(translate_category(dedup_rows(listed, ROW_NO), translation), "product_sk", [ROW_NO])
-    return keyed.selectExpr("product_sk", "product_id", "category", "category_en", *PRODUCT_SIZES)
+    rows = products.selectExpr("product_id", "product_category_name AS category", *PRODUCT_SIZES, ROW_NO)
+    translated = translate_category(_listed(rows, "product_sk", keying, distinct), translation)
+    return translated.selectExpr("product_sk", "product_id", "category", "category_en", *PRODUCT_SIZES)
 
 
 def dim_order_status(orders: DataFrame, keying: Keying = INT_KEYS) -> DataFrame:

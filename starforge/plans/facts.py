@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.calendar import elapsed_hours
 from starforge.functions.delivery import delivery_measures
-from starforge.functions.money import convert, real_price, round2
+from starforge.functions.money import convert, round2, uplift
 from starforge.operators.dedup import dedup_rows, keep_first
 from starforge.operators.filling import add_last_before
 from starforge.operators.lookups import (
@@ -55,9 +55,8 @@ def fact_order_item(
     if settings.cpi_fill == "month":
         matched = _match_items(items, orders, dims, gapless_cpi(cpi, settings.rate_start, settings.rate_end), settings)
     else:
-        matched = _borrow_missing_cpi(_match_items(items, orders, dims, cpi, settings))
-    base = cpi.agg(F.max("base")).scalar()
-    lines = _first_lines(matched).withColumn("price_brl_real", real_price(F.col("price_brl"), F.col("cpi"), base))
+        matched = _borrow_missing_uplift(_match_items(items, orders, dims, cpi, settings))
+    lines = _first_lines(matched).withColumn("price_brl_real", convert(F.col("price_brl"), F.col("uplift")))
     return _keyed(lines, "fact_order_item", [ROW_NO], keying)
 
 
@@ -80,8 +79,8 @@ def _match_items(
 def _item_headers(orders: DataFrame, dims: Dimensions, cpi: DataFrame | None, settings: Settings) -> DataFrame:
     """Per order, the keys and delivery measures of its first row that matches every dimension.
 
-    With a price index there are also that row's `cpi`, and the `first_cpi` and `last_cpi` that any of
-    the order's matching rows has.
+    With a price index there are also that row's `uplift`, and the `first_uplift` and `last_uplift` that
+    any of the order's matching rows has.
     """
     located = lookup_location(dims["dim_customer"], dims["dim_location"])
     buyers = keep_first(located.select("customer_id", "customer_sk", "geo_sk"), ["customer_id"], "customer_sk")
@@ -91,28 +90,28 @@ def _item_headers(orders: DataFrame, dims: Dimensions, cpi: DataFrame | None, se
     columns = ["customer_sk", "geo_sk", "status_sk", "time_sk", "fx_sk", "rate", *measures]
     picks = [f"min_by({name}, {ROW_NO}) AS {name}" for name in columns]
     if cpi is not None:
-        rows = lookup_cpi(rows, PURCHASED, cpi)
+        rows = lookup_cpi(rows, PURCHASED, cpi).withColumn("uplift", uplift(F.col("cpi"), F.col("base")))
         picks += [
-            f"min_by(cpi, {ROW_NO}) AS cpi",
-            f"min_by(cpi, {ROW_NO}) FILTER (WHERE cpi IS NOT NULL) AS first_cpi",
-            f"max_by(cpi, {ROW_NO}) FILTER (WHERE cpi IS NOT NULL) AS last_cpi",
+            f"min_by(uplift, {ROW_NO}) AS uplift",
+            f"min_by(uplift, {ROW_NO}) FILTER (WHERE uplift IS NOT NULL) AS first_uplift",
+            f"max_by(uplift, {ROW_NO}) FILTER (WHERE uplift IS NOT NULL) AS last_uplift",
         ]
     return rows.groupBy("order_id").agg(*map(F.expr, picks))
 
 
-def _borrow_missing_cpi(matched: DataFrame) -> DataFrame:
-    """Give an item without a `cpi` the last one before it in the extract, else the very first one.
+def _borrow_missing_uplift(matched: DataFrame) -> DataFrame:
+    """Give an item whose month has no index the last `uplift` before it in the extract, else the very first.
 
-    Lines that are dropped later as repeats lend their index too. Only the items that borrow travel
-    through the shuffle in full; the others send their position and index.
+    Lines that are dropped later as repeats lend theirs too. Only the items that borrow travel through
+    the shuffle in full; the others send their position and uplift.
     """
     matched = materialize(matched)
-    columns = [name for name in matched.columns if name not in ("cpi", "first_cpi", "last_cpi")]
-    borrower = f"IF(cpi IS NULL, struct({', '.join(columns)}), NULL) AS borrower"
-    lent = add_last_before(matched.selectExpr(ROW_NO, "last_cpi", borrower), "last_cpi", "earlier", ROW_NO)
-    very_first = matched.where("first_cpi IS NOT NULL").agg(F.min_by("first_cpi", ROW_NO)).scalar()
-    filled = lent.where("borrower IS NOT NULL").select("borrower.*", F.coalesce("earlier", very_first).alias("cpi"))
-    return matched.where("cpi IS NOT NULL").drop("first_cpi", "last_cpi").unionByName(filled)
+    own = matched.drop("first_uplift", "last_uplift")
+    borrower = f"IF(uplift IS NULL, struct({', '.join(own.drop('uplift').columns)}), NULL) AS borrower"
+    stream = matched.selectExpr(ROW_NO, "first_uplift", "last_uplift", borrower)
+    lent = add_last_before(stream, "last_uplift", "uplift", ROW_NO, otherwise="first_uplift")
+    filled = lent.where("borrower IS NOT NULL").select("borrower.*", "uplift")
+    return own.where("uplift IS NOT NULL").unionByName(filled)
 
 
 def _first_lines(matched: DataFrame) -> DataFrame:
@@ -142,7 +141,9 @@ def rounded_payments(payments: DataFrame) -> DataFrame:
 
 def payment_headers(orders: DataFrame, dims: Dimensions) -> DataFrame:
     """Each order's distinct customer rows and purchase days, with the first `order_row_no` behind them."""
-    days = orders.selectExpr("order_id", "customer_id", f"date({PURCHASED}) AS {PURCHASED}", f"{ROW_NO} AS order_row_no")
+    days = orders.selectExpr(
+        "order_id", "customer_id", f"date({PURCHASED}) AS {PURCHASED}", f"{ROW_NO} AS order_row_no"
+    )
     rows = lookup_key(dedup_rows(days, "order_row_no"), dims["dim_customer"], "customer_id", "customer_sk")
     return _on_purchase_day(rows, dims).drop("customer_id", PURCHASED)
 
@@ -169,9 +170,10 @@ def fact_review(reviews: DataFrame, orders: DataFrame, dims: Dimensions, keying:
     dated = lookup_date_key(reviews, "review_creation_date", dims["dim_date"]).select(
         ROW_NO, "review_id", "order_id", "time_sk", F.expr("review_score AS score"), hours.alias("response_hours")
     )
-    counted = headers.join(dated.groupBy("order_id").agg(F.count("review_id").alias("reviews")), "order_id")
+    counted = headers.join(dated.groupBy("order_id").agg(F.count("review_id").alias("reviews")), "order_id", "left")
     counted = counted.selectExpr("order_id", "customer_sk", "reviews * combinations AS order_review_count")
-    return _keyed(keep_first(lookup(dated, counted, "order_id"), ["review_id"], ROW_NO), "fact_review", [ROW_NO], keying)
+    first = keep_first(lookup(dated, counted, "order_id"), ["review_id"], ROW_NO)
+    return _keyed(first, "fact_review", [ROW_NO], keying)
 
 
 def _on_purchase_day(orders: DataFrame, dims: Dimensions) -> DataFrame:

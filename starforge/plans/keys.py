@@ -1,4 +1,4 @@
-"""The two ways in which a built table gets its key."""
+"""The ways in which a built table gets its key."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -27,5 +27,10 @@ def positional_keys(rows: DataFrame, name: str, order_by: Sequence[str]) -> Data
     return rows.select(key.alias(name), "*")
 
 
+def arbitrary_keys(rows: DataFrame, name: str, _order_by: Sequence[str]) -> DataFrame:
+    """Unique numbers in no order. They can differ between evaluations, so the rows must be written out."""
+    return rows.select(F.monotonically_increasing_id().alias(name), "*")
+
+
 INT_KEYS = dense_keys("int")
 BIGINT_KEYS = dense_keys("bigint")

@@ -10,7 +10,7 @@ from starforge.operators.columns import conform
 from starforge.operators.lookups import lookup
 from starforge.parallel import Once, concurrently
 from starforge.plans import dimensions, facts
-from starforge.plans.keys import BIGINT_KEYS, dense_keys, positional_keys
+from starforge.plans.keys import Keying, arbitrary_keys, dense_keys, positional_keys
 from starforge.plans.prices import cpi_index
 from starforge.schema import DIMENSION_KEYS, table_specs
 from starforge.session import materialize, write_out
@@ -23,6 +23,13 @@ from starforge.sources.rates import parse_fx_payloads
 # These have one row per day, so the calendar bounds them and they are safe to broadcast.
 CALENDAR_DIMENSIONS = ("dim_date", "dim_fx")
 
+# The dimensions that list the distinct rows of an extract, with their builders and what those read.
+_LISTED = {
+    "dim_customer": (dimensions.dim_customer, ["raw_customers"]),
+    "dim_seller": (dimensions.dim_seller, ["raw_sellers"]),
+    "dim_location": (dimensions.dim_location, ["raw_geolocation"]),
+    "dim_product": (dimensions.dim_product, ["raw_products", "category_translation"]),
+}
 _REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp")
 
 
@@ -42,6 +49,10 @@ class Star(ABC):
         """Several tables, prepared side by side."""
         return concurrently(self.spark, self.__getitem__, names)
 
+    def members(self, dimension: str) -> DataFrame:
+        """A dimension for lookups. It may also hold repeats of its rows, under higher keys that no fact uses."""
+        return self[dimension]
+
     def nominal_items(self) -> DataFrame:
         """The item fact for readers that need neither its key nor `price_brl_real`."""
         return self["fact_order_item"].drop("order_item_sk", "price_brl_real")
@@ -49,83 +60,93 @@ class Star(ABC):
     def attach(self, rows: DataFrame, dimension: str, *columns: str) -> DataFrame:
         """Add columns, or SQL expressions over them, from the dimension row that each row's key names."""
         key = DIMENSION_KEYS[dimension]
-        attributes = self[dimension].selectExpr(key, *columns)
+        attributes = self.members(dimension).selectExpr(key, *columns)
         if dimension in CALENDAR_DIMENSIONS:
             return rows.join(F.broadcast(attributes), key)
         return lookup(rows, attributes, key)
 
     def attach_month(self, rows: DataFrame) -> DataFrame:
-        """Add `month`, the first day of the month of each row's `time_sk`."""
-        return self.attach(rows, "dim_date", "trunc(date, 'month') AS month")
+        """Add `month`, the first day of the month of each row's `time_sk`, as the last column."""
+        return self.attach(rows, "dim_date", "trunc(date, 'month') AS month").selectExpr(*rows.columns, "month")
 
 
 class BuiltStar(Star):
-    """Builds each table from the extracts when it is first asked for, and only once.
+    """Builds each table from the extracts at its first use, once, under the dense keys that get stored.
 
-    With `dense` keys every table is checkpointed as it is built; without, tables are lazy plans under
-    positional keys. Tables in `given` are taken as they are, and facts are keyed by them.
+    Tables in `given` are taken as they are, and facts are keyed by them.
     """
 
     def __init__(
-        self, extracts: Extracts, settings: Settings, dense: bool, given: Mapping[str, DataFrame] | None = None
+        self, extracts: Extracts, settings: Settings = DEFAULTS, given: Mapping[str, DataFrame] | None = None
     ) -> None:
         super().__init__(extracts.spark, settings)
         self.extracts = extracts
-        self._dense = dense
-        self._table = Once(lambda name: self._dimension(name) if name in DIMENSION_KEYS else self._fact(name), given)
+        self._table = Once(self._build, given)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._table(name)
 
-    def dimensions_of(self, fact: str) -> dict[str, DataFrame]:
-        return self.tables(*self.specs[fact].foreign_keys)
-
     def nominal_items(self) -> DataFrame:
-        dims = self.dimensions_of("fact_order_item")
-        return facts.nominal_items(self.extracts["raw_order_items"], self.extracts["raw_orders"], dims, self.settings)
+        return facts.nominal_items(*self._item_inputs(), self.settings)
 
     def payment_headers(self) -> DataFrame:
         """The order side of the payment fact, for loads that bring their own payments."""
-        dims = self.dimensions_of("fact_payment")
-        return facts.payment_headers(self._orders(PURCHASED), dims)
+        return facts.payment_headers(self._orders(PURCHASED), self._dimensions_of("fact_payment"))
 
-    def _orders(self, *columns: str) -> DataFrame:
-        return self.extracts.read("raw_orders", ROW_NO, "order_id", "customer_id", *columns)
+    def _keying(self, name: str) -> Keying:
+        return dense_keys(self.specs[name].fields[0].built_type)
 
-    def _dimension(self, name: str) -> DataFrame:
-        source = self.extracts
-        keying = dense_keys(self.settings.key_type) if self._dense else positional_keys
+    def _build(self, name: str) -> DataFrame:
+        """The three small dimensions come from large scans and are joined often, so they are computed at once."""
+        source, keying = self.extracts, self._keying(name)
         match name:
-            case "dim_customer":
-                return dimensions.dim_customer(source["raw_customers"], keying)
-            case "dim_seller":
-                return dimensions.dim_seller(source["raw_sellers"], keying)
-            case "dim_location":
-                return dimensions.dim_location(source["raw_geolocation"], keying)
-            case "dim_product":
-                return dimensions.dim_product(source["raw_products"], source["category_translation"], keying)
             case "dim_order_status":
                 return write_out(dimensions.dim_order_status(source.read("raw_orders", "order_status"), keying))
             case "dim_date":
-                reviews = source.read("raw_reviews", "review_creation_date")
-                days = dimensions.dim_date(source.read("raw_orders", PURCHASED), reviews, self.settings)
-            case _:
-                days = dimensions.dim_fx(parse_fx_payloads(source["fx_payloads"]), self.settings)
-        # The calendars are tiny and joined often, so they are computed once under either kind of key.
-        return materialize(days)
-
-    def _fact(self, name: str) -> DataFrame:
-        source, dims = self.extracts, self.dimensions_of(name)
-        keying = BIGINT_KEYS if self._dense else positional_keys
-        match name:
+                reviews = source.open("raw_orders", "raw_reviews").read("raw_reviews", "review_creation_date")
+                return materialize(dimensions.dim_date(source.read("raw_orders", PURCHASED), reviews, self.settings))
+            case "dim_fx":
+                return materialize(dimensions.dim_fx(parse_fx_payloads(source["fx_payloads"]), self.settings))
             case "fact_order_item":
-                items, cpi = source["raw_order_items"], cpi_index(source["inflation"])
-                return facts.fact_order_item(items, source["raw_orders"], dims, cpi, self.settings, keying)
+                inputs = self._item_inputs()
+                return facts.fact_order_item(*inputs, cpi_index(source["inflation"]), self.settings, keying)
             case "fact_payment":
+                dims = self._dimensions_of(name)
                 return facts.fact_payment(source["raw_payments"], self._orders(PURCHASED), dims, keying)
-            case _:
-                reviews = source.read("raw_reviews", ROW_NO, *_REVIEW_COLUMNS)
+            case "fact_review":
+                dims, reviews = self._dimensions_of(name), source.read("raw_reviews", ROW_NO, *_REVIEW_COLUMNS)
                 return facts.fact_review(reviews, self._orders(), dims, keying)
+            case _:
+                return self._listed(name, distinct=True)
+
+    def _listed(self, name: str, distinct: bool) -> DataFrame:
+        build, inputs = _LISTED[name]
+        source = self.extracts.open(*inputs)
+        return build(*(source[extract] for extract in inputs), self._keying(name), distinct)
+
+    def _dimensions_of(self, fact: str) -> dict[str, DataFrame]:
+        return self.tables(*self.specs[fact].foreign_keys)
+
+    def _item_inputs(self) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+        dims = concurrently(self.spark, self.members, DIMENSION_KEYS)
+        return self.extracts["raw_order_items"], self.extracts["raw_orders"], dims
+
+    def _orders(self, *columns: str) -> DataFrame:
+        return self.extracts.read("raw_orders", ROW_NO, "order_id", "customer_id", *columns)
+
+
+class DraftStar(BuiltStar):
+    """The same rows under positional keys, for results that show no key.
+
+    Nothing is sorted to be numbered, and lookups read the extracts without deduplicating them first.
+    """
+
+    def _keying(self, name: str) -> Keying:
+        # A status is ordered by its text, and a text key would force slow sort-based aggregation on the fact.
+        return arbitrary_keys if name == "dim_order_status" else positional_keys
+
+    def members(self, dimension: str) -> DataFrame:
+        return self._listed(dimension, distinct=False) if dimension in _LISTED else self[dimension]
 
 
 class StoredStar(Star):
@@ -136,19 +157,19 @@ class StoredStar(Star):
         self._store = store
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._store.read(name)
-        keys = {column: kind for column, kind in table.dtypes if column in DIMENSION_KEYS.values()}
-        return conform(table, self.specs[name].built_types | keys)
+        table, built = self._store.read(name), self.specs[name].built_types
+        widened = {column: kind for column, kind in built.items() if column not in DIMENSION_KEYS.values()}
+        return conform(table, {column: widened.get(column, kind) for column, kind in table.dtypes if column in built})
 
 
 def build_star(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> BuiltStar:
     """The star of a folder of extracts, under the dense keys that the warehouse stores."""
-    return BuiltStar(Extracts(spark, source), settings, dense=True)
+    return BuiltStar(Extracts(spark, source), settings)
 
 
-def draft_star(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> BuiltStar:
-    """The star of a folder of extracts under positional keys, for results that show no key."""
-    return BuiltStar(Extracts(spark, source), settings, dense=False)
+def draft_star(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DraftStar:
+    """The star of a folder of extracts under positional keys."""
+    return DraftStar(Extracts(spark, source), settings)
 
 
 def open_star(spark: SparkSession, source: str, settings: Settings = DEFAULTS, dense: bool = False) -> Star:
@@ -157,4 +178,6 @@ def open_star(spark: SparkSession, source: str, settings: Settings = DEFAULTS, d
     A report that shows keys asks for `dense` ones.
     """
     store = TableStore(spark, source)
-    return StoredStar(store, settings) if store.tables else BuiltStar(Extracts(spark, source), settings, dense)
+    if store.tables:
+        return StoredStar(store, settings)
+    return build_star(spark, source, settings) if dense else draft_star(spark, source, settings)

@@ -10,12 +10,13 @@ from starforge.operators.columns import labelled, stack
 from starforge.operators.dedup import keep_first
 from starforge.operators.lookups import lookup, lookup_date_key, lookup_first_key, lookup_location, lookup_rate
 from starforge.parallel import concurrently
-from starforge.plans.facts import ORDER_LINE
-from starforge.plans.star import BuiltStar, draft_star
+from starforge.plans.facts import ORDER_LINE, Dimensions
+from starforge.plans.star import draft_star
 from starforge.schema import DIMENSIONS
 from starforge.session import materialize
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import TableStore
+from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import PURCHASED, ROW_NO
 
 # The steps of matching, in order. A row's progress is the place of the first step it fails.
@@ -37,10 +38,10 @@ def fact_loss_audit(
 ) -> DataFrame:
     """Count and sum each fact's source rows by outcome, and store the lost ones as `lost_FACT`."""
     star, store = draft_star(spark, source, settings), TableStore(spark, target)
-    star.tables(*DIMENSIONS)
-    orders = materialize(_order_progress(star))
+    dims = concurrently(spark, star.members, DIMENSIONS)
+    orders = materialize(_order_progress(star.extracts["raw_orders"], dims))
     tracers = {"fact_order_item": _trace_items, "fact_payment": _trace_payments, "fact_review": _trace_reviews}
-    traces = concurrently(spark, lambda fact: tracers[fact](star, orders), tracers)
+    traces = concurrently(spark, lambda fact: tracers[fact](star.extracts, dims, orders), tracers)
     kept = {fact: _kept(trace) for fact, trace in traces.items()}
     store.save_all({f"lost_{fact}": _lost(trace, kept[fact]) for fact, trace in traces.items()})
 
@@ -58,12 +59,12 @@ def _progress(**found: str) -> Column:
     return F.expr(f"CASE {branches} ELSE {_PASSED} END")
 
 
-def _order_progress(star: BuiltStar) -> DataFrame:
+def _order_progress(orders: DataFrame, dims: Dimensions) -> DataFrame:
     """How far the best of each order's rows gets on the order's side of each fact."""
-    located = lookup_location(star["dim_customer"], star["dim_location"], "left")
+    located = lookup_location(dims["dim_customer"], dims["dim_location"], "left")
     buyers = located.groupBy("customer_id").agg(F.count("*").alias("addresses"), F.min("geo_sk").alias("geo_sk"))
-    rows = lookup(star.extracts["raw_orders"], buyers, "customer_id", "left")
-    rows = lookup_rate(lookup_date_key(rows, PURCHASED, star["dim_date"], "left"), PURCHASED, star["dim_fx"], "left")
+    rows = lookup(orders, buyers, "customer_id", "left")
+    rows = lookup_rate(lookup_date_key(rows, PURCHASED, dims["dim_date"], "left"), PURCHASED, dims["dim_fx"], "left")
     for_payments = {"no_customer": "addresses", "no_date": "time_sk", "no_rate": "fx_sk"}
     return rows.groupBy("order_id").agg(
         F.max(_progress(**for_payments, no_status="order_status", no_location="geo_sk")).alias("items"),
@@ -79,25 +80,27 @@ def _with_progress(rows: DataFrame, orders: DataFrame, side: str, **found: str)
     return materialize(matched.select(*rows.columns, progress.alias("progress")).drop(*found.values()))
 
 
-def _trace_items(star: BuiltStar, orders: DataFrame) -> _Trace:
-    rows = lookup_first_key(star.extracts["raw_order_items"], star["dim_product"], ["product_id"], "product_sk", "left")
-    rows = lookup_first_key(rows, star["dim_seller"], ["seller_id"], "seller_sk", "left")
-    rows = rows.select(*star.extracts["raw_order_items"].columns, "product_sk", "seller_sk")
-    return _Trace(_with_progress(rows, orders, "items", no_product="product_sk", no_seller="seller_sk"), ORDER_LINE, "price")
+def _trace_items(extracts: Extracts, dims: Dimensions, orders: DataFrame) -> _Trace:
+    rows = lookup_first_key(extracts["raw_order_items"], dims["dim_product"], ["product_id"], "product_sk", "left")
+    rows = lookup_first_key(rows, dims["dim_seller"], ["seller_id"], "seller_sk", "left")
+    rows = rows.select(*extracts["raw_order_items"].columns, "product_sk", "seller_sk")
+    judged = _with_progress(rows, orders, "items", no_product="product_sk", no_seller="seller_sk")
+    return _Trace(judged, ORDER_LINE, "price")
 
 
-def _trace_payments(star: BuiltStar, orders: DataFrame) -> _Trace:
+def _trace_payments(extracts: Extracts, dims: Dimensions, orders: DataFrame) -> _Trace:
     identity = ["order_id", "payment_type", "payment_installments", round2(F.col("payment_value")).alias("value_brl")]
-    return _Trace(_with_progress(star.extracts["raw_payments"], orders, "payments"), identity, "payment_value")
+    return _Trace(_with_progress(extracts["raw_payments"], orders, "payments"), identity, "payment_value")
 
 
-def _trace_reviews(star: BuiltStar, orders: DataFrame) -> _Trace:
-    rows = lookup_date_key(star.extracts["raw_reviews"], "review_creation_date", star["dim_date"], "left")
+def _trace_reviews(extracts: Extracts, dims: Dimensions, orders: DataFrame) -> _Trace:
+    rows = lookup_date_key(extracts["raw_reviews"], "review_creation_date", dims["dim_date"], "left")
     return _Trace(_with_progress(rows, orders, "reviews", no_date="time_sk"), ["review_id"], "double(NULL)")
 
 
 def _kept(trace: _Trace) -> DataFrame:
-    passed = trace.rows.where(f"progress = {_PASSED}").select(ROW_NO, F.expr(f"{trace.amount} AS amount"), *trace.identity)
+    amount = F.expr(trace.amount).alias("amount")
+    passed = trace.rows.where(f"progress = {_PASSED}").select(ROW_NO, amount, *trace.identity)
     return keep_first(passed, passed.columns[2:], ROW_NO)
 
 

@@ -44,11 +44,11 @@ def delivery_by_route(spark: SparkSession, source: str, settings: Settings = DEF
 def freight_by_distance(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Freight and lateness by the distance between the centres of the seller's and the customer's zip."""
     star = open_star(spark, source, settings)
-    locations = star["dim_location"].selectExpr("string(zip) AS zip", "latitude AS lat", "longitude AS lng")
+    locations = star.members("dim_location").selectExpr("string(zip) AS zip", "latitude AS lat", "longitude AS lng")
     centres = write_out(median_centres(distinct_points(locations)).drop("points"))
     items = star.nominal_items()
     for party in ("seller", "customer"):
-        places = lookup(star[f"dim_{party}"], centres, "zip").selectExpr(
+        places = lookup(star.members(f"dim_{party}"), centres, "zip").selectExpr(
             f"{party}_sk", f"latitude AS {party}_lat", f"longitude AS {party}_lng"
         )
         items = lookup(items, places, f"{party}_sk", "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.calendar import month_of
-from starforge.functions.money import convert, real_price, round2
+from starforge.functions.money import convert, round2, uplift
 from starforge.operators.lookups import lookup, lookup_cpi, lookup_rate
 from starforge.plans.prices import cpi_index
 from starforge.plans.star import draft_star
@@ -41,7 +41,6 @@ def percent_to_factor(spark: SparkSession, source: str) -> DataFrame:
 def adjust_for_inflation(spark: SparkSession, source: str) -> DataFrame:
     """Each item's price in the last month's money; null if its own month has no index."""
     extracts = Extracts(spark, source)
-    cpi = cpi_index(extracts["inflation"])
-    items = lookup_cpi(_dated(extracts, "raw_order_items"), PURCHASED, cpi)
-    real = real_price(F.col("price"), F.col("cpi"), cpi.agg(F.max("base")).scalar())
+    items = lookup_cpi(_dated(extracts, "raw_order_items"), PURCHASED, cpi_index(extracts["inflation"]))
+    real = convert(F.col("price"), uplift(F.col("cpi"), F.col("base")))
     return items.select(ROW_NO, real.alias("price_brl_real"))

@@ -55,9 +55,9 @@ def count_over_group(spark: SparkSession, source: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, source: str) -> DataFrame:
     """Each order row's delivery time, or the last one before it in the extract."""
-    return filling.forward_fill(Extracts(spark, source).read("raw_orders", ROW_NO, DELIVERED), [DELIVERED], ROW_NO)
+    return filling.forward_fill(Extracts(spark, source).read("raw_orders", ROW_NO, DELIVERED), DELIVERED, ROW_NO)
 
 
 def backward_fill(spark: SparkSession, source: str) -> DataFrame:
     """Each order row's delivery time, or the next one after it in the extract."""
-    return filling.backward_fill(Extracts(spark, source).read("raw_orders", ROW_NO, DELIVERED), [DELIVERED], ROW_NO)
+    return filling.backward_fill(Extracts(spark, source).read("raw_orders", ROW_NO, DELIVERED), DELIVERED, ROW_NO)

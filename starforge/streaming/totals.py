@@ -27,7 +27,7 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep each day's sales in BRL and PLN current as order items stream in. Repeated rows count once."""
     store, extracts = TableStore(spark, target), Extracts(spark, source)
-    rates = BuiltStar(extracts, settings, dense=False)["dim_fx"]
+    rates = BuiltStar(extracts, settings)["dim_fx"]
     rated = lookup_rate(extracts.first_rows("raw_orders", "order_id", PURCHASED), PURCHASED, rates)
     orders = materialize(rated.select("order_id", day_of(PURCHASED).alias("date"), "rate"))
     items = open_stream(extracts, "raw_order_items", store, inbox)

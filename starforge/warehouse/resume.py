@@ -47,7 +47,7 @@ def continue_refresh(
     _begin_run(store, hashlib.sha256(inputs.encode()).hexdigest())
     done = store.marks[_PROGRESS]["finished"]
     kept = {name: store.read(_AS_BUILT + name) for name in DIMENSIONS if name in done}
-    validation = Validation(BuiltStar(extracts, settings, dense=True, given=kept))
+    validation = Validation(BuiltStar(extracts, settings, given=kept))
     for step in (DIMENSIONS, *([fact] for fact in FACTS)):
         _finish(store, validation, [name for name in step if name not in done])
 

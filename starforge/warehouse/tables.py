@@ -40,16 +40,18 @@ def store_missing(store: TableStore, extracts: Extracts, settings: Settings, *na
     return _build_into(store, extracts, settings, [name for name in names if name not in store], by_month=True)
 
 
-def _build_into(store: TableStore, extracts: Extracts, settings: Settings, names: list[str], by_month: bool) -> BuiltStar:
+def _build_into(
+    store: TableStore, extracts: Extracts, settings: Settings, names: list[str], by_month: bool
+) -> BuiltStar:
     """Facts are keyed by the stored dimensions. Absent ones join the same commit, so keys always resolve."""
     kept = {name: store.read(name) for name in DIMENSIONS if name in store and name not in names}
-    star = BuiltStar(extracts, settings, dense=True, given=kept)
+    star = BuiltStar(extracts, settings, given=kept)
     needed = {table for name in names for table in (name, *star.specs[name].foreign_keys)} - set(kept)
     with store.change() as change:
 
         def write(name: str) -> None:
             if by_month and name in FACTS:
-                change.replace(name, star.attach_month(star[name]).select(*star.specs[name].columns, "month"), ["month"])
+                change.replace(name, star.attach_month(star[name]), ["month"])
             else:
                 change.replace(name, star[name])
             if name == "dim_fx":

@@ -67,8 +67,8 @@ def test_fills_take_the_nearest_value_of_the_same_group(spark, cells):
             yield position, group, last[group]
 
     frame = spark.createDataFrame(rows, "at long, kind string, x int")
-    assert tuples(forward_fill(frame, ["x"], "at", ["kind"]), "at") == list(filled(rows))
-    assert tuples(backward_fill(frame, ["x"], "at", ["kind"]), F.desc("at")) == list(filled(rows[::-1]))
+    assert tuples(forward_fill(frame, "x", "at", ["kind"]), "at") == list(filled(rows))
+    assert tuples(backward_fill(frame, "x", "at", ["kind"]), F.desc("at")) == list(filled(rows[::-1]))
 
 
 def test_the_surviving_row_keeps_its_nulls(spark):
