@@ -82,7 +82,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--create", nargs=2, metavar=("SERVER_URL", "NAME"), help="create the database if absent")
     else:
         required = parameter.default is parameter.empty or parameter.name == "target"
-        command.add_argument(_flag(parameter.name), required=required, default=parameter.default, **_OPTIONS[parameter.name])
+        option = _OPTIONS[parameter.name]
+        command.add_argument(_flag(parameter.name), required=required, default=parameter.default, **option)
 
 
 def _flag(name: str) -> str:

@@ -26,6 +26,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        return [status.getPath().toString() for status in self._system.globStatus(self._child(pattern)) or ()]
+
     def describe(self, name: str) -> str:
         """The path, files, bytes and time of change of an entry, to tell later whether it was replaced."""
         content = self._system.getContentSummary(self._child(name))

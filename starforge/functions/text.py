@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The texts that mean "no value" in a CSV extract, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a quoted field is.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'

@@ -69,7 +69,12 @@ def extend_history(change: Change, customers: DataFrame, _delivery: int) -> None
         counted = lookup(versions, stored.select(account, "version"), account, "left")
         versions = counted.withColumn("place", F.expr("place + coalesce(version, 1) - 1"))
     rows = versions.selectExpr(
-        account, "int(place) AS version", *ADDRESS, "valid_from", "following AS valid_to", "following IS NULL AS is_current"
+        account,
+        "int(place) AS version",
+        *ADDRESS,
+        "valid_from",
+        "following AS valid_to",
+        "following IS NULL AS is_current",
     )
     change.upsert(table, rows, [account, "version"])
 
@@ -99,7 +104,8 @@ def upsert_products(
         known = store.read(table).join(timeline.select(product).distinct(), product, "left_semi")
         timeline = timeline.unionByName(known.select(timeline.columns))
 
-    compared = add_neighbours(timeline.withColumn("state", F.struct(*_PRODUCT_ATTRIBUTES)), product, ROW_NO, "state", hot)
+    states = timeline.withColumn("state", F.struct(*_PRODUCT_ATTRIBUTES))
+    compared = add_neighbours(states, product, ROW_NO, "state", hot)
     latest = materialize(
         compared.groupBy(product).agg(
             F.max("product_sk").alias("product_sk"),

@@ -136,7 +136,8 @@ def restate(store: TableStore, rates: DataFrame) -> DataFrame:
         def update(fact: str) -> DataFrame:
             key, (brl, pln) = table_specs()[fact].key, _CONVERTED[fact]
             affected = store.read(fact).where(F.col("fx_sk").isin(revised_keys)).join(F.broadcast(revised), "fx_sk")
-            rows = materialize(affected.withColumns({"old_pln": F.col(pln), pln: convert(F.col(brl), F.col("new_rate"))}))
+            amounts = {"old_pln": F.col(pln), pln: convert(F.col(brl), F.col("new_rate"))}
+            rows = materialize(affected.withColumns(amounts))
             change.upsert(fact, rows, [key])
             return rows.selectExpr(
                 f"'{fact}' AS fact", f"{key} AS sk", "date", "old_rate", "new_rate", "old_pln", f"{pln} AS new_pln"

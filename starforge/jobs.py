@@ -3,23 +3,20 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
-JOB_MODULES = {
-    "warehouse": ("tables", "refresh", "resume", "database", "marts"),
-    "sources": ("ingest",),
-    "quality": ("checks", "profiles", "losses", "audits", "places", "trials"),
-    "incremental": ("orders", "dimensions", "facts"),
-    "streaming": ("tables", "orders", "totals"),
-    "reports": ("sales", "payments", "delivery", "reviews", "products", "customers"),
-    "models": ("late_delivery", "freight", "low_scores", "categories", "demand", "recommendations", "zones", "anomalies"),
-    "steps": ("shaping", "times", "amounts", "joins", "ordering", "series", "loading"),
-}
+JOB_PACKAGES = ("warehouse", "sources", "quality", "incremental", "streaming", "reports", "models", "steps")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    modules = [import_module(f"starforge.{package}.{name}") for package, names in JOB_MODULES.items() for name in names]
+    packages = [import_module(f"starforge.{name}") for name in JOB_PACKAGES]
+    modules = [
+        import_module(module.name)
+        for package in packages
+        for module in iter_modules(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: member
         for module in modules

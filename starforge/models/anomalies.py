@@ -58,7 +58,8 @@ def order_anomaly_scores(spark: SparkSession, source: str, settings: Settings =
 
 
 def _order_measures(star: Star) -> DataFrame:
-    items = materialize(star.nominal_items().select("order_id", "product_sk", "price_brl", "freight_value", "delay_days"))
+    columns = ["order_id", "product_sk", "price_brl", "freight_value", "delay_days"]
+    items = materialize(star.nominal_items().select(columns))
     usual = items.groupBy("product_sk").agg(F.percentile_approx("price_brl", 0.5, 100).alias("usual_price"))
     payments = star["fact_payment"].selectExpr("order_id", "value_brl", "installments", "1 AS payment")
     return stack([lookup(items, usual, "product_sk"), payments]).groupBy("order_id").agg(

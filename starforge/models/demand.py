@@ -29,7 +29,8 @@ def demand_forecast(
     extracts = Extracts(spark, source).open("raw_orders", "raw_customers")
     orders = extracts.first_rows("raw_orders", "order_id", "customer_id", PURCHASED)
     placed = lookup(orders, extracts.first_rows("raw_customers", "customer_id", "state"), "customer_id")
-    daily = materialize(placed.select("state", day_of(PURCHASED).alias("date")).dropna().groupBy("state", "date").count())
+    dated = placed.select("state", day_of(PURCHASED).alias("date")).dropna()
+    daily = materialize(dated.groupBy("state", "date").count())
     past = daily.where(F.col("date") < hold_out_from)
 
     earliest = past.agg(F.min("date")).first()[0] or hold_out_from
@@ -42,7 +43,9 @@ def demand_forecast(
     rows = densify(daily, date_spine(states), ["state", "date"]).join(
         F.broadcast(_market_outlook(past, since, hold_out_from, until)), "date"
     )
-    forecast = rows.selectExpr("state", "date", "coalesce(count, 0) AS actual_orders", "recent * outlook AS forecast_orders")
+    forecast = rows.selectExpr(
+        "state", "date", "coalesce(count, 0) AS actual_orders", "recent * outlook AS forecast_orders"
+    )
 
     def quality(scored: DataFrame) -> DataFrame:
         last_week = past.where(F.col("date") >= hold_out_from - timedelta(7))

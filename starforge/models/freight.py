@@ -39,7 +39,8 @@ def freight_model(
     if median is None:
         model, predicted = None, held_out.withColumn("predicted_freight", F.lit(0.0))
     else:
-        model = LinearRegression(regParam=1e-6, solver="normal").fit(training.select(features, F.log("freight_value").alias("label")))
+        examples = training.select(features, F.log("freight_value").alias("label"))
+        model = LinearRegression(regParam=1e-6, solver="normal").fit(examples)
         charge = F.least(F.exp("prediction"), F.lit(highest))
         predicted = model.transform(held_out.select("*", features)).withColumn("predicted_freight", charge)
 

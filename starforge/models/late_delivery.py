@@ -18,7 +18,8 @@ from starforge.models.training import (
     with_even_prior,
 )
 from starforge.operators.lookups import lookup
-from starforge.session import materialize
+from starforge.parallel import concurrently
+from starforge.session import materialize, write_out
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import TableStore
 from starforge.sources.extracts import Extracts
@@ -45,10 +46,8 @@ def late_delivery_model(
     shipments = materialize(_shipments(Extracts(spark, source).open(*ROUTE_EXTRACTS), settings, hold_out_from))
     past = shipments.where("training")
     overall = past.agg(F.expr("(coalesce(sum(is_late), 0) + 1) / (count(*) + 2)")).first()[0]
-    records = {
-        group: past.groupBy(group).agg(F.count("*").alias("shipped"), F.sum("is_late").alias("late"), F.lit(overall).alias("overall"))
-        for group in _TRACKED
-    }
+    counts = [F.count("*").alias("shipped"), F.sum("is_late").alias("late"), F.lit(overall).alias("overall")]
+    records = concurrently(spark, lambda group: write_out(past.groupBy(group).agg(*counts)), _TRACKED)
     for group, record in records.items():
         shipments = _with_track_record(shipments, record, group)
 

@@ -17,7 +17,7 @@ from starforge.models.training import HOLD_OUT_FROM, publish
 from starforge.operators.columns import labelled, stack
 from starforge.operators.lookups import lookup
 from starforge.operators.numbering import add_surrogate_key
-from starforge.session import materialize
+from starforge.session import materialize, write_out
 from starforge.sinks.store import TableStore
 from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import PURCHASED
@@ -36,35 +36,36 @@ def product_recommendations(
     purchases = materialize(_purchases(extracts, hold_out_from))
     bought = purchases.where("training").drop("training")
     lists = materialize(_best_seller_lists(bought, extracts))
-    candidates = materialize(_first_unbought(bought, lists, places))
+    candidates = _first_unbought(bought, lists, places)
 
     # A product that is only on the market's list is either outside the customer's categories or behind
     # enough better products of its own, so leaving out its category's term changes no place.
     own_taste = f"max(IF(list = '{_MARKET}', 0, owned * share))"
-    scores = candidates.groupBy("customer_id", "product_id").agg(
+    scores = candidates.repartition("customer_id").groupBy("customer_id", "product_id").agg(
         F.expr(f"{own_taste} + {MARKET_WEIGHT} * max(market_share) AS score")
     )
-    recommended = _best(scores, places)
-    best_sellers = _best(candidates.where(F.col("list") == _MARKET).withColumnRenamed("share", "score"), places)
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    ranked = scores.select("customer_id", place.alias("place"), "product_id", "score")
 
     def hit_rates(stored: DataFrame) -> DataFrame:
-        offers = stack([labelled(stored, method="model"), labelled(best_sellers, method="best_sellers")])
         later = purchases.where("NOT training").drop("training")
-        hits = offers.join(later, later.columns).select("method", "customer_id")
-        returning = labelled(later.select("customer_id").intersect(bought.select("customer_id").distinct()), method="any")
-        return stack([hits.distinct(), returning]).selectExpr(
-            "count_if(method = 'any') AS returning_customers",
-            "count_if(method = 'model') AS hits",
-            "count_if(method = 'best_sellers') AS best_seller_hits",
-        )
+        buyers = purchases.groupBy("customer_id").agg(F.expr("min(training) != max(training) AS came_back"))
+        found = {
+            "returning_customers": buyers.where("came_back"),
+            "hits": stored.join(later, later.columns),
+            "best_seller_hits": candidates.where(F.col("list") == _MARKET).join(later, later.columns),
+        }
+        customers = stack(labelled(rows.select("customer_id"), kind=name) for name, rows in found.items()).distinct()
+        return customers.selectExpr(*(f"count_if(kind = '{name}') AS {name}" for name in found))
 
-    return publish(TableStore(spark, target), "recommendations", recommended, hit_rates)
+    return publish(TableStore(spark, target), "recommendations", ranked.where(F.col("place") <= places), hit_rates)
 
 
 def _purchases(extracts: Extracts, hold_out_from: date) -> DataFrame:
     orders = extracts.first_rows("raw_orders", "order_id", "customer_id", PURCHASED)
     lines = lookup(extracts.read("raw_order_items", "order_id", "product_id"), orders, "order_id")
-    return lines.select("customer_id", "product_id", (day_of(PURCHASED) < hold_out_from).alias("training")).dropna().distinct()
+    training = (day_of(PURCHASED) < hold_out_from).alias("training")
+    return lines.select("customer_id", "product_id", training).dropna().distinct()
 
 
 def _best_seller_lists(bought: DataFrame, extracts: Extracts) -> DataFrame:
@@ -84,20 +85,22 @@ def _best_seller_lists(bought: DataFrame, extracts: Extracts) -> DataFrame:
 
 
 def _first_unbought(bought: DataFrame, lists: DataFrame, places: int) -> DataFrame:
-    """At least the first `places` unbought products of each list that a customer has bought from.
+    """The first `places` unbought products of each list that a customer has bought from.
 
-    They lie at the top of the list or just behind a bought product, and only a bought product within
-    the first `owned` + `places` ranks can push them down.
+    Mostly these are the list's top. Where the customer owns some of that, they lie at the top or just
+    behind a bought product, and only one within the first `owned` + `places` ranks can be in the way.
     """
+    shelf = ["customer_id", "list"]
     owned = materialize(lookup(bought, lists.select("product_id", "list", "rank"), "product_id").drop("product_id"))
-    shelves = owned.groupBy("customer_id", "list").agg(F.count("*").alias("owned"))
-    in_the_way = lookup(owned, shelves, ["customer_id", "list"]).where(f"rank < owned + {places}")
-    slots = stack([shelves.withColumn("rank", F.lit(0)), in_the_way]).selectExpr(
-        "customer_id", "list", "owned", f"explode(sequence(rank + 1, rank + {places})) AS rank"
-    )
-    return lookup(slots.distinct().join(owned, owned.columns, "left_anti"), lists, ["list", "rank"])
-
+    shelves = materialize(owned.groupBy(*shelf).agg(F.count("*").alias("owned"), F.min("rank").alias("highest")))
+    clear, blocked = shelves.where(f"highest > {places}"), shelves.where(f"highest <= {places}")
 
-def _best(scores: DataFrame, places: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    return scores.select("customer_id", place.alias("place"), "product_id", "score").where(F.col("place") <= places)
+    in_the_way = lookup(owned, blocked, shelf).where(f"rank <= owned + {places}")
+    slots = stack([blocked.withColumn("rank", F.lit(0)), in_the_way]).selectExpr(
+        *shelf, "owned", f"posexplode(sequence(rank, rank + {places})) AS (behind, rank)"
+    )
+    free = slots.groupBy(*shelf, "owned", "rank").agg(F.min("behind").alias("behind")).where("behind > 0")
+    turn = F.row_number().over(Window.partitionBy(*shelf).orderBy("rank"))
+    pushed_down = materialize(lookup(free.withColumn("turn", turn).where(f"turn <= {places}"), lists, ["list", "rank"]))
+    on_top = lookup(clear, write_out(lists.where(f"rank <= {places}")), "list")
+    return stack([on_top, pushed_down]).select(*shelf, "owned", "product_id", "share", "market_share")

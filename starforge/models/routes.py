@@ -19,9 +19,8 @@ def with_route(rows: DataFrame, extracts: Extracts) -> DataFrame:
     A zip's place is the sketched median of its points, which is robust against strays and needs no sort.
     """
     points = extracts["raw_geolocation"].where(on_globe("lat", "lng"))
-    centres = write_out(
-        points.groupBy("zip").agg(*(F.percentile_approx(axis, 0.5, _MEDIAN_ACCURACY).alias(axis) for axis in ("lat", "lng")))
-    )
+    medians = [F.percentile_approx(axis, 0.5, _MEDIAN_ACCURACY).alias(axis) for axis in ("lat", "lng")]
+    centres = write_out(points.groupBy("zip").agg(*medians))
     for party in ("seller", "customer"):
         homes = lookup(extracts.first_rows(f"raw_{party}s", f"{party}_id", "zip", "state"), centres, "zip", "left")
         named = homes.selectExpr(f"{party}_id", *(f"{name} AS {party}_{name}" for name in ("state", "lat", "lng")))

@@ -2,7 +2,6 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.models.training import feature_vector
 from starforge.parallel import concurrently

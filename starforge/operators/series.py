@@ -33,10 +33,10 @@ def densify(series: DataFrame, spine: DataFrame, on: str | list[str]) -> DataFra
 def with_empty_periods(series: DataFrame, time: str, step: str, by: Sequence[str] = ()) -> DataFrame:
     """Insert the missing steps between the first and last row of each series, with 0 in all other columns."""
     following = F.lead(time).over(Window.partitionBy(*by).orderBy(time))
-    reach = series.withColumn("last", following).withColumnRenamed(time, "first")
-    periods = date_spine(reach.withColumn("last", F.expr(f"coalesce(date(last - INTERVAL {step}), first)")), time, step)
-    kept = (time, *by)
-    return periods.selectExpr(*(name if name in kept else f"IF({time} = first, {name}, 0) AS {name}" for name in series.columns))
+    reach = {"first": F.col(time), "last": F.coalesce(F.to_date(following - F.expr(f"INTERVAL {step}")), time)}
+    measures = [name for name in series.columns if name not in (time, *by)]
+    zeroed = {name: F.expr(f"IF({time} = first, {name}, 0)") for name in measures}
+    return date_spine(series.withColumns(reach), time, step).withColumns(zeroed).select(series.columns)
 
 
 def so_far(order_by: str, by: Sequence[str] = ()) -> WindowSpec:

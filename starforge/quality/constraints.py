@@ -58,27 +58,42 @@ def key_violations(table: DataFrame, name: str, key: Sequence[str]) -> DataFrame
     return labelled(counts, table_name=name, key_columns=",".join(key))
 
 
+def key_uses(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
+    """One row per fact row and foreign key: its `fact`, its PLN `amount`, the `dimension` and the `sk`."""
+
+    def uses(fact: TableSpec) -> DataFrame:
+        keys = ", ".join(f"'{name}', bigint({key})" for name, key in fact.foreign_keys.items())
+        return tables[fact.name].selectExpr(
+            f"'{fact.name}' AS fact",
+            f"double({fact.amount or 'NULL'}) AS amount",
+            f"stack({len(fact.foreign_keys)}, {keys}) AS (dimension, sk)",
+        )
+
+    return stack(uses(spec) for spec in specs.values() if spec.foreign_keys)
+
+
+def dimension_faults(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
+    """Every dimension row's `dimension` and `sk`, with the `reason` and `column_name` that reject it, if any."""
+    judged = stack(
+        tables[name].selectExpr(f"'{name}' AS dimension", f"bigint({spec.key}) AS sk", f"{_first_fault(spec, {})} AS f")
+        for name, spec in specs.items()
+        if not spec.foreign_keys
+    )
+    return judged.select("dimension", "sk", "f.*")
+
+
 def foreign_key_violations(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
     """Per relation, the fact rows and distinct keys that name no loadable dimension row.
 
     All relations share one join, and fact rows are counted per key before it, so a hot key is one row.
     """
-    facts = [spec for spec in specs.values() if spec.foreign_keys]
-    uses = stack(
-        tables[fact.name].selectExpr(f"'{fact.name}' AS fact", f"explode({_keys_by_dimension(fact)}) AS (dimension, sk)")
-        for fact in facts
-    )
-    loadable = stack(
-        tables[spec.name]
-        .where(f"{_first_fault(spec, {})} IS NULL")
-        .selectExpr(f"'{spec.name}' AS dimension", f"bigint({spec.key}) AS sk")
-        for spec in specs.values()
-        if not spec.foreign_keys
+    used = key_uses(tables, specs).groupBy("fact", "dimension", "sk").count()
+    missing = used.join(dimension_faults(tables, specs).where("reason IS NULL"), ["dimension", "sk"], "left_anti")
+    found = missing.groupBy("fact", "dimension").agg(
+        F.sum("count").alias("violations"), F.count("sk").alias("missing_keys")
     )
-    missing = uses.groupBy("fact", "dimension", "sk").count().join(loadable, ["dimension", "sk"], "left_anti")
-    found = missing.groupBy("fact", "dimension").agg(F.sum("count").alias("violations"), F.count("sk").alias("missing_keys"))
-    listed = ", ".join(str((fact.name, *relation)) for fact in facts for relation in fact.foreign_keys.items())
-    relations = uses.sparkSession.sql(f"SELECT * FROM VALUES {listed} AS relations(fact, dimension, column_name)")
+    listed = ", ".join(str((name, *relation)) for name in specs for relation in specs[name].foreign_keys.items())
+    relations = used.sparkSession.sql(f"SELECT * FROM VALUES {listed} AS relations(fact, dimension, column_name)")
     return relations.join(found, ["fact", "dimension"], "left").fillna(0)
 
 
@@ -163,8 +178,3 @@ def _first_fault(spec: TableSpec, orphans: dict[str, str]) -> str:
         for name in sorted(faults)
     ]
     return f"CASE {' '.join(branches)} END"
-
-
-def _keys_by_dimension(fact: TableSpec) -> str:
-    entries = ", ".join(f"'{name}', bigint({key})" for name, key in fact.foreign_keys.items())
-    return f"map({entries})"

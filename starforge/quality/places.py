@@ -10,7 +10,7 @@ from starforge.operators.lookups import ADDRESS, lookup, lookup_first_key
 from starforge.operators.quantiles import exact_quantiles
 from starforge.operators.spelling import best_within_one_edit
 from starforge.plans.star import build_star
-from starforge.session import materialize
+from starforge.session import materialize, write_out
 from starforge.settings import DEFAULTS, Settings
 from starforge.sources.extracts import Extracts
 
@@ -20,15 +20,17 @@ STRAY_KM = 50
 def location_match_repair(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find each customer's location: exactly, else ignoring case and accents, else by the zip alone."""
     customers, locations = build_star(spark, source, settings).tables("dim_customer", "dim_location").values()
-    places = locations.groupBy(F.expr("string(zip) AS zip"), "city", "state").agg(F.min("geo_sk").alias("geo_sk"))
+    # Only distinct spellings are folded, so few texts pass through Python.
     folding = {"folded_city": fold("city"), "folded_state": fold("state")}
+    named = locations.groupBy(F.expr("string(zip) AS zip"), "city", "state").agg(F.min("geo_sk").alias("geo_sk"))
+    places = write_out(named.withColumns(folding))
 
     def match(rows: DataFrame, known: DataFrame, on: list[str], level: str) -> DataFrame:
         return lookup_first_key(rows, known, on, "geo_sk", "left").withColumnRenamed("geo_sk", level)
 
     spellings = customers.select(*ADDRESS).distinct()
-    folded = match(spellings.withColumns(folding), places.withColumns(folding), ["zip", *folding], "folded_sk")
-    spelled = match(folded.drop(*folding), places, ADDRESS, "exact_sk")
+    folded = match(spellings.withColumns(folding), places, ["zip", *folding], "folded_sk")
+    spelled = write_out(match(folded.drop(*folding), places, ADDRESS, "exact_sk"))
     matched = match(lookup(customers, spelled, ADDRESS, "left"), places, ["zip"], "zip_sk")
     level = """CASE WHEN exact_sk IS NOT NULL THEN 'exact' WHEN folded_sk IS NOT NULL THEN 'folded'
                     WHEN zip_sk IS NOT NULL THEN 'zip' ELSE 'none' END AS match_level"""

@@ -30,35 +30,39 @@ PREVIEW_ROWS = {
 def profile(table: DataFrame, name: str) -> DataFrame:
     """Each column's type and non-null count, with the table's row count. One scan."""
     counts = [
-        f"struct('{column}' AS column_name, '{kind}' AS data_type, count(*) AS row_count, count(`{column}`) AS non_null)"
+        f"struct('{column}' AS column_name, '{kind}' AS data_type, "
+        f"count(*) AS row_count, count(`{column}`) AS non_null)"
         for column, kind in table.dtypes
     ]
     return per_column(table, name, counts)
 
 
 def profile_values(table: DataFrame, name: str) -> DataFrame:
-    """Each column's exact distinct count and longest text, with the table's repeated rows. One scan."""
+    """Each column's exact distinct count and longest text, with the table's repeated rows. One scan.
+
+    Every cell of a distinct row becomes a row, with its value in the slot for its type.
+    """
+    kinds = list(dict.fromkeys(["string", *(kind for _, kind in table.dtypes)]))
+    slots = [f"slot_{place}" for place in range(len(kinds))]
     cells = ", ".join(
-        # Adding 0.0 makes a negative zero print as the plain one that it equals.
-        f"'{column}', string(`{column}`{' + 0.0D' if kind == 'double' else ''})"
-        for column, kind in table.dtypes
+        ", ".join([str(place), *(f"`{column}`" if slot == kind else f"CAST(NULL AS {slot})" for slot in kinds)])
+        for place, (column, kind) in enumerate(table.dtypes)
     )
     distinct_rows = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    values = distinct_rows.selectExpr("copies", f"stack({len(table.columns)}, {cells}) AS (name, value)")
-    uses = values.groupBy("name", "value").agg(F.sum("copies").alias("copies"), F.count("*").alias("distinct_rows"))
-    columns = uses.groupBy(F.expr("name AS column_name")).agg(
+    values = distinct_rows.selectExpr("copies", f"stack({len(table.columns)}, {cells}) AS (place, {', '.join(slots)})")
+    uses = values.groupBy("place", *slots).agg(F.sum("copies").alias("copies"), F.count("*").alias("distinct_rows"))
+    filled = " OR ".join(f"{slot} IS NOT NULL" for slot in slots)
+    columns = uses.groupBy("place").agg(
         F.expr("sum(copies) AS row_count"),
-        F.expr("sum(copies) FILTER (WHERE value IS NOT NULL) AS non_null"),
-        F.expr("count(value) AS distinct_values"),
-        F.expr("max(length(value)) AS max_length"),
+        F.expr(f"sum(copies) FILTER (WHERE {filled}) AS non_null"),
+        F.expr(f"count_if({filled}) AS distinct_values"),
+        F.expr(f"max(length({slots[0]})) AS max_length"),
         F.expr("sum(copies - distinct_rows) AS repeated_rows"),
     )
     # An empty table has no cells, but still has its columns.
-    declared = table.sparkSession.sql(f"SELECT * FROM VALUES {', '.join(map(str, table.dtypes))} AS t(column_name, kind)")
+    declared = table.sparkSession.tvf.posexplode(F.lit(table.columns)).toDF("place", "column_name")
     counts = ["row_count", "non_null", "distinct_values", "repeated_rows"]
-    whole = declared.join(columns, "column_name", "left").fillna(0, counts)
-    longest_text = F.expr("IF(kind = 'string', max_length, NULL)")
-    return labelled(whole.withColumn("max_length", longest_text).drop("kind"), table_name=name)
+    return labelled(declared.join(columns, "place", "left").fillna(0, counts).drop("place"), table_name=name)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -16,7 +16,8 @@ WITH relations(child_table, parent_table, children, parents) AS (
     UNION ALL SELECT 'raw_sellers', 'raw_geolocation',
         (SELECT list(zip::VARCHAR) FROM raw_sellers), (SELECT list(zip::VARCHAR) FROM raw_geolocation)
     UNION ALL SELECT 'raw_products', 'category_translation',
-        (SELECT list(product_category_name) FROM raw_products), (SELECT list(product_category_name) FROM category_translation)
+        (SELECT list(product_category_name) FROM raw_products),
+        (SELECT list(product_category_name) FROM category_translation)
 ), children AS (
     SELECT child_table, parent_table, unnest(children) AS key FROM relations
 ), parents AS (

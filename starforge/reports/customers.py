@@ -54,7 +54,8 @@ def customer_rfm(spark: SparkSession, source: str, settings: Settings = DEFAULTS
     measures = {"r_score": "last_day", "f_score": "orders", "m_score": "spend"}
     values = customers.select(F.posexplode(F.array(*measures.values()))).selectExpr("struct(pos, col) AS value")
     # Each measure has `count` values, so the remainder counts the worse ones of the same measure.
-    fifths = count_before(values, "value", "before").selectExpr("value.*", f"5 * (before % {count}) DIV {count} AS fifth")
+    ranked = count_before(values, "value", "before")
+    fifths = ranked.selectExpr("value.*", f"5 * (before % {count}) DIV {count} AS fifth")
     thresholds = fifths.groupBy("pos", "fifth").agg(F.min("col")).collect() if count else []
 
     def score(measure: int, column: str) -> str:

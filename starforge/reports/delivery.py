@@ -69,13 +69,13 @@ def open_order_backlog(spark: SparkSession, source: str) -> DataFrame:
     """
     latest = Extracts(spark, source).last_rows("raw_orders", "order_id", PURCHASED, DELIVERED, ESTIMATED)
     orders = latest.where(f"{DELIVERED} >= {PURCHASED}").selectExpr(
-        f"date({PURCHASED}) AS bought",
-        f"date({DELIVERED}) AS arrived",
+        f"date({PURCHASED}) AS opened",
+        f"date({DELIVERED}) AS closed",
         # An order that is never overdue becomes so on its day of arrival, which cancels out.
-        f"greatest(bought, least(date({ESTIMATED}), arrived)) AS due",
+        f"greatest(opened, least(date({ESTIMATED}), closed)) AS due",
     )
-    events = orders.selectExpr("stack(3, bought, 1, 0, 0, arrived, 0, 1, 0, due, 0, 0, 1) AS (date, opened, closed, due)")
-    days = events.groupBy("date").agg(*(F.sum(name).alias(name) for name in ("opened", "closed", "due")))
+    events = orders.unpivot([], orders.columns, "event", "date")
+    days = events.groupBy("date").agg(*(F.count_if(F.col("event") == name).alias(name) for name in orders.columns))
     return with_empty_periods(days, "date", "1 DAY").select(
         *("date", "opened", "closed"),
         F.expr("sum(opened - closed)").over(so_far("date")).alias("under_way"),

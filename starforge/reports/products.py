@@ -9,7 +9,7 @@ from starforge.operators.baskets import repeated_pairs
 from starforge.operators.dedup import keep_first
 from starforge.operators.lookups import lookup
 from starforge.operators.numbering import add_running_totals
-from starforge.operators.series import cumulative_product, date_spine
+from starforge.operators.series import cumulative_product, date_bounds, date_spine
 from starforge.plans.facts import ORDER_LINE
 from starforge.plans.star import open_star
 from starforge.session import materialize
@@ -42,8 +42,8 @@ def product_abc(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
     """Rank all products by revenue, and class them A, B or C by their cumulative share."""
     star = open_star(spark, source, settings)
     versions = star.nominal_items().groupBy("product_sk").agg(total_cents("price_pln").alias("revenue"))
-    sold = star.attach(versions, "dim_product", "product_id").groupBy("product_id").agg(F.sum("revenue").alias("revenue"))
-    products = materialize(sold.where("revenue > 0"))
+    sold = star.attach(versions, "dim_product", "product_id").groupBy("product_id")
+    products = materialize(sold.agg(F.sum("revenue").alias("revenue")).where("revenue > 0"))
     ranked = add_running_totals(
         products, {"place": F.lit(1), "running": F.col("revenue")}, [F.desc("revenue"), "product_id"]
     )
@@ -62,12 +62,13 @@ def product_price_series(spark: SparkSession, source: str) -> DataFrame:
     """A gapless monthly price per product: carried forward, and backward before the first sale."""
     extracts = Extracts(spark, source).open("raw_order_items", "raw_orders")
     lines = keep_first(extracts.read("raw_order_items", ROW_NO, *ORDER_LINE, "product_id", "price"), ORDER_LINE, ROW_NO)
-    orders = extracts.first_rows("raw_orders", "order_id", PURCHASED).select("order_id", month_of(PURCHASED).alias("price_month"))
-    sales = lookup(lines.where("product_id IS NOT NULL AND price > 0"), orders.dropna(), "order_id")
+    orders = extracts.first_rows("raw_orders", "order_id", PURCHASED)
+    months = orders.select("order_id", month_of(PURCHASED).alias("price_month")).dropna()
+    sales = lookup(lines.where("product_id IS NOT NULL AND price > 0"), months, "order_id")
     observed = materialize(
         sales.groupBy("product_id", "price_month").agg(F.count("*").alias("units"), F.avg("price").alias("price"))
     )
-    earliest, latest = (F.lit(month).cast("date") for month in observed.agg(F.min("price_month"), F.max("price_month")).first())
+    earliest, latest = (F.lit(month).cast("date") for month in date_bounds((observed, "price_month")).first())
     history = Window.partitionBy("product_id").orderBy("price_month")
     reach = {
         "first": F.when(F.row_number().over(history) == 1, earliest).otherwise(F.col("price_month")),
@@ -100,7 +101,8 @@ def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
     members = materialize(lines.toDF("basket", "item").distinct())
     all_baskets = members.agg(F.count_distinct("basket").cast("double")).scalar()
     lift = F.col("together") * all_baskets / F.expr("double(orders_a) * orders_b")
-    return repeated_pairs(members).toDF("product_a", "product_b", "together", "orders_a", "orders_b").withColumn("lift", lift)
+    pairs = repeated_pairs(members).toDF("product_a", "product_b", "together", "orders_a", "orders_b")
+    return pairs.withColumn("lift", lift)
 
 
 def approx_price_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -108,7 +110,8 @@ def approx_price_quantiles(spark: SparkSession, source: str) -> DataFrame:
     extracts = Extracts(spark, source).open("raw_order_items", "raw_products")
     prices = extracts.read("raw_order_items", "product_id", "price").where("price IS NOT NULL")
     categories = extracts.first_rows("raw_products", "product_id", "product_category_name")
-    sketched = lookup(prices, categories, "product_id", "left").groupBy(F.expr("product_category_name AS category")).agg(
+    items = lookup(prices, categories, "product_id", "left")
+    sketched = items.groupBy(F.expr("product_category_name AS category")).agg(
         F.count("*").alias("items"), F.percentile_approx("price", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("at")
     )
     return sketched.selectExpr("category", "items", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")

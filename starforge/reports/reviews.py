@@ -24,11 +24,9 @@ def review_score_by_delay(spark: SparkSession, source: str, settings: Settings =
 def review_response_times(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The mean, exact median and exact 95th percentile of response hours, per month and score."""
     star = open_star(spark, source, settings)
-    reviews = materialize(
-        star.attach_month(star["fact_review"]).selectExpr(
-            "struct(month, score) AS cell", "review_sk", "response_hours", "IF(response_hours >= 0, response_hours, NULL) AS hours"
-        )
-    )
+    columns = ["struct(month, score) AS cell", "review_sk", "response_hours"]
+    reviews = materialize(star.attach_month(star["fact_review"]).selectExpr(*columns))
+    reviews = reviews.withColumn("hours", F.expr("IF(response_hours >= 0, response_hours, NULL)"))
     counts = reviews.groupBy("cell").agg(
         F.count("*").alias("reviews"),
         F.count("response_hours").alias("answered"),

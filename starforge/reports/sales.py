@@ -41,7 +41,8 @@ def category_season_cube(spark: SparkSession, source: str, settings: Settings =
     fact is therefore grouped twice, with and without the category, instead of eight times.
     """
     star = open_star(spark, source, settings)
-    items = star.attach(star.attach(star["fact_order_item"], "dim_product", "category_en"), "dim_date", "year", "season")
+    items = star.attach(star["fact_order_item"], "dim_product", "category_en")
+    items = star.attach(items, "dim_date", "year", "season")
     order = ["order_id", "year", "season"]
     per_order = items.groupingSets([[*order, "category_en"], order], *order, "category_en").agg(
         F.grouping("category_en").alias("any_category"),

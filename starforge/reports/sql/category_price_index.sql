@@ -7,7 +7,8 @@ WITH prices AS (
     SELECT a.category, a.month, count(b.price) AS matched_products,
            sum(a.price) FILTER (b.price IS NOT NULL) / sum(b.price) AS link
     FROM prices a
-    LEFT JOIN prices b ON b.category = a.category AND b.product_id = a.product_id AND b.month = a.month - INTERVAL 1 MONTH
+    LEFT JOIN prices b
+           ON b.category = a.category AND b.product_id = a.product_id AND b.month = a.month - INTERVAL 1 MONTH
     GROUP BY ALL
 )
 SELECT *, CASE WHEN link IS NOT NULL THEN product(link) OVER (PARTITION BY category ORDER BY month) END AS price_index

@@ -7,7 +7,8 @@ WITH observed AS (
     GROUP BY ALL
 ), months AS (
     SELECT list(month) AS months
-    FROM (SELECT unnest(generate_series(min(price_month), max(price_month), INTERVAL 1 MONTH))::DATE AS month FROM observed)
+    FROM (SELECT unnest(generate_series(min(price_month), max(price_month), INTERVAL 1 MONTH))::DATE AS month
+          FROM observed)
 ), sourced AS (
     SELECT product_id, month, coalesce(max(price_month) FILTER (price_month <= month), min(price_month)) AS price_month
     FROM (SELECT *, unnest((SELECT months FROM months)) AS month FROM observed)

@@ -25,6 +25,8 @@ from starforge.session import prepare, scratch_folder
 # Upserts are kept as patches and merged while reading. One more than this rewrites the table instead.
 MAX_PATCHES = 8
 
+_VERSION_DIGITS = 9
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -59,6 +61,11 @@ class TableStore:
         table = self.tables[name]
         return [f"{self.root}/{folder}" for folder in table.folders + table.patches]
 
+    def unused_paths(self) -> list[str]:
+        """The folders that this store has written and that no table is read from any more."""
+        used = {path for name in self.tables for path in self.paths(name)}
+        return sorted(set(self._folder.find(f"*/{'[0-9]' * _VERSION_DIGITS}-*")) - used)
+
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise LookupError(f"{self.root} holds no table {name}")
@@ -183,7 +190,7 @@ class Change:
         self.tables[new_name] = self.tables.pop(name)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{name}/{self.store.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{name}/{self.store.version + 1:0{_VERSION_DIGITS}d}-{uuid.uuid4().hex[:12]}"
         if partition_by:
             # A rebalance gathers each partition into few files, and still splits a large one over tasks.
             rows = rows.hint("rebalance", *partition_by)
@@ -192,7 +199,7 @@ class Change:
 
 
 def _commit_file(version: int) -> str:
-    return f"_commits/{version:012d}.json"
+    return f"_commits/{version:0{_VERSION_DIGITS}d}.json"
 
 
 def _among(column: str, values: Sequence[str]) -> Column:

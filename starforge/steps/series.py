@@ -37,7 +37,8 @@ def cumulative_product(spark: SparkSession, source: str) -> DataFrame:
 
 def last_value_scalar(spark: SparkSession, source: str) -> DataFrame:
     """Each status's order rows per month, beside those of its last month as the base."""
-    return _monthly_orders(Extracts(spark, source)).withColumn("base", series.final_value("order_rows", "month", _STATUS))
+    months = _monthly_orders(Extracts(spark, source))
+    return months.withColumn("base", series.final_value("order_rows", "month", _STATUS))
 
 
 def _monthly_orders(extracts: Extracts) -> DataFrame:

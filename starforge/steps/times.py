@@ -19,7 +19,8 @@ def _per_order(spark: SparkSession, folder: str, **values: Column) -> DataFrame:
 def parse_timestamp(spark: SparkSession, source: str) -> DataFrame:
     """The purchase time of each order file record, as written and as parsed; null if it is no real time."""
     files = split_header(Extracts(spark, source)["order_files"])
-    records = files.selectExpr("file_no", f"int(array_position(header, '{PURCHASED}')) - 1 AS place", "posexplode(records)")
+    place = f"int(array_position(header, '{PURCHASED}')) - 1 AS place"
+    records = files.selectExpr("file_no", place, "posexplode(records)")
     text = field_value(F.get(csv_fields(F.col("col")), "place"))
     written = records.select("file_no", F.expr("pos + 1 AS record_no"), text.alias("written")).dropna()
     return written.withColumn("parsed", calendar.parse_timestamp(F.col("written")))

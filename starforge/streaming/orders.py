@@ -52,7 +52,8 @@ def stream_order_payments(
     """
     store, extracts = TableStore(spark, target), Extracts(spark, source)
     orders, payments = (
-        open_stream(extracts, name, store, inbox).where("order_id IS NOT NULL") for name in ("raw_orders", "raw_payments")
+        open_stream(extracts, name, store, inbox).where("order_id IS NOT NULL")
+        for name in ("raw_orders", "raw_payments")
     )
     identity = list(LAYOUTS["raw_payments"].types)
     thinned = payments.withColumn("salt", F.pmod(F.hash(ROW_NO), F.lit(_SALTS))).dropDuplicates([*identity, "salt"])

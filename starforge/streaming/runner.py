@@ -24,6 +24,7 @@ _STATE_OPTIONS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,8 +40,8 @@ def open_stream(extracts: Extracts, name: str, store: TableStore, inbox: str | N
         return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{inbox}/{name}")
     copy = f"replayed_{name}"
     if copy not in store:
-        rows = extracts[name]
-        store.save(copy, rows.withColumn("batch", F.pmod(F.hash(rows.columns[0]), F.lit(REPLAY_BATCHES))), ["batch"])
+        rows, slots = extracts[name], store.spark.sparkContext.defaultParallelism
+        store.save(copy, rows.repartition(REPLAY_BATCHES * slots, rows.columns[0]))
     files = len(store.read(copy).inputFiles())
     return reader.option("maxFilesPerTrigger", max(1, ceil(files / REPLAY_BATCHES))).parquet(store.paths(copy)[0])
 
@@ -65,14 +66,15 @@ def drain(stream: DataFrame, store: TableStore, table: str, write: Callable[[Cha
     if table in store and mark not in store.marks:
         raise ValueError(f"{table} in {store.root} was not written by this stream, whose state would not know its rows")
     # Stateful batches come without adaptive execution. A union under this session's frame restores it.
-    no_rows = store.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema))
+    blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
+    no_rows = store.spark.range(0).select(*blanks).where("false")
 
     def commit(batch: DataFrame, number: int) -> None:
         if number <= store.marks.get(mark, -1):
             # The batch still has to be computed, or its state would not be saved.
             return batch.write.format("noop").mode("append").save()
         with store.change() as change:
-            write(change, no_rows.where("false").union(materialize(batch)))
+            write(change, no_rows.union(materialize(batch)))
             change.marks[mark] = number
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)

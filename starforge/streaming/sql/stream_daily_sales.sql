@@ -1,5 +1,6 @@
 WITH sold AS (
-    SELECT date, round_even(price * 100, 0) / 100 AS price_brl, round_even((price_brl * rate) * 100, 0) / 100 AS price_pln
+    SELECT date, round_even(price * 100, 0) / 100 AS price_brl,
+           round_even((price_brl * rate) * 100, 0) / 100 AS price_pln
     FROM (SELECT DISTINCT * EXCLUDE (row_no) FROM raw_order_items)
     JOIN first_orders USING (order_id)
     JOIN dim_fx ON date = order_purchase_timestamp::DATE

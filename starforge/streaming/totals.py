@@ -63,7 +63,8 @@ def _count_reviews(change: Change, batch: DataFrame) -> None:
     """Add the batch's winning rows to their windows, and take out the rows they displace."""
     store, offered = change.store, keep_first(batch, ["review_id"], ROW_NO)
     counted = store.read(_COUNTED_REVIEWS) if _COUNTED_REVIEWS in store else offered.where("false")
-    compared = offered.join(counted.selectExpr("review_id", f"struct({ROW_NO}, week, score) AS old"), "review_id", "left")
+    earlier = counted.selectExpr("review_id", f"struct({ROW_NO}, week, score) AS old")
+    compared = offered.join(earlier, "review_id", "left")
     winners = materialize(compared.where(f"old IS NULL OR {ROW_NO} < old.{ROW_NO}"))
     signed = winners.selectExpr("stack(2, 1, week, score, -1, old.week, old.score) AS (sign, week, score)").dropna()
     starts = f"explode(sequence(week - {7 * (WINDOW_WEEKS - 1)}, week, INTERVAL 7 DAY)) AS window_start"

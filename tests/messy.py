@@ -21,6 +21,8 @@ STATUSES = ["delivered"] * 12 + ["shipped", "Delivered", "delivered ", "", "s" *
 CATEGORIES = ["toys"] * 4 + ["tools"] * 4 + ["Toys", "tools ", "unlisted", "c" * 101, ""]
 AMOUNTS = [10.0, 10.0, 25.5, 0.125, 0.135, 1.015, 2.675, 9.995, 10.004, 0.0, -0.001, -40.25, 199.99, 2e10]
 COMMENTS = ['said "fine",\ntwice', "line\r\nbreak", " padded ", "back\\slash\\", "NA", "", "🙂 ok", "lone\rreturn", '"']
+ODD_TIMES = ["2017-02-30 10:00:00", "2017-01-01 24:00:00", "2017-1-1", "2017-01-01T10:00:00", "2017-01-01 ", "NaN"]
+MIDS = [1.25, 1.4012, 2, "1.3", True]
 # The second day is outside the rate window, two months lack an index, and one night skips an hour in Brazil.
 DAYS = ["2016-09-04", "2016-09-03", "2016-10-31", "2017-03-31", "2017-04-01", "2017-04-20", "2017-05-02"]
 DAYS += ["2017-10-14", "2017-10-15", "2017-11-05", "2017-12-31", "2018-04-30", "2018-05-01", "2018-09-03", "2018-10-17"]
@@ -46,7 +48,8 @@ class Marketplace(Random):
     def address(self) -> tuple:
         if self.random() < 0.7:
             return self.choice([(1037, "são brás", "SP"), (20010, "vila", "RJ"), (7, "a", "DF")])
-        return self.pick([1037, 20010, 7, 99, -5, 12_345_678_901]), self.pick(CITIES), self.pick(["SP", "sp", "RJ ", "RJ"])
+        zips = [1037, 20010, 7, 99, -5, 12_345_678_901]
+        return self.pick(zips), self.pick(CITIES), self.pick(["SP", "sp", "RJ ", "RJ"])
 
     def order(self) -> tuple:
         bought = self.moment()
@@ -60,11 +63,13 @@ class Marketplace(Random):
 
     def point(self) -> tuple:
         zip_code, city, state = self.address()
-        return zip_code, self.pick([-23.5, -23.6, -22.9, 0.0, 91.0, -46.6]), self.pick([-46.6, -46.7, 0.0, 181.0]), city, state
+        position = self.pick([-23.5, -23.6, -22.9, 0.0, 91.0, -46.6]), self.pick([-46.6, -46.7, 0.0, 181.0])
+        return zip_code, *position, city, state
 
     def product(self) -> tuple:
         sizes = self.choice([(500.0, 20.0, 10.0, 15.0)] * 3 + [(0.0, 16.0, None, 11.0), (None,) * 4])
-        return self.id("p", 16), self.pick(CATEGORIES), self.pick([10, 40]), self.pick([0, 900]), self.pick([1, 2]), *sizes
+        listing = self.pick([10, 40]), self.pick([0, 900]), self.pick([1, 2])
+        return self.id("p", 16), self.pick(CATEGORIES), *listing, *sizes
 
     def item(self) -> tuple:
         line = self.pick([1, 1, 2, 2, 3, 4, 5, 6, 128, -1])
@@ -86,7 +91,6 @@ class Marketplace(Random):
     def order_file(self) -> str:
         header = self.sample(ORDER_COLUMNS, self.choice([6] * 7 + [5]))
         header += self.sample(["note", "parcels", "kg", "order_id", "a,b", "NA"], self.randrange(3))
-        odd_times = ["2017-02-30 10:00:00", "2017-01-01 24:00:00", "2017-1-1", "2017-01-01T10:00:00", "2017-01-01 ", "NaN"]
         extras = {"note": COMMENTS, "parcels": ["1", "-20", "NULL"], "kg": ["1", "2.5", "9" * 19]}
         text, ending = io.StringIO(), self.choice(["\n", "\r\n"])
         writer = csv.writer(text, lineterminator=ending, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
@@ -95,16 +99,16 @@ class Marketplace(Random):
             values = dict(zip(ORDER_COLUMNS, self.order())) | {"order_status": self.pick([*STATUSES, "returned"] * 2)}
             for name in ORDER_COLUMNS[3:]:
                 written = values[name] and str(values[name])[: self.choice([19, 19, 10])]
-                values[name] = self.choice(odd_times) if self.random() < 0.05 else written
+                values[name] = self.choice(ODD_TIMES) if self.random() < 0.05 else written
             record = [values[name] if name in values else self.choice(extras.get(name, [""])) for name in header]
             writer.writerow(self.choice([record] * 14 + [record[:-1], [*record, "x"]]))
             text.write(self.choice([""] * 9 + [ending]))
-        return self.choice(["", "﻿"]) + self.choice([text.getvalue(), text.getvalue().removesuffix(ending)])
+        return self.choice(["", "\ufeff"]) + self.choice([text.getvalue(), text.getvalue().removesuffix(ending)])
 
     def rate_answer(self) -> str:
         days = [*DAYS, "2016-08-01", "2018-12-24", "2017-02-30", "2017-4-1", "2017-04-01T00:00:00"]
         quotes = [
-            {"no": self.pick(["1/Q"]), "effectiveDate": self.pick(days[2:]), "mid": self.pick([1.25, 1.4012, 2, "1.3", True])}
+            {"no": self.pick(["1/Q"]), "effectiveDate": self.pick(days[2:]), "mid": self.pick(MIDS)}
             for _ in range(8)
         ]
         return json.dumps({"code": "BRL", "rates": [*quotes, {}, None, 7]})

@@ -38,5 +38,6 @@ def test_the_database_is_chosen_by_url(spark, empty, tmp_path):
     url, properties = Database.embedded(spark).url, tmp_path / "login.json"
     # A made-up user; the trial database asks for no password.
     properties.write_text(json.dumps({"user": "loader"}))
-    assert main(["load_warehouse_database", "--source", empty, "--jdbc-url", url, "--jdbc-properties", str(properties)]) == 0
+    connection = ["--jdbc-url", url, "--jdbc-properties", str(properties)]
+    assert main(["load_warehouse_database", "--source", empty, *connection]) == 0
     assert len(Database(spark, url, {"user": "loader"}).table_names()) == 10

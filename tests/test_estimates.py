@@ -11,6 +11,7 @@ from starforge.quality.losses import fact_loss_audit
 from starforge.quality.trials import SAMPLED_EXTRACTS, WATCHED_KEYS, approx_hot_keys, sample_orders
 from starforge.reports.customers import approx_buyers
 from starforge.reports.products import approx_price_quantiles
+from starforge.schema import FACTS
 from starforge.sqltext import standalone
 from tests.compare import run_sql, sorted_rows
 from tests.extracts import read_rows
@@ -72,8 +73,9 @@ def test_a_sample_holds_whole_orders_and_nothing_else(spark, source, target):
 
 
 def test_every_source_row_is_either_kept_or_stored_as_lost(spark, messy, target):
-    kept = {row.fact: row.source_rows for row in fact_loss_audit(spark, messy, target).where("outcome = 'kept'").collect()}
-    for fact, name in (("fact_order_item", "raw_order_items"), ("fact_payment", "raw_payments"), ("fact_review", "raw_reviews")):
+    outcomes = fact_loss_audit(spark, messy, target).collect()
+    kept = {row.fact: row.source_rows for row in outcomes if row.outcome == "kept"}
+    for fact, name in zip(FACTS, ("raw_order_items", "raw_payments", "raw_reviews")):
         lost = [row.asDict() for row in TableStore(spark, target).read(f"lost_{fact}").drop("outcome").collect()]
         extract = read_rows(messy, name)
         assert all(row in extract for row in lost)

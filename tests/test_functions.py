@@ -47,8 +47,10 @@ def test_days_are_floored_and_always_have_24_hours(spark):
 
 
 def test_only_real_times_in_the_one_format_parse(spark):
-    malformed = ["2017", "2017-1-1", "2017-02-29", "0000-01-01", "2017-01-01 23:59:60", "2017-01-01\n", "2017-01-01 10:00"]
-    parsed = evaluate(spark, calendar.parse_timestamp(F.col("x")), "x string", ["2016-02-29", "2017-10-15 00:30:00", *malformed])
+    malformed = ["2017", "2017-1-1", "2017-02-29", "0000-01-01", "2017-01-01\n"]
+    malformed += ["2017-01-01 23:59:60", "2017-01-01 10:00"]
+    texts = ["2016-02-29", "2017-10-15 00:30:00", *malformed]
+    parsed = evaluate(spark, calendar.parse_timestamp(F.col("x")), "x string", texts)
     assert parsed == [datetime(2016, 2, 29), datetime(2017, 10, 15, 0, 30)] + [None] * len(malformed)
 
 

@@ -31,7 +31,8 @@ def test_deliveries_hold_every_row_once(spark, count):
 
 
 def test_customers_keep_their_keys_through_replays_and_overlaps(spark, messy, target):
-    parts, whole = uneven_deliveries(spark, messy, "raw_customers"), in_parts(Extracts(spark, messy)["raw_customers"], 1)
+    parts = uneven_deliveries(spark, messy, "raw_customers")
+    whole = in_parts(Extracts(spark, messy)["raw_customers"], 1)
     store = TableStore(spark, target)
     stored = merge_in_order(store, "dim_customer", parts[:3] + parts[:3] + whole, dimensions.append_customers)
     assert_matches_sql(stored.drop("delivery"), sql_for("dim_customer"), messy)

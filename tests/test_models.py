@@ -84,7 +84,8 @@ def test_complaints_are_recognised_and_the_stored_model_ignores_case(spark, real
     comment = max((row["review_comment"] or "" for row in read_rows(realistic, "raw_reviews")[:50]), key=len)
     comments = spark.createDataFrame([(comment,), (comment.upper(),), ("unheardof",)], "text string")
     model = PipelineModel.load(TableStore(spark, target).marks["low_score"])
-    plain, loud, unknown = (row.probability[1] for row in model.transform(comments.withColumn("words", words("text"))).collect())
+    scored = model.transform(comments.withColumn("words", words("text")))
+    plain, loud, unknown = (row.probability[1] for row in scored.collect())
     assert plain == loud != unknown
 
 
@@ -147,7 +148,8 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, request, ext
 
 def test_zones_are_compact_settled_and_repeatable(spark, realistic):
     zones = delivery_zones(spark, realistic)
-    assert_matches_sql(zones.select(zones.columns[:3]), standalone("SELECT zip, latitude, longitude FROM zip_centroids"), realistic)
+    places = standalone("SELECT zip, latitude, longitude FROM zip_centroids")
+    assert_matches_sql(zones.select(zones.columns[:3]), places, realistic)
     table = zones.toPandas()
     points, centres = table[["latitude", "longitude"]], table[["zone_latitude", "zone_longitude"]].to_numpy()
     assert set(table.zone) == set(range(1, 13))
@@ -159,20 +161,22 @@ def test_zones_are_compact_settled_and_repeatable(spark, realistic):
 
 
 def test_few_distinct_centres_each_get_their_own_zone(spark, tmp_path):
-    points = numbered((1, 5.0, 5.0, None, None), (2, 5.0, 5.0, None, None), (3, -1.0, 0.0, None, None), (4, 99.0, 0.0, None, None))
-    zones = delivery_zones(spark, write_extracts(tmp_path, raw_geolocation=points)).select("zip", "zone", "zone_latitude")
+    points = [(1, 5.0, 5.0), (2, 5.0, 5.0), (3, -1.0, 0.0), (4, 99.0, 0.0)]
+    source = write_extracts(tmp_path, raw_geolocation=numbered(*((*point, None, None) for point in points)))
+    zones = delivery_zones(spark, source).select("zip", "zone", "zone_latitude")
     assert sorted_rows(zones) == [(1, 2, 5.0), (2, 2, 5.0), (3, 1, -1.0)]
 
 
 def test_planted_oddities_rank_first_and_are_named(spark, realistic, tmp_path):
     ordinary = """SELECT order_id FROM order_summary
-                  WHERE items = 1 AND payments = 1 AND paid_brl = price_brl + freight_brl AND delay_days = -5 ORDER BY 1"""
+                  WHERE items = 1 AND payments = 1 AND paid_brl = price_brl + freight_brl AND delay_days = -5"""
     (overpaid,), (delayed,), *_ = sorted_rows(run_sql(standalone(ordinary), realistic))
+    years = timedelta(days=900)
     source = edited(
         realistic,
         tmp_path,
         raw_payments=lambda row: row | {"payment_value": 1e12} if row["order_id"] == overpaid else row,
-        raw_orders=lambda row: row | {DELIVERED: row[PURCHASED] + timedelta(900)} if row["order_id"] == delayed else row,
+        raw_orders=lambda row: row | {DELIVERED: row[PURCHASED] + years} if row["order_id"] == delayed else row,
     )
     ranked = order_anomaly_scores(spark, source).orderBy("place").collect()
     assert {row.order_id: row.main_signal for row in ranked[:2]} == {overpaid: "paid_against_bill", delayed: "delay"}

@@ -24,7 +24,9 @@ from starforge.operators.spelling import best_within_one_edit
 pytestmark = pytest.mark.usefixtures("distributed")
 
 POSITIONS = st.integers(-(2**63), 2**63 - 1) | st.integers(-(2**17), 2**17) | st.integers(2**40 - 9, 2**40 + 9)
-few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+few_examples = settings(
+    max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 
 def tuples(frame, *order_by):
@@ -72,7 +74,8 @@ def test_fills_take_the_nearest_value_of_the_same_group(spark, cells):
 
 
 def test_the_surviving_row_keeps_its_nulls(spark):
-    rows = spark.createDataFrame([(None, 1, None), (None, 2, "b"), ("k", 3, "c"), ("k", 4, None), ("k", 5, None)], "k string, at int, x string")
+    cells = [(None, 1, None), (None, 2, "b"), ("k", 3, "c"), ("k", 4, None), ("k", 5, None)]
+    rows = spark.createDataFrame(cells, "k string, at int, x string")
     assert tuples(keep_first(rows, ["k"], "at"), "at") == [(None, 1, None), ("k", 3, "c")]
     assert tuples(keep_last(rows, ["k"], "at"), "at") == [(None, 2, "b"), ("k", 5, None)]
     assert tuples(dedup_rows(rows, "at").select("at"), "at") == [(1,), (2,), (3,), (4,)]
@@ -85,14 +88,19 @@ def test_a_spine_never_counts_backwards(spark):
 
 def test_empty_periods_stay_within_their_own_series(spark):
     months = [date(2017, month, 1) for month in range(1, 6)]
-    series = spark.createDataFrame([("a", months[0], 7), ("a", months[2], 8), ("b", months[4], 9)], "k string, m date, n int")
+    cells = [("a", months[0], 7), ("a", months[2], 8), ("b", months[4], 9)]
+    series = spark.createDataFrame(cells, "k string, m date, n int")
     expected = [("a", months[0], 7), ("a", months[1], 0), ("a", months[2], 8), ("b", months[4], 9)]
     assert tuples(with_empty_periods(series, "m", "1 MONTH", ["k"]), "m") == expected
 
 
 def test_quantiles_equal_numpys(spark):
     random = Random(3)
-    groups = {"hot": random.choices([1.5, 1.5, 2.0, 7.25], k=1000), None: [random.random() for _ in range(38)], "one": [4.0]}
+    groups = {
+        "hot": random.choices([1.5, 1.5, 2.0, 7.25], k=1000),
+        None: [random.random() for _ in range(38)],
+        "one": [4.0],
+    }
     cells = [(group, value) for group, values in groups.items() for value in [*values, None]] + [("void", None)]
     rows = spark.createDataFrame([(at, *cell) for at, cell in enumerate(cells)], "at int, k string, x double")
     shares = {"low": 0.0, "middle": 0.5, "p95": 0.95, "high": 1.0}
@@ -123,7 +131,8 @@ def test_patterns_find_exactly_the_words_within_one_edit(spark):
     words = ["".join(letters) for length in range(5) for letters in product("ab🙂", repeat=length)]
     words += ["a" * length for length in (63, 64, 65, 67)]
     Random(4).shuffle(words)
-    rows = spark.createDataFrame([(rank % 2, word, rank) for rank, word in enumerate(words)], "k int, w string, rank int")
+    cells = [(rank % 2, word, rank) for rank, word in enumerate(words)]
+    rows = spark.createDataFrame(cells, "k int, w string, rank int")
     expected = {
         word: min(rank for rank, other in enumerate(words) if rank % 2 == own % 2 and edit_distance(word, other) <= 1)
         for own, word in enumerate(words)
@@ -154,4 +163,5 @@ def test_pair_counts_are_exact_across_chunks(spark, monkeypatch):
 def test_a_giant_basket_is_not_squared(spark):
     """Pairing up the one basket of everything would make five billion rows."""
     members = spark.range(100_000).selectExpr("explode(array(-1, id DIV 2)) AS basket", "id AS item")
-    assert tuples(baskets.repeated_pairs(members).groupBy(F.expr("b - a"), "together").count(), "count") == [(1, 2, 50_000)]
+    kinds = baskets.repeated_pairs(members).groupBy(F.expr("b - a"), "together").count()
+    assert tuples(kinds, "count") == [(1, 2, 50_000)]

@@ -25,7 +25,8 @@ def final_plan(frame) -> str:
 @pytest.mark.usefixtures("distributed")
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_facts_do_not_depend_on_partitioning_or_session_options(spark, messy, configure, ansi):
-    configure({"spark.sql.ansi.enabled": ansi, "spark.sql.shuffle.partitions": "5", "spark.sql.session.timeZone": "Asia/Tokyo"})
+    configure({"spark.sql.ansi.enabled": ansi, "spark.sql.shuffle.partitions": "5"})
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     for name, table in build_star(spark, messy).tables(*FACTS).items():
         assert_matches_sql(table, sql_for(name), messy)
 

@@ -79,7 +79,8 @@ def test_a_landing_folder_gives_the_extracts_back(spark, messy, target):
         expected = [tuple(None if value in NULL_TOKENS else value for value in row[1:]) for row in written]
         assert [row[1:] for row in sorted(landed[name].collect())] == expected
     bodies = [row["body"] for row in sorted(read_rows(messy, "fx_payloads"), key=lambda row: row["request_no"])]
-    assert [row.body for row in sorted(landed["fx_payloads"].collect())] == [f"{body}\n" for body in bodies if body is not None]
+    files = [f"{body}\n" for body in bodies if body is not None]
+    assert [row.body for row in sorted(landed["fx_payloads"].collect())] == files
     assert next(Path(target, "category_translation").glob("*.csv")).read_bytes().startswith(b"\xef\xbb\xbfproduct")
     for name in ("category_translation", "inflation"):
         assert sorted_rows(landed[name]) == sorted_rows(Extracts(spark, messy)[name])
@@ -88,7 +89,7 @@ def test_a_landing_folder_gives_the_extracts_back(spark, messy, target):
 def test_order_files_are_cut_as_pythons_csv_reader_cuts_them(spark, messy):
     expected = {}
     for file in read_rows(messy, "order_files"):
-        header, *records = filter(None, csv.reader(io.StringIO(file["content"].removeprefix("﻿"), newline="")))
+        header, *records = filter(None, csv.reader(io.StringIO(file["content"].removeprefix("\ufeff"), newline="")))
         for number, record in enumerate(records, 1):
             status = dict(zip(header, record)).get("order_status")
             expected[file["file_no"], number] = None if status in NULL_TOKENS else status
@@ -105,7 +106,8 @@ def test_every_order_record_is_stored_as_accepted_or_rejected(spark, messy, targ
 
 def test_unreadable_rate_answers_are_reported(spark, tmp_path, target):
     # Made-up answers, broken in one way each.
-    answers = numbered((None,), ("503 busy",), ('{"rates": [{"mid": 1}',), ('{"rates": []}, 1',), ('{"error": 1}',), ('{"rates": []}',))
+    bodies = [None, "503 busy", '{"rates": [{"mid": 1}', '{"rates": []}, 1', '{"error": 1}', '{"rates": []}']
+    answers = list(enumerate(bodies, 1))
     assert tables.fx_quotes(spark, write_extracts(tmp_path, fx_payloads=answers), target).isEmpty()
     reported = TableStore(spark, target).read(tables.UNREADABLE_ANSWERS).drop("body")
     assert sorted_rows(reported) == [(1, "no_body"), (2, "not_json"), (3, "not_json"), (4, "not_json"), (5, "no_rates")]

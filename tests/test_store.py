@@ -7,6 +7,7 @@ import pytest
 from starforge import TableStore
 from starforge.session import checkpoint_folder
 from starforge.sinks import store as store_module
+from starforge.warehouse.upkeep import compact_tables, unused_folders
 from tests.compare import files_under, sorted_rows
 
 
@@ -71,6 +72,17 @@ def test_partitions_are_replaced_alone_and_can_be_emptied(spark, target):
     assert sorted_rows(store.read("a")) == [(None, 0), (days[0], 1), (days[2], 0)]
 
 
+def test_upkeep_gathers_scattered_tables_and_lists_what_that_frees(spark, target):
+    store = TableStore(spark, target)
+    store.save_all({"a": spark.range(2), "b": spark.range(2)})
+    with store.change() as change:
+        change.upsert("a", spark.range(1, 3), ["id"])
+    assert unused_folders(spark, target).isEmpty()
+    ((name, folder),) = compact_tables(spark, target).collect()
+    assert (name, sorted_rows(spark.read.parquet(folder))) == ("a", [(0,), (1,), (2,)])
+    assert [row.folder for row in unused_folders(spark, target).collect()] == store.paths("a")
+
+
 def test_a_missing_table_is_named(spark, target):
     with pytest.raises(LookupError, match="no table nothing"):
         TableStore(spark, target).read("nothing")

@@ -77,7 +77,8 @@ def assert_is_location_dimension(stored, source):
 
 
 def test_location_keys_are_gapless_and_never_change(spark, messy, target, tmp_path):
-    early, final = run_with_stops(spark, tables.stream_dim_location, ["raw_geolocation"], messy, target, tmp_path / "in")
+    inbox = tmp_path / "inbox"
+    early, final = run_with_stops(spark, tables.stream_dim_location, ["raw_geolocation"], messy, target, inbox)
     assert_is_location_dimension(final, messy)
     assert sorted_rows(final.where(f"geo_sk <= {early.count()}")) == sorted_rows(early)
 

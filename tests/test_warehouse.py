@@ -75,7 +75,8 @@ def test_a_clean_strict_load_replaces_every_table(spark, messy, tmp_path, target
     assert {(row.table_name, row.replaced, row.loaded_rows) for row in report} == {
         (name, True, 774 if name == "dim_fx" else 1) for name in TABLES
     }
-    assert sorted_rows(spark.sql("SELECT typeof(customer_sk), value_pln FROM replaced.fact_payment")) == [("bigint", 22)]
+    payments = spark.sql("SELECT typeof(customer_sk), value_pln FROM replaced.fact_payment")
+    assert sorted_rows(payments) == [("bigint", 22)]
 
 
 def stop_after_writing(patch, table):
@@ -134,12 +135,16 @@ def test_a_broken_primary_key_stops_validation(spark, keys):
 
 
 def test_keys_that_name_no_loadable_row_are_orphans(spark):
-    specs = table_specs()
-    customers = spark.sql("VALUES (1, 'c', '1', 'a', 'SP'), (2, 'd', '1', 'a', 'long')").toDF(*specs["dim_customer"].columns)
-    days = spark.sql("VALUES (1, current_date(), 1, 1, '', 1, '', '', 1)").toDF(*specs["dim_date"].columns)
-    dimensions = {name: judge(rows, specs[name], {}) for name, rows in (("dim_customer", customers), ("dim_date", days))}
-    reviews = spark.range(1, 4).selectExpr("id", "'r'", "'o'", "id + 0", "1", "5", "2", "0D").toDF(*specs["fact_review"].columns)
-    rejected = judge(reviews, specs["fact_review"], dimensions).rejected().select("customer_sk", "reason")
+    def verdict(name, rows, dimensions):
+        spec = table_specs()[name]
+        return judge(spark.createDataFrame(rows, spec.columns), spec, dimensions)
+
+    dimensions = {
+        "dim_customer": verdict("dim_customer", [(1, "c", "1", "a", "SP"), (2, "d", "1", "a", "long")], {}),
+        "dim_date": verdict("dim_date", [(1, DAY.date(), 1, 1, "", 1, "", "", 1)], {}),
+    }
+    reviews = [(key, "r", "o", key, 1, 5, 2, 0.0) for key in (1, 2, 3)]
+    rejected = verdict("fact_review", reviews, dimensions).rejected().select("customer_sk", "reason")
     assert sorted_rows(rejected) == [(2, "orphan"), (3, "orphan")]
 
 

@@ -29,7 +29,7 @@ p1,cat_a,10,100,1,500,20,10,15
 p2,,,,,,,,
 p3,cat_z,12,80,2,250,16,5,11
 """,
-    "category_translation.csv": "﻿product_category_name,product_category_name_english\ncat_a,category_a\n",
+    "category_translation.csv": "\ufeffproduct_category_name,product_category_name_english\ncat_a,category_a\n",
     "raw_sellers.csv": "seller_id,zip,city,state\r\ns1,04195,sao paulo,SP\r\ns1,04195,sao paulo,SP\r\n",
     "raw_orders.csv": """order_id,customer_id,order_status,order_purchase_timestamp,\
 order_delivered_customer_date,order_estimated_delivery_date
