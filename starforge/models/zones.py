@@ -1,5 +1,7 @@
 """Cluster postal areas into compact delivery zones."""
 
+from math import ceil
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,7 @@ from starforge.sources.extracts import Extracts
 
 # K-means finds a local optimum, so the best of several fixed starts is kept.
 _SEEDS = (1, 2, 3)
+_PLACES_PER_TASK = 100_000
 
 
 def delivery_zones(spark: SparkSession, source: str, zones: int = 12) -> DataFrame:
@@ -26,15 +29,17 @@ def delivery_zones(spark: SparkSession, source: str, zones: int = 12) -> DataFra
 
 
 def _zone_centres(centres: DataFrame, zones: int) -> list[tuple[float, float]]:
-    # Sorting makes the random starts, and so the zones, the same on every run.
-    places = centres.groupBy("latitude", "longitude").count().sortWithinPartitions("latitude", "longitude")
-    places = materialize(places.withColumn("features", feature_vector("latitude", "longitude")))
-    some = places.select("latitude", "longitude").take(zones + 1)
-    if len(some) <= zones:
-        return [tuple(place) for place in some]
+    places = centres.groupBy("latitude", "longitude").count()
+    distinct = places.count()
+    if distinct <= zones:
+        return [(place.latitude, place.longitude) for place in places.collect()]
+    # The random starts depend on how rows lie in partitions, so that is fixed by the data alone.
+    laid_out = places.repartition(ceil(distinct / _PLACES_PER_TASK), "latitude", "longitude")
+    in_order = laid_out.sortWithinPartitions("latitude", "longitude")
+    points = materialize(in_order.select("count", feature_vector("latitude", "longitude")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=zones, seed=seed, weightCol="count", maxIter=300, tol=1e-3).fit(places)
+        return KMeans(k=zones, seed=seed, weightCol="count", maxIter=300, tol=1e-6).fit(points)
 
     fits = concurrently(centres.sparkSession, fit, _SEEDS).values()
     best = min(fits, key=lambda model: (model.summary.clusterSizes.count(0), round(model.summary.trainingCost, 6)))

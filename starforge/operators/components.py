@@ -27,9 +27,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, theirs = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in ("node", "other"))
-    return edges.groupBy("node").agg(F.expr(f"min(least({own}, {theirs})).id AS component"))
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    own, theirs = (f"struct(xxhash64({step}, {end}) AS draw, {end} AS id)" for end in ("node", "other"))
+    leader = f"min(least({own}, {theirs})).id"
+    if step % 2:
+        # Leaves follow their one neighbour, which folds a star of any size at once. Two leaves joined
+        # to each other would only swap names, so this is done in every second step.
+        leader = f"IF(count(*) = 1, min(other), {leader})"
+    return edges.groupBy("node").agg(F.expr(leader).alias("component"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

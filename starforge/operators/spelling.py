@@ -17,16 +17,25 @@ _DIGEST_LENGTH = 64
 
 
 def best_within_one_edit(words: DataFrame, by: Sequence[str], word: str, rank: str) -> DataFrame:
-    """Per distinct `word` of each `by` group, the lowest `rank` within one edit of it, its own included."""
-    distinct = words.groupBy(*by, word).agg(F.min(rank).alias(rank))
+    """Per distinct `word` of each `by` group, the lowest `rank` within one edit of it, its own included.
+
+    `rank` must be a unique number. It stands in for the word, whose text would be repeated per pattern.
+    """
+    distinct = words.groupBy(*by, word).agg(F.min(rank).alias("_own"))
+    # A word's patterns cost the square of its length, so they are made only if another word is about as long.
+    sized = distinct.withColumn("_size", F.length(word))
+    sizes = sized.selectExpr(*by, "explode(sequence(_size - 1, _size + 1)) AS _size").groupBy(*by, "_size").count()
+    rivalled = lookup(sized, sizes.where("count > 1"), [*by, "_size"], "left_semi")
     # An even step puts the blank between two letters, an odd step on a letter.
-    steps = distinct.selectExpr("*", f"explode(sequence(0, 2 * length({word}))) AS _step")
+    steps = rivalled.selectExpr("*", f"explode(sequence(0, 2 * length({word}))) AS _step")
     blanks = steps.selectExpr(
-        "* EXCEPT (_step)",
+        *by,
+        "_own",
         "int(_step DIV 2) AS _blank",
         f"left({word}, _blank) || substr({word}, _blank + 1 + _step % 2) AS _rest",
     )
     patterns = blanks.withColumn("_rest", F.expr(f"IF(length(_rest) < {_DIGEST_LENGTH}, _rest, sha2(_rest, 256))"))
     pattern = [*by, "_blank", "_rest"]
-    best = patterns.groupBy(*pattern).agg(F.min(rank).alias(rank))
-    return lookup(patterns.drop(rank), best, pattern).groupBy(*by, word).agg(F.min(rank).alias(rank))
+    shared = patterns.groupBy(*pattern).agg(F.min("_own").alias("_best"), F.count("*").alias("_words"))
+    found = lookup(patterns, shared.where("_words > 1"), pattern).groupBy("_own").agg(F.min("_best").alias("_best"))
+    return distinct.join(found, "_own", "left").select(*by, word, F.coalesce("_best", "_own").alias(rank))

@@ -7,6 +7,7 @@ from starforge.functions.geo import distance_km, on_globe
 from starforge.functions.text import fold
 from starforge.operators.columns import stack
 from starforge.operators.lookups import ADDRESS, lookup, lookup_first_key
+from starforge.operators.numbering import add_surrogate_key
 from starforge.operators.quantiles import exact_quantiles
 from starforge.operators.spelling import best_within_one_edit
 from starforge.plans.star import build_star
@@ -42,12 +43,12 @@ def city_spelling_map(spark: SparkSession, source: str) -> DataFrame:
     names = ("raw_geolocation", "raw_customers", "raw_sellers")
     extracts = Extracts(spark, source).open(*names)
     pooled = stack(extracts.read(name, "zip", "city") for name in names).dropna()
-    spellings = materialize(
-        pooled.groupBy("zip", "city").agg(F.count("*").alias("uses")).withColumn("folded", fold("city"))
-    )
-    ranked = spellings.withColumn("best", F.expr("struct(-uses AS rarity, city)"))
-    usual = best_within_one_edit(ranked, ["zip"], "folded", "best")
-    return lookup(spellings, usual, ["zip", "folded"]).selectExpr("zip", "city", "uses", "best.city AS usual_city")
+    counted = pooled.groupBy("zip", "city").agg(F.count("*").alias("uses"))
+    ranked = add_surrogate_key(counted, "rank", ["zip", F.desc("uses"), "city"])
+    spellings = materialize(ranked.withColumn("folded", fold("city")))
+    best = best_within_one_edit(spellings, ["zip"], "folded", "rank")
+    usual = lookup(best, ranked.selectExpr("rank", "city AS usual_city"), "rank").drop("rank")
+    return lookup(spellings, usual, ["zip", "folded"]).select("zip", "city", "uses", "usual_city")
 
 
 def zip_centroids(spark: SparkSession, source: str) -> DataFrame:

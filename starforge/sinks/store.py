@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,7 @@ class TableStore:
         self.spark = prepare(spark)
         self._folder = Folder(spark, root or scratch_folder(spark, "store"))
         self.root = self._folder.path
+        self._lock = Lock()
         self.version = self._latest_version()
         commit = json.loads(self._folder.read_text(_commit_file(self.version))) if self.version else {}
         self.tables = {name: _Table(**entry) for name, entry in commit.get("tables", {}).items()}
@@ -84,14 +86,20 @@ class TableStore:
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
-        """Collect writes, and publish them in one commit if the block ends without an error."""
-        change = Change(self)
+        """Collect writes, and publish them in one commit if the block ends without an error.
+
+        Threads may have changes open at the same time, if these touch different tables and marks.
+        """
+        with self._lock:
+            change, tables_before, marks_before = Change(self), self.tables, self.marks
         yield change
-        if (change.tables, change.marks) != (self.tables, self.marks):
-            tables = {name: asdict(table) for name, table in change.tables.items()}
-            text = json.dumps({"tables": tables, "marks": change.marks}, indent=1)
-            self._folder.publish_text(_commit_file(self.version + 1), text)
-            self.version, self.tables, self.marks = self.version + 1, change.tables, change.marks
+        with self._lock:
+            tables = _with_edits(self.tables, tables_before, change.tables)
+            marks = _with_edits(self.marks, marks_before, change.marks)
+            if (tables, marks) != (self.tables, self.marks):
+                commit = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
+                self._folder.publish_text(_commit_file(self.version + 1), json.dumps(commit, indent=1))
+                self.version, self.tables, self.marks = self.version + 1, tables, marks
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last one without a listing."""
@@ -160,6 +168,7 @@ class Change:
         table = self.tables[name]
         rows = conform(rows, table.types)
         if table.partition_by:
+            # One value per folder of the table.
             touched = [row[0] for row in rows.select(table.partition_by[0]).distinct().collect()]
             merged = self.read(name).join(rows, list(key), "left_anti").unionByName(rows)
             return self.replace_partitions(name, merged, touched)
@@ -198,6 +207,12 @@ class Change:
         return folder
 
 
+def _with_edits(current: dict[str, Any], before: dict[str, Any], after: dict[str, Any]) -> dict[str, Any]:
+    """`current`, edited in the way that turned `before` into `after`."""
+    kept = {name: value for name, value in current.items() if name in after or name not in before}
+    return kept | {name: value for name, value in after.items() if name not in before or value != before[name]}
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:0{_VERSION_DIGITS}d}.json"
 

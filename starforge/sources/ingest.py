@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.files import new_folder
-from starforge.functions.text import csv_fields
 from starforge.operators.lookups import lookup
 from starforge.operators.numbering import add_surrogate_key
 from starforge.session import materialize, scratch_folder
@@ -18,9 +17,9 @@ from starforge.sources.order_files import (
     REASONS,
     accepted_records,
     field_value,
+    file_records,
     judge_records,
     rejected_records,
-    split_header,
 )
 
 ORDER_DAYS = {
@@ -58,15 +57,12 @@ def order_file_audit(spark: SparkSession, source: str) -> DataFrame:
 def infer_order_file_schema(spark: SparkSession, source: str) -> DataFrame:
     """Infer the type of every column that any order file has, over all values of all files."""
     first_places = "transform(array_distinct(header), name -> struct(name, int(array_position(header, name)) - 1))"
-    files = split_header(Extracts(spark, source)["order_files"]).selectExpr(
-        "records", "size(header) AS width", f"{first_places} AS places"
-    )
-    # A file is counted on its first record, or on the null row that stands for it if it has none.
-    records = files.select("width", "places", F.posexplode_outer("records").alias("index", "record")).select(
-        "width", "places", F.expr("coalesce(index, 0) = 0 AS opens_file"), csv_fields(F.col("record")).alias("fields")
-    )
-    cells = records.selectExpr("*", "inline(places) AS (column_name, place)").selectExpr(
-        "column_name", "opens_file", "IF(size(fields) = width, get(fields, place), NULL) AS field"
+    records = file_records(Extracts(spark, source)["order_files"], width=F.size("header"), places=F.expr(first_places))
+    cells = records.selectExpr("*", "inline_outer(places) AS (column_name, place)").selectExpr(
+        "column_name",
+        # A file is counted on its first record, or on the null row that stands for it if it has none.
+        "coalesce(index, 0) = 0 AS opens_file",
+        "IF(size(fields) = width, get(fields, place), NULL) AS field",
     )
     value = F.col("value")
     whole, decimal = (F.bool_and(value.rlike(rf"\A-?{digits}\z")) for digits in (r"\d{1,18}", r"\d+(\.\d+)?"))

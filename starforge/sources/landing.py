@@ -1,7 +1,7 @@
 """Read extracts from landed CSV and JSON files, keeping the order of files and records.
 
 A quoted field may hold a line break, so a file cannot be split and is read by one task. Large extracts
-should land as many files.
+should land as many files. In a file whose own lines end in CRLF, a quoted CRLF is read as LF.
 """
 
 import pyarrow as pa
@@ -26,6 +26,8 @@ def read_csv_extract(spark: SparkSession, path: str, layout: Layout) -> DataFram
         header=True,
         multiLine=True,
         escape='"',
+        # Left unset, this is the NUL character, which the parser then drops from some values.
+        charToEscapeQuoteEscaping='"',
         mode="FAILFAST",
         enforceSchema=layout.positional,
     )

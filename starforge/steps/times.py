@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from starforge.functions import calendar
 from starforge.functions.delivery import delivery_measures
-from starforge.functions.text import csv_fields
 from starforge.settings import DEFAULTS, Settings
 from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import DELIVERED, ESTIMATED, PURCHASED, ROW_NO
-from starforge.sources.order_files import field_value, split_header
+from starforge.sources.order_files import field_value, file_records
 
 
 def _per_order(spark: SparkSession, folder: str, **values: Column) -> DataFrame:
@@ -18,11 +17,10 @@ def _per_order(spark: SparkSession, folder: str, **values: Column) -> DataFrame:
 
 def parse_timestamp(spark: SparkSession, source: str) -> DataFrame:
     """The purchase time of each order file record, as written and as parsed; null if it is no real time."""
-    files = split_header(Extracts(spark, source)["order_files"])
-    place = f"int(array_position(header, '{PURCHASED}')) - 1 AS place"
-    records = files.selectExpr("file_no", place, "posexplode(records)")
-    text = field_value(F.get(csv_fields(F.col("col")), "place"))
-    written = records.select("file_no", F.expr("pos + 1 AS record_no"), text.alias("written")).dropna()
+    place = F.array_position("header", PURCHASED).cast("int") - 1
+    records = file_records(Extracts(spark, source)["order_files"], place=place).where("index IS NOT NULL")
+    fields = records.selectExpr("file_no", "index + 1 AS record_no", "get(fields, place) AS written")
+    written = fields.withColumn("written", field_value(F.col("written")))
     return written.withColumn("parsed", calendar.parse_timestamp(F.col("written")))
 
 

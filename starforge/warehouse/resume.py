@@ -22,7 +22,8 @@ from starforge.warehouse.tables import VALIDATED, report_unreadable_answers
 PENDING = "pending_"
 # Facts need their dimensions as built: with the rejected rows, and with unrounded rates.
 _AS_BUILT = "built_"
-_PROGRESS = "refresh_in_progress"
+_RUN = "refresh_run"
+_FINISHED = "refresh_finished_"
 
 
 def resume_refresh(
@@ -44,43 +45,42 @@ def continue_refresh(
 ) -> DataFrame:
     """Load the tables that the store does not record as finished, then publish all ten."""
     inputs = f"{extracts.describe(*WAREHOUSE_EXTRACTS)} {settings}"
-    _begin_run(store, hashlib.sha256(inputs.encode()).hexdigest())
-    done = store.marks[_PROGRESS]["finished"]
-    kept = {name: store.read(_AS_BUILT + name) for name in DIMENSIONS if name in done}
+    run = _begin_run(store, hashlib.sha256(inputs.encode()).hexdigest())
+    unfinished = [name for name in TABLES if _FINISHED + name not in store.marks]
+    kept = {name: store.read(_AS_BUILT + name) for name in DIMENSIONS if name not in unfinished}
     validation = Validation(BuiltStar(extracts, settings, given=kept))
+
+    def finish(name: str) -> None:
+        """Write a table, and record it as finished in the commit that names its files."""
+        with store.change() as change:
+            write_verdict(change, validation.verdict(name), PENDING)
+            if name in DIMENSIONS:
+                change.replace(_AS_BUILT + name, validation.star[name])
+            change.marks[_FINISHED + name] = run
+
     for step in (DIMENSIONS, *([fact] for fact in FACTS)):
-        _finish(store, validation, [name for name in step if name not in done])
+        concurrently(store.spark, finish, [name for name in step if name in unfinished])
 
     with store.change() as change:
         for name in (*TABLES, *map(rejected_table, TABLES)):
             change.rename(PENDING + name, name)
         for name in DIMENSIONS:
             del change.tables[_AS_BUILT + name]
-        finished = change.marks.pop(_PROGRESS)["finished"]
         report_unreadable_answers(change, extracts)
+        runs = {name: change.marks.pop(_FINISHED + name) for name in TABLES}
+        del change.marks[_RUN]
         change.marks[VALIDATED] = True
     declare(store, validation.star.specs, database)
-    return stored_totals(store, validation.star.specs).withColumn("finished_in_run", per_table(finished).cast("int"))
+    return stored_totals(store, validation.star.specs).withColumn("finished_in_run", per_table(runs).cast("int"))
 
 
-def _begin_run(store: TableStore, inputs: str) -> None:
-    """Count this run. Tables finished from other extracts or settings are not to be trusted."""
-    progress = store.marks.get(_PROGRESS, {})
-    if progress.get("inputs") != inputs:
-        progress = {"inputs": inputs, "run": 0, "finished": {}}
+def _begin_run(store: TableStore, inputs: str) -> int:
+    """Count this run. Tables that were finished from other extracts or settings have to be done again."""
+    earlier = store.marks.get(_RUN, {})
+    run = earlier["number"] + 1 if earlier.get("inputs") == inputs else 1
     with store.change() as change:
-        change.marks[_PROGRESS] = progress | {"run": progress["run"] + 1}
-
-
-def _finish(store: TableStore, validation: Validation, names: list[str]) -> None:
-    """Write tables, and record them as finished in the commit that names their files."""
-    progress = store.marks[_PROGRESS]
-    with store.change() as change:
-
-        def write(name: str) -> None:
-            write_verdict(change, validation.verdict(name), PENDING)
-            if name in DIMENSIONS:
-                change.replace(_AS_BUILT + name, validation.star[name])
-
-        concurrently(store.spark, write, names)
-        change.marks[_PROGRESS] = progress | {"finished": progress["finished"] | dict.fromkeys(names, progress["run"])}
+        change.marks[_RUN] = {"inputs": inputs, "number": run}
+        if run == 1:
+            for name in TABLES:
+                change.marks.pop(_FINISHED + name, None)
+    return run

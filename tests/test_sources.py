@@ -1,6 +1,8 @@
 import csv
 import io
+from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,12 +10,12 @@ import pytest
 from starforge import TableStore
 from starforge.functions.text import NULL_TOKENS
 from starforge.sinks.landing import write_landing_folder
-from starforge.sources import ingest
+from starforge.sources import ingest, order_files
 from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import RAW_EXTRACTS, ExtractError
-from starforge.sources.order_files import judge_records
+from starforge.sqltext import sql_for
 from starforge.warehouse import tables
-from tests.compare import sorted_rows
+from tests.compare import assert_matches_sql, sorted_rows
 from tests.extracts import extract_table, numbered, read_rows, write_extracts
 
 PAYMENT_HEADER = "order_id,payment_type,payment_installments,payment_value\n"
@@ -86,14 +88,27 @@ def test_a_landing_folder_gives_the_extracts_back(spark, messy, target):
         assert sorted_rows(landed[name]) == sorted_rows(Extracts(spark, messy)[name])
 
 
-def test_order_files_are_cut_as_pythons_csv_reader_cuts_them(spark, messy):
+def test_any_text_and_time_survives_the_csv_round_trip(spark, tmp_path):
+    # Deliberately awkward text, made up for the test.
+    pieces = [*'",\\\n\r \t\0\x1a#;\ufeff\u2028é🙂', "\r\n", "NA"]
+    times = [None, datetime.min, datetime.max, datetime(1582, 10, 10), datetime(2017, 10, 15, 0, 30, 0, 1)]
+    random = Random(1)
+    texts = [["".join(random.choices(pieces, k=random.randrange(5))) for _ in range(3)] for _ in range(3000)]
+    reviews = [(one, other, -(2**31), comment, *random.choices(times, k=2)) for one, other, comment in texts]
+    source = write_extracts(tmp_path, raw_reviews=numbered(*reviews, (None,) * 6))
+    assert_matches_sql(ingest.review_csv_round_trip(spark, source), sql_for("review_csv_round_trip"), source)
+
+
+@pytest.mark.parametrize("large_file_bytes", [500, order_files.LARGE_FILE_BYTES])
+def test_order_files_are_cut_as_pythons_csv_reader_cuts_them(spark, messy, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(order_files, "LARGE_FILE_BYTES", large_file_bytes)
     expected = {}
     for file in read_rows(messy, "order_files"):
         header, *records = filter(None, csv.reader(io.StringIO(file["content"].removeprefix("\ufeff"), newline="")))
         for number, record in enumerate(records, 1):
             status = dict(zip(header, record)).get("order_status")
             expected[file["file_no"], number] = None if status in NULL_TOKENS else status
-    judged = judge_records(Extracts(spark, messy)["order_files"]).collect()
+    judged = order_files.judge_records(Extracts(spark, messy)["order_files"]).collect()
     assert {(row.file_no, row.record_no): row.order_status for row in judged} == expected
 
 

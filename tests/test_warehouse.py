@@ -98,7 +98,8 @@ def test_a_refresh_stopped_again_and_again_ends_like_an_unbroken_one(spark, mess
         assert not set(TABLES) & set(TableStore(spark, target).tables)
 
     runs = {row.table_name: row.finished_in_run for row in resume.resume_refresh(spark, messy, target).collect()}
-    assert runs == dict.fromkeys(DIMENSIONS, 2) | {"fact_order_item": 3, "fact_payment": 3, "fact_review": 4}
+    redone = {"dim_seller": 2, "fact_order_item": 3, "fact_payment": 3, "fact_review": 4}
+    assert runs == dict.fromkeys(DIMENSIONS, 1) | redone
     resumed, unbroken = TableStore(spark, target), TableStore(spark, warehouse)
     assert (set(resumed.tables), resumed.marks) == (set(unbroken.tables), unbroken.marks)
     for name in unbroken.tables:
