@@ -32,7 +32,7 @@ def dim_customer_incremental(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Extend the customer dimension from the two halves of the extract, noting which brought each row."""
-    deliveries = in_halves(Extracts(spark, source)["raw_customers"])
+    deliveries = in_halves(Extracts(spark, source).continuing("raw_customers"))
     merge = partial(append_customers, key_type=settings.key_type)
     return merge_in_order(working_store(spark, target), "dim_customer", deliveries, merge)
 
@@ -48,7 +48,7 @@ def append_customers(change: Change, customers: DataFrame, delivery: int, key_ty
 
 def dim_customer_history(spark: SparkSession, source: str, target: str | None = None, deliveries: int = 2) -> DataFrame:
     """Keep each account's addresses as numbered versions, each valid for a range of `row_no`."""
-    parts = in_parts(Extracts(spark, source)["raw_customers"], deliveries)
+    parts = in_parts(Extracts(spark, source).continuing("raw_customers"), deliveries)
     return merge_in_order(working_store(spark, target), "dim_customer_history", parts, extend_history)
 
 
@@ -85,7 +85,7 @@ def dim_product_upsert(
     """Keep one current row per product under a stable key, counting the corrections it has had."""
     extracts = Extracts(spark, source).open("raw_products", "category_translation")
     merge = partial(upsert_products, translation=extracts["category_translation"], key_type=settings.key_type)
-    parts = in_parts(extracts["raw_products"], deliveries)
+    parts = in_parts(extracts.continuing("raw_products"), deliveries)
     return merge_in_order(working_store(spark, target), "dim_product_current", parts, merge).drop(ROW_NO)
 
 

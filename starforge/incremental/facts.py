@@ -44,7 +44,7 @@ def fact_payment_incremental(
     store, extracts = working_store(spark, target), Extracts(spark, source)
     star = store_missing(store, extracts, settings, *table_specs()[PAYMENTS].foreign_keys)
     merge = partial(append_payments, headers=materialize(star.payment_headers()))
-    return merge_in_order(store, PAYMENTS, in_halves(extracts["raw_payments"]), merge)
+    return merge_in_order(store, PAYMENTS, in_halves(extracts.continuing("raw_payments")), merge)
 
 
 def append_payments(change: Change, payments: DataFrame, delivery: int, headers: DataFrame) -> None:
@@ -93,10 +93,12 @@ def fact_month_reload(
     """Reload one purchase month of the stored item fact, and return the totals of every month.
 
     Keys and borrowed price indexes depend on all earlier rows, so the whole fact is derived again.
-    Only the chosen month is written.
+    Only the chosen month is written. Its keys fit the other months' if the extracts are the same.
     """
     store = working_store(spark, target)
     star = store_missing(store, Extracts(spark, source), settings, ITEMS)
+    if not store.tables[ITEMS].partition_by:
+        store.save(ITEMS, star.attach_month(store.read(ITEMS)), ["month"])
     return reload_month(store, star.attach_month(star[ITEMS]), month)
 
 

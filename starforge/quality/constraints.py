@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.columns import conform, labelled, stack
-from starforge.operators.lookups import lookup
 from starforge.parallel import Once, concurrently
 from starforge.plans.star import BuiltStar
 from starforge.schema import TableSpec
-from starforge.session import materialize
 
 
 class BrokenKeyError(RuntimeError):
@@ -126,25 +124,36 @@ class Validation:
         return concurrently(self.star.spark, self.verdict, self.star.specs)
 
     def _judge(self, name: str) -> Verdict:
-        spec, table = self.star.specs[name], self.star[name]
-        return judge(table, spec, concurrently(self.star.spark, self.verdict, spec.foreign_keys))
+        star, spec = self.star, self.star.specs[name]
+        if not spec.foreign_keys:
+            return judge(star[name], spec, {})
+        flagged = {other: flag_keys(rows, star.specs[other]) for other, rows in star.tables(*spec.foreign_keys).items()}
+        fact = BuiltStar(star.extracts, star.settings, given=flagged)[name]
+        return judge(fact, spec, concurrently(star.spark, self.verdict, spec.foreign_keys))
+
+
+def flag_keys(dimension: DataFrame, spec: TableSpec) -> DataFrame:
+    """Double each key, and add 1 for a row that will be rejected.
+
+    Flagged keys sort as the plain ones do, so a fact built on them has the same rows. It also knows its
+    orphans from its own lookups, where finding them afterwards would shuffle it once per dimension.
+    """
+    return dimension.withColumn(spec.key, F.expr(f"2L * {spec.key} + int({_first_fault(spec, {})} IS NOT NULL)"))
 
 
 def judge(table: DataFrame, spec: TableSpec, dimensions: Mapping[str, Verdict]) -> Verdict:
     """Find each row's first fault: a 'null', then a value outside its 'domain', then an 'orphan' key.
 
-    Judging a table proves its keys to be 1..N. A foreign key is therefore sound if it lies in that range
-    and is not a rejected one, so a fact is joined to its dimensions' few rejected keys, not to all keys.
+    A fact comes with flagged keys, and leaves with plain ones. Judging a dimension proves its keys to be
+    1..N, so a foreign key is sound if it lies in that range and is not flagged.
     """
-    rows, orphans = table, {}
-    for name, key in spec.foreign_keys.items():
-        orphans[key] = f"{key} NOT BETWEEN 1 AND {dimensions[name].built_rows}"
-        if dimensions[name].rejected_rows:
-            rows = lookup(rows, dimensions[name].rejected().selectExpr(key, f"true AS rejected_{key}"), key, "left")
-            orphans[key] += f" OR rejected_{key}"
-    judged = rows.selectExpr(*spec.columns, f"{_first_fault(spec, orphans)} AS fault")
-    if rows is not table:
-        judged = materialize(judged)
+    plain = {key: f"CAST({key} DIV 2 AS {spec.built_types[key]}) AS {key}" for key in spec.foreign_keys.values()}
+    orphans = {
+        key: f"{key} % 2 = 1 OR {key} DIV 2 NOT BETWEEN 1 AND {dimensions[name].built_rows}"
+        for name, key in spec.foreign_keys.items()
+    }
+    columns = [plain.get(name, name) for name in spec.columns]
+    judged = table.selectExpr(*columns, f"{_first_fault(spec, orphans)} AS fault")
 
     # Bitmaps count distinct keys exactly while shuffling one bit per row.
     buckets = judged.groupBy(F.bitmap_bucket_number(spec.key)).agg(

@@ -33,6 +33,12 @@ class Extracts:
         """Only the given columns of an extract. Others may be missing from it."""
         return self._require(name, columns).selectExpr(*columns)
 
+    def continuing(self, name: str) -> DataFrame:
+        """An extract whose `row_no` can be compared with that of earlier runs, as incremental loads need."""
+        if not self._entry(name).endswith(".parquet"):
+            raise ExtractError(f"{name} must be Parquet with its own {ROW_NO}; CSV records are numbered anew each run")
+        return self[name]
+
     def open(self, *names: str) -> "Extracts":
         """List and inspect several extracts side by side, ahead of their use."""
         concurrently(self.spark, self._table, names)

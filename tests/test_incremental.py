@@ -10,9 +10,10 @@ from starforge.incremental import dimensions, facts, orders
 from starforge.incremental.deliveries import cut_after, in_halves, in_parts, merge_in_order
 from starforge.operators import sequences
 from starforge.sources.extracts import Extracts
-from starforge.sources.layouts import ORDER_COLUMNS
+from starforge.sources.layouts import ORDER_COLUMNS, ExtractError
 from starforge.sources.order_files import accepted_records, judge_records
 from starforge.sqltext import sql_for, standalone
+from starforge.warehouse.tables import fact_order_item
 from tests.compare import assert_matches_sql, files_under, sorted_rows
 from tests.extracts import read_rows
 
@@ -30,6 +31,12 @@ def test_deliveries_hold_every_row_once(spark, count):
     assert sum(part.rows.count() for part in in_parts(rows, 3)) == count
 
 
+def test_landed_files_are_refused_as_their_rows_have_no_lasting_position(spark, tmp_path, target):
+    (tmp_path / "raw_customers.csv").write_text("id,person,zip,city,state\nc,u,1,a,SP\n")
+    with pytest.raises(ExtractError, match="numbered anew"):
+        dimensions.dim_customer_history(spark, str(tmp_path), target)
+
+
 def test_customers_keep_their_keys_through_replays_and_overlaps(spark, messy, target):
     parts = uneven_deliveries(spark, messy, "raw_customers")
     whole = in_parts(Extracts(spark, messy)["raw_customers"], 1)
@@ -116,6 +123,13 @@ def test_a_reload_repairs_its_month_and_writes_no_other(spark, messy, target):
     assert_matches_sql(stored.select(star[facts.ITEMS].columns), sql_for("fact_order_item"), messy)
 
 
+def test_corrections_also_apply_to_a_fact_that_was_stored_undivided(spark, messy, target):
+    built = sorted_rows(fact_order_item(spark, messy, target))
+    assert_matches_sql(facts.fact_delivery_merge(spark, messy, target), sql_for("fact_delivery_merge"), messy)
+    months = facts.fact_month_reload(spark, messy, target, date(2017, 10, 1)).collect()
+    assert sum(month["items"] for month in months) == len(built)
+
+
 def test_a_restatement_changes_rates_and_pln_amounts_only_and_once(spark, messy, target):
     assert not facts.fx_restatement(spark, messy, target).isEmpty()
     store = TableStore(spark, target)

@@ -5,7 +5,7 @@ import pytest
 
 from starforge import Settings, TableStore, open_star
 from starforge.cli import EXIT_REFUSED, main
-from starforge.quality.constraints import BrokenKeyError, foreign_key_violations, judge
+from starforge.quality.constraints import BrokenKeyError, flag_keys, foreign_key_violations, judge
 from starforge.reports.payments import payments_by_quarter
 from starforge.schema import DIMENSIONS, TABLES, rejected_table, table_specs
 from starforge.sinks import catalog
@@ -144,7 +144,9 @@ def test_keys_that_name_no_loadable_row_are_orphans(spark):
         "dim_customer": verdict("dim_customer", [(1, "c", "1", "a", "SP"), (2, "d", "1", "a", "long")], {}),
         "dim_date": verdict("dim_date", [(1, DAY.date(), 1, 1, "", 1, "", "", 1)], {}),
     }
-    reviews = [(key, "r", "o", key, 1, 5, 2, 0.0) for key in (1, 2, 3)]
+    flagged = flag_keys(dimensions["dim_customer"].rows, table_specs()["dim_customer"])
+    customers = [key for key, in sorted_rows(flagged.select("customer_sk"))] + [2 * 3]
+    reviews = [(key, "r", "o", customer, 2 * 1, 5, 2, 0.0) for key, customer in enumerate(customers, 1)]
     rejected = verdict("fact_review", reviews, dimensions).rejected().select("customer_sk", "reason")
     assert sorted_rows(rejected) == [(2, "orphan"), (3, "orphan")]
 
