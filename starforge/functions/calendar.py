@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starforge.functions.money import round2
+from starforge.functions.money import two_places
 
 # The calendar's Polish labels: months from January, and northern seasons from winter.
 MONTH_NAMES = (
@@ -87,4 +87,4 @@ def elapsed_days(end: Column, start: Column) -> Column:
 
 def elapsed_hours(end: Column, start: Column) -> Column:
     """Hours from `start` to `end`, to two places."""
-    return round2(_seconds(end, start) / 3600)
+    return two_places(_seconds(end, start) / 3600)

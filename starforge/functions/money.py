@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(20,2)"
 
 
-def round2(value: Column) -> Column:
+def two_places(value: Column) -> Column:
     """Round a double to two places: scale by 100, round half to even, scale back.
 
     Spark's `round` and `bround` work on a double's decimal text and give another cent for values such
@@ -17,7 +17,7 @@ def round2(value: Column) -> Column:
 
 def convert(amount: Column, rate: Column) -> Column:
     """The amount, rounded to cents first, in the currency that `rate` leads to."""
-    return round2(round2(amount) * rate)
+    return two_places(two_places(amount) * rate)
 
 
 def growth_factor(percent: Column) -> Column:

@@ -59,7 +59,7 @@ def publish(
     store: TableStore,
     name: str,
     scored: DataFrame,
-    judge: Callable[[DataFrame], DataFrame],
+    quality: Callable[[DataFrame], DataFrame],
     model: MLWritable | None = None,
     parameters: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
@@ -72,7 +72,7 @@ def publish(
 
         def write_scores() -> None:
             change.replace(name, scored)
-            change.replace(f"{name}_quality", judge(change.read(name)))
+            change.replace(f"{name}_quality", quality(change.read(name)))
 
         def write_model() -> None:
             change.replace_all({f"{name}_{table}": rows for table, rows in (parameters or {}).items()})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.calendar import elapsed_hours
 from starforge.functions.delivery import delivery_measures
-from starforge.functions.money import convert, round2, uplift
+from starforge.functions.money import convert, two_places, uplift
 from starforge.operators.dedup import dedup_rows, keep_first
 from starforge.operators.filling import add_last_before
 from starforge.operators.lookups import (
@@ -117,9 +117,9 @@ def _borrow_missing_uplift(matched: DataFrame) -> DataFrame:
 def _first_lines(matched: DataFrame) -> DataFrame:
     price = F.col("price")
     amounts = {
-        "price_brl": round2(price),
+        "price_brl": two_places(price),
         "price_pln": convert(price, F.col("rate")),
-        "freight_value": round2(F.col("freight_value")),
+        "freight_value": two_places(F.col("freight_value")),
     }
     return keep_first(matched, ORDER_LINE, ROW_NO).withColumns(amounts).drop("price")
 
@@ -135,7 +135,7 @@ def fact_payment(payments: DataFrame, orders: DataFrame, dims: Dimensions, keyin
 
 def rounded_payments(payments: DataFrame) -> DataFrame:
     """The payments under the fact's names and rounding, which decide whether two of them are the same."""
-    value = round2(F.col("payment_value")).alias("value_brl")
+    value = two_places(F.col("payment_value")).alias("value_brl")
     return payments.select("order_id", "payment_type", value, F.expr("payment_installments AS installments"), ROW_NO)
 
 

@@ -118,18 +118,18 @@ class Validation:
 
     def __init__(self, star: BuiltStar) -> None:
         self.star = star
-        self.verdict = Once(self._judge)
+        self.verdict = Once(self._validate)
 
     def verdicts(self) -> dict[str, Verdict]:
         return concurrently(self.star.spark, self.verdict, self.star.specs)
 
-    def _judge(self, name: str) -> Verdict:
+    def _validate(self, name: str) -> Verdict:
         star, spec = self.star, self.star.specs[name]
         if not spec.foreign_keys:
-            return judge(star[name], spec, {})
+            return validate(star[name], spec, {})
         flagged = {other: flag_keys(rows, star.specs[other]) for other, rows in star.tables(*spec.foreign_keys).items()}
         fact = BuiltStar(star.extracts, star.settings, given=flagged)[name]
-        return judge(fact, spec, concurrently(star.spark, self.verdict, spec.foreign_keys))
+        return validate(fact, spec, concurrently(star.spark, self.verdict, spec.foreign_keys))
 
 
 def flag_keys(dimension: DataFrame, spec: TableSpec) -> DataFrame:
@@ -141,7 +141,7 @@ def flag_keys(dimension: DataFrame, spec: TableSpec) -> DataFrame:
     return dimension.withColumn(spec.key, F.expr(f"2L * {spec.key} + int({_first_fault(spec, {})} IS NOT NULL)"))
 
 
-def judge(table: DataFrame, spec: TableSpec, dimensions: Mapping[str, Verdict]) -> Verdict:
+def validate(table: DataFrame, spec: TableSpec, dimensions: Mapping[str, Verdict]) -> Verdict:
     """Find each row's first fault: a 'null', then a value outside its 'domain', then an 'orphan' key.
 
     A fact comes with flagged keys, and leaves with plain ones. Judging a dimension proves its keys to be

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.money import round2
+from starforge.functions.money import two_places
 from starforge.operators.columns import labelled, stack
 from starforge.operators.dedup import keep_first
 from starforge.operators.lookups import lookup, lookup_date_key, lookup_first_key, lookup_location, lookup_rate
@@ -89,7 +89,8 @@ def _trace_items(extracts: Extracts, dims: Dimensions, orders: DataFrame) -> _Tr
 
 
 def _trace_payments(extracts: Extracts, dims: Dimensions, orders: DataFrame) -> _Trace:
-    identity = ["order_id", "payment_type", "payment_installments", round2(F.col("payment_value")).alias("value_brl")]
+    value = two_places(F.col("payment_value")).alias("value_brl")
+    identity = ["order_id", "payment_type", "payment_installments", value]
     return _Trace(_with_progress(extracts["raw_payments"], orders, "payments"), identity, "payment_value")
 
 

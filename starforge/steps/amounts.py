@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.calendar import month_of
-from starforge.functions.money import convert, round2, uplift
+from starforge.functions.money import convert, two_places, uplift
 from starforge.operators.lookups import lookup, lookup_cpi, lookup_rate
 from starforge.plans.prices import cpi_index
 from starforge.plans.star import draft_star
@@ -20,7 +20,7 @@ def _dated(extracts: Extracts, name: str) -> DataFrame:
 
 def round_half_even(spark: SparkSession, source: str) -> DataFrame:
     """Each item's price and freight rounded to cents, halves to even."""
-    amounts = (round2(F.col(name)).alias(name) for name in ("price", "freight_value"))
+    amounts = (two_places(F.col(name)).alias(name) for name in ("price", "freight_value"))
     return Extracts(spark, source)["raw_order_items"].select(ROW_NO, *amounts)
 
 

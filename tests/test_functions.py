@@ -21,11 +21,11 @@ def evaluate(spark, expression, schema, values):
 
 def test_rounding_agrees_with_numpy_on_half_cents(spark):
     values = [number / 1000 for number in range(-3000, 3000, 5)] + [Random(1).uniform(0, 1e6)]
-    assert evaluate(spark, money.round2(F.col("x")), "x double", values) == np.round(values, 2).tolist()
+    assert evaluate(spark, money.two_places(F.col("x")), "x double", values) == np.round(values, 2).tolist()
 
 
 def test_rounding_never_gives_a_negative_zero(spark):
-    (zero,) = evaluate(spark, money.round2(F.col("x")), "x double", [-0.001])
+    (zero,) = evaluate(spark, money.two_places(F.col("x")), "x double", [-0.001])
     assert math.copysign(1, zero) == 1
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from starforge import Settings, TableStore, open_star
 from starforge.cli import EXIT_REFUSED, main
-from starforge.quality.constraints import BrokenKeyError, flag_keys, foreign_key_violations, judge
+from starforge.quality.constraints import BrokenKeyError, flag_keys, foreign_key_violations, validate
 from starforge.reports.payments import payments_by_quarter
 from starforge.schema import DIMENSIONS, TABLES, rejected_table, table_specs
 from starforge.sinks import catalog
@@ -132,13 +132,13 @@ def test_single_table_jobs_keep_out_of_a_validated_warehouse(spark, messy, wareh
 def test_a_broken_primary_key_stops_validation(spark, keys):
     statuses = spark.createDataFrame([(key, "new") for key in keys], "status_sk int, status string")
     with pytest.raises(BrokenKeyError):
-        judge(statuses, table_specs()["dim_order_status"], {})
+        validate(statuses, table_specs()["dim_order_status"], {})
 
 
 def test_keys_that_name_no_loadable_row_are_orphans(spark):
     def verdict(name, rows, dimensions):
         spec = table_specs()[name]
-        return judge(spark.createDataFrame(rows, spec.columns), spec, dimensions)
+        return validate(spark.createDataFrame(rows, spec.columns), spec, dimensions)
 
     dimensions = {
         "dim_customer": verdict("dim_customer", [(1, "c", "1", "a", "SP"), (2, "d", "1", "a", "long")], {}),
