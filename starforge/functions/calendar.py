@@ -38,6 +38,7 @@ def parse_month(text: Column | str) -> Column:
 
 
 def day_of(time: Column | str) -> Column:
+    """The calendar day."""
     return F.to_date(time)
 
 
@@ -57,10 +58,12 @@ def month_number(day: Column | str) -> Column:
 
 
 def month_name(day: Column | str, names: Sequence[str] = MONTH_NAMES) -> Column:
+    """The label of the month, from twelve that start with January."""
     return F.get(F.lit(list(names)), F.month(day) - 1)
 
 
 def quarter_label(day: Column | str) -> Column:
+    """Q1 to Q4."""
     return F.concat(F.lit("Q"), F.quarter(day).cast("string"))
 
 

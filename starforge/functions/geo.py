@@ -7,6 +7,7 @@ EARTH_RADIUS_KM = 6371.0
 
 
 def on_globe(latitude: str, longitude: str) -> Column:
+    """Whether both coordinates are within their range of degrees."""
     return F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180)
 
 

@@ -15,6 +15,7 @@ _FIELD = r'((?:[^",]++|"[^"]*+"|")*+),'
 
 
 def null_if_token(text: Column) -> Column:
+    """The text, or null if it spells a missing value."""
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
@@ -30,6 +31,7 @@ def csv_fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """A CSV field without its outer quotes, and with doubled quotes made single."""
     inside = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 

@@ -40,7 +40,10 @@ _CONVERTED = {ITEMS: ("price_brl", "price_pln"), PAYMENTS: ("value_brl", "value_
 def fact_payment_incremental(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Append the payments of the extract's two halves to the stored fact, continuing its keys."""
+    """Append the payments of the extract's two halves to the stored fact, continuing its keys.
+
+    A payment that finds no match is not tried again, so bring the orders and stored dimensions up to date first.
+    """
     store, extracts = working_store(spark, target), Extracts(spark, source)
     star = store_missing(store, extracts, settings, *table_specs()[PAYMENTS].foreign_keys)
     merge = partial(append_payments, headers=materialize(star.payment_headers()))

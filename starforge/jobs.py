@@ -11,6 +11,7 @@ JOB_PACKAGES = ("warehouse", "sources", "quality", "incremental", "streaming", "
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of all packages."""
     packages = [import_module(f"starforge.{name}") for name in JOB_PACKAGES]
     modules = [
         import_module(module.name)

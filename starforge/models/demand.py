@@ -1,6 +1,7 @@
 """Forecast each state's daily orders."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,17 +47,18 @@ def demand_forecast(
     forecast = rows.selectExpr(
         "state", "date", "coalesce(count, 0) AS actual_orders", "recent * outlook AS forecast_orders"
     )
+    quality = partial(_errors, last_week=past.where(F.col("date") >= hold_out_from - timedelta(7)))
+    return publish(TableStore(spark, target), "demand_forecast", forecast, quality)
 
-    def quality(scored: DataFrame) -> DataFrame:
-        last_week = past.where(F.col("date") >= hold_out_from - timedelta(7))
-        repeated = last_week.selectExpr("state", "weekday(date) AS weekday", "count AS repeated")
-        return scored.withColumn("weekday", F.weekday("date")).join(repeated, ["state", "weekday"], "left").selectExpr(
-            "sum(actual_orders) AS actual_orders",
-            "sum(abs(forecast_orders - actual_orders)) AS absolute_error",
-            "sum(abs(coalesce(repeated, 0) - actual_orders)) AS error_of_repeated_week",
-        )
 
-    return publish(TableStore(spark, target), "demand_forecast", forecast, quality)
+def _errors(forecast: DataFrame, last_week: DataFrame) -> DataFrame:
+    """The forecast's summed error, beside that of repeating each state's last known week."""
+    repeated = last_week.selectExpr("state", "weekday(date) AS weekday", "count AS repeated")
+    return forecast.withColumn("weekday", F.weekday("date")).join(repeated, ["state", "weekday"], "left").selectExpr(
+        "sum(actual_orders) AS actual_orders",
+        "sum(abs(forecast_orders - actual_orders)) AS absolute_error",
+        "sum(abs(coalesce(repeated, 0) - actual_orders)) AS error_of_repeated_week",
+    )
 
 
 def _market_outlook(past: DataFrame, since: date, start: date, until: date) -> DataFrame:

@@ -16,6 +16,13 @@ from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import PRODUCT_SIZES, PURCHASED, ROW_NO
 
 _MEASURES = ("kg", "litres", "km", "price")
+_FEATURES = (
+    *(shape.format(name) for name in _MEASURES for shape in ("ln(1 + {})", "sqrt({})", "{} IS NULL")),
+    "ln(1 + kg) * ln(1 + km)",
+    "ln(1 + kg) * sqrt(km)",
+    "IF(km IS NULL, ln(1 + kg), 0)",
+    "same_state",
+)
 
 
 def freight_model(
@@ -27,21 +34,16 @@ def freight_model(
     prediction is a typical charge. It is solved in one pass over the items.
     """
     items = materialize(_items(Extracts(spark, source).open(*ROUTE_EXTRACTS, "raw_products"), hold_out_from))
-    features = feature_vector(
-        *(shape.format(name) for name in _MEASURES for shape in ("ln(1 + {})", "sqrt({})", "{} IS NULL")),
-        "ln(1 + kg) * ln(1 + km)",
-        "ln(1 + kg) * sqrt(km)",
-        "IF(km IS NULL, ln(1 + kg), 0)",
-        "same_state",
-    )
+    features = feature_vector(*_FEATURES)
     training, held_out = items.where("training"), items.where("NOT training")
-    median, highest = training.agg(F.percentile_approx("freight_value", 0.5), F.max("freight_value")).first()
+    median, high = training.agg(F.percentile_approx("freight_value", [0.5, 0.999])).first()[0] or (None, None)
     if median is None:
         model, predicted = None, held_out.withColumn("predicted_freight", F.lit(0.0))
     else:
         examples = training.select(features, F.log("freight_value").alias("label"))
         model = LinearRegression(regParam=1e-6, solver="normal").fit(examples)
-        charge = F.least(F.exp("prediction"), F.lit(highest))
+        # A mistyped weight or price must not turn into an absurd quote.
+        charge = F.least(F.exp("prediction"), F.lit(2 * high))
         predicted = model.transform(held_out.select("*", features)).withColumn("predicted_freight", charge)
 
     def quality(scored: DataFrame) -> DataFrame:

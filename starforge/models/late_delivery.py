@@ -2,21 +2,14 @@
 
 from datetime import date
 
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.calendar import day_of, elapsed_days
 from starforge.functions.delivery import delivery_measures
 from starforge.models.routes import ROUTE_EXTRACTS, with_route
-from starforge.models.training import (
-    HOLD_OUT_FROM,
-    feature_vector,
-    fit_risk,
-    publish,
-    risk,
-    risk_quality,
-    with_even_prior,
-)
+from starforge.models.training import HOLD_OUT_FROM, feature_vector, publish, risk_quality, with_even_prior
 from starforge.operators.lookups import lookup
 from starforge.parallel import concurrently
 from starforge.session import materialize, write_out
@@ -29,6 +22,10 @@ from starforge.sources.layouts import DELIVERED, ESTIMATED, ORDER_COLUMNS, PURCH
 _TRACKED = ("seller_id", "customer_state", "month")
 # A group's record is shrunk towards the overall rate as if it had this many more ordinary shipments.
 _PRIOR_SHIPMENTS = 15
+_FEATURES = (
+    *("ln(greatest(promised_days, 1))", "ln(1 + km)", "sqrt(km)", "km IS NULL", "ln(1 + sellers)"),
+    *(f"{group}_odds" for group in _TRACKED),
+)
 
 
 def late_delivery_model(
@@ -44,37 +41,42 @@ def late_delivery_model(
     sellers, the customer's state and the calendar month have been before.
     """
     shipments = materialize(_shipments(Extracts(spark, source).open(*ROUTE_EXTRACTS), settings, hold_out_from))
-    past = shipments.where("training")
-    overall = past.agg(F.expr("(coalesce(sum(is_late), 0) + 1) / (count(*) + 2)")).first()[0]
-    counts = [F.count("*").alias("shipped"), F.sum("is_late").alias("late"), F.lit(overall).alias("overall")]
-    records = concurrently(spark, lambda group: write_out(past.groupBy(group).agg(*counts)), _TRACKED)
-    for group, record in records.items():
-        shipments = _with_track_record(shipments, record, group)
-
-    orders = materialize(
-        shipments.groupBy("order_id", "is_late", "training", "promised_days").agg(
-            F.max("km").alias("km"),
-            F.count("seller_id").alias("sellers"),
-            *(F.max(f"{group}_odds").alias(f"{group}_odds") for group in _TRACKED),
-        )
-    )
-    features = feature_vector(
-        *("ln(greatest(promised_days, 1))", "ln(1 + km)", "sqrt(km)", "km IS NULL", "ln(1 + sellers)"),
-        *(f"{group}_odds" for group in _TRACKED),
-    )
+    records = _track_records(shipments.where("training"))
+    orders = materialize(_order_features(shipments, records))
+    features = feature_vector(*_FEATURES)
+    # With so few features, reweighted least squares needs far fewer passes than gradient steps do.
+    regression = GeneralizedLinearRegression(family="binomial", labelCol="is_late", predictionCol="risk")
     training = with_even_prior(orders.where("training"), "is_late").select("is_late", features)
-    model = fit_risk(training, "is_late", penalty=1e-4)
+    model = regression.setRegParam(1e-3).setTol(1e-3).fit(training)
     scored = model.transform(orders.where("NOT training").select("order_id", "is_late", features))
     return publish(
         TableStore(spark, target),
         "late_delivery",
-        scored.select("order_id", "is_late", risk()),
+        scored.drop("features"),
         lambda rows: risk_quality(rows, "is_late"),
         model,
         {f"by_{group}": record for group, record in records.items()},
     )
 
 
+def _track_records(past: DataFrame) -> dict[str, DataFrame]:
+    """For each tracked group, its members' shipments and late ones, beside the overall rate."""
+    overall = past.agg(F.expr("(coalesce(sum(is_late), 0) + 1) / (count(*) + 2)")).first()[0]
+    counts = [F.count("*").alias("shipped"), F.sum("is_late").alias("late"), F.lit(overall).alias("overall")]
+    return concurrently(past.sparkSession, lambda group: write_out(past.groupBy(group).agg(*counts)), _TRACKED)
+
+
+def _order_features(shipments: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
+    """One row per order, which is as slow as its slowest shipment."""
+    for group, record in records.items():
+        shipments = _with_track_record(shipments, record, group)
+    return shipments.groupBy("order_id", "is_late", "training", "promised_days").agg(
+        F.max("km").alias("km"),
+        F.count("seller_id").alias("sellers"),
+        *(F.max(f"{group}_odds").alias(f"{group}_odds") for group in _TRACKED),
+    )
+
+
 def _shipments(extracts: Extracts, settings: Settings, hold_out_from: date) -> DataFrame:
     """One row per delivered order and seller; an order without items has one row without a seller."""
     latest = extracts.last_rows("raw_orders", *ORDER_COLUMNS).dropna(subset=[PURCHASED, DELIVERED, ESTIMATED])

@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.calendar import day_of
-from starforge.models.training import HOLD_OUT_FROM, fit_risk, publish, risk, risk_quality, with_even_prior
+from starforge.models.training import HOLD_OUT_FROM, publish, risk_quality, with_even_prior
 from starforge.session import materialize
 from starforge.sinks.store import TableStore
 from starforge.sources.extracts import Extracts
@@ -33,12 +35,13 @@ def low_score_model(
     )
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
     training = with_even_prior(reviews.where("training"), "is_low").withColumn("words", words("review_comment"))
-    model = PipelineModel([hashing, fit_risk(hashing.transform(training), "is_low", penalty=0.1)])
+    regression = LogisticRegression(labelCol="is_low", regParam=0.1, maxIter=25, tol=1e-4)
+    model = Pipeline(stages=[hashing, regression]).fit(training)
     scored = model.transform(reviews.where("NOT training").withColumn("words", words("review_comment")))
     return publish(
         TableStore(spark, target),
         "low_score",
-        scored.select("review_id", "is_low", risk()),
+        scored.select("review_id", "is_low", vector_to_array(F.col("probability"))[1].alias("risk")),
         lambda rows: risk_quality(rows, "is_low"),
         model,
     )

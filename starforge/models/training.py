@@ -3,8 +3,7 @@
 from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +31,6 @@ def with_even_prior(training: DataFrame, label: str) -> DataFrame:
     return training.unionByName(blanks, allowMissingColumns=True)
 
 
-def fit_risk(training: DataFrame, label: str, penalty: float) -> LogisticRegressionModel:
-    """A ridge-penalised logistic regression of a 0/1 `label` on `features`."""
-    return LogisticRegression(labelCol=label, regParam=penalty, maxIter=25, tol=1e-4).fit(training)
-
-
-def risk() -> Column:
-    """The probability of outcome 1 in a classifier's output."""
-    return vector_to_array(F.col("probability"))[1].alias("risk")
-
-
 def risk_quality(scored: DataFrame, label: str) -> DataFrame:
     """One row: the held-out rows, their positives and the area under the ROC curve, from a risk histogram."""
     steps = scored.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step")).agg(

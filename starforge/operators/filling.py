@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.session import materialize
+
 _BLOCK_BITS = (16, 24)
 
 
@@ -48,6 +50,9 @@ def add_last_before(
         if otherwise:
             edges.append(f"min_by({otherwise}, {place}) FILTER (WHERE {otherwise} IS NOT NULL) AS {otherwise}")
         ends = blocked.groupBy(*by, F.col(block)[number].alias(number)).agg(*map(F.expr, edges))
+        if level is rows:
+            # The upper levels read the block ends twice, which must not mean reading all rows twice.
+            ends = materialize(ends)
         starts = inherit(ends, number, inherited, bits[1:]).select(F.struct(*by, number).alias(block), inherited)
         inside = blocked.withColumn(result, F.last(column, True).over(before.partitionBy(block)))
         joined = inside.join(starts, block, "left")

@@ -121,6 +121,7 @@ class Validation:
         self.verdict = Once(self._validate)
 
     def verdicts(self) -> dict[str, Verdict]:
+        """All ten verdicts, reached side by side."""
         return concurrently(self.star.spark, self.verdict, self.star.specs)
 
     def _validate(self, name: str) -> Verdict:

@@ -66,6 +66,7 @@ def profile_values(table: DataFrame, name: str) -> DataFrame:
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table, with its row count."""
     return stack(table.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, table in tables.items())
 
 

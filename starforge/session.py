@@ -53,6 +53,7 @@ def _heap_per_task(spark: SparkSession) -> int:
 
 
 def set_if_unset(spark: SparkSession, options: dict[str, str]) -> None:
+    """Apply options, except those for which the session has a value of its own."""
     for name, value in options.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -69,6 +69,7 @@ class TableStore:
         return sorted(set(self._folder.find(f"*/{'[0-9]' * _VERSION_DIGITS}-*")) - used)
 
     def read(self, name: str) -> DataFrame:
+        """The table's current rows. The frame stays valid when the table is replaced later."""
         if name not in self:
             raise LookupError(f"{self.root} holds no table {name}")
         return self._read(self.tables[name])
@@ -196,6 +197,7 @@ class Change:
         self.tables[name] = replace(table, types={**table.types, column: kind})
 
     def rename(self, name: str, new_name: str) -> None:
+        """Put a table in the place of another, without moving a file."""
         self.tables[new_name] = self.tables.pop(name)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:

@@ -31,10 +31,12 @@ class Layout:
 
     @property
     def ordered(self) -> bool:
+        """Whether the extract has a `row_no`."""
         return self.name.startswith("raw_")
 
     @property
     def schema(self) -> str:
+        """The columns of the extract's Parquet form, as DDL."""
         types = {ROW_NO: "bigint", **self.types} if self.ordered else self.types
         return ", ".join(f"{name} {kind}" for name, kind in types.items())
 

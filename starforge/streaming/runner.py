@@ -32,12 +32,13 @@ def open_stream(extracts: Extracts, name: str, store: TableStore, inbox: str | N
     """An extract as a stream under its declared schema.
 
     With an `inbox`, these are the Parquet files that land in `INBOX/NAME`. Without, the extract itself is
-    replayed in a few batches, each scattered over its whole history.
+    replayed once, in a few batches, each scattered over its whole history.
     """
     layout = LAYOUTS[name]
     reader = store.spark.readStream.schema(layout.schema).option("recursiveFileLookup", True)
     if inbox:
-        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{inbox}/{name}")
+        # By default Spark would skip a file that was written a week before the newest one it has seen.
+        return reader.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d").parquet(f"{inbox}/{name}")
     copy = f"replayed_{name}"
     if copy not in store:
         rows, slots = extracts[name], store.spark.sparkContext.defaultParallelism

@@ -4,12 +4,14 @@ Each job reads the extracts in `source`, replaces its table in the store at `tar
 table as read back. Without a target it writes to a new folder under `spark.checkpoint.dir`.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.parallel import concurrently
 from starforge.plans import prices
 from starforge.plans.star import BuiltStar
-from starforge.schema import DIMENSIONS, FACTS
+from starforge.schema import DIMENSIONS, FACTS, table_specs
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import Change, TableStore
 from starforge.sources.extracts import Extracts
@@ -32,6 +34,8 @@ def store_table(spark: SparkSession, name: str, source: str, target: str | None,
     """Build one of the ten tables and store it in place of an earlier run's."""
     store = working_store(spark, target)
     _build_into(store, Extracts(spark, source), settings, [name], by_month=False)
+    if dependent := [fact for fact in FACTS if fact in store and name in table_specs()[fact].foreign_keys]:
+        logging.getLogger(__name__).warning("%s was rebuilt; if its keys changed, rebuild %s too", name, dependent)
     return store.read(name)
 
 

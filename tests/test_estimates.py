@@ -52,11 +52,12 @@ def test_hot_keys_are_all_found_and_no_cold_ones(spark, source):
     found = approx_hot_keys(spark, source).collect()
     for name, column in WATCHED_KEYS:
         exact = Counter(str(row[column]) for row in read_rows(source, name) if row[column] is not None)
+        rows = exact.total()
         reported = {row.key_value: row for row in found if (row.table_name, row.column_name) == (name, column)}
-        assert {value for value, count in exact.items() if count >= 0.01 * exact.total()} <= set(reported)
+        assert {value for value, count in exact.items() if count >= 0.01 * rows} <= set(reported)
         for value, row in reported.items():
-            assert row.total_rows == exact.total()
-            assert abs(row.estimated_rows - exact[value]) <= 0.005 * exact.total() <= exact[value]
+            assert row.total_rows == rows
+            assert abs(row.estimated_rows - exact[value]) <= 0.005 * rows <= exact[value]
 
 
 def test_a_sample_holds_whole_orders_and_nothing_else(spark, source, target):

@@ -1,5 +1,7 @@
 """Streams end with the batch result, through late arrivals and stops on either side of a commit."""
 
+import os
+import time
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -23,13 +25,16 @@ STREAMS = {
 
 
 def arrive(source: str, inbox: Path, names: list[str], newer: bool) -> None:
-    """Land the newer or the older half of some extracts."""
+    """Land the newer or the older half of some extracts. The older one keeps its old file time."""
     for name in names:
         table = pq.read_table(f"{source}/{name}.parquet")
         table = table.sort_by(table.column_names[0])
         half = table.slice(len(table) // 2) if newer else table.slice(0, len(table) // 2)
         (inbox / name).mkdir(parents=True, exist_ok=True)
         pq.write_table(half, inbox / name / f"{newer}.parquet")
+        if not newer:
+            last_year = time.time() - 365 * 86400
+            os.utime(inbox / name / f"{newer}.parquet", (last_year, last_year))
 
 
 @contextmanager
