@@ -63,7 +63,7 @@ def product_recommendations(
 
 def _purchases(extracts: Extracts, hold_out_from: date) -> DataFrame:
     orders = extracts.first_rows("raw_orders", "order_id", "customer_id", PURCHASED)
-    lines = lookup(extracts.read("raw_order_items", "order_id", "product_id"), orders, "order_id")
+    lines = lookup(extracts.read("raw_order_items", "order_id", "product_id").distinct(), orders, "order_id")
     training = (day_of(PURCHASED) < hold_out_from).alias("training")
     return lines.select("customer_id", "product_id", training).dropna().distinct()
 
