@@ -5,17 +5,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.chat import format_conversations, read_back
 from starforge.llm.corpus import read_table
+from starforge.llm.decontamination import mark_leaks
 from starforge.llm.language import identify_languages, train_language_filters
+from starforge.llm.line_dedup import remove_repeated_blocks
+from starforge.llm.near_dedup import group_near_duplicates
 from starforge.llm.pieces import decode_ids, encode_texts
+from starforge.llm.pii import find_personal_data, train_detector
+from starforge.llm.pii_candidates import KINDS
+from starforge.llm.pii_examples import synthetic_examples
 from starforge.llm.quality import BASE_RULES, judge_documents
 from starforge.llm.sharding import assign_shards
+from starforge.llm.sketches import Similarity
 from starforge.llm.token_counts import count_tokens
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 SHARDS = 40
+PII_EXAMPLES = 6000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,6 +32,38 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's spans of personal data as `kind:start:end`, with counts and a digest of the certain ones."""
+    detector = train_detector(synthetic_examples(spark, PII_EXAMPLES))
+    found = find_personal_data(read_table(spark, source, "documents"), detector)
+
+    def listed(spans: str) -> str:
+        entry = f"struct(array_position(array{KINDS}, s.kind), s.start, concat_ws(':', s.kind, s.start, s.stop) AS label)"
+        return f"array_join(sort_array(transform({spans}, s -> {entry})).label, ',')"
+
+    return found.selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(pii, s -> s.certain AND s.kind = '{kind}'))) AS n_{kind}"
+            for kind in ("email", "ip", "card", "phone")
+        ),
+        f"sha2({listed('filter(pii, s -> s.certain)')}, 256) AS base_sha256",
+        f"{listed('pii')} AS spans",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """For each document, whether it leaks benchmark items, which, and the most that it covers of one."""
+    marked = mark_leaks(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    return marked.selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(leaks)) AS n_items",
+        "array_join(CAST(leaks.item_id AS array<string>), ',') AS items",
+        "coalesce(array_max(leaks.coverage), 0D) AS coverage",
+    )
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's predicted language. A quarter of them are held out from training, to measure accuracy on."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
@@ -37,6 +78,43 @@ def document_token_counts(spark: SparkSession, source: str, tokenizers: str | No
     return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the text under the loss mask as read back from the output.
+
+    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, needs a conversation to fit a task.
+    """
+    parts = read_back(format_conversations(turns)).selectExpr(
+        "conv_id",
+        "part",
+        "size(turns) AS n_turns",
+        "array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS transcript",
+        "loss_text",
+        "length(formatted) AS formatted_chars",
+        "n_escaped",
+    )
+    whole = parts.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("part", "transcript", "loss_text"))).alias("parts"),
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_escaped")),
+    )
+    return whole.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(array_join(parts.transcript, ''), 256) AS turns_sha256",
+        "bigint(length(array_join(parts.loss_text, ''))) AS loss_chars",
+        "sha2(array_join(parts.loss_text, ''), 256) AS loss_sha256",
+        "formatted_chars",
+        "n_escaped",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text without the blocks of lines that an earlier document has, and how much went."""
+    docs = read_table(spark, source, "documents").selectExpr("doc_id", "text", "length(text) AS chars_before")
+    return remove_repeated_blocks(docs).selectExpr(
+        "doc_id", "text", "n_lines_removed", "bigint(coalesce(chars_before - length(text), 0)) AS n_chars_removed"
+    )
+
+
 def piece_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids, end id included, and of the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL, tokenizers)
@@ -49,6 +127,12 @@ def piece_round_trip(spark: SparkSession, source: str, tokenizers: str | None =
     )
 
 
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group, linking documents that have 80% of their word pairs in common."""
+    docs = read_table(spark, source, "documents")
+    return group_near_duplicates(docs, Similarity(shingle_words=2, percent=80)).drop("text_print")
+
+
 def document_shards(spark: SparkSession, source: str, maps: str | None = None) -> DataFrame:
     """Each document's shard, balanced by bytes, and its `slot`: its position in that shard.
 
