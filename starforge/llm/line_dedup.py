@@ -90,7 +90,8 @@ def _pages(outlines: DataFrame) -> DataFrame:
 
 def _borrowed_lines(pages: DataFrame, rare_limit: int) -> DataFrame:
     """Each `line` of a document that an earlier one holds. A rare one has the `page` where it first appears."""
-    postings = pages.selectExpr("rank", "key", "page", f"explode(array_distinct(slice(lines, 1, {PAGE_LINES}))) AS line")
+    own_lines = F.array_distinct(F.slice("lines", 1, PAGE_LINES))
+    postings = pages.select("rank", "key", "page", F.explode(own_lines).alias("line"))
     origins = (
         postings.groupBy("line")
         .agg(F.count("*").alias("holders"), F.min(F.struct("rank", "key", "page")).alias("origin"))

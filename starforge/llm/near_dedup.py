@@ -66,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     kept = group_near_duplicates(docs, similarity).where("kept").select(F.struct("doc_id", "text_print").alias(key))
-    others = [docs[index].cast("string") for index, name in enumerate(docs.columns) if name != "text"]
+    others = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.columns if name != "text"]
     return (
         docs.withColumn(key, F.struct("doc_id", fingerprint("text").alias("text_print")))
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
@@ -89,7 +89,8 @@ def _sketch_distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `node` with the first node, the `pivot`, of every inverted list that it shares with another."""
     following = "".join(f", sketch[(place + {step}) % size(sketch)]" for step in range(1, similarity.run_length))
-    postings = nodes.selectExpr("node", f"explode(transform(sketch, (value, place) -> xxhash64(value{following}))) list")
+    lists = f"transform(sketch, (value, place) -> xxhash64(value{following}))"
+    postings = nodes.selectExpr("node", f"explode({lists}) AS list")
     heads = postings.groupBy("list").agg(F.min("node").alias("pivot"), F.count("*").alias("length"))
     return lookup(postings, heads.where("length > 1"), "list").select("pivot", "node").distinct()
 
@@ -156,7 +157,8 @@ def _find_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         moved = labels != before
         return pa.table({"node": before[moved], "other": labels[moved]})
 
-    return lookup(tiles, texts, "node").groupBy("pivot", "strip", "block").applyInArrow(connect, "node long, other long")
+    filled = lookup(tiles, texts, "node").groupBy("pivot", "strip", "block")
+    return filled.applyInArrow(connect, "node long, other long")
 
 
 def _relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def train_detector(
     """
     drawn = examples.select(whole_text().alias("text"), "spans").withColumn("draw", F.xxhash64("text"))
     proposed = drawn.orderBy("draw").limit(max_examples).selectExpr("*", f"explode({candidates('text')}) AS span")
-    is_labelled = "exists(spans, known -> known.kind = span.kind AND known.start = span.start AND known.stop = span.stop)"
+    is_labelled = "exists(spans, s -> s.kind = span.kind AND s.start = span.start AND s.stop = span.stop)"
     labelled = write_out(
         proposed.where("NOT span.certain").selectExpr(
             "span.kind",

@@ -54,7 +54,10 @@ GENERATORS = (
         hint=rf"(?i)(?:at[\])}} ]|@) ?[a-z0-9-]++{_DOT}[a-z0-9-]",
     ),
     Generator("ip", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])", hint=":"),
-    Generator("card", r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))\b"),
+    Generator(
+        "card",
+        r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))\b",
+    ),
     Generator(
         "phone",
         r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ ./-]?)[0-9]{3,4}[ .-]?[0-9]{4}\b",
@@ -74,6 +77,8 @@ CUES = {
     "reference": "order|invoice|tracking|isbn|sku|serial|ref|id|timestamp|rechnung|commande|pedido",
     "checksum": "commit|sha1|sha256|md5|hash|checksum|revision|etag",
 }
+# One short word may stand between a cue and the span, as in "card number: ".
+_AFTER_CUE = r"(?:\W{1,4}\p{L}{1,6})?\W{1,6}$"
 
 # Regular expressions by feature name: counted in the span, or looked for in it or on either side of it.
 _COUNTED = {
@@ -96,7 +101,7 @@ _FORMATS = {
     "abbreviated": "::",
 }
 _BEFORE = {
-    **{f"{name}_cue": rf"(?iu)(?<!\p{{L}})(?:{words})(?:\W{{1,4}}\p{{L}}{{1,6}})?\W{{1,6}}$" for name, words in CUES.items()},
+    **{f"{name}_cue": rf"(?iu)(?<!\p{{L}})(?:{words}){_AFTER_CUE}" for name, words in CUES.items()},
     "continues_left": r"(?:[\w+(]|[0-9)][.,:/-]|[0-9]\) |\+[0-9]{1,3} |\b[0-9]{2,4} )$",
     "amount": r"[$€£] ?$",
 }

@@ -11,11 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.llm.expressions import quoted
 
 # In a format, each of these characters stands for a random one of an alphabet.
-PLACEHOLDERS = {"#": digits, "?": ascii_lowercase, "^": ascii_uppercase, "~": digits + "abcdef", "*": digits + ascii_letters}
+PLACEHOLDERS = {
+    "#": digits,
+    "?": ascii_lowercase,
+    "^": ascii_uppercase,
+    "~": digits + "abcdef",
+    "*": digits + ascii_letters,
+}
 
 _CARDS = ["#" * 16, "#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "#### ###### #####"]
 _PHONES = ["+# (###) ###-####", "+## ## #### ####", "(###) ###-####", "###-###-####", "###.###.####", "0## #### ####"]
 _NUMBERS = ["#" * 9, "#" * 10, "0" + "#" * 10, "### ### ####"]
+_ADDRESSES = [":".join(["~~~~"] * 8), "2###:~~~:~~~~::~~~~:~~~", "2###:~~~::#", "fe80::~~~~:~~~~"]
+_AMOUNTS = ["##", "####", "### ### ###", "#,###,###.##", "0." + "#" * 16, "#.##########", *_NUMBERS[:2]]
+_LABELS = ["##.#.####.####", "?????-????-20##-??????", "????_?????_###_????", "# ## ## ## ### ## ###"]
 _HASHES = ["~" * 32, "~" * 40, "~" * 40, "~" * 64, "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~"]
 _REFERENCES = ["order ", "Order no. ", "invoice ", "tracking number: ", "SKU ", "serial ", "ref: ", "id=", "Rechnung "]
 
@@ -28,7 +37,7 @@ SITUATIONS = (
     ),
     ("email", ["mail ", "Contact: ", "email me: "], ["????? at ??????.com", "????.????? at ????.??"]),
     (None, [""], ["????? at ??????.com", "???? at www.?????.org", "?????? at #.##", "???? at ???.??????"]),
-    ("ip", ["", "from ", "host "], [":".join(["~~~~"] * 8), "2###:~~~:~~~~::~~~~:~~~", "2###:~~~::#", "fe80::~~~~:~~~~"]),
+    ("ip", ["", "from ", "host "], _ADDRESSES),
     (None, ["", "at "], ["##:##:##", "#:##:##", "##:##:##:##", "#:#:#", "a::b", "add::face"]),
     ("card", ["", "", "", "card ", "Visa: ", "card number ", "Karte ", "tarjeta "], _CARDS),
     ("card", ["", "##.###.##.### ", "carte "], _CARDS),
@@ -47,12 +56,15 @@ SITUATIONS = (
     (None, _REFERENCES, [*_CARDS[:3], *_NUMBERS, "###-#######-#######", "^^######^^######"]),
     (None, ["", "ISBN ", "timestamp "], ["978##########", "978-#-###-#####-#", "1" + "#" * 9, "1" + "#" * 12]),
     (None, ["", "on ", "in "], ["20##-0#-1#", "20##-1#-2# ##:##", "19## 19## 20## 20##", "19##-20##", "##.##.20##"]),
-    (None, ["", "$", "€ "], ["##", "####", "### ### ###", "#,###,###.##", "0." + "#" * 16, "#.##########", *_NUMBERS[:2]]),
-    (None, ["", "version "], ["##.#.####.####", "?????-????-20##-??????", "????_?????_###_????", "# ## ## ## ### ## ###"]),
+    (None, ["", "$", "€ "], _AMOUNTS),
+    (None, ["", "version "], _LABELS),
 )
 
 _OPENINGS = ["", "^???? ", "^?? ????? ?? ", "????.\n^? ", "???, ?????? ", "????? | ", "^^^!! ", "?????&&& "]
-_CLOSINGS = ["", ".", " ???? ??", ", ?? ?????", ". ^????", "\n^??", '" ????', " | ???", "!! ^^", "%%% ??", " ##.###.#.##"]
+_CLOSINGS = [
+    *("", ".", " ???? ??", ", ?? ?????", ". ^????", "\n^??"),
+    *('" ????', " | ???", "!! ^^", "%%% ??", " ##.###.#.##"),
+]
 
 
 def synthetic_examples(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
@@ -70,7 +82,7 @@ def synthetic_examples(spark: SparkSession, count: int, seed: int = 0) -> DataFr
         return f"array_join({drawn}, '')"
 
     situations = ", ".join(
-        f"named_struct('kind', {quoted(kind) if kind else 'NULL'}, 'cues', {_array(cues)}, 'formats', {_array(formats)})"
+        f"struct({quoted(kind) if kind else 'NULL'} AS kind, {_array(cues)} AS cues, {_array(formats)} AS formats)"
         for kind, cues, formats in SITUATIONS
     )
     chosen = spark.range(count, numPartitions=4).selectExpr("id", f"array({situations})[id % {len(SITUATIONS)}] AS of")
@@ -81,7 +93,8 @@ def synthetic_examples(spark: SparkSession, count: int, seed: int = 0) -> DataFr
         fill(pick(_array(_CLOSINGS), "6"), 7) + " AS after",
     )
     span = "named_struct('kind', kind, 'start', length(before), 'stop', length(before) + length(value))"
-    return parts.selectExpr("concat(before, value, after) AS text", f"IF(kind IS NULL, array(), array({span})) AS spans")
+    spans = f"IF(kind IS NULL, array(), array({span}))"
+    return parts.selectExpr("concat(before, value, after) AS text", f"{spans} AS spans")
 
 
 def _array(texts: list[str]) -> str:

@@ -38,7 +38,8 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     found = find_personal_data(read_table(spark, source, "documents"), detector)
 
     def listed(spans: str) -> str:
-        entry = f"struct(array_position(array{KINDS}, s.kind), s.start, concat_ws(':', s.kind, s.start, s.stop) AS label)"
+        label = "concat_ws(':', s.kind, s.start, s.stop)"
+        entry = f"struct(array_position(array{KINDS}, s.kind), s.start, {label} AS label)"
         return f"array_join(sort_array(transform({spans}, s -> {entry})).label, ',')"
 
     return found.selectExpr(

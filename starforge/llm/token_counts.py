@@ -100,4 +100,5 @@ def _cut(machine: CountingTransducer, text: str, chunk_chars: int) -> list[State
 
 
 def _chunk_ends(machine: CountingTransducer, maps: list[dict]) -> list[int]:
-    return [prefix.emitted for prefix in prefix_scan([StateMap(**fields) for fields in maps], partial(compose, machine))]
+    prefixes = prefix_scan([StateMap(**fields) for fields in maps], partial(compose, machine))
+    return [prefix.emitted for prefix in prefixes]

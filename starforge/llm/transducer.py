@@ -19,7 +19,11 @@ from starforge.llm.tasks import Memo
 # The steps before BPE that the transducer implements, as a tokenizer file declares them.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 WORD_PATTERN = "|".join(CONTRACTIONS) + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 # The kinds of characters and words. An apostrophe that starts a word is held until it is known to be a contraction.
 BLANK, LETTER, DIGIT, OTHER, HELD = "_", "L", "N", "O", "H"

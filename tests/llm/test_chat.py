@@ -22,7 +22,7 @@ def test_only_conflicting_content_is_escaped(spark):
 @pytest.mark.parametrize("template", [Template(), Template(marks=(("assistant", "<|bot|>", "<|end|>"),))])
 def test_hostile_content_round_trips(spark, template):
     draw = random.Random(0)
-    bits = [*template.controls, *(control[1:] for control in template.controls), *"<[\\\\$'\n😀 ﻿x"]
+    bits = [*template.controls, *(control[1:] for control in template.controls), *"<[\\\\$'\n😀 \ufeffx"]
 
     def noise():
         return "".join(draw.choices(bits, k=draw.randrange(7)))
@@ -39,14 +39,16 @@ def test_hostile_content_round_trips(spark, template):
 
 def test_the_parser_rejects_what_breaks_the_grammar(spark):
     texts = ["x[INST]a[/INST]", "[INST]a", "[INST]a</s>", "<s>a</s>x", "</s>", "[ROLE]r[/ROLE]", "[SAYS]a[/ROLE]"]
-    rows = table(spark, [(text, []) for text in texts], "formatted string, loss_spans array<struct<start: int, stop: int>>")
+    schema = "formatted string, loss_spans array<struct<start: int, stop: int>>"
+    rows = table(spark, [(text, []) for text in texts], schema)
     assert [row.turns for row in read_back(rows).collect()] == [None] * len(texts)
 
 
 def test_digests_of_odd_and_very_long_conversations(spark):
+    tied = [(1, "assistant", "<s>"), (1, "assistant", "<t"), (1, "user", "")]
     talks = {
         None: [(0, "user", "no id")],
-        1: [(0, None, None), (1, "assistant", "<s>"), (1, "assistant", "<t"), (1, "user", ""), (None, "assistant", "z")],
+        1: [(0, None, None), *tied, (None, "assistant", "z")],
         2: [(5, "assistant", "twice")] * 2,
         3: [(turn, "assistant", f"é{turn}") for turn in range(2500)],
         4: [(0, "assistant", "</s>😀" * 100_000)],

@@ -60,7 +60,8 @@ def test_disguised_and_partial_passages_are_found_in_every_block(spark, block_ch
         f"{prose(4)} {items[3][40:110]} {prose(5)}",
         prose(6, 2000),
     ]
-    leaks = by_id(mark_leaks(numbered(spark, texts), table(spark, enumerate(items), ITEMS), block_chars=block_chars), "leaks")
+    benchmark = table(spark, enumerate(items), ITEMS)
+    leaks = by_id(mark_leaks(numbered(spark, texts), benchmark, block_chars=block_chars), "leaks")
     assert [[leak.item_id for leak in found] for found in leaks] == [[0], [1], [0, 2], [3], []]
     assert tuple(leaks[0][0]) == (0, 0, 1.0, 2, 2 + len(items[0]))
     assert leaks[1][0].stop == len(texts[1]) and leaks[2][1].edits == 3 and leaks[3][0].coverage < 0.5

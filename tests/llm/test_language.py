@@ -52,7 +52,8 @@ def test_empty_tables(spark, filters):
 
 def test_more_languages_than_bits_in_a_word(spark):
     scripts = {f"l{number}": tuple(chr(0x4E00 + 4 * number + step) for step in range(4)) for number in range(70)}
-    many = train_language_filters(table(spark, [(name, prose(1, 50, signs)) for name, signs in scripts.items()], EXAMPLES))
+    examples = table(spark, [(name, prose(1, 50, signs)) for name, signs in scripts.items()], EXAMPLES)
+    many = train_language_filters(examples)
     assert [many.classify(prose(2, 9, signs))[0] for signs in scripts.values()] == list(scripts)
 
 

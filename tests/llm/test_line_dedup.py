@@ -64,7 +64,8 @@ def test_odd_rows(spark):
     result = remove_repeated_blocks(docs)
     assert result.columns == docs.columns
     found = result.collect()
-    assert Counter(row[:2] for row in found if row.doc_id != 6) == {(None, B): 1, (2, A): 2, (3, C): 2, (4, None): 1, (5, ""): 1}
+    untied = Counter(row[:2] for row in found if row.doc_id != 6)
+    assert untied == {(None, B): 1, (2, A): 2, (3, C): 2, (4, None): 1, (5, ""): 1}
     assert sorted(row.n_lines_removed for row in found if row.doc_id == 6) == [0, 1]
     assert {row[2:7] for row in found} == {("key", "rank", "lines", "n_lines_removed_key", "a.b")}
 

@@ -20,7 +20,8 @@ def variants(seed, length, count):
 
 
 def brute_force(texts, width, percent):
-    sets = [{tuple(split[i : i + width]) for i in range(max(len(split) - width + 1, 1))} for split in map(str.split, texts)]
+    sequences = [tuple(text.split()) for text in texts]
+    sets = [{own[start : start + width] for start in range(max(len(own) - width + 1, 1))} for own in sequences]
     labels = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if labels[a] != labels[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
@@ -43,7 +44,8 @@ def test_groups_equal_brute_force_also_across_blocks(spark, width, percent, bloc
 
 def test_the_threshold_chains_and_very_long_texts(spark):
     long = prose(1, 150_000)
-    texts = ["a b c d e", "A\tb c d e\nf", "b c d e f", "a b c d", "É", "é", "x", " X ", long, long + " end", long[:600_000]]
+    texts = ["a b c d e", "A\tb c d e\nf", "b c d e f", "a b c d", "É", "é", "x", " X "]
+    texts += [long, long + " end", long[:600_000]]
     groups = sorted(group_near_duplicates(numbered(spark, texts), Similarity(shingle_words=2)).collect())
     assert [row.component_id for row in groups] == [0, 0, 0, 3, 4, 5, 6, 6, 8, 8, 10]
     assert [row.n_shingles for row in groups[:8]] == [4, 5, 4, 3, 1, 1, 1, 1]
@@ -63,8 +65,9 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark, monkeypatch, distribu
     monkeypatch.setattr("starforge.llm.corpus.BROADCAST_ROWS", 0)
     text, other = prose(1), prose(2)
     staying = [(2, text), (None, other), (3, None), (4, None), (5, ""), (6, " \n")]
-    going = [(2, text), (None, text), (9, text + " more"), (None, other), *((number, text) for number in range(10, 900))]
-    docs = with_columns(table(spark, going + staying), "key place kept node text_print")
+    going = [(2, text), (None, text), (9, text + " more"), (None, other)]
+    going += [(number, text) for number in range(10, 900)]
+    docs = with_columns(table(spark, going + staying), "key place kept node text_print a.b")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter(staying)

@@ -70,7 +70,7 @@ def test_context_decides_between_spans_of_one_format(spark, detector):
         f'Set token = "{key}" first': 'Set token = "[SECRET]" first',
         f"Fixed in commit {key} yesterday": None,
         "😀 Pay by card 4111 1111 1111 1112, not cash": "😀 Pay by card [CARD], not cash",
-        "﻿Write to ann [at] example [dot] org or ann@example.org.": "﻿Write to [EMAIL] or [EMAIL].",
+        "\ufeffWrite to ann [at] example [dot] org or ann@example.org.": "\ufeffWrite to [EMAIL] or [EMAIL].",
         "Seen +1 (826) 555-4081 192.0.2.44 twice": "Seen [PHONE] [IP] twice",
         "On 2021-03-14 at 10:42:07 it cost $1,250,000.00": None,
     }
@@ -99,7 +99,8 @@ def test_odd_rows(spark, detector):
 def test_empty_tables(spark, detector):
     assert redact(table(spark, []), detector).isEmpty()
     untrained = train_detector(synthetic_examples(spark, 0))
-    assert redact(numbered(spark, ["call 0301234567 or a@b.cd"]), untrained).first().redacted == "call 0301234567 or [EMAIL]"
+    redacted = redact(numbered(spark, ["call 0301234567 or a@b.cd"]), untrained)
+    assert redacted.first().redacted == "call 0301234567 or [EMAIL]"
 
 
 def test_the_query_digests_the_certain_spans_and_leaves_clean_texts_alone(spark, realistic, detector, monkeypatch):
@@ -111,4 +112,5 @@ def test_the_query_digests_the_certain_spans_and_leaves_clean_texts_alone(spark,
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in STRICT_FORMATS] == [[s[0] for s in spans].count(k) for k in STRICT_FORMATS]
         assert set(listed) <= set(row.spans.split(","))
-        assert bool(row.spans) == bool(spans or re.search("[0-9a-fA-F]{16}", row.text) and re.search("[0-9]{3}", row.text))
+        has_long_number = re.search("[0-9a-fA-F]{16}", row.text) and re.search("[0-9]{3}", row.text)
+        assert bool(row.spans) == bool(spans or has_long_number)

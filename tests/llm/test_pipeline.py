@@ -47,7 +47,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, target):
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     encoded = corpus_pipeline.encode(spark, current, target).collect()
     expected = {1: texts[1], 4: prose(4), None: texts[None]}
-    assert {row.doc_id: row.ids for row in encoded} == {key: library.encode(text, add_eos=True) for key, text in expected.items()}
+    assert {row.doc_id: row.ids for row in encoded} == {
+        doc_id: library.encode(text, add_eos=True) for doc_id, text in expected.items()
+    }
     assert all(row.lossless and row.n_tokens == len(row.ids) for row in encoded)
 
 

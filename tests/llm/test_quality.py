@@ -17,7 +17,7 @@ def test_the_query_matches_its_sql(spark, realistic):
 
 
 def test_measures_by_hand(spark):
-    texts = ["a b c x a b c", "a a a a", "é😀 <b>\n\n \né😀 <b>\né😀 <b>\r\n", "a b\vc", "", None]
+    texts = ["a b c x a b c", "a a a a", "é😀 <b>\n\n \né😀 <b>\né😀 <b>\r\n", "a\u00a0b\vc", "", None]
     measured = quality.measure_documents(table(spark, [(*row, "h") for row in enumerate(texts)], SCHEMA), "source")
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     assert by_id(measured.withColumn("all", F.array(columns)), "all") == [

@@ -54,7 +54,8 @@ def test_written_shards_hold_the_assigned_rows(spark, target):
     docs = corpus(spark, 200)
     assigned = assign_shards(docs, 4, f"{target}/maps").select("doc_id", "shard")
     write_shards(docs, SlotMapStore(spark, f"{target}/maps").latest(), f"{target}/shards")
-    assert sorted(spark.read.parquet(f"{target}/shards").select("doc_id", "shard").collect()) == sorted(assigned.collect())
+    written = spark.read.parquet(f"{target}/shards").select("doc_id", "shard")
+    assert sorted(written.collect()) == sorted(assigned.collect())
 
 
 def test_odd_rows(spark):

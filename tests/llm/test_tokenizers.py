@@ -22,9 +22,9 @@ from tests.llm.corpora import plan_of, prose, table, with_columns
 
 WORDS, PIECES = tokenizer_file(WORD_TOKENIZER), tokenizer_file(PIECE_MODEL)
 FRAGMENTS = [
-    *"' 's 'r 're 'l 'll 'v e S a aa the ing tion 7 ² . ! ... < | > İ ΟΔΟΣ ß é 語 😀 ́ ▁ ﻿ \0".split(" "),
+    *"' 's 'r 're 'l 'll 'v e S a aa the ing tion 7 ² . ! ... < | > İ ΟΔΟΣ ß é 語 😀 \u0301 ▁ \ufeff \0".split(" "),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<s>", "</s>", "<unk>", "<0x41>"),
-    *(" ", " " * 7, " " * 19, "\n", "\r", "\t", "\x1c", "\x85", " ", "​", "　"),
+    *(" ", " " * 7, " " * 19, "\n", "\r", "\t", "\x1c", "\x85", "\u00a0", "\u200b", "\u3000"),
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
 ODD_ROWS = [
@@ -123,7 +123,8 @@ def test_the_round_trip_query_encodes_once_and_without_a_shuffle(spark, realisti
     result = piece_round_trip(spark, realistic)
     assert plan_of(result).count("ArrowEvalPython") == 2 and "Exchange" not in plan_of(result)
     assert sorted(map(tuple, result.collect())) == sorted(
-        (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids))) for doc_id, ids in encoded.items()
+        (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids)))
+        for doc_id, ids in encoded.items()
     )
 
 
