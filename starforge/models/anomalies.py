@@ -19,9 +19,11 @@ def _size(amount: str) -> str:
 # Each signal, and the least spread it is given, as several are the same for nearly all orders.
 SIGNALS = {
     "price_for_product": ("price_gap", 0.25),
-    "bill": (_size("goods + freight"), 0.25),
+    "bill": (_size("bill"), 0.25),
+    "paid": (_size("paid"), 0.25),
     "freight_share": (f"{_size('freight')} - {_size('goods')}", 0.25),
-    "paid_against_bill": (f"{_size('coalesce(paid, 0)')} - {_size('goods + freight')}", 0.5),
+    "paid_against_bill": (f"{_size('coalesce(paid, 0)')} - {_size('bill')}", 0.5),
+    "missing_items": ("items = 0", 0.5),
     "item_count": ("ln(nullif(items, 0))", 0.5),
     "payment_count": ("ln(nullif(payments, 0))", 0.5),
     "installments": (_size("installments"), 0.5),
@@ -66,6 +68,7 @@ def _order_measures(star: Star) -> DataFrame:
         F.expr(f"max(abs({_size('price_brl')} - {_size('usual_price')})) AS price_gap"),
         F.sum("price_brl").alias("goods"),
         F.sum("freight_value").alias("freight"),
+        F.expr("sum(coalesce(price_brl + freight_value, price_brl, freight_value)) AS bill"),
         F.sum("value_brl").alias("paid"),
         F.count("product_sk").alias("items"),
         F.count("payment").alias("payments"),

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starforge.functions.calendar import day_of
@@ -16,16 +16,22 @@ from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import PURCHASED
 
 FORECAST_FROM = date(2018, 9, 1)
-HISTORY_WEEKS = 26
+HALF_LIFE_WEEKS = 8.0
 
 
 def demand_forecast(
-    spark: SparkSession, source: str, target: str | None = None, hold_out_from: date = FORECAST_FROM, days: int = 28
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    hold_out_from: date = FORECAST_FROM,
+    days: int = 28,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
-    """Forecast daily orders per customer state from the days before `hold_out_from`, beside the true counts.
+    """Forecast daily orders per customer state from all days before `hold_out_from`, beside the true counts.
 
     A single state's days are too noisy to show a trend. So the whole market is forecast, as a linear
-    trend times a weekday pattern, and each state gets its recent share of it.
+    trend times a weekday pattern, and each state gets its share of it. A day's weight halves with every
+    `half_life_weeks` of its age.
     """
     extracts = Extracts(spark, source).open("raw_orders", "raw_customers")
     orders = extracts.first_rows("raw_orders", "order_id", "customer_id", PURCHASED)
@@ -35,14 +41,15 @@ def demand_forecast(
     past = daily.where(F.col("date") < hold_out_from)
 
     earliest = past.agg(F.min("date")).first()[0] or hold_out_from
-    since = hold_out_from - timedelta(weeks=min(HISTORY_WEEKS, max(1, (hold_out_from - earliest).days // 7)))
+    since = min(earliest, hold_out_from - timedelta(weeks=1))
     until = hold_out_from + timedelta(days - 1)
-    recent = F.when(F.col("date") >= since, F.col("count")).otherwise(0)
+    # Ages count in whole weeks, so that all weekdays weigh the same.
+    weight = F.expr(f"pow(0.5, (datediff(DATE '{hold_out_from}', date) - 1) DIV 7 / {half_life_weeks}D)")
     states = past.groupBy("state").agg(
-        F.sum(recent).alias("recent"), F.lit(hold_out_from).alias("first"), F.lit(until).alias("last")
+        F.sum(weight * F.col("count")).alias("recent"), F.lit(hold_out_from).alias("first"), F.lit(until).alias("last")
     )
     rows = densify(daily, date_spine(states), ["state", "date"]).join(
-        F.broadcast(_market_outlook(past, since, hold_out_from, until)), "date"
+        F.broadcast(_market_outlook(past, weight, since, hold_out_from, until)), "date"
     )
     forecast = rows.selectExpr(
         "state", "date", "coalesce(count, 0) AS actual_orders", "recent * outlook AS forecast_orders"
@@ -61,16 +68,28 @@ def _errors(forecast: DataFrame, last_week: DataFrame) -> DataFrame:
     )
 
 
-def _market_outlook(past: DataFrame, since: date, start: date, until: date) -> DataFrame:
-    """For each day up to `until`, its expected orders as a share of all orders from `since` to `start`."""
+def _market_outlook(past: DataFrame, weight: Column, since: date, start: date, until: date) -> DataFrame:
+    """For each day from `start` to `until`, its expected orders as a share of the weighted orders before `start`."""
     spine = date_spine(past.sparkSession.sql(f"SELECT DATE '{since}' AS first, DATE '{until}' AS last"))
-    days = densify(past.groupBy("date").agg(F.sum("count").alias("orders")), spine, "date").selectExpr(
+    days = densify(past.groupBy("date").agg(F.sum("count").alias("orders")), spine, "date").select(
         "date",
-        f"datediff(date, DATE '{since}') AS age",
-        f"IF(date < DATE '{start}', coalesce(orders, 0), NULL) AS orders",
+        F.datediff("date", F.lit(start)).cast("double").alias("day"),
+        F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.when(F.col("date") < start, weight).otherwise(0).alias("weight"),
     )
-    weekly = days.withColumn("usual", F.avg("orders").over(Window.partitionBy(F.weekday("date"))))
-    level, everything = F.try_divide("orders", "usual"), Window.partitionBy()
-    trend = F.regr_intercept(level, "age").over(everything) + F.regr_slope(level, "age").over(everything) * F.col("age")
-    share = F.try_divide(F.coalesce(trend, F.lit(1.0)) * F.col("usual"), F.sum("orders").over(everything))
-    return weekly.select("date", F.greatest(share, F.lit(0.0)).alias("outlook"))
+    everything, day, orders = Window.partitionBy(), F.col("day"), F.col("orders")
+
+    def mean(value: Column, weights: str, over: WindowSpec = everything) -> Column:
+        return F.try_divide(F.sum(value * F.col(weights)).over(over), F.sum(weights).over(over))
+
+    weekly = days.withColumn("usual", mean(orders, "weight", Window.partitionBy(F.weekday("date"))))
+    level = F.try_divide(orders, F.col("usual"))
+    terms = {"x": day, "y": level, "xx": day * day, "xy": day * level}
+    moments = weekly.withColumn("say", F.expr("IF(usual > 0, weight, 0)")).select(
+        "*",
+        F.sum(orders * F.col("weight")).over(everything).alias("total"),
+        *(mean(term, "say").alias(name) for name, term in terms.items()),
+    )
+    trend = "y + coalesce(try_divide(xy - x * y, xx - x * x), 0) * (day - x)"
+    outlook = f"greatest(try_divide(({trend}) * usual, total), 0D) AS outlook"
+    return moments.where("day >= 0").selectExpr("date", outlook)

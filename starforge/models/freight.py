@@ -15,14 +15,20 @@ from starforge.sinks.store import TableStore
 from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import PRODUCT_SIZES, PURCHASED, ROW_NO
 
-_MEASURES = ("kg", "litres", "km", "price")
+# Each measure enters by logarithms that bend at these sizes. So a charge grows at most like a power of a
+# mistyped weight or price. Only the distance, which the globe bounds, also enters by its root.
+_BENDS = {"kg": (0.2, 1, 10), "litres": (1, 30), "km": (1, 300), "price": (1, 300)}
 _FEATURES = (
-    *(shape.format(name) for name in _MEASURES for shape in ("ln(1 + {})", "sqrt({})", "{} IS NULL")),
+    *(f"ln(1 + {name} / {bend})" for name, bends in _BENDS.items() for bend in bends),
+    *(f"{name} IS NULL" for name in _BENDS),
+    "sqrt(km)",
     "ln(1 + kg) * ln(1 + km)",
     "ln(1 + kg) * sqrt(km)",
     "IF(km IS NULL, ln(1 + kg), 0)",
     "same_state",
 )
+# Beyond this exponent, sums of the predictions would overflow a double.
+_LARGEST_EXPONENT = 600
 
 
 def freight_model(
@@ -36,14 +42,13 @@ def freight_model(
     items = materialize(_items(Extracts(spark, source).open(*ROUTE_EXTRACTS, "raw_products"), hold_out_from))
     features = feature_vector(*_FEATURES)
     training, held_out = items.where("training"), items.where("NOT training")
-    median, high = training.agg(F.percentile_approx("freight_value", [0.5, 0.999])).first()[0] or (None, None)
+    (median,) = training.agg(F.percentile_approx("freight_value", 0.5)).first()
     if median is None:
         model, predicted = None, held_out.withColumn("predicted_freight", F.lit(0.0))
     else:
         examples = training.select(features, F.log("freight_value").alias("label"))
         model = LinearRegression(regParam=1e-6, solver="normal").fit(examples)
-        # A mistyped weight or price must not turn into an absurd quote.
-        charge = F.least(F.exp("prediction"), F.lit(2 * high))
+        charge = F.exp(F.least("prediction", F.lit(_LARGEST_EXPONENT)))
         predicted = model.transform(held_out.select("*", features)).withColumn("predicted_freight", charge)
 
     def quality(scored: DataFrame) -> DataFrame:

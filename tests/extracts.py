@@ -1,6 +1,7 @@
 """Write small extracts for tests."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 from starforge.sources.layouts import LAYOUTS
 
 _ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -39,3 +41,23 @@ def numbered(*rows: tuple) -> list[tuple]:
 
 def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def extended(tables: dict[str, list[tuple]], **more: Sequence[tuple]) -> dict[str, list[tuple]]:
+    """Numbered tables with further rows at their ends."""
+    return tables | {name: numbered(*(row[1:] for row in tables[name]), *rows) for name, rows in more.items()}
+
+
+# A made-up marketplace with one faultless order.
+DAY = datetime(2017, 1, 2)
+CLEAN = {
+    "raw_customers": numbered(("c", "u", 1, "são brás", "SP")),
+    "raw_sellers": numbered(("s", 1, "são brás", "SP")),
+    "raw_geolocation": numbered((1, -23.5, -46.6, "são brás", "SP")),
+    "raw_products": numbered(("p", *[None] * 8)),
+    "raw_orders": numbered(("o", "c", "delivered", DAY, DAY, DAY)),
+    "raw_order_items": numbered(("o", 1, "p", "s", 10.0, 1.0)),
+    "raw_payments": numbered(("o", "card", 1, 11.0)),
+    "raw_reviews": numbered(("r", "o", 5, None, DAY, None)),
+    "fx_payloads": numbered(('{"rates": [{"effectiveDate": "2017-01-02", "mid": 2}]}',)),
+}

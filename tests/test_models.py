@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -20,7 +20,7 @@ from starforge.models.zones import delivery_zones
 from starforge.sources.layouts import DELIVERED, ESTIMATED, LAYOUTS, PURCHASED
 from starforge.sqltext import sql_for, standalone
 from tests.compare import assert_matches_sql, run_sql, sorted_rows
-from tests.extracts import numbered, read_rows, write_extracts
+from tests.extracts import CLEAN, DAY, numbered, read_rows, write_extracts
 
 
 def quality(spark, target, name):
@@ -79,6 +79,17 @@ def test_freight_is_predicted_far_better_than_by_the_median(spark, realistic, ta
     assert quality(spark, target, "freight").mean_absolute_error == pytest.approx(error)
 
 
+def test_a_shipment_far_heavier_than_any_before_is_quoted_far_higher(spark, tmp_path):
+    kilograms = [*range(1, 41), 400]
+    extracts = CLEAN | {
+        "raw_products": numbered(*((str(kg), *[None] * 4, 1000.0 * kg, *[None] * 3) for kg in kilograms)),
+        "raw_orders": numbered(*((order, "c", None, day, None, None) for order, day in zip("ab", (DAY, datetime.max)))),
+        "raw_order_items": numbered(*(("ab"[kg > 40], 1, str(kg), "s", 10.0, 2.0 * kg) for kg in kilograms)),
+    }
+    (quote,) = freight_model(spark, write_extracts(tmp_path, **extracts)).collect()
+    assert quote.predicted_freight == pytest.approx(800, rel=0.2)
+
+
 def test_complaints_are_recognised_and_the_stored_model_ignores_case(spark, realistic, target):
     assert area_under_roc(low_score_model(spark, realistic, target), "is_low") > 0.85
     comment = max((row["review_comment"] or "" for row in read_rows(realistic, "raw_reviews")[:50]), key=len)
@@ -97,9 +108,22 @@ def test_most_held_out_products_get_their_own_category(spark, realistic, target)
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, realistic, target):
-    demand_forecast(spark, realistic, target)
-    report = quality(spark, target, "demand_forecast")
-    assert report.absolute_error < report.error_of_repeated_week
+    forecast = demand_forecast(spark, realistic, target).collect()
+    last_week = demand_forecast(spark, realistic, hold_out_from=date(2018, 8, 25), days=7).collect()
+    repeated = Counter({(row.state, row.date.weekday()): row.actual_orders for row in last_week})
+    error = sum(abs(row.forecast_orders - row.actual_orders) for row in forecast)
+    naive_error = sum(abs(repeated[row.state, row.date.weekday()] - row.actual_orders) for row in forecast)
+    assert error < naive_error
+    assert quality(spark, target, "demand_forecast")[1:] == pytest.approx((error, naive_error))
+
+
+def test_orders_of_a_year_ago_still_count_in_the_forecast(spark, tmp_path):
+    days = [datetime(2017, 9, 2) + timedelta(offset) for offset in range(364)]
+    orders = [(str(day), "old" if day < datetime(2017, 10, 1) else "new", None, day, None, None) for day in days]
+    customers = numbered(("old", "u", 1, "a", "AC"), ("new", "v", 1, "a", "SP"))
+    forecast = demand_forecast(spark, write_extracts(tmp_path, raw_orders=numbered(*orders), raw_customers=customers))
+    first_day = dict(forecast.where("date = '2018-09-01'").select("state", "forecast_orders").collect())
+    assert 0 < first_day["AC"] < 0.02 and sum(first_day.values()) == pytest.approx(1)
 
 
 def test_a_steady_weekly_pattern_is_forecast_exactly(spark, tmp_path):
@@ -183,6 +207,18 @@ def test_planted_oddities_rank_first_and_are_named(spark, realistic, tmp_path):
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
 
 
+def test_a_vast_payment_stands_out_also_without_items_or_freight(spark, tmp_path):
+    ordinary, odd = [str(number) for number in range(40)], ["no freight", "no items"]
+    items = [(order, 1, "p", "s", 10.0, 1.0) for order in ordinary] + [("no freight", 1, "p", "s", 10.0, None)]
+    extracts = CLEAN | {
+        "raw_orders": numbered(*((order, "c", "new", DAY, None, None) for order in ordinary + odd)),
+        "raw_order_items": numbered(*items),
+        "raw_payments": numbered(*((order, "card", 1, 1e9 if order in odd else 11.0) for order in ordinary + odd)),
+    }
+    ranked = sorted(order_anomaly_scores(spark, write_extracts(tmp_path, **extracts)).collect())
+    assert [row.order_id for row in ranked if row.score > 10] == odd
+
+
 def test_every_order_with_items_or_payments_gets_a_finite_score(spark, messy):
     scores = order_anomaly_scores(spark, messy)
     expected = standalone("SELECT order_id FROM order_summary WHERE items + payments > 0")
