@@ -11,10 +11,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.jobs import all_jobs
-from starforge.session import build_session
+from starforge.session import HASH_JOIN_OPTIONS, build_session, set_if_unset
 from starforge.settings import CPI_FILLS, DEFAULTS, KEY_TYPES, Settings
 from starforge.sinks.jdbc import Database
 from starforge.sinks.store import TableStore
+from starforge.sources.extracts import source_of
 from starforge.warehouse.refresh import load_warehouse_strict
 from starforge.warehouse.tables import UNREADABLE_ANSWERS
 
@@ -22,8 +23,10 @@ EXIT_REFUSED = 3
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS: dict[str, dict[str, Any]] = {
-    "source": {"help": "folder of extracts; reports also take a warehouse folder"},
     "target": {"help": "folder to store the tables in"},
+    "rejects": {"help": "folder to store the rejected rows in"},
+    "baseline": {"help": "folder of the earlier warehouse"},
+    "table": {"help": "name to store the table under"},
     "database": {"help": "catalog database to declare the tables in"},
     "inbox": {"help": "folder whose subfolders receive new Parquet files; default: replay the source"},
     "month": {"help": "any day of the month to reload", **_DAY},
@@ -33,6 +36,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "places": {"help": "length of each list", "type": int},
     "zones": {"help": "number of zones", "type": int},
     "days": {"help": "days to forecast", "type": int},
+    "half_life_weeks": {"help": "age at which a day counts half", "type": float},
     "rows": {"help": "rows to return", "type": int},
 }
 _SETTINGS: dict[str, dict[str, Any]] = {
@@ -47,8 +51,13 @@ _SETTINGS: dict[str, dict[str, Any]] = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit code: 0, or `EXIT_REFUSED` if a strict load was refused."""
     jobs = all_jobs()
-    options = _parser(jobs).parse_args(arguments)
+    parser = _parser(jobs)
+    options = parser.parse_args(arguments)
+    if not options.source and not options.extract:
+        parser.error("give --source, --extract or both")
     job, spark = jobs[options.job], SparkSession.getActiveSession() or build_session(f"starforge {options.job}")
+    if options.hash_joins:
+        set_if_unset(spark, HASH_JOIN_OPTIONS)
     result = job(spark, **{name: _value(spark, name, options) for name in list(inspect.signature(job).parameters)[1:]})
     if options.output:
         result.write.parquet(options.output)
@@ -67,18 +76,23 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_options(command, parameter)
+        command.add_argument("--hash-joins", action="store_true", help="faster joins that need 1.5 GB of heap per task")
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.name == "settings":
+    if parameter.name == "source":
+        command.add_argument("--source", help="folder of extracts; reports also take a warehouse folder")
+        command.add_argument("--extract", action="append", type=_pair, metavar="NAME=PATH", help="path of one extract")
+    elif parameter.name == "settings":
         for name, option in _SETTINGS.items():
             command.add_argument(_flag(name), default=getattr(DEFAULTS, name), **option)
     elif parameter.name == "connection":
         command.add_argument("--jdbc-url", help="database to load; default: a trial one inside this process")
         command.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password and the like")
+        command.add_argument("--jdbc-schema", help="schema to load, created if absent; default: the login's own")
         command.add_argument("--create", nargs=2, metavar=("SERVER_URL", "NAME"), help="create the database if absent")
     else:
         required = parameter.default is parameter.empty or parameter.name == "target"
@@ -86,18 +100,25 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(_flag(parameter.name), required=required, default=parameter.default, **option)
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, path = text.split("=", 1)
+    return name, path
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
 def _value(spark: SparkSession, name: str, options: argparse.Namespace) -> Any:
+    if name == "source" and options.extract:
+        return source_of(spark, dict(options.extract), options.source)
     if name == "settings":
         return Settings(**{setting: getattr(options, setting) for setting in _SETTINGS})
     if name == "connection":
         properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
         if options.create:
             Database(spark, options.create[0], properties).create_database(options.create[1])
-        return Database(spark, options.jdbc_url, properties) if options.jdbc_url else None
+        return Database(spark, options.jdbc_url, properties, schema=options.jdbc_schema) if options.jdbc_url else None
     return getattr(options, name)
 
 

@@ -30,11 +30,17 @@ class Folder:
         """The paths below this folder that match a glob pattern."""
         return [status.getPath().toString() for status in self._system.globStatus(self._child(pattern)) or ()]
 
-    def describe(self, name: str) -> str:
-        """The path, files, bytes and time of change of an entry, to tell later whether it was replaced."""
-        content = self._system.getContentSummary(self._child(name))
-        changed = self._system.getFileStatus(self._child(name)).getModificationTime()
-        return f"{self.path}/{name} {content.getFileCount()} {content.getLength()} {changed}"
+    def describe(self) -> str:
+        """The path, files, bytes and time of change, to tell later whether the content was replaced."""
+        own = self._path_type(self.path)
+        content, changed = self._system.getContentSummary(own), self._system.getFileStatus(own).getModificationTime()
+        return f"{self.path} {content.getFileCount()} {content.getLength()} {changed}"
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another place below this folder, which must be free."""
+        self._system.mkdirs(self._child(new_name).getParent())
+        if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -45,11 +51,10 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear with all of its text at once. An existing file is never replaced."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.move(draft, name)

@@ -19,6 +19,12 @@ def null_if_token(text: Column) -> Column:
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
+def inferred_type(text: Column) -> Column:
+    """Aggregate: 'bigint' or 'double' if all texts are written as such, else 'string'. Without any it is 'double'."""
+    whole, decimal = (F.bool_and(text.rlike(rf"\A-?{digits}\z")) for digits in (r"\d{1,18}", r"\d+(\.\d+)?"))
+    return F.when(whole, "bigint").when(~decimal, "string").otherwise("double")
+
+
 def csv_records(content: Column) -> Column:
     """The records of a whole CSV text, header first. Blank lines go; quoted line breaks stay."""
     return F.regexp_extract_all(F.regexp_replace(content, rf"\A{BYTE_ORDER_MARK}", ""), F.lit(_RECORD), 0)

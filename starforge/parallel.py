@@ -1,6 +1,6 @@
 """Submit independent Spark actions side by side, so that small tables do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from threading import Lock
 from typing import Generic, TypeVar
@@ -25,12 +25,12 @@ def concurrently(spark: SparkSession, task: Callable[[Item], Result], items: Ite
 class Once(Generic[Result]):
     """Computes the value for a name at its first use, even if several threads ask at the same time."""
 
-    def __init__(self, compute: Callable[[str], Result], known: Mapping[str, Result] | None = None) -> None:
+    def __init__(self, compute: Callable[..., Result], known: Mapping[str, Result] | None = None) -> None:
         self._compute = compute
         self._values = dict(known or {})
-        self._locks: dict[str, Lock] = {}
+        self._locks: dict[Hashable, Lock] = {}
 
-    def __call__(self, name: str) -> Result:
+    def __call__(self, name: Hashable) -> Result:
         with self._locks.setdefault(name, Lock()):
             if name not in self._values:
                 self._values[name] = self._compute(name)

@@ -15,10 +15,9 @@ JOIN_OPTIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
-# Sorting by text ids is most of a lookup's cost, so Spark may hash a side whose partitions it has measured
-# to be this small. A hash table cannot spill and is several times larger, so tasks need room for it.
+# Sorting by text ids is most of a lookup's cost. With these options Spark hashes a side whose partitions it has
+# measured to be small. A hash table cannot spill, so choose them only with about 1.5 GB of heap per task.
 HASH_JOIN_OPTIONS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
-HASH_JOIN_HEAP_BYTES = 1400 * 2**20
 
 # These can only be chosen when a session starts.
 SESSION_OPTIONS = {
@@ -37,21 +36,9 @@ def build_session(name: str, options: dict[str, str] | None = None) -> SparkSess
 def prepare(spark: SparkSession) -> SparkSession:
     """Give any session the join options that it has not set itself."""
     set_if_unset(spark, JOIN_OPTIONS)
-    if _heap_per_task(spark) >= HASH_JOIN_HEAP_BYTES:
-        set_if_unset(spark, HASH_JOIN_OPTIONS)
     return spark
 
 
-def _heap_per_task(spark: SparkSession) -> int:
-    """The bytes of heap per running task, or 0 where the cluster does not state them."""
-    if is_local(spark):
-        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // spark.sparkContext.defaultParallelism
-    memory, cores = (spark.conf.get(f"spark.executor.{name}", None) for name in ("memory", "cores"))
-    if memory is None or cores is None:
-        return 0
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(memory) * 2**20 // int(cores)
-
-
 def set_if_unset(spark: SparkSession, options: dict[str, str]) -> None:
     """Apply options, except those for which the session has a value of its own."""
     for name, value in options.items():

@@ -1,6 +1,7 @@
 """A folder of extracts, as Parquet tables or as landed files."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,34 +9,46 @@ from pyspark.sql import functions as F
 from starforge.files import Folder
 from starforge.operators.dedup import keep_first, keep_last
 from starforge.parallel import Once, concurrently
-from starforge.session import materialize, prepare
+from starforge.session import materialize, prepare, scratch_folder
 from starforge.sources.landing import read_csv_extract, read_rate_answers
 from starforge.sources.layouts import LAYOUTS, ROW_NO, ExtractError, Layout
 
+MANIFEST = "extracts.json"
+
 
 class Extracts:
     """Opens each extract of a folder once, under its declared layout.
 
     An extract is `NAME.parquet`, `NAME.csv` or a folder `NAME` of CSV files; a folder `fx_payloads`
-    holds JSON files. CSV is parsed and checked once, into a checkpoint that all later steps read.
+    holds JSON files. A file `extracts.json` can map names to other paths. The CSV columns that a job
+    asks for are parsed and checked once, into a checkpoint that all later steps read.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = prepare(spark)
         self.folder = Folder(spark, folder)
+        self._named = json.loads(self.folder.read_text(MANIFEST)) if self.folder.has(MANIFEST) else {}
+        self._path = Once(self.find)
         self._table = Once(self._open)
+        self._parsed = Once(lambda wanted: materialize(self._table(wanted[0]).select(*wanted[1:])))
+        self._whole: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         """The extract with all of its declared columns."""
-        return self._require(name, LAYOUTS[name].types)
+        return self.parse_whole(name)._require(name, list(LAYOUTS[name].types))
 
     def read(self, name: str, *columns: str) -> DataFrame:
-        """Only the given columns of an extract. Others may be missing from it."""
+        """Only the given columns of an extract. Others may be missing from it, or malformed."""
         return self._require(name, columns).selectExpr(*columns)
 
+    def parse_whole(self, name: str) -> "Extracts":
+        """Announce that all columns of an extract will be read, so that its readers share one parse."""
+        self._whole.add(name)
+        return self
+
     def continuing(self, name: str) -> DataFrame:
         """An extract whose `row_no` can be compared with that of earlier runs, as incremental loads need."""
-        if not self._entry(name).endswith(".parquet"):
+        if self._is_csv(name):
             raise ExtractError(f"{name} must be Parquet with its own {ROW_NO}; CSV records are numbered anew each run")
         return self[name]
 
@@ -54,27 +67,48 @@ class Extracts:
 
     def describe(self, *names: str) -> list[str]:
         """Texts that change when one of these extracts is delivered anew."""
-        return [self.folder.describe(self._entry(name)) for name in names]
+        return [Folder(self.spark, self._located(name)).describe() for name in names]
+
+    def find(self, name: str) -> str | None:
+        """The path of an extract, if there is one."""
+        if name in self._named:
+            return self._named[name]
+        entries = (entry for entry in (f"{name}.parquet", f"{name}.csv", name) if self.folder.has(entry))
+        return next((f"{self.folder.path}/{entry}" for entry in entries), None)
+
+    def _located(self, name: str) -> str:
+        if self._path(name) is None:
+            raise ExtractError(f"{self.folder.path} holds no extract {name}")
+        return self._path(name)
 
-    def _require(self, name: str, columns: Iterable[str]) -> DataFrame:
+    def _is_csv(self, name: str) -> bool:
+        return not self._located(name).endswith(".parquet") and name != "fx_payloads"
+
+    def _require(self, name: str, columns: Sequence[str]) -> DataFrame:
         table = self._table(name)
         if missing := [column for column in columns if column not in table.columns]:
             raise ExtractError(f"{name} lacks the columns {missing}")
-        return table
-
-    def _entry(self, name: str) -> str:
-        for entry in (f"{name}.parquet", f"{name}.csv", name):
-            if self.folder.has(entry):
-                return entry
-        raise ExtractError(f"{self.folder.path} holds no extract {name}")
+        if not self._is_csv(name):
+            return table
+        return self._parsed((name, *(column for column in table.columns if column in columns or name in self._whole)))
 
     def _open(self, name: str) -> DataFrame:
-        path = f"{self.folder.path}/{self._entry(name)}"
+        path = self._located(name)
+        if self._is_csv(name):
+            return read_csv_extract(self.spark, path, LAYOUTS[name])
         if path.endswith(".parquet"):
             return read_parquet_extract(self.spark, path, LAYOUTS[name])
-        if name == "fx_payloads":
-            return read_rate_answers(self.spark, path)
-        return materialize(read_csv_extract(self.spark, path, LAYOUTS[name]))
+        return read_rate_answers(self.spark, path)
+
+
+def source_of(spark: SparkSession, paths: Mapping[str, str], others: str | None = None) -> str:
+    """A source for any job that reads these extracts where they lie, and the remaining ones from `others`."""
+    if unknown := sorted(set(paths) - set(LAYOUTS)):
+        raise ExtractError(f"there are no extracts {unknown}; choose from {list(LAYOUTS)}")
+    found = dict(zip(LAYOUTS, map(Extracts(spark, others).find, LAYOUTS))) if others else {}
+    folder = Folder(spark, scratch_folder(spark, "source"))
+    folder.publish_text(MANIFEST, json.dumps(found | {name: Folder(spark, path).path for name, path in paths.items()}))
+    return folder.path
 
 
 def read_parquet_extract(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -82,6 +116,6 @@ def read_parquet_extract(spark: SparkSession, path: str, layout: Layout) -> Data
     table = spark.read.parquet(path)
     if layout.ordered and ROW_NO not in table.columns:
         raise ExtractError(f"{layout.name} lacks {ROW_NO}, which orders its rows")
-    found = [name for name in table.columns if name != ROW_NO]
+    found = [name for name in table.columns if name != ROW_NO or not layout.ordered]
     typed = [f"CAST(`{found[place]}` AS {layout.types[name]}) AS {name}" for name, place in layout.bind(found).items()]
     return table.selectExpr(*([f"bigint({ROW_NO}) AS {ROW_NO}"] if layout.ordered else []), *typed)

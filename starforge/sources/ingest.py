@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.files import new_folder
+from starforge.functions.text import inferred_type
 from starforge.operators.lookups import lookup
 from starforge.operators.numbering import add_surrogate_key
 from starforge.session import materialize, scratch_folder
@@ -11,7 +12,7 @@ from starforge.sinks import catalog
 from starforge.sinks.landing import write_csv_extract
 from starforge.sinks.store import TableStore
 from starforge.sources.extracts import Extracts
-from starforge.sources.landing import read_csv_extract
+from starforge.sources.landing import read_csv_extract, read_undeclared_csv
 from starforge.sources.layouts import DELIVERED, ESTIMATED, LAYOUTS, PURCHASED, ROW_NO
 from starforge.sources.order_files import (
     REASONS,
@@ -65,16 +66,29 @@ def infer_order_file_schema(spark: SparkSession, source: str) -> DataFrame:
         "IF(size(fields) = width, get(fields, place), NULL) AS field",
     )
     value = F.col("value")
-    whole, decimal = (F.bool_and(value.rlike(rf"\A-?{digits}\z")) for digits in (r"\d{1,18}", r"\d+(\.\d+)?"))
     return cells.withColumn("value", field_value(F.col("field"))).groupBy("column_name").agg(
         F.count_if("opens_file").alias("files"),
         F.count(value).alias("filled"),
         (F.count("field") - F.count(value)).alias("missing"),
         F.max(F.length(value)).alias("max_length"),
-        F.when(whole, "bigint").when(~decimal, "string").otherwise("double").alias("inferred_type"),
+        inferred_type(value).alias("inferred_type"),
     )
 
 
+def stage_csv(spark: SparkSession, source: str, table: str, target: str | None = None) -> DataFrame:
+    """Store the CSV file or folder `source` as a table, with names from its header and types from all its values.
+
+    `_record_no` is each record's place, from 1.
+    """
+    return store_csv(TableStore(spark, target), source, table)
+
+
+def store_csv(store: TableStore, path: str, table: str) -> DataFrame:
+    records = read_undeclared_csv(store.spark, path)
+    order = records.columns[0]
+    return store.save(table, add_surrogate_key(records, "_record_no", [order]).drop(order))
+
+
 def review_csv_round_trip(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the reviews to CSV files in a new folder and read them back, each record with its position."""
     folder = target or scratch_folder(spark, "reviews")

@@ -1,62 +1,129 @@
 """Read extracts from landed CSV and JSON files, keeping the order of files and records.
 
-A quoted field may hold a line break, so a file cannot be split and is read by one task. Large extracts
-should land as many files. In a file whose own lines end in CRLF, a quoted CRLF is read as LF.
+A first, splittable pass over the lines finds each file's header, and whether a quoted field spans lines. Files
+without such fields are read in splits by many tasks. The others can only be cut into records from their start, so
+their rows are spread over tasks before they are typed. In a file whose own lines end in CRLF, a quoted CRLF is
+read as LF.
 """
 
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+from urllib.parse import unquote
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.calendar import parse_timestamp
-from starforge.functions.text import null_if_token
+from starforge.functions.text import inferred_type, null_if_token
+from starforge.operators.columns import stack
 from starforge.operators.numbering import PLACE_BITS, PLACE_MASK
-from starforge.sources.layouts import ROW_NO, Layout
+from starforge.session import materialize
+from starforge.sources.layouts import ROW_NO, ExtractError, Layout
+
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left unset, this is the NUL character, which the parser then drops from some values.
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "FAILFAST",
+    # Fields that no one reads are still counted, so that a record with too few or too many is noticed.
+    "columnPruning": False,
+}
+# Splits are numbered by their byte offset in all files, in steps that leave room for a row's place in its task.
+_SPLIT_STEPS = 2 ** (62 - PLACE_BITS)
 
 
 def read_csv_extract(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a CSV file, or a folder of them, under its declared types.
+    """Read a CSV file, or a folder of them, under its declared types. Only the columns in use are typed.
 
-    `row_no` rises with file name, then record. The job stops at a record with the wrong number of
-    fields, at a value that is not of its type, and where files bound by name disagree on their header.
+    `row_no` rises with file name, then record. Each file is bound by its own header, and a column counts
+    if all files have it. The job stops at a record with the wrong number of fields, and at a value that is
+    not of its type.
     """
-    text = spark.read.csv(
-        path,
-        sep=layout.separator,
-        header=True,
-        multiLine=True,
-        escape='"',
-        # Left unset, this is the NUL character, which the parser then drops from some values.
-        charToEscapeQuoteEscaping='"',
-        mode="FAILFAST",
-        enforceSchema=layout.positional,
+    groups = [(layout.bind(header), fields) for header, fields in _read_fields(spark, path, layout.separator)]
+    names = [name for name in layout.types if all(name in places for places, _ in groups)]
+    rows = stack(
+        fields.select(ROW_NO, *(_typed(F.col(f"_{places[name]}"), layout, name) for name in names))
+        for places, fields in groups
     )
-    places = layout.bind(text.columns)
-    fields = text.toDF(*(f"_{place}" for place in range(len(text.columns))))
-    typed = [_typed(F.col(f"_{place}"), layout, name) for name, place in places.items()]
-    if not layout.ordered:
-        return fields.select(*typed)
-    # A task reads its files one after the other, so its row counter rises within each of them.
-    counted = fields.withColumn("_record", F.monotonically_increasing_id().bitwiseAND(PLACE_MASK))
-    row_no = F.shiftleft("_file_no", PLACE_BITS) + F.col("_record")
-    return _number_files(counted).select(row_no.alias(ROW_NO), *typed)
+    return rows if layout.ordered else rows.drop(ROW_NO)
+
+
+def read_undeclared_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """Read CSV under the names of its header, as bigint, double or string, whichever all of a column's values fit.
+
+    The first column, `_row_no`, rises with file name, then record.
+    """
+    groups = list(_read_fields(spark, path, separator))
+    if any("" in header or len(set(map(str.lower, header))) < len(header) for header, _ in groups):
+        raise ExtractError(f"{path} has a header with an empty or repeated name")
+    names = list(dict.fromkeys(name for header, _ in groups for name in header))
+    aligned = stack(fields.toDF(ROW_NO, *(f"_{names.index(name)}" for name in header)) for header, fields in groups)
+    texts, values = materialize(aligned), [null_if_token(F.col(f"_{place}")) for place in range(len(names))]
+    kinds = texts.agg(*map(inferred_type, values)).first()
+    typed = (value.cast(kind).alias(name) for value, kind, name in zip(values, kinds, names))
+    return texts.select(F.col(ROW_NO).alias(f"_{ROW_NO}"), *typed)
 
 
 def read_rate_answers(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder with one exchange-rate answer per file. `request_no` follows the files' paths."""
     bodies = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return _number_files(bodies).selectExpr("_file_no AS request_no", "value AS body")
+    paths = sorted(bodies.inputFiles())
+    numbered = _number_files(bodies.withColumn("_file", F.input_file_name()), paths, range(1, len(paths) + 1))
+    return numbered.selectExpr("_file_no AS request_no", "value AS body")
+
 
+def _read_fields(spark: SparkSession, path: str, separator: str) -> Iterator[tuple[list[str], DataFrame]]:
+    """For each group of like files, its header, and its records as `row_no` and the texts `_0`, `_1` and so on."""
+    files = _survey(spark, path)
+    if not files:
+        raise ExtractError(f"{path} holds no header")
+    step = sum(file.size for file in files) // _SPLIT_STEPS + 1
+    first_splits = list(accumulate((file.size // step + 1 for file in files[:-1]), initial=0))
+    groups = defaultdict(list)
+    for file in files:
+        groups[file.header, file.spans_lines].append(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(file.path)))
 
-def _number_files(scan: DataFrame) -> DataFrame:
-    """Add `_file_no`, the place of each row's file in the listing that Spark made to plan the scan."""
-    paths = sorted(scan.inputFiles())
-    listing = pa.table(
-        {"_file": pa.array(paths, pa.string()), "_file_no": pa.array(range(1, len(paths) + 1), pa.int64())}
+    for (header, spans_lines), paths in groups.items():
+        names = next(csv.reader([header], delimiter=separator))
+        fields = [f"_{place}" for place in range(len(names))]
+        reader = spark.read.schema(", ".join(f"{field} string" for field in fields))
+        located = reader.options(**_DIALECT, sep=separator, multiLine=spans_lines).csv(paths).selectExpr(
+            *fields,
+            "_metadata.file_path AS _file",
+            f"_metadata.file_block_start DIV {step} AS _split",
+            # A task reads its splits one after the other, so its row counter rises within each of them.
+            f"monotonically_increasing_id() & {PLACE_MASK} AS _record",
+        )
+        numbered = _number_files(located, [file.path for file in files], first_splits)
+        records = numbered.selectExpr(f"shiftleft(_file_no + _split, {PLACE_BITS}) + _record AS {ROW_NO}", *fields)
+        yield names, records.hint("rebalance", ROW_NO) if spans_lines else records
+
+
+def _survey(spark: SparkSession, path: str) -> list[Row]:
+    """The `path`, `size`, `header` and `spans_lines` of every file that has a line, in name order."""
+    lines = spark.read.text(path).where("value != ''")
+    files = lines.groupBy(F.expr("_metadata.file_path AS path"), F.expr("_metadata.file_size AS size")).agg(
+        F.expr("first(value) FILTER (WHERE _metadata.file_block_start = 0) AS header"),
+        # Gathering the parities as a set also keeps Spark from sorting all lines for the text-valued header.
+        F.expr("""collect_set((octet_length(value) - octet_length(replace(value, '"'))) % 2) AS quote_parities"""),
     )
-    located = scan.withColumn("_file", F.input_file_name())
+    return sorted(files.selectExpr("path", "size", "header", "array_max(quote_parities) = 1 AS spans_lines").collect())
+
+
+def _number_files(rows: DataFrame, paths: Sequence[str], numbers: Sequence[int]) -> DataFrame:
+    """Add `_file_no`, the number that belongs to each row's `_file`.
+
+    The listing is broadcast, as Spark holds one of the same size to plan the scan, and a shuffle by file would
+    gather each file in one task.
+    """
+    listing = pa.table({"_file": pa.array(paths, pa.string()), "_file_no": pa.array(numbers, pa.int64())})
     unlisted = F.raise_error(F.concat(F.lit("rows were read from an unlisted file: "), "_file"))
-    numbered = located.join(scan.sparkSession.createDataFrame(listing), "_file", "left")
+    numbered = rows.join(F.broadcast(rows.sparkSession.createDataFrame(listing)), "_file", "left")
     return numbered.withColumn("_file_no", F.coalesce("_file_no", unlisted))
 
 

@@ -94,6 +94,18 @@ LAYOUTS = {
         _layout("order_files", "file_no bigint, exported_at timestamp_ntz, content string"),
     )
 }
+
+# The log of each extract that the source keeps one for. An entry holds the whole record after the change.
+CHANGE_LOGS = {
+    "raw_customers": "customer_changes",
+    "raw_sellers": "seller_changes",
+    "raw_geolocation": "location_changes",
+    "raw_products": "product_changes",
+}
+CHANGE_ORDER = ("changed_at", "change_no")
+_CHANGE_TYPES = {"change_no": "bigint", "changed_at": "timestamp_ntz", "deleted": "boolean", ROW_NO: "bigint"}
+LAYOUTS |= {log: Layout(log, _CHANGE_TYPES | LAYOUTS[name].types) for name, log in CHANGE_LOGS.items()}
+
 RAW_EXTRACTS = tuple(name for name, layout in LAYOUTS.items() if layout.ordered)
 WAREHOUSE_EXTRACTS = (*RAW_EXTRACTS, "category_translation", "inflation", "fx_payloads")
 ORDER_COLUMNS = list(LAYOUTS["raw_orders"].types)

@@ -4,26 +4,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.calendar import parse_date
+from starforge.session import set_if_unset
 
-# The elements of an answer's `rates`. `mid` stays untyped until it is known to be a JSON number.
-RATES_SCHEMA = "array<struct<no: string, effectiveDate: string, mid: variant>>"
+# The elements of an answer's `rates`. `no` and `mid` stay untyped until their JSON type is known.
+RATES_SCHEMA = "array<struct<no: variant, effectiveDate: string, mid: variant>>"
+# JSON allows an object to repeat a key, which Spark would take for a broken document.
+_JSON_OPTIONS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def parse_fx_payloads(payloads: DataFrame) -> DataFrame:
     """One row per element of each body's `rates`. An unreadable field is null, and its row stays."""
+    set_if_unset(payloads.sparkSession, _JSON_OPTIONS)
     elements = payloads.select("request_no", F.posexplode(_rates(F.col("body"))).alias("place", "quote"))
+    is_nested = F.schema_of_variant("quote.no").rlike("^(OBJECT|ARRAY)")
     is_number = F.schema_of_variant("quote.mid").rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    mid = F.try_variant_get("quote.mid", "$", "double")
     return elements.select(
         "request_no",
         F.expr("place + 1 AS position"),
-        F.expr("quote.no AS quote_no"),
+        F.when(~is_nested, F.try_variant_get("quote.no", "$", "string")).alias("quote_no"),
         parse_date(F.col("quote.effectiveDate")).alias("effective_date"),
-        F.when(is_number, F.try_variant_get("quote.mid", "$", "double")).alias("mid"),
+        F.when(is_number & (F.abs(mid) < float("inf")), mid).alias("mid"),
     )
 
 
 def unreadable_payloads(payloads: DataFrame) -> DataFrame:
     """The answers without a `rates` array, with the reason: 'no_body', 'not_json' or 'no_rates'."""
+    set_if_unset(payloads.sparkSession, _JSON_OPTIONS)
     body = F.col("body")
     reason = F.when(body.isNull(), "no_body").when(_document(body).isNull(), "not_json").otherwise("no_rates")
     return payloads.where(_rates(body).isNull()).select("request_no", reason.alias("reason"), "body")

@@ -65,6 +65,8 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def realistic() -> str:
     """A marketplace with about 6,000 orders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -11,7 +11,7 @@ import unicodedata
 from datetime import datetime, timedelta
 from random import Random
 
-from starforge.sources.layouts import ORDER_COLUMNS
+from starforge.sources.layouts import CHANGE_LOGS, ORDER_COLUMNS
 
 CITIES = [
     *("são brás", "sao bras", "São Brás", unicodedata.normalize("NFD", "são brás"), " sao bras ", "sao bra"),
@@ -88,6 +88,15 @@ class Marketplace(Random):
         self.shuffle(rows)
         return rows
 
+    def changes(self, records: list[tuple]) -> list[tuple]:
+        """A log in which records take on the values of others, often at equal times, or are deleted."""
+        log = []
+        for number in self.sample(range(2**40), 2 * len(records)):
+            deleted, row_no, (_, *values) = self.random() < 0.15, self.choice(records)[0], self.choice(records)
+            values = [None] * len(values) if deleted and self.random() < 0.8 else values
+            log.append((number, datetime.fromisoformat(self.choice(DAYS)), deleted, row_no, *values))
+        return log
+
     def order_file(self) -> str:
         header = self.sample(ORDER_COLUMNS, self.choice([6] * 7 + [5]))
         header += self.sample(["note", "parcels", "kg", "order_id", "a,b", "NA"], self.randrange(3))
@@ -130,7 +139,7 @@ def messy_extracts(seed: int) -> dict[str, list[tuple]]:
     ]
     returns = "\n".join([",".join(ORDER_COLUMNS), *(f"o{number},,returned,,," for number in range(1, 20))])
     months = [(month, year) for year in (2016, 2017, 2018) for month in range(1, 13) if (month, year) != (4, 2017)]
-    return {
+    tables = {
         "raw_customers": market.extract(90, lambda: (market.id("c", 30), market.id("c", 150), *market.address())),
         "raw_sellers": market.extract(20, lambda: (market.id("s", 8), *market.address())),
         "raw_geolocation": market.extract(120, market.point),
@@ -147,3 +156,4 @@ def messy_extracts(seed: int) -> dict[str, list[tuple]]:
         ],
         "fx_payloads": requests + revisions,
     }
+    return tables | {log: market.changes(tables[name]) for name, log in CHANGE_LOGS.items()}

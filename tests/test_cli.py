@@ -34,6 +34,13 @@ def test_a_result_can_be_written_out(spark, messy, target):
     assert spark.read.parquet(target).count() == 7
 
 
+def test_an_extract_is_read_where_it_lies_and_the_others_from_the_source(spark, messy, tmp_path, target):
+    delivered = tmp_path / "catalogue export.txt"
+    delivered.write_text("a,b,c,d,e,f,g,h,i\np,toys,,,,,,,\n")
+    assert main(["dim_product", "--source", messy, "--extract", f"raw_products={delivered}", "--target", target]) == 0
+    assert [row.category_en for row in TableStore(spark, target).read("dim_product").collect()] == ["toys_en"]
+
+
 def test_the_database_is_chosen_by_url(spark, empty, tmp_path):
     url, properties = Database.embedded(spark).url, tmp_path / "login.json"
     # A made-up user; the trial database asks for no password.

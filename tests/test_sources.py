@@ -12,13 +12,15 @@ from starforge.functions.text import NULL_TOKENS
 from starforge.sinks.landing import write_landing_folder
 from starforge.sources import ingest, order_files
 from starforge.sources.extracts import Extracts
-from starforge.sources.layouts import RAW_EXTRACTS, ExtractError
+from starforge.sources.landing import read_csv_extract
+from starforge.sources.layouts import LAYOUTS, ORDER_COLUMNS, RAW_EXTRACTS, ExtractError
 from starforge.sqltext import sql_for
 from starforge.warehouse import tables
 from tests.compare import assert_matches_sql, sorted_rows
 from tests.extracts import extract_table, numbered, read_rows, write_extracts
 
 PAYMENT_HEADER = "order_id,payment_type,payment_installments,payment_value\n"
+ORDER_HEADER = ",".join(ORDER_COLUMNS) + "\n"
 
 
 def land(folder: Path, name: str, *contents: str) -> str:
@@ -37,6 +39,39 @@ def test_records_keep_their_order_across_files_of_any_size(spark, tmp_path, conf
     assert [row.order_id for row in read] == [line.split(",")[0] for part in lines for line in part]
 
 
+@pytest.mark.parametrize("kind", ['"a ""card"", 1"', '"two\nlines"'])
+def test_one_large_file_goes_to_several_tasks_and_keeps_its_order(spark, tmp_path, configure, distributed, kind):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    path = tmp_path / "payments [1] 100%.txt"
+    path.write_text(PAYMENT_HEADER + "".join(f"o,{kind},{number},1\n" for number in range(3000)))
+    read = read_csv_extract(spark, str(tmp_path), LAYOUTS["raw_payments"])
+    rows = sorted(read.selectExpr("*", "spark_partition_id() AS task").collect())
+    assert [row.payment_installments for row in rows] == list(range(3000)) and len({row.row_no for row in rows}) == 3000
+    assert {row.payment_type for row in rows} == {next(csv.reader([kind]))[0]}
+    assert len({row.task for row in rows}) > 5
+
+
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    reordered = 'payment_value,note,payment_type,payment_installments,order_id\n4,"x\ny",slip,3,b\n'
+    folder = land(tmp_path, "raw_payments", PAYMENT_HEADER + "a,card,1,2\n", reordered, PAYMENT_HEADER + "c,card,5,6\n")
+    read = [row[1:] for row in sorted(Extracts(spark, folder)["raw_payments"].collect())]
+    assert read == [("a", "card", 1, 2.0), ("b", "slip", 3, 4.0), ("c", "card", 5, 6.0)]
+
+
+def test_a_job_types_only_the_csv_columns_it_needs(spark, tmp_path):
+    folder = land(tmp_path, "raw_orders", ORDER_HEADER + "o,c,new,,never,\n")
+    assert sorted_rows(tables.dim_order_status(spark, folder)) == [(1, "new")]
+
+
+def test_an_undeclared_file_gets_the_types_that_all_its_values_fit(spark, tmp_path, target):
+    path = tmp_path / "anything.csv"
+    path.write_text('row_no,net kg.,code,unused\n007,1,1,\n,,,\n-2,2.5," 1",NA\n')
+    for _ in range(2):
+        staged = ingest.stage_csv(spark, str(path), "things", target)
+    assert staged.dtypes[1:] == [("row_no", "bigint"), ("net kg.", "double"), ("code", "string"), ("unused", "double")]
+    assert sorted_rows(staged) == [(1, 7, 1.0, "1", None), (2, None, None, None, None), (3, -2, 2.5, " 1", None)]
+
+
 # The broken files below are made up for the test.
 @pytest.mark.parametrize(
     ("name", "contents", "complaint"),
@@ -47,8 +82,8 @@ def test_records_keep_their_order_across_files_of_any_size(spark, tmp_path, conf
         ("raw_payments", ["order_id,payment_type\no,card\n"], "lacks the columns"),
         ("raw_payments", [PAYMENT_HEADER + "o,card,many,2\n"], "payment_installments is not a valid int"),
         ("raw_payments", [PAYMENT_HEADER + "o,card,1,Infinity\n"], "payment_value is not a valid double"),
-        ("raw_payments", [PAYMENT_HEADER + "o,card,1,2\n", "payment_type,order_id,a,b\ncard,o,1,2\n"], "header"),
-        ("raw_orders", ["order_purchase_timestamp\n2017-02-30 10:00:00\n"], "not a valid timestamp_ntz"),
+        ("raw_payments", [PAYMENT_HEADER + "o,card,1,2\n", "payment_type,order_id,a,b\ncard,o,1,2\n"], "lacks the"),
+        ("raw_orders", [ORDER_HEADER + "o,c,new,2017-02-30 10:00:00,,\n"], "not a valid timestamp_ntz"),
     ],
 )
 def test_a_malformed_extract_stops_the_job(spark, tmp_path, name, contents, complaint):
@@ -99,9 +134,7 @@ def test_any_text_and_time_survives_the_csv_round_trip(spark, tmp_path):
     assert_matches_sql(ingest.review_csv_round_trip(spark, source), sql_for("review_csv_round_trip"), source)
 
 
-@pytest.mark.parametrize("large_file_bytes", [500, order_files.LARGE_FILE_BYTES])
-def test_order_files_are_cut_as_pythons_csv_reader_cuts_them(spark, messy, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(order_files, "LARGE_FILE_BYTES", large_file_bytes)
+def test_order_files_are_cut_as_pythons_csv_reader_cuts_them(spark, messy):
     expected = {}
     for file in read_rows(messy, "order_files"):
         header, *records = filter(None, csv.reader(io.StringIO(file["content"].removeprefix("\ufeff"), newline="")))
@@ -128,6 +161,13 @@ def test_unreadable_rate_answers_are_reported(spark, tmp_path, target):
     assert sorted_rows(reported) == [(1, "no_body"), (2, "not_json"), (3, "not_json"), (4, "not_json"), (5, "no_rates")]
 
 
+def test_an_odd_field_costs_a_rate_answer_only_that_field(spark, tmp_path):
+    # A made-up answer with a repeated key, a nested number and an infinite rate.
+    body = '{"code": "BRL", "code": "BRL", "rates": [{"no": {"a": 1}, "mid": 1.5}, {"no": "7/Q", "mid": 1e999}]}'
+    quotes = tables.fx_quotes(spark, write_extracts(tmp_path, fx_payloads=[(1, body)]))
+    assert sorted_rows(quotes) == [(1, 1, None, None, 1.5), (1, 2, "7/Q", None, None)]
+
+
 def test_recreating_the_order_days_starts_from_an_empty_table(spark, messy, target):
     first = sorted_rows(ingest.append_conformed_orders(spark, messy, target))
     assert sorted_rows(ingest.append_conformed_orders(spark, messy, target)) == first
