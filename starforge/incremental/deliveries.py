@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from starforge.sinks.store import Change, TableStore
 from starforge.sources.layouts import ROW_NO
 
 # Writes one delivery's rows, given with the delivery's number, into an open change.
-Merge = Callable[[Change, DataFrame, int], None]
+Merge = Callable[[Change, DataFrame, int], object]
 
 
 @dataclass(frozen=True)
@@ -25,9 +26,16 @@ class Delivery:
 
 def in_halves(rows: DataFrame, position: str = ROW_NO) -> list[Delivery]:
     """The first half of the rows by position, their count rounded down, and the rest."""
+    return in_shares(rows, [Fraction(1, 2)], position)
+
+
+def in_shares(rows: DataFrame, shares: Sequence[Fraction], position: str = ROW_NO) -> list[Delivery]:
+    """Deliveries that end after exactly these rising shares of the rows, counts rounded down, and the rest."""
     count, last = rows.agg(F.count("*"), F.max(position)).first()
-    middle = add_surrogate_key(rows.select(position), "place", [position]).where(f"place = {count // 2}").collect()
-    return cut_after(rows, [middle[0][position] if middle else None, last], position)
+    places = [int(count * share) for share in shares]
+    numbered = add_surrogate_key(rows.select(position), "place", [position])
+    ends = dict(numbered.where(F.col("place").isin(places)).collect())
+    return cut_after(rows, [*map(ends.get, places), last], position)
 
 
 def in_parts(rows: DataFrame, parts: int, position: str = ROW_NO) -> list[Delivery]:
@@ -68,6 +76,49 @@ def merge_in_order(store: TableStore, table: str, deliveries: Iterable[Delivery]
     return store.read(table)
 
 
+def merge_with_retries(
+    store: TableStore, table: str, deliveries: Iterable[Delivery], merge: Callable[[Change, DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Like `merge_in_order`, for a `merge` that returns the rows for which it found no match.
+
+    These wait in the table `waiting_TABLE`. Every run tries them again first, as part of the last delivery.
+    """
+    waiting = f"waiting_{table}"
+    if waiting in store:
+        with store.change() as change:
+            change.replace(waiting, merge(change, store.read(waiting), store.marks[table]["deliveries"]))
+
+    def merge_and_keep(change: Change, rows: DataFrame, number: int) -> None:
+        change.append(waiting, merge(change, rows, number))
+
+    return merge_in_order(store, table, deliveries, merge_and_keep)
+
+
+def forget_table(change: Change, table: str) -> None:
+    """Drop a table that is about to be rebuilt, with its progress mark and its waiting rows."""
+    change.marks.pop(table, None)
+    for name in (table, f"waiting_{table}"):
+        change.tables.pop(name, None)
+
+
+def fitted(change: Change, table: str, rows: DataFrame) -> DataFrame:
+    """Make rows and their table agree on the columns that jobs keep besides those of the star.
+
+    The table gains the columns that it lacks. The rows get their `month` if it is stored by month, and
+    null for any other column that is not theirs.
+    """
+    if table not in change.tables:
+        return rows
+    stored = change.tables[table]
+    for column, kind in rows.dtypes:
+        if column not in stored.types:
+            change.add_column(table, column, kind)
+    if "month" in stored.partition_by and "month" not in rows.columns:
+        months = change.read("dim_date").selectExpr("time_sk", "trunc(date, 'month') AS month")
+        rows = rows.join(F.broadcast(months), "time_sk")
+    return rows.select("*", *(F.lit(None).alias(column) for column in stored.types if column not in rows.columns))
+
+
 def not_stored(store: TableStore, table: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The rows whose `identity` the table does not hold yet."""
     return unseen(rows, store.read(table), identity) if table in store else rows

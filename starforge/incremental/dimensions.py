@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.incremental.deliveries import continue_keys, in_halves, in_parts, merge_in_order, not_stored
+from starforge.incremental.deliveries import continue_keys, fitted, in_halves, in_parts, merge_in_order, not_stored
 from starforge.operators.columns import labelled, stack
 from starforge.operators.dedup import dedup_rows
 from starforge.operators.lookups import ADDRESS, lookup
@@ -17,13 +17,13 @@ from starforge.operators.sequences import add_neighbours, hot_keys
 from starforge.parallel import concurrently
 from starforge.plans.dimensions import addresses, translate_category
 from starforge.quality.audits import REFERRING_EXTRACTS
-from starforge.schema import DIMENSION_KEYS, NATURAL_IDS
+from starforge.schema import DIMENSION_KEYS, NATURAL_IDS, table_specs
 from starforge.session import materialize
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import Change
 from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import PRODUCT_SIZES, ROW_NO
-from starforge.warehouse.tables import store_missing, working_store
+from starforge.warehouse.tables import update_dimensions, working_store
 
 _PRODUCT_ATTRIBUTES = ["category", *PRODUCT_SIZES]
 
@@ -31,10 +31,14 @@ _PRODUCT_ATTRIBUTES = ["category", *PRODUCT_SIZES]
 def dim_customer_incremental(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Extend the customer dimension from the two halves of the extract, noting which brought each row."""
+    """Extend the customer dimension from the two halves of the extract, noting which brought each row.
+
+    `delivery` is null for the rows that another job stored.
+    """
     deliveries = in_halves(Extracts(spark, source).continuing("raw_customers"))
     merge = partial(append_customers, key_type=settings.key_type)
-    return merge_in_order(working_store(spark, target), "dim_customer", deliveries, merge)
+    stored = merge_in_order(working_store(spark, target), "dim_customer", deliveries, merge)
+    return stored.select(*table_specs()["dim_customer"].columns, "delivery")
 
 
 def append_customers(change: Change, customers: DataFrame, delivery: int, key_type: str = "int") -> None:
@@ -43,7 +47,7 @@ def append_customers(change: Change, customers: DataFrame, delivery: int, key_ty
     distinct = dedup_rows(addresses(customers, "customer_id"), ROW_NO)
     new = not_stored(store, table, distinct, ["customer_id", *ADDRESS])
     keyed = continue_keys(store, table, new, "customer_sk", [ROW_NO], key_type)
-    change.append(table, keyed.drop(ROW_NO).withColumn("delivery", F.lit(delivery)))
+    change.append(table, fitted(change, table, keyed.drop(ROW_NO).withColumn("delivery", F.lit(delivery))))
 
 
 def dim_customer_history(spark: SparkSession, source: str, target: str | None = None, deliveries: int = 2) -> DataFrame:
@@ -130,7 +134,7 @@ def inferred_members(
     Placeholders are appended to the stored dimensions with `inferred` set, and listed in `inferred_members`.
     """
     store, extracts = working_store(spark, target), Extracts(spark, source)
-    store_missing(store, extracts, settings, *NATURAL_IDS)
+    update_dimensions(store, extracts, settings, *NATURAL_IDS)
     with store.change() as change:
 
         def infer(name: str) -> DataFrame:
@@ -140,9 +144,7 @@ def inferred_members(
             )
             absent = named.join(stored.select(natural_id).distinct(), natural_id, "left_anti")
             members = continue_keys(store, name, absent, key, ["first_row_no"], settings.key_type)
-            blanks = {column: F.lit(None) for column in stored.columns if column not in members.columns}
-            change.add_column(name, "inferred", "boolean")
-            change.append(name, members.withColumns(blanks | {"inferred": F.lit(True)}))
+            change.append(name, fitted(change, name, members.selectExpr(key, natural_id, "true AS inferred")))
             listed = members.selectExpr(f"{natural_id} AS natural_id", f"{key} AS sk", "referring_rows", "first_row_no")
             return labelled(listed, dimension=name)
 

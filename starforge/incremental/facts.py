@@ -11,30 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.delivery import delivery_measures
-from starforge.functions.money import convert, total
-from starforge.incremental.deliveries import continue_keys, in_halves, merge_in_order, not_stored
+from starforge.functions.money import total
+from starforge.incremental.deliveries import continue_keys, fitted, in_halves, merge_with_retries, not_stored
 from starforge.operators.columns import stack
 from starforge.operators.dedup import dedup_rows, keep_last
 from starforge.operators.lookups import lookup
-from starforge.parallel import concurrently
 from starforge.plans.facts import PAYMENT_COLUMNS, PAYMENT_ORDER, match_payments, rounded_payments
-from starforge.plans.prices import daily_rates
-from starforge.schema import table_specs
+from starforge.schema import DIMENSIONS, table_specs
 from starforge.session import materialize
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import Change, TableStore
 from starforge.sources.extracts import Extracts
-from starforge.sources.layouts import ROW_NO
+from starforge.sources.layouts import DELIVERED, ESTIMATED, ROW_NO
 from starforge.sources.order_files import RECENCY, accepted_records, judge_records
-from starforge.sources.rates import parse_fx_payloads
-from starforge.warehouse.tables import store_missing, working_store
+from starforge.warehouse.rates import CONVERTED, REVISED, changed_days, restate
+from starforge.warehouse.tables import store_missing, update_dimensions, working_store
 
 ITEMS = "fact_order_item"
 PAYMENTS = "fact_payment"
 STATUSES = "dim_order_status"
-
-# Each converted fact's amount in BRL and in PLN.
-_CONVERTED = {ITEMS: ("price_brl", "price_pln"), PAYMENTS: ("value_brl", "value_pln")}
+DELIVERY_STATES = "delivery_states"
 
 
 def fact_payment_incremental(
@@ -42,20 +38,24 @@ def fact_payment_incremental(
 ) -> DataFrame:
     """Append the payments of the extract's two halves to the stored fact, continuing its keys.
 
-    A payment that finds no match is not tried again, so bring the orders and stored dimensions up to date first.
+    The stored dimensions are brought up to date first. Payments that find no match wait for the next run.
+    `delivery` is null for the rows that another job stored.
     """
-    store, extracts = working_store(spark, target), Extracts(spark, source)
-    star = store_missing(store, extracts, settings, *table_specs()[PAYMENTS].foreign_keys)
+    store, extracts, spec = working_store(spark, target), Extracts(spark, source), table_specs()[PAYMENTS]
+    star = update_dimensions(store, extracts, settings, *spec.foreign_keys)
     merge = partial(append_payments, headers=materialize(star.payment_headers()))
-    return merge_in_order(store, PAYMENTS, in_halves(extracts.continuing("raw_payments")), merge)
+    stored = merge_with_retries(store, PAYMENTS, in_halves(extracts.continuing("raw_payments")), merge)
+    return stored.select(*spec.columns, "delivery")
 
 
-def append_payments(change: Change, payments: DataFrame, delivery: int, headers: DataFrame) -> None:
-    """Append the fact rows of a delivery that are not stored yet, under the next keys."""
+def append_payments(change: Change, payments: DataFrame, delivery: int, headers: DataFrame) -> DataFrame:
+    """Append a delivery's fact rows that are not stored yet, under the next keys. Returns the unmatched payments."""
     rows = match_payments(dedup_rows(rounded_payments(payments), ROW_NO), headers)
     new = not_stored(change.store, PAYMENTS, rows, PAYMENT_COLUMNS)
     keyed = continue_keys(change.store, PAYMENTS, new, "payment_sk", PAYMENT_ORDER, "bigint")
-    change.append(PAYMENTS, keyed.select("payment_sk", *PAYMENT_COLUMNS, F.lit(delivery).alias("delivery")))
+    noted = keyed.select("payment_sk", *PAYMENT_COLUMNS, F.lit(delivery).alias("delivery"))
+    change.append(PAYMENTS, fitted(change, PAYMENTS, noted))
+    return lookup(payments, headers.select("order_id").distinct(), "order_id", "left_anti")
 
 
 def fact_delivery_merge(
@@ -72,9 +72,17 @@ def fact_delivery_merge(
 
 
 def merge_deliveries(store: TableStore, records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each order's items the status and delay of its latest record. Returns the rows that changed."""
+    """Give each order's items the status and delay of its latest record. Returns the rows that changed.
+
+    That record is kept, so a late file of a later run cannot undo a newer state.
+    """
     items, statuses, measures = store.read(ITEMS), store.read(STATUSES), delivery_measures(settings.delivered_status)
-    latest = keep_last(records.where("order_status IS NOT NULL"), ["order_id"], *RECENCY).select(
+    states = records.select("order_id", "order_status", DELIVERED, ESTIMATED, *RECENCY).dropna(subset="order_status")
+    states = materialize(keep_last(states, ["order_id"], *RECENCY))
+    if DELIVERY_STATES in store:
+        known = store.read(DELIVERY_STATES).join(states, "order_id", "left_semi")
+        states = materialize(keep_last(states.unionByName(known), ["order_id"], *RECENCY))
+    latest = states.select(
         "order_id", F.expr("order_status AS status"), *(value.alias(f"new_{name}") for name, value in measures.items())
     )
     offered = lookup(latest, statuses.selectExpr("status", "status_sk AS known_sk"), "status", "left")
@@ -85,6 +93,7 @@ def merge_deliveries(store: TableStore, records: DataFrame, settings: Settings =
     added = continue_keys(store, STATUSES, unknown, "status_sk", ["status"], settings.key_type)
     keyed = lookup(changed.drop("status_sk"), statuses.unionByName(added), "status")
     with store.change() as change:
+        change.upsert(DELIVERY_STATES, states, ["order_id"])
         change.append(STATUSES, added)
         change.upsert(ITEMS, keyed.withColumns({name: F.col(f"new_{name}") for name in measures}), ["order_item_sk"])
     return changed
@@ -98,8 +107,9 @@ def fact_month_reload(
     Keys and borrowed price indexes depend on all earlier rows, so the whole fact is derived again.
     Only the chosen month is written. Its keys fit the other months' if the extracts are the same.
     """
-    store = working_store(spark, target)
-    star = store_missing(store, Extracts(spark, source), settings, ITEMS)
+    store, extracts = working_store(spark, target), Extracts(spark, source)
+    store_missing(store, extracts, settings, ITEMS)
+    star = update_dimensions(store, extracts, settings, *DIMENSIONS)
     if not store.tables[ITEMS].partition_by:
         store.save(ITEMS, star.attach_month(store.read(ITEMS)), ["month"])
     return reload_month(store, star.attach_month(star[ITEMS]), month)
@@ -109,7 +119,7 @@ def reload_month(store: TableStore, items: DataFrame, month: date) -> DataFrame:
     """Replace one month of the stored items by that month of `items`. Other months keep their files."""
     month = month.replace(day=1)
     with store.change() as change:
-        change.replace_partitions(ITEMS, items, [month])
+        change.replace_partitions(ITEMS, fitted(change, ITEMS, items), [month])
     return store.read(ITEMS).groupBy("month").agg(
         F.count("*").alias("items"),
         F.expr("sum(CAST(order_item_sk AS decimal(28,0))) AS key_sum"),
@@ -123,31 +133,14 @@ def fx_restatement(
 ) -> DataFrame:
     """Restate the stored PLN amounts at each day's last quote, and list every affected row."""
     store, extracts = working_store(spark, target), Extracts(spark, source)
-    store_missing(store, extracts, settings, *_CONVERTED)
-    quotes = parse_fx_payloads(extracts["fx_payloads"])
-    return restate(store, daily_rates(quotes, settings.rate_start, settings.rate_end, revised=True))
-
-
-def restate(store: TableStore, rates: DataFrame) -> DataFrame:
-    """Put new daily rates into the stored dimension and into both converted facts, in one commit."""
-    stored = store.read("dim_fx").withColumnRenamed("rate", "old_rate")
-    days = materialize(stored.join(rates.withColumnRenamed("rate", "new_rate"), "date", "left"))
-    revised = days.where("new_rate IS NOT NULL AND new_rate IS DISTINCT FROM old_rate")
-    # At most one key per day of the window. As a filter they let the scan skip the files of other months.
-    revised_keys = [day.fx_sk for day in revised.collect()]
-
+    store_missing(store, extracts, settings, *CONVERTED)
     with store.change() as change:
-
-        def update(fact: str) -> DataFrame:
-            key, (brl, pln) = table_specs()[fact].key, _CONVERTED[fact]
-            affected = store.read(fact).where(F.col("fx_sk").isin(revised_keys)).join(F.broadcast(revised), "fx_sk")
-            amounts = {"old_pln": F.col(pln), pln: convert(F.col(brl), F.col("new_rate"))}
-            rows = materialize(affected.withColumns(amounts))
-            change.upsert(fact, rows, [key])
-            return rows.selectExpr(
-                f"'{fact}' AS fact", f"{key} AS sk", "date", "old_rate", "new_rate", "old_pln", f"{pln} AS new_pln"
-            )
-
-        restated = concurrently(store.spark, update, _CONVERTED)
-        change.replace("dim_fx", days.selectExpr("fx_sk", "date", "coalesce(new_rate, old_rate) AS rate"))
-    return stack(restated.values())
+        change.marks[REVISED] = True
+        affected = restate(change, changed_days(change, extracts, settings))
+    return stack(
+        affected[fact].selectExpr(
+            *(f"'{fact}' AS fact", f"{table_specs()[fact].key} AS sk"),
+            *("date", "old_rate", "new_rate", "old_pln", f"{pln} AS new_pln"),
+        )
+        for fact, (_, pln) in CONVERTED.items()
+    )

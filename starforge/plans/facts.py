@@ -29,7 +29,7 @@ from starforge.plans.keys import BIGINT_KEYS, Keying
 from starforge.plans.prices import gapless_cpi
 from starforge.schema import table_specs
 from starforge.session import materialize
-from starforge.settings import DEFAULTS, Settings
+from starforge.settings import Settings
 from starforge.sources.layouts import PURCHASED, ROW_NO
 
 Dimensions = Mapping[str, DataFrame]
@@ -40,43 +40,37 @@ PAYMENT_ORDER = [ROW_NO, "order_row_no", "customer_sk"]
 
 
 def fact_order_item(
-    items: DataFrame,
-    orders: DataFrame,
-    dims: Dimensions,
-    cpi: DataFrame,
-    settings: Settings = DEFAULTS,
-    keying: Keying = BIGINT_KEYS,
+    items: DataFrame, headers: DataFrame, dims: Dimensions, settings: Settings, keying: Keying = BIGINT_KEYS
 ) -> DataFrame:
-    """One row per order line that finds its order and all seven dimensions.
+    """One row per order line that finds its order among the `item_headers`, its product and its seller.
 
     Of a line sent several times the first that matches counts, so a copy with an unknown product does
     not hide a good one.
     """
-    if settings.cpi_fill == "month":
-        matched = _match_items(items, orders, dims, gapless_cpi(cpi, settings.rate_start, settings.rate_end), settings)
-    else:
-        matched = _borrow_missing_uplift(_match_items(items, orders, dims, cpi, settings))
-    lines = _first_lines(matched).withColumn("price_brl_real", convert(F.col("price_brl"), F.col("uplift")))
-    return _keyed(lines, "fact_order_item", [ROW_NO], keying)
+    matched = match_items(items, headers, dims)
+    if settings.cpi_fill == "row_order":
+        matched = borrow_missing_uplift(materialize(matched))
+    return _keyed(priced_lines(matched), "fact_order_item", [ROW_NO], keying)
 
 
-def nominal_items(
-    items: DataFrame, orders: DataFrame, dims: Dimensions, settings: Settings = DEFAULTS
-) -> DataFrame:
+def nominal_items(items: DataFrame, headers: DataFrame, dims: Dimensions) -> DataFrame:
     """The item fact without its key and `price_brl_real`, the two columns that need a global order."""
-    lines = _first_lines(_match_items(items, orders, dims, None, settings))
-    return lines.drop(ROW_NO, "rate")
+    return _first_lines(match_items(items, headers, dims)).drop(ROW_NO, "rate")
 
 
-def _match_items(
-    items: DataFrame, orders: DataFrame, dims: Dimensions, cpi: DataFrame | None, settings: Settings
-) -> DataFrame:
+def match_items(items: DataFrame, headers: DataFrame, dims: Dimensions) -> DataFrame:
+    """Every item row that finds its seller, its product and its order, with their keys."""
     rows = lookup_first_key(items, dims["dim_seller"], ["seller_id"], "seller_sk")
     rows = lookup_first_key(rows, dims["dim_product"], ["product_id"], "product_sk")
-    return lookup(rows.drop("seller_id", "product_id"), _item_headers(orders, dims, cpi, settings), "order_id")
+    return lookup(rows.drop("seller_id", "product_id"), headers, "order_id")
+
+
+def priced_lines(matched: DataFrame) -> DataFrame:
+    """The first match of each order line, with its price in BRL, PLN and constant BRL."""
+    return _first_lines(matched).withColumn("price_brl_real", convert(F.col("price_brl"), F.col("uplift")))
 
 
-def _item_headers(orders: DataFrame, dims: Dimensions, cpi: DataFrame | None, settings: Settings) -> DataFrame:
+def item_headers(orders: DataFrame, dims: Dimensions, cpi: DataFrame | None, settings: Settings) -> DataFrame:
     """Per order, the keys and delivery measures of its first row that matches every dimension.
 
     With a price index there are also that row's `uplift`, and the `first_uplift` and `last_uplift` that
@@ -99,13 +93,12 @@ def _item_headers(orders: DataFrame, dims: Dimensions, cpi: DataFrame | None, se
     return rows.groupBy("order_id").agg(*map(F.expr, picks))
 
 
-def _borrow_missing_uplift(matched: DataFrame) -> DataFrame:
+def borrow_missing_uplift(matched: DataFrame) -> DataFrame:
     """Give an item whose month has no index the last `uplift` before it in the extract, else the very first.
 
     Lines that are dropped later as repeats lend theirs too. Only the items that borrow travel through
-    the shuffle in full; the others send their position and uplift.
+    the shuffle in full; the others send their position and uplift. `matched` is read several times.
     """
-    matched = materialize(matched)
     own = matched.drop("first_uplift", "last_uplift")
     borrower = f"IF(uplift IS NULL, struct({', '.join(own.drop('uplift').columns)}), NULL) AS borrower"
     stream = matched.selectExpr(ROW_NO, "first_uplift", "last_uplift", borrower)
@@ -150,7 +143,7 @@ def payment_headers(orders: DataFrame, dims: Dimensions) -> DataFrame:
 
 def match_payments(distinct_payments: DataFrame, headers: DataFrame) -> DataFrame:
     """Fact rows without a key. Both sides are distinct already, so the join makes no repeats."""
-    rows = lookup(distinct_payments, headers, "order_id")
+    rows = distinct_payments.join(headers, "order_id")
     return rows.withColumn("value_pln", convert(F.col("value_brl"), F.col("rate"))).drop("rate")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.numbering import add_surrogate_key
@@ -17,6 +17,16 @@ def dense_keys(key_type: str) -> Keying:
     return partial(add_surrogate_key, key_type=key_type)
 
 
+def first_keys(count: int) -> Keying:
+    """Only the rows whose dense keys would be 1 to `count`. Each task passes on no more than its own first."""
+
+    def keyed(rows: DataFrame, name: str, order_by: Sequence[str]) -> DataFrame:
+        key = F.row_number().over(Window.orderBy(*order_by)).cast("bigint")
+        return rows.orderBy(*order_by).limit(count).select(key.alias(name), "*")
+
+    return keyed
+
+
 def positional_keys(rows: DataFrame, name: str, order_by: Sequence[str]) -> DataFrame:
     """Use the ordering columns themselves as the key.
 

@@ -10,9 +10,9 @@ from starforge.operators.columns import conform
 from starforge.operators.lookups import lookup
 from starforge.parallel import Once, concurrently
 from starforge.plans import dimensions, facts
-from starforge.plans.keys import Keying, arbitrary_keys, dense_keys, positional_keys
-from starforge.plans.prices import cpi_index
-from starforge.schema import DIMENSION_KEYS, table_specs
+from starforge.plans.keys import Keying, arbitrary_keys, dense_keys, first_keys, positional_keys
+from starforge.plans.prices import cpi_index, gapless_cpi
+from starforge.schema import DIMENSION_KEYS, FACTS, table_specs
 from starforge.session import materialize, write_out
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import TableStore
@@ -24,7 +24,7 @@ from starforge.sources.rates import parse_fx_payloads
 CALENDAR_DIMENSIONS = ("dim_date", "dim_fx")
 
 # The dimensions that list the distinct rows of an extract, with their builders and what those read.
-_LISTED = {
+LISTED = {
     "dim_customer": (dimensions.dim_customer, ["raw_customers"]),
     "dim_seller": (dimensions.dim_seller, ["raw_sellers"]),
     "dim_location": (dimensions.dim_location, ["raw_geolocation"]),
@@ -87,7 +87,11 @@ class BuiltStar(Star):
         return self._table(name)
 
     def nominal_items(self) -> DataFrame:
-        return facts.nominal_items(*self._item_inputs(), self.settings)
+        return facts.nominal_items(*self._item_inputs(priced=False))
+
+    def item_headers(self) -> DataFrame:
+        """The order side of the item fact, for loads that bring their own items."""
+        return self._item_inputs(priced=True)[1]
 
     def payment_headers(self) -> DataFrame:
         """The order side of the payment fact, for loads that bring their own payments."""
@@ -108,8 +112,7 @@ class BuiltStar(Star):
             case "dim_fx":
                 return materialize(dimensions.dim_fx(parse_fx_payloads(source["fx_payloads"]), self.settings))
             case "fact_order_item":
-                inputs = self._item_inputs()
-                return facts.fact_order_item(*inputs, cpi_index(source["inflation"]), self.settings, keying)
+                return facts.fact_order_item(*self._item_inputs(priced=True), self.settings, keying)
             case "fact_payment":
                 dims = self._dimensions_of(name)
                 return facts.fact_payment(source["raw_payments"], self._orders(PURCHASED), dims, keying)
@@ -120,16 +123,21 @@ class BuiltStar(Star):
                 return self._listed(name, distinct=True)
 
     def _listed(self, name: str, distinct: bool) -> DataFrame:
-        build, inputs = _LISTED[name]
+        build, inputs = LISTED[name]
         source = self.extracts.open(*inputs)
         return build(*(source[extract] for extract in inputs), self._keying(name), distinct)
 
     def _dimensions_of(self, fact: str) -> dict[str, DataFrame]:
         return self.tables(*self.specs[fact].foreign_keys)
 
-    def _item_inputs(self) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    def _item_inputs(self, priced: bool) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+        """The items, their order headers, and the dimensions."""
+        source, settings = self.extracts.parse_whole("raw_orders"), self.settings
         dims = concurrently(self.spark, self.members, DIMENSION_KEYS)
-        return self.extracts["raw_order_items"], self.extracts["raw_orders"], dims
+        cpi = cpi_index(source["inflation"]) if priced else None
+        if priced and settings.cpi_fill == "month":
+            cpi = gapless_cpi(cpi, settings.rate_start, settings.rate_end)
+        return source["raw_order_items"], facts.item_headers(source["raw_orders"], dims, cpi, settings), dims
 
     def _orders(self, *columns: str) -> DataFrame:
         return self.extracts.read("raw_orders", ROW_NO, "order_id", "customer_id", *columns)
@@ -146,7 +154,18 @@ class DraftStar(BuiltStar):
         return arbitrary_keys if name == "dim_order_status" else positional_keys
 
     def members(self, dimension: str) -> DataFrame:
-        return self._listed(dimension, distinct=False) if dimension in _LISTED else self[dimension]
+        return self._listed(dimension, distinct=False) if dimension in LISTED else self[dimension]
+
+
+class PreviewStar(BuiltStar):
+    """The star with only the first `rows` of each fact, which are found without sorting the others."""
+
+    def __init__(self, extracts: Extracts, settings: Settings, rows: int) -> None:
+        super().__init__(extracts, settings)
+        self._rows = rows
+
+    def _keying(self, name: str) -> Keying:
+        return first_keys(self._rows) if name in FACTS else super()._keying(name)
 
 
 class StoredStar(Star):

@@ -57,13 +57,12 @@ def key_violations(table: DataFrame, name: str, key: Sequence[str]) -> DataFrame
 
 
 def key_uses(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
-    """One row per fact row and foreign key: its `fact`, its PLN `amount`, the `dimension` and the `sk`."""
+    """One row per fact row and foreign key: its `fact`, the `dimension` and the `sk`."""
 
     def uses(fact: TableSpec) -> DataFrame:
         keys = ", ".join(f"'{name}', bigint({key})" for name, key in fact.foreign_keys.items())
         return tables[fact.name].selectExpr(
             f"'{fact.name}' AS fact",
-            f"double({fact.amount or 'NULL'}) AS amount",
             f"stack({len(fact.foreign_keys)}, {keys}) AS (dimension, sk)",
         )
 
@@ -73,7 +72,7 @@ def key_uses(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) ->
 def dimension_faults(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
     """Every dimension row's `dimension` and `sk`, with the `reason` and `column_name` that reject it, if any."""
     judged = stack(
-        tables[name].selectExpr(f"'{name}' AS dimension", f"bigint({spec.key}) AS sk", f"{_first_fault(spec, {})} AS f")
+        tables[name].selectExpr(f"'{name}' AS dimension", f"bigint({spec.key}) AS sk", f"{first_fault(spec, {})} AS f")
         for name, spec in specs.items()
         if not spec.foreign_keys
     )
@@ -122,15 +121,21 @@ class Validation:
 
     def verdicts(self) -> dict[str, Verdict]:
         """All ten verdicts, reached side by side."""
+        self.star.extracts.parse_whole("raw_orders")
         return concurrently(self.star.spark, self.verdict, self.star.specs)
 
+    def flagged_fact(self, name: str) -> DataFrame:
+        """A fact whose foreign keys are odd where they name a rejected row; see `flag_keys`."""
+        star = self.star
+        dimensions = star.tables(*star.specs[name].foreign_keys)
+        flagged = {other: flag_keys(rows, star.specs[other]) for other, rows in dimensions.items()}
+        return BuiltStar(star.extracts, star.settings, given=flagged)[name]
+
     def _validate(self, name: str) -> Verdict:
         star, spec = self.star, self.star.specs[name]
         if not spec.foreign_keys:
             return validate(star[name], spec, {})
-        flagged = {other: flag_keys(rows, star.specs[other]) for other, rows in star.tables(*spec.foreign_keys).items()}
-        fact = BuiltStar(star.extracts, star.settings, given=flagged)[name]
-        return validate(fact, spec, concurrently(star.spark, self.verdict, spec.foreign_keys))
+        return validate(self.flagged_fact(name), spec, concurrently(star.spark, self.verdict, spec.foreign_keys))
 
 
 def flag_keys(dimension: DataFrame, spec: TableSpec) -> DataFrame:
@@ -139,7 +144,7 @@ def flag_keys(dimension: DataFrame, spec: TableSpec) -> DataFrame:
     Flagged keys sort as the plain ones do, so a fact built on them has the same rows. It also knows its
     orphans from its own lookups, where finding them afterwards would shuffle it once per dimension.
     """
-    return dimension.withColumn(spec.key, F.expr(f"2L * {spec.key} + int({_first_fault(spec, {})} IS NOT NULL)"))
+    return dimension.withColumn(spec.key, F.expr(f"2L * {spec.key} + int({first_fault(spec, {})} IS NOT NULL)"))
 
 
 def validate(table: DataFrame, spec: TableSpec, dimensions: Mapping[str, Verdict]) -> Verdict:
@@ -154,7 +159,7 @@ def validate(table: DataFrame, spec: TableSpec, dimensions: Mapping[str, Verdict
         for name, key in spec.foreign_keys.items()
     }
     columns = [plain.get(name, name) for name in spec.columns]
-    judged = table.selectExpr(*columns, f"{_first_fault(spec, orphans)} AS fault")
+    judged = table.selectExpr(*columns, f"{first_fault(spec, orphans)} AS fault")
 
     # Bitmaps count distinct keys exactly while shuffling one bit per row.
     buckets = judged.groupBy(F.bitmap_bucket_number(spec.key)).agg(
@@ -179,7 +184,7 @@ def _domain_faults(spec: TableSpec) -> dict[str, str]:
     return {field.name: field.beyond_limit for field in spec.fields if field.beyond_limit}
 
 
-def _first_fault(spec: TableSpec, orphans: dict[str, str]) -> str:
+def first_fault(spec: TableSpec, orphans: dict[str, str]) -> str:
     """SQL for a row's first fault. Within one reason, the column with the lowest name is reported."""
     by_reason = {"null": _null_faults(spec), "domain": _domain_faults(spec), "orphan": orphans}
     branches = [

@@ -6,29 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.money import cents, convert, money, total, total_cents, uplift
+from starforge.operators.columns import stack
 from starforge.operators.lookups import lookup_cpi
 from starforge.operators.series import carried
+from starforge.parallel import concurrently
 from starforge.plans.prices import cpi_index, gapless_cpi, quoted_days
 from starforge.plans.star import build_star, draft_star
-from starforge.quality.constraints import dimension_faults, key_uses
-from starforge.schema import FACTS, TABLES
+from starforge.quality.constraints import Validation, dimension_faults, first_fault
+from starforge.schema import DIMENSIONS, FACTS, TableSpec
 from starforge.settings import DEFAULTS, Settings
 from starforge.sources.rates import parse_fx_payloads
 
 
 def repair_priorities(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each rejected dimension row that facts use: its fault, and the fact rows and PLN it keeps out."""
+    """For each rejected dimension row: its fault, and the fact rows and PLN that refer to it.
+
+    `released_alone` counts those of the fact rows that have no other fault, and that this one repair would load.
+    """
     star = build_star(spark, source, settings)
-    tables = star.tables(*TABLES)
+    facts = concurrently(spark, Validation(star).flagged_fact, FACTS)
     items, payments, reviews = (F.col("fact") == fact for fact in FACTS)
-    held_up = key_uses(tables, star.specs).groupBy("dimension", "sk").agg(
+    held_up = stack(_rejected_uses(facts[name], star.specs[name]) for name in FACTS).groupBy("dimension", "sk").agg(
         F.count_if(items).alias("items"),
         F.count_if(payments).alias("payments"),
         F.count_if(reviews).alias("reviews"),
         total(F.when(items, F.col("amount"))).alias("revenue_pln"),
         total(F.when(payments, F.col("amount"))).alias("paid_pln"),
+        F.count_if("only_fault").alias("released_alone"),
+    )
+    rejected = dimension_faults(star.tables(*DIMENSIONS), star.specs).where("reason IS NOT NULL")
+    return rejected.join(held_up, ["dimension", "sk"], "left").fillna(0)
+
+
+def _rejected_uses(flagged_fact: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row for each reference from a fact row to a rejected dimension row."""
+    keys = spec.foreign_keys
+    rejected_keys = " + ".join(f"{key} % 2" for key in keys.values())
+    uses = flagged_fact.selectExpr(
+        f"'{spec.name}' AS fact",
+        f"double({spec.amount or 'NULL'}) AS amount",
+        f"{rejected_keys} = 1 AND {first_fault(spec, {})} IS NULL AS only_fault",
+        f"stack({len(keys)}, {', '.join(f'{name!r}, {key}' for name, key in keys.items())}) AS (dimension, flagged)",
     )
-    return dimension_faults(tables, star.specs).where("reason IS NOT NULL").join(held_up, ["dimension", "sk"])
+    return uses.where("flagged % 2 = 1").withColumn("sk", F.expr("flagged DIV 2"))
 
 
 def borrowed_index_effect(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.columns import labelled, stack
-from starforge.plans.star import build_star, open_star
+from starforge.plans.star import PreviewStar, StoredStar, build_star
 from starforge.quality.constraints import per_column
 from starforge.schema import TABLES, TableSpec
 from starforge.settings import DEFAULTS, Settings
@@ -91,7 +91,8 @@ def profile_warehouse(spark: SparkSession, source: str, settings: Settings = DEF
 
 def preview_tables(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the first rows of the built tables, one row per cell."""
-    star = open_star(spark, source, settings, dense=True)
+    store, rows = TableStore(spark, source), max(PREVIEW_ROWS.values())
+    star = StoredStar(store, settings) if store.tables else PreviewStar(Extracts(spark, source), settings, rows)
     return stack(
         _cells(preview(table, star.specs[name].key, PREVIEW_ROWS[name]), star.specs[name])
         for name, table in star.tables(*PREVIEW_ROWS).items()

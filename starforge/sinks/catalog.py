@@ -22,18 +22,17 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
 
 
 def drop_table(spark: SparkSession, database: str, table: str) -> None:
-    """Forget a table if it exists. A managed table is refused, as dropping it would delete its data."""
-    name = _name(database, table)
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; drop it by hand or choose another database")
+    """Forget a table if it exists."""
+    if _exists(spark, name := _name(database, table)):
         spark.sql(f"DROP TABLE {name}")
 
 
-def create_table(spark: SparkSession, database: str, table: str, types: Mapping[str, str], folder: str) -> None:
+def create_table(
+    spark: SparkSession, database: str, table: str, types: Mapping[str, str], folder: str, layout: str = ""
+) -> None:
     """Declare a Parquet table over `folder`, which may be empty or hold its rows already."""
     columns = ", ".join(f"{_name(column)} {kind}" for column, kind in types.items())
-    spark.sql(f"CREATE TABLE {_name(database, table)} ({columns}) USING parquet LOCATION {_text(folder)}")
+    spark.sql(f"CREATE TABLE {_name(database, table)} ({columns}) USING parquet {layout} LOCATION {_text(folder)}")
 
 
 def drop_tables(spark: SparkSession, database: str, specs: Iterable[TableSpec]) -> None:
@@ -42,10 +41,17 @@ def drop_tables(spark: SparkSession, database: str, specs: Iterable[TableSpec])
         drop_table(spark, database, spec.name)
 
 
-def create_tables(spark: SparkSession, database: str, specs: Iterable[TableSpec], folders: Mapping[str, str]) -> None:
-    """Declare the warehouse's tables under their stored types, dimensions before facts."""
-    for spec in specs:
-        create_table(spark, database, spec.name, spec.stored_types, folders[spec.name])
+def point_table(spark: SparkSession, database: str, table: str, types: Mapping[str, str], folder: str) -> None:
+    """Make a name stand for the rows in `folder`. A live table is repointed, so its readers never miss it.
+
+    Only a table whose columns change is declared anew, as the catalog cannot alter their types.
+    """
+    name = _name(database, table)
+    if _exists(spark, name) and dict(spark.table(name).dtypes) == dict(types):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
+    else:
+        drop_table(spark, database, table)
+        create_table(spark, database, table, types, folder)
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
@@ -58,6 +64,15 @@ def append_rows(rows: DataFrame, database: str, table: str) -> None:
     conform(timestamps_to_dates(rows), types).write.insertInto(_name(database, table))
 
 
+def _exists(spark: SparkSession, name: str) -> bool:
+    """Whether there is such a table. A managed one is refused, as the catalog owns and would delete its data."""
+    if not spark.catalog.tableExists(name):
+        return False
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; drop it by hand or choose another database")
+    return True
+
+
 def _name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 

@@ -85,6 +85,17 @@ class TableStore:
         with self.change() as change:
             change.replace_all(tables)
 
+    def export(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Make `rows` the plain Parquet folder `NAME`, for tools that read no commit files.
+
+        The folder is swapped in once it is complete. An earlier export is kept under `replaced_NAME`.
+        """
+        draft = Change(self)._write(f"draft_{name}", rows, partition_by)
+        if self._folder.has(name):
+            self._folder.move(name, draft.replace("draft_", "replaced_", 1))
+        self._folder.move(draft, name)
+        return self._scan(_Table(dict(rows.dtypes), [name]), name).select(rows.columns)
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Collect writes, and publish them in one commit if the block ends without an error.

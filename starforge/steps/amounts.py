@@ -14,8 +14,9 @@ from starforge.sources.layouts import PURCHASED, ROW_NO
 
 
 def _dated(extracts: Extracts, name: str) -> DataFrame:
-    """An extract's rows with the purchase time in their order's first row."""
-    return lookup(extracts[name], extracts.first_rows("raw_orders", "order_id", PURCHASED).drop(ROW_NO), "order_id")
+    """An extract's rows with the purchase time in their order's first row, null for an unknown order."""
+    orders = extracts.first_rows("raw_orders", "order_id", PURCHASED).drop(ROW_NO)
+    return lookup(extracts[name], orders, "order_id", "left")
 
 
 def round_half_even(spark: SparkSession, source: str) -> DataFrame:
@@ -39,7 +40,7 @@ def percent_to_factor(spark: SparkSession, source: str) -> DataFrame:
 
 
 def adjust_for_inflation(spark: SparkSession, source: str) -> DataFrame:
-    """Each item's price in the last month's money; null if its own month has no index."""
+    """Each item's price in the last month's money; null if its order is unknown or its month has no index."""
     extracts = Extracts(spark, source)
     items = lookup_cpi(_dated(extracts, "raw_order_items"), PURCHASED, cpi_index(extracts["inflation"]))
     real = convert(F.col("price"), uplift(F.col("cpi"), F.col("base")))

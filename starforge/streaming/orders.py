@@ -12,11 +12,9 @@ from starforge.sinks.store import TableStore
 from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import DELIVERED, LAYOUTS, PURCHASED, ROW_NO
 from starforge.sources.order_files import RECENCY, accepted_records, judge_records, rejected_records
-from starforge.streaming.runner import drain, open_stream, start
+from starforge.streaming.runner import drain, first_arrivals, open_stream, start
 
 REJECTED_RECORDS = "rejected_streamed_records"
-# Copies of one payment are first thinned in this many groups, so that no task receives them all.
-_SALTS = 64
 
 
 def stream_order_files(
@@ -55,9 +53,8 @@ def stream_order_payments(
         open_stream(extracts, name, store, inbox).where("order_id IS NOT NULL")
         for name in ("raw_orders", "raw_payments")
     )
-    identity = list(LAYOUTS["raw_payments"].types)
-    thinned = payments.withColumn("salt", F.pmod(F.hash(ROW_NO), F.lit(_SALTS))).dropDuplicates([*identity, "salt"])
-    paid = thinned.dropDuplicates(identity).selectExpr("order_id", "payment_value", "1 AS payment")
+    distinct = first_arrivals(payments, list(LAYOUTS["raw_payments"].types))
+    paid = distinct.selectExpr("order_id", "payment_value", "1 AS payment")
     placed = orders.select("order_id", ROW_NO, PURCHASED)
     outcome = F.when(F.count(ROW_NO) == 0, "no_order").when(F.count("payment") == 0, "unpaid").otherwise("matched")
     paired = stack([placed, paid]).groupBy("order_id").agg(

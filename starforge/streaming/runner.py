@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starforge.session import materialize, set_if_unset
+from starforge.session import materialize, scratch_folder, set_if_unset
+from starforge.sinks.buckets import BucketedTable
 from starforge.sinks.store import Change, TableStore
 from starforge.sources.extracts import Extracts
-from starforge.sources.layouts import LAYOUTS
+from starforge.sources.layouts import LAYOUTS, ROW_NO
 
 BATCH_BYTES = 64 * 2**30
 REPLAY_BATCHES = 3
+# Copies of one row are first thinned in this many groups, so that no task receives them all.
+_SALTS = 64
 
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,14 +51,16 @@ def open_stream(extracts: Extracts, name: str, store: TableStore, inbox: str | N
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct combination of `columns`, in the batch where it first appears. Nulls are equal.
+    """Each distinct combination of `columns`, in the batch where it first appears. Nulls are equal."""
+    thinned = stream.select(*columns, F.pmod(F.hash(ROW_NO), F.lit(_SALTS)).alias("salt")).distinct()
+    return thinned.drop("salt").distinct()
 
-    `dropDuplicates` would send every copy to one task; an aggregation folds copies before the shuffle.
-    A combination is new while its first batch is also its last. A replayed batch keeps its timestamp.
-    """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*columns).agg(F.expr("min(_batch) = max(_batch) AS _is_new"))
-    return seen.where("_is_new").drop("_is_new")
+
+def bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Store the static side of a join in buckets of its key, so that only each batch has to be shuffled."""
+    table = BucketedTable(rows.sparkSession, scratch_folder(rows.sparkSession, "static"), dict(rows.dtypes), key)
+    table.append(rows)
+    return table.read()
 
 
 def drain(stream: DataFrame, store: TableStore, table: str, write: Callable[[Change, DataFrame], None]) -> DataFrame:

@@ -9,13 +9,12 @@ from starforge.incremental.deliveries import continue_keys
 from starforge.plans.dimensions import map_points
 from starforge.plans.facts import PAYMENT_COLUMNS, match_payments, rounded_payments
 from starforge.schema import table_specs
-from starforge.session import materialize
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import Change
 from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import ROW_NO
-from starforge.streaming.runner import drain, first_arrivals, open_stream
-from starforge.warehouse.tables import store_missing, working_store
+from starforge.streaming.runner import bucketed, drain, first_arrivals, open_stream
+from starforge.warehouse.tables import update_dimensions, working_store
 
 
 def stream_fact_payment(
@@ -23,14 +22,14 @@ def stream_fact_payment(
 ) -> DataFrame:
     """Key, convert and deduplicate payments as they arrive. The orders and dimensions are complete."""
     store, extracts = working_store(spark, target), Extracts(spark, source)
-    star = store_missing(store, extracts, settings, *table_specs()["fact_payment"].foreign_keys)
-    headers = materialize(star.payment_headers())
-    payments = rounded_payments(open_stream(extracts, "raw_payments", store, inbox)).drop(ROW_NO)
+    star = update_dimensions(store, extracts, settings, *table_specs()["fact_payment"].foreign_keys)
+    headers = bucketed(star.payment_headers(), "order_id")
+    payments = rounded_payments(open_stream(extracts, "raw_payments", store, inbox))
 
     def append(change: Change, new: DataFrame) -> None:
         change.append("fact_payment", match_payments(new, headers).select(PAYMENT_COLUMNS))
 
-    return drain(first_arrivals(payments, payments.columns), store, "fact_payment", append)
+    return drain(first_arrivals(payments, payments.drop(ROW_NO).columns), store, "fact_payment", append)
 
 
 def stream_dim_location(
@@ -38,10 +37,10 @@ def stream_dim_location(
 ) -> DataFrame:
     """Grow the location dimension from a stream of map points. A key, once written, never changes."""
     store = working_store(spark, target)
-    points = map_points(open_stream(Extracts(spark, source), "raw_geolocation", store, inbox)).drop(ROW_NO)
+    points = map_points(open_stream(Extracts(spark, source), "raw_geolocation", store, inbox))
 
     def append(change: Change, new: DataFrame) -> None:
         keyed = continue_keys(store, "dim_location", new, "geo_sk", new.columns, settings.key_type)
         change.append("dim_location", keyed)
 
-    return drain(first_arrivals(points, points.columns), store, "dim_location", append)
+    return drain(first_arrivals(points, points.drop(ROW_NO).columns), store, "dim_location", append)

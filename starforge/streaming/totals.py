@@ -7,14 +7,15 @@ from starforge.functions.calendar import day_of, week_of
 from starforge.functions.money import convert, total
 from starforge.operators.columns import conform
 from starforge.operators.dedup import keep_first
-from starforge.operators.lookups import lookup, lookup_rate
+from starforge.operators.lookups import lookup_rate
 from starforge.plans.star import BuiltStar
 from starforge.session import materialize
 from starforge.settings import DEFAULTS, Settings
+from starforge.sinks.buckets import BucketedTable
 from starforge.sinks.store import Change, TableStore
 from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import LAYOUTS, PURCHASED, ROW_NO
-from starforge.streaming.runner import drain, first_arrivals, open_stream
+from starforge.streaming.runner import bucketed, drain, first_arrivals, open_stream
 
 WINDOW_WEEKS = 4
 HIGHEST_LOW_SCORE = 2
@@ -29,11 +30,11 @@ def stream_daily_sales(
     store, extracts = TableStore(spark, target), Extracts(spark, source)
     rates = BuiltStar(extracts, settings)["dim_fx"]
     rated = lookup_rate(extracts.first_rows("raw_orders", "order_id", PURCHASED), PURCHASED, rates)
-    orders = materialize(rated.select("order_id", day_of(PURCHASED).alias("date"), "rate"))
+    orders = bucketed(rated.select("order_id", day_of(PURCHASED).alias("date"), "rate"), "order_id")
     items = open_stream(extracts, "raw_order_items", store, inbox)
 
     def add(change: Change, new: DataFrame) -> None:
-        sales = lookup(new, orders, "order_id").groupBy("date").agg(
+        sales = new.join(orders, "order_id").groupBy("date").agg(
             F.count("*").alias("items"),
             total("price").alias("revenue_brl"),
             total(convert(F.col("price"), F.col("rate"))).alias("revenue_pln"),
@@ -49,7 +50,8 @@ def stream_review_scores(
     """Track review scores over four-week windows that start every Monday.
 
     A review's row with the lowest `row_no` counts, even if it arrives after another. Spark's streaming
-    aggregates cannot take a row back, so the counted row of each review is kept in a table.
+    aggregates cannot take a row back, so the counted row of each review is kept in a table, bucketed
+    so that only the batch is shuffled.
     """
     store = TableStore(spark, target)
     reviews = open_stream(Extracts(spark, source), "raw_reviews", store, inbox).select(
@@ -61,9 +63,13 @@ def stream_review_scores(
 
 def _count_reviews(change: Change, batch: DataFrame) -> None:
     """Add the batch's winning rows to their windows, and take out the rows they displace."""
-    store, offered = change.store, keep_first(batch, ["review_id"], ROW_NO)
-    counted = store.read(_COUNTED_REVIEWS) if _COUNTED_REVIEWS in store else offered.where("false")
-    earlier = counted.selectExpr("review_id", f"struct({ROW_NO}, week, score) AS old")
+    store, number = change.store, change.marks.get(_COUNTED_REVIEWS, 0) + 1
+    change.marks[_COUNTED_REVIEWS] = number
+    offered = materialize(keep_first(batch, ["review_id"], ROW_NO).withColumn("batch", F.lit(number)))
+    counted = BucketedTable(store.spark, f"{store.root}/_streams/{_COUNTED_REVIEWS}", dict(offered.dtypes), "review_id")
+    # An attempt that stopped before its commit may have left this batch's winners there already.
+    known = counted.read().where(f"batch < {number}").join(offered, "review_id", "left_semi")
+    earlier = known.groupBy("review_id").agg(F.expr(f"min(struct({ROW_NO}, week, score)) AS old"))
     compared = offered.join(earlier, "review_id", "left")
     winners = materialize(compared.where(f"old IS NULL OR {ROW_NO} < old.{ROW_NO}"))
     signed = winners.selectExpr("stack(2, 1, week, score, -1, old.week, old.score) AS (sign, week, score)").dropna()
@@ -71,7 +77,7 @@ def _count_reviews(change: Change, batch: DataFrame) -> None:
     differences = signed.groupBy("week", "score").agg(F.sum("sign").alias("reviews")).selectExpr(
         starts, "reviews", f"IF(score <= {HIGHEST_LOW_SCORE}, reviews, 0) AS low_reviews", "reviews * score AS points"
     )
-    change.upsert(_COUNTED_REVIEWS, winners.drop("old"), ["review_id"])
+    counted.append(winners.drop("old"))
     change.replace("review_windows", _plus_stored(store, "review_windows", differences).where("reviews > 0"))
 
 

@@ -56,9 +56,9 @@ def summarize_orders(star: Star) -> DataFrame:
 def export_item_mart(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Export the item fact with its dimensions' attributes, in one folder per year and month."""
+    """Export the item fact with its dimensions' attributes, as plain Parquet in `item_mart/year=Y/month=M`."""
     star = open_star(spark, source, settings, dense=True)
     rows = star["fact_order_item"]
     for dimension, attributes in _MART_ATTRIBUTES.items():
         rows = star.attach(rows, dimension, *attributes)
-    return TableStore(spark, target).save("item_mart", rows.selectExpr(*_MART_COLUMNS), ["year", "month"])
+    return TableStore(spark, target).export("item_mart", rows.selectExpr(*_MART_COLUMNS), ["year", "month"])

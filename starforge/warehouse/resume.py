@@ -16,8 +16,8 @@ from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import TableStore
 from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import WAREHOUSE_EXTRACTS
-from starforge.warehouse.refresh import declare, per_table, stored_totals, write_verdict
-from starforge.warehouse.tables import VALIDATED, report_unreadable_answers
+from starforge.warehouse.refresh import declare, mark_refreshed, per_table, stored_totals, write_verdict
+from starforge.warehouse.tables import report_unreadable_answers
 
 PENDING = "pending_"
 # Facts need their dimensions as built: with the rejected rows, and with unrounded rates.
@@ -48,7 +48,7 @@ def continue_refresh(
     run = _begin_run(store, hashlib.sha256(inputs.encode()).hexdigest())
     unfinished = [name for name in TABLES if _FINISHED + name not in store.marks]
     kept = {name: store.read(_AS_BUILT + name) for name in DIMENSIONS if name not in unfinished}
-    validation = Validation(BuiltStar(extracts, settings, given=kept))
+    validation = Validation(BuiltStar(extracts.parse_whole("raw_orders"), settings, given=kept))
 
     def finish(name: str) -> None:
         """Write a table, and record it as finished in the commit that names its files."""
@@ -69,7 +69,7 @@ def continue_refresh(
         report_unreadable_answers(change, extracts)
         runs = {name: change.marks.pop(_FINISHED + name) for name in TABLES}
         del change.marks[_RUN]
-        change.marks[VALIDATED] = True
+        mark_refreshed(change)
     declare(store, validation.star.specs, database)
     return stored_totals(store, validation.star.specs).withColumn("finished_in_run", per_table(runs).cast("int"))
 

@@ -5,17 +5,22 @@ table as read back. Without a target it writes to a new folder under `spark.chec
 """
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.incremental.deliveries import forget_table
 from starforge.parallel import concurrently
 from starforge.plans import prices
-from starforge.plans.star import BuiltStar
+from starforge.plans.star import BuiltStar, DraftStar
 from starforge.schema import DIMENSIONS, FACTS, table_specs
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import Change, TableStore
 from starforge.sources.extracts import Extracts
 from starforge.sources.rates import parse_fx_payloads, unreadable_payloads
+from starforge.warehouse.members import extend_dimension, matchable
+from starforge.warehouse.rates import REVISED, changed_days, restate
 
 UNREADABLE_ANSWERS = "fx_unreadable_answers"
 # The mark that a full refresh leaves in its store.
@@ -26,32 +31,53 @@ def working_store(spark: SparkSession, target: str | None) -> TableStore:
     """The store for tables as built. A validated warehouse is refused, as these writes skip validation."""
     store = TableStore(spark, target)
     if store.marks.get(VALIDATED):
-        raise ValueError(f"{store.root} is a validated warehouse; only a full refresh may change its tables")
+        raise ValueError(f"{store.root} is a validated warehouse; only jobs that validate may change its tables")
     return store
 
 
 def store_table(spark: SparkSession, name: str, source: str, target: str | None, settings: Settings) -> DataFrame:
     """Build one of the ten tables and store it in place of an earlier run's."""
     store = working_store(spark, target)
-    _build_into(store, Extracts(spark, source), settings, [name], by_month=False)
+    _build_into(store, Extracts(spark, source), settings, [name])
     if dependent := [fact for fact in FACTS if fact in store and name in table_specs()[fact].foreign_keys]:
         logging.getLogger(__name__).warning("%s was rebuilt; if its keys changed, rebuild %s too", name, dependent)
     return store.read(name)
 
 
-def store_missing(store: TableStore, extracts: Extracts, settings: Settings, *names: str) -> BuiltStar:
-    """Store those of the tables that are not stored yet, facts by month. Returns the star behind them."""
-    return _build_into(store, extracts, settings, [name for name in names if name not in store], by_month=True)
+def store_missing(store: TableStore, extracts: Extracts, settings: Settings, *facts: str) -> None:
+    """Store those of the facts that are not stored yet, by month."""
+    _build_into(store, extracts, settings, [name for name in facts if name not in store], by_month=True)
+
+
+def update_dimensions(store: TableStore, extracts: Extracts, settings: Settings, *names: str) -> BuiltStar:
+    """Bring these stored dimensions up to date with the extracts, and return the star that is keyed by them."""
+    return _build_into(store, extracts, settings, [], updated=names)
 
 
 def _build_into(
-    store: TableStore, extracts: Extracts, settings: Settings, names: list[str], by_month: bool
+    store: TableStore,
+    extracts: Extracts,
+    settings: Settings,
+    names: Sequence[str],
+    updated: Sequence[str] = (),
+    by_month: bool = False,
 ) -> BuiltStar:
-    """Facts are keyed by the stored dimensions. Absent ones join the same commit, so keys always resolve."""
-    kept = {name: store.read(name) for name in DIMENSIONS if name in store and name not in names}
-    star = BuiltStar(extracts, settings, given=kept)
-    needed = {table for name in names for table in (name, *star.specs[name].foreign_keys)} - set(kept)
+    """Store tables in one commit with the dimensions they refer to, so that keys resolve and no row goes unmatched.
+
+    A stored dimension gains the rows that it lacks and keeps its keys. An absent one is built.
+    """
+    specs = table_specs(settings.key_type)
+    needed = {*updated, *(table for name in names for table in (name, *specs[name].foreign_keys))}
+    kept = {name for name in DIMENSIONS if name in store and name not in names}
     with store.change() as change:
+        for name in names:
+            forget_table(change, name)
+        if "dim_fx" in names:
+            change.marks.pop(REVISED, None)
+        if "dim_fx" in kept & needed and not (days := changed_days(change, extracts, settings)).isEmpty():
+            restate(change, days)
+        concurrently(store.spark, partial(extend_dimension, change, DraftStar(extracts, settings)), kept & needed)
+        star = BuiltStar(extracts, settings, given={name: matchable(change.read(name), specs[name]) for name in kept})
 
         def write(name: str) -> None:
             if by_month and name in FACTS:
@@ -61,7 +87,7 @@ def _build_into(
             if name == "dim_fx":
                 report_unreadable_answers(change, extracts)
 
-        concurrently(store.spark, write, sorted(needed))
+        concurrently(store.spark, write, sorted(needed - kept))
     return star
 
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from starforge import build_star
 from starforge.operators.lookups import lookup_first_key
 from starforge.plans.star import draft_star
+from starforge.quality.profiles import preview_tables
 from starforge.reports.payments import order_rate_asof
 from starforge.reports.products import top_products
 from starforge.schema import FACTS
 from starforge.sources.extracts import Extracts
 from starforge.sources.order_files import accepted_records, judge_records
 from starforge.sqltext import sql_for
+from starforge.streaming.tables import stream_fact_payment
+from starforge.streaming.totals import stream_daily_sales, stream_review_scores
 from tests.compare import assert_matches_sql
 
 
@@ -52,6 +56,43 @@ def test_facts_are_joined_without_python_cross_joins_or_single_tasks(spark, mess
         assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Window", final_plan(fact))
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Yields a list that receives the final physical plan of every query run in the block."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().reverseIterator()
+
+    spark.range(1).count()
+    last_before = executions().next().executionId()
+    yield plans
+    newest_first = executions()
+    while (execution := newest_first.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription().split("== Initial Plan ==")[0])
+
+
+@pytest.mark.usefixtures("distributed")
+def test_the_preview_sorts_no_fact(spark, messy, configure):
+    configure({"spark.sql.ui.explainMode": "simple"})
+    with recorded_plans(spark) as plans:
+        preview_tables(spark, messy).collect()
+    assert not any(re.search("order_id|Python|Cartesian|NestedLoop", plan) for plan in plans if "rangepart" in plan)
+    assert any("TakeOrderedAndProject" in plan and "order_item_id" in plan for plan in plans)
+
+
+@pytest.mark.usefixtures("distributed")
+@pytest.mark.parametrize("job", [stream_fact_payment, stream_daily_sales, stream_review_scores])
+def test_a_stream_batch_does_not_shuffle_the_stored_side(spark, messy, configure, job):
+    """Spark turns a bucketed scan into a plain one whenever a shuffle would follow it."""
+    configure({"spark.sql.ui.explainMode": "simple", "spark.sql.shuffle.partitions": "2"})
+    with recorded_plans(spark) as plans:
+        job(spark, messy)
+    scans = re.findall(r"Bucketed: (\w+)", "".join(plans))
+    assert len(scans) >= 2 and set(scans) == {"true"}
+
+
 def test_the_review_fact_never_reads_the_comments(spark, messy, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(draft_star(spark, messy)["fact_review"])

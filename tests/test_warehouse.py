@@ -1,4 +1,3 @@
-from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,25 +10,13 @@ from starforge.schema import DIMENSIONS, TABLES, rejected_table, table_specs
 from starforge.sinks import catalog
 from starforge.sinks.jdbc import Database, create_statement, foreign_key_statements
 from starforge.sqltext import sql_for
+from starforge.steps.loading import sink_jdbc
 from starforge.warehouse import resume, tables
 from starforge.warehouse.database import load_warehouse_database
 from starforge.warehouse.marts import export_item_mart
-from starforge.warehouse.refresh import load_warehouse, load_warehouse_strict
+from starforge.warehouse.refresh import declare, load_warehouse, load_warehouse_strict
 from tests.compare import assert_matches_sql, assert_same_table, files_under, sorted_rows
-from tests.extracts import numbered, write_extracts
-
-DAY = datetime(2017, 1, 2)
-CLEAN = {
-    "raw_customers": numbered(("c", "u", 1, "são brás", "SP")),
-    "raw_sellers": numbered(("s", 1, "são brás", "SP")),
-    "raw_geolocation": numbered((1, -23.5, -46.6, "são brás", "SP")),
-    "raw_products": numbered(("p", *[None] * 8)),
-    "raw_orders": numbered(("o", "c", "delivered", DAY, DAY, DAY)),
-    "raw_order_items": numbered(("o", 1, "p", "s", 10.0, 1.0)),
-    "raw_payments": numbered(("o", "card", 1, 11.0)),
-    "raw_reviews": numbered(("r", "o", 5, None, DAY, None)),
-    "fx_payloads": numbered(('{"rates": [{"effectiveDate": "2017-01-02", "mid": 2}]}',)),
-}
+from tests.extracts import CLEAN, DAY, numbered, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +46,25 @@ def test_reports_and_exports_read_a_stored_warehouse(spark, warehouse, target):
     assert sum(row.total_pln for row in payments_by_quarter(spark, warehouse).collect()) == paid
     for _ in range(2):
         assert export_item_mart(spark, warehouse, target).count() == spark.table("shop.fact_order_item").count()
-    assert all(path.match("item_mart/*/year=*/month=*/*") for path in files_under(target))
+    assert all(path.match("item_mart/year=*/month=*/*") for path in files_under(f"{target}/item_mart"))
+    assert spark.read.parquet(f"{target}/item_mart").count() == spark.table("shop.fact_order_item").count()
+    assert [Path(path).parent.name for path in TableStore(spark, target).unused_paths()] == ["replaced_item_mart"]
+
+
+def test_a_stop_during_the_catalog_switch_leaves_every_name_readable(spark, warehouse, tmp_path, target, monkeypatch):
+    declare(TableStore(spark, warehouse), table_specs(), "switched")
+    run = spark.sql
+
+    def stop_at_the_payments(statement):
+        if "fact_payment" in statement and "LOCATION" in statement:
+            raise InterruptedError
+        return run(statement)
+
+    monkeypatch.setattr(spark, "sql", stop_at_the_payments)
+    with pytest.raises(InterruptedError):
+        load_warehouse(spark, write_extracts(tmp_path / "clean", **CLEAN), target, database="switched")
+    counts = {name: spark.table(f"switched.{name}").count() for name in TABLES}
+    assert counts["fact_order_item"] == 1 and counts["fact_payment"] == spark.table("shop.fact_payment").count()
 
 
 def test_a_refused_load_changes_nothing_and_says_so(spark, messy, warehouse):
@@ -173,8 +178,16 @@ def test_the_database_holds_the_warehouse_under_real_constraints(spark, messy, w
             database.execute(statement)
 
 
+def test_a_schema_of_the_database_takes_every_text_that_validation_accepts(spark, tmp_path):
+    widest = "🙂" * 64
+    source = write_extracts(tmp_path, raw_products=numbered((widest, *[None] * 8)))
+    database = Database.embedded(spark, schema="staging")
+    assert sink_jdbc(spark, source, database).first().product_id == widest
+    assert (database.table_names(), Database(spark, database.url).table_names()) == ({"dim_product"}, set())
+
+
 def test_statements_use_each_databases_own_types():
     statement = create_statement(table_specs()["fact_order_item"], "sqlserver")
-    for column in ('"order_id" NVARCHAR(64) NOT NULL', '"is_late" BIT NOT NULL', '"price_brl_real" DECIMAL(12,2),'):
+    for column in ('"order_id" NVARCHAR(128) NOT NULL', '"is_late" BIT NOT NULL', '"price_brl_real" DECIMAL(12,2),'):
         assert column in statement
     assert sum(len(foreign_key_statements(spec)) for spec in table_specs().values()) == 12
