@@ -5,6 +5,8 @@ Each stage's output is stored in the shared checkpoint folder, so a lost executo
 Nulls, repeated rows, empty tables and extra columns are treated as each operator's module describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from starforge.llm.pieces import decode_ids, encode_texts
 from starforge.llm.quality import keep_good_documents
 from starforge.llm.queries import PIECE_MODEL, tokenizer_file
 from starforge.llm.sketches import Similarity
-from starforge.session import prepare, write_out
+from starforge.session import build_session, prepare, write_out
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_out(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.source).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
