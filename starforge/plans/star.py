@@ -30,7 +30,7 @@ LISTED = {
     "dim_location": (dimensions.dim_location, ["raw_geolocation"]),
     "dim_product": (dimensions.dim_product, ["raw_products", "category_translation"]),
 }
-_REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp")
+REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp")
 
 
 class Star(ABC):
@@ -89,6 +89,11 @@ class BuiltStar(Star):
     def nominal_items(self) -> DataFrame:
         return facts.nominal_items(*self._item_inputs(priced=False))
 
+    def price_index(self) -> DataFrame:
+        """The monthly index that prices the items, with its gaps filled if they are not to borrow by row order."""
+        cpi, settings = cpi_index(self.extracts["inflation"]), self.settings
+        return gapless_cpi(cpi, settings.rate_start, settings.rate_end) if settings.cpi_fill == "month" else cpi
+
     def item_headers(self) -> DataFrame:
         """The order side of the item fact, for loads that bring their own items."""
         return self._item_inputs(priced=True)[1]
@@ -117,7 +122,7 @@ class BuiltStar(Star):
                 dims = self._dimensions_of(name)
                 return facts.fact_payment(source["raw_payments"], self._orders(PURCHASED), dims, keying)
             case "fact_review":
-                dims, reviews = self._dimensions_of(name), source.read("raw_reviews", ROW_NO, *_REVIEW_COLUMNS)
+                dims, reviews = self._dimensions_of(name), source.read("raw_reviews", ROW_NO, *REVIEW_COLUMNS)
                 return facts.fact_review(reviews, self._orders(), dims, keying)
             case _:
                 return self._listed(name, distinct=True)
@@ -132,12 +137,10 @@ class BuiltStar(Star):
 
     def _item_inputs(self, priced: bool) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
         """The items, their order headers, and the dimensions."""
-        source, settings = self.extracts.parse_whole("raw_orders"), self.settings
+        source = self.extracts.parse_whole("raw_orders")
         dims = concurrently(self.spark, self.members, DIMENSION_KEYS)
-        cpi = cpi_index(source["inflation"]) if priced else None
-        if priced and settings.cpi_fill == "month":
-            cpi = gapless_cpi(cpi, settings.rate_start, settings.rate_end)
-        return source["raw_order_items"], facts.item_headers(source["raw_orders"], dims, cpi, settings), dims
+        cpi = self.price_index() if priced else None
+        return source["raw_order_items"], facts.item_headers(source["raw_orders"], dims, cpi, self.settings), dims
 
     def _orders(self, *columns: str) -> DataFrame:
         return self.extracts.read("raw_orders", ROW_NO, "order_id", "customer_id", *columns)

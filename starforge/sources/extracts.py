@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,12 @@ class Extracts:
             raise ExtractError(f"{name} must be Parquet with its own {ROW_NO}; CSV records are numbered anew each run")
         return self[name]
 
+    def with_rows(self, tables: Mapping[str, DataFrame]) -> "Extracts":
+        """The same source, with these rows in the place of some Parquet extracts."""
+        source = copy(self)
+        source._table = Once(self._table, tables)
+        return source
+
     def open(self, *names: str) -> "Extracts":
         """List and inspect several extracts side by side, ahead of their use."""
         concurrently(self.spark, self._table, names)

@@ -16,6 +16,7 @@ from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import Change, TableStore
 from starforge.sources.extracts import Extracts
 from starforge.sources.layouts import CHANGE_LOGS, CHANGE_ORDER, ROW_NO
+from starforge.warehouse.delta import PROGRESS
 from starforge.warehouse.refresh import RELEASE, declare, publish
 from starforge.warehouse.tables import VALIDATED
 
@@ -36,6 +37,8 @@ def quarantine_release(
     Returns every row that the load rejected, with its verdict now.
     """
     store, extracts, specs = TableStore(spark, target), Extracts(spark, source), table_specs(settings.key_type)
+    if PROGRESS in store.marks:
+        raise ValueError(f"{store.root} is built from deliveries, the next of which would undo a release")
     if not store.marks.get(VALIDATED):
         publish(Validation(BuiltStar(extracts, settings)), store, database)
     with store.change() as change:

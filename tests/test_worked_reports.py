@@ -15,6 +15,12 @@ from starforge.sources.layouts import WAREHOUSE_EXTRACTS
 from tests.compare import sorted_rows
 from tests.test_worked_example import FILES, SETTINGS, land
 
+# The seller moves to a postal area that has map points, so that its shipments have a distance.
+CHANGED_FILES = {
+    "raw_sellers.csv": FILES["raw_sellers.csv"].replace("04195", "01037"),
+    "raw_reviews.csv": FILES["raw_reviews.csv"].replace(",comment,", ",review_comment,"),
+}
+
 JAN, FEB, MAR = (date(2017, month, 1) for month in (1, 2, 3))
 _FROM, _TO, _APART = radians(-23.55), radians(-22.9), radians(46.65 - 43.2)
 KM_TO_RIO = 6371 * acos(sin(_FROM) * sin(_TO) + cos(_FROM) * cos(_TO) * cos(_APART))
@@ -177,8 +183,7 @@ EXPECTED_WITH_FAULTS = {
 def results(spark, tmp_path_factory):
     """Every job's result. The files are parsed once, and a few jobs run side by side."""
     landing, typed = tmp_path_factory.mktemp("landing"), str(tmp_path_factory.mktemp("typed"))
-    reviews = {"raw_reviews.csv": FILES["raw_reviews.csv"].replace(",comment,", ",review_comment,")}
-    extracts, jobs = Extracts(spark, land(landing, reviews)), all_jobs()
+    extracts, jobs = Extracts(spark, land(landing, CHANGED_FILES)), all_jobs()
     concurrently(spark, lambda name: extracts[name].write.parquet(f"{typed}/{name}.parquet"), WAREHOUSE_EXTRACTS)
     for name, text in FAULTY_FILES.items():
         (landing / f"faulty_{name}").write_text(text)
