@@ -1,7 +1,7 @@
 """Running Python inside tasks with bounded memory."""
 
 import pickle
-from collections.abc import Callable, Hashable
+from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
@@ -50,15 +50,22 @@ class _WithCode:
 
 
 class Memo(dict):
-    """Computes missing values. When full it forgets the newer half, as frequent keys tend to come early."""
+    """Computes missing values. When full it forgets the newer half, as frequent keys tend to come early.
+
+    Long keys are not kept. They hardly recur, and in a script without spaces a word is a whole paragraph.
+    """
+
+    LONGEST_KEY = 32
 
     def __init__(self, compute: Callable[[Any], Any], limit: int = 340_000) -> None:
         self._compute = compute
         self._limit = limit
 
-    def __missing__(self, key: Hashable) -> Any:
-        if len(self) >= self._limit:
-            for _ in range(self._limit // 2):
-                self.popitem()
-        value = self[key] = self._compute(key)
+    def __missing__(self, key: str | tuple) -> Any:
+        value = self._compute(key)
+        if len(key) <= self.LONGEST_KEY:
+            if len(self) >= self._limit:
+                for _ in range(self._limit // 2):
+                    self.popitem()
+            self[key] = value
         return value

@@ -144,6 +144,6 @@ def test_missing_and_impossible_ids(spark):
 
 
 def test_a_full_memo_stays_bounded_and_keeps_its_oldest_keys():
-    squares = Memo(lambda number: number**2, limit=10)
-    assert [squares[number] for number in range(100)] == [number**2 for number in range(100)]
-    assert len(squares) <= 10 and 0 in squares
+    doubled, keys = Memo(lambda key: 2 * key, limit=10), [*map(str, range(100)), "long" * 100]
+    assert [doubled[key] for key in keys] == [2 * key for key in keys]
+    assert len(doubled) <= 10 and keys[0] in doubled and keys[-1] not in doubled
