@@ -100,6 +100,8 @@ def borrow_missing_uplift(matched: DataFrame) -> DataFrame:
     the shuffle in full; the others send their position and uplift. `matched` is read several times.
     """
     own = matched.drop("first_uplift", "last_uplift")
+    if own.where("uplift IS NULL").isEmpty():
+        return own
     borrower = f"IF(uplift IS NULL, struct({', '.join(own.drop('uplift').columns)}), NULL) AS borrower"
     stream = matched.selectExpr(ROW_NO, "first_uplift", "last_uplift", borrower)
     lent = add_last_before(stream, "last_uplift", "uplift", ROW_NO, otherwise="first_uplift")

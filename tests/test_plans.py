@@ -12,7 +12,7 @@ from starforge.plans.star import draft_star
 from starforge.quality.profiles import preview_tables
 from starforge.reports.payments import order_rate_asof
 from starforge.reports.products import top_products
-from starforge.schema import FACTS
+from starforge.schema import DIMENSIONS, FACTS
 from starforge.sources.extracts import Extracts
 from starforge.sources.order_files import accepted_records, judge_records
 from starforge.sqltext import sql_for
@@ -73,6 +73,18 @@ def recorded_plans(spark):
         plans.append(execution.physicalPlanDescription().split("== Initial Plan ==")[0])
 
 
+@pytest.mark.usefixtures("distributed")
+def test_the_item_fact_is_sorted_once_and_joined_by_keys_alone(spark, messy, configure):
+    configure({"spark.sql.ui.explainMode": "simple"})
+    star = build_star(spark, messy)
+    star.tables(*DIMENSIONS)
+    with recorded_plans(spark) as plans:
+        star["fact_order_item"].collect()
+    assert not re.search("Python|Cartesian|NestedLoop", "".join(plans))
+    assert "".join(plans).count("Exchange rangepartitioning") == 1
+    assert "".join(plans).count("Exchange hashpartitioning(order_id") <= 4
+
+
 @pytest.mark.usefixtures("distributed")
 def test_the_preview_sorts_no_fact(spark, messy, configure):
     configure({"spark.sql.ui.explainMode": "simple"})
