@@ -109,7 +109,7 @@ def fact_month_reload(
     """
     store, extracts = working_store(spark, target), Extracts(spark, source)
     store_missing(store, extracts, settings, ITEMS)
-    star = update_dimensions(store, extracts, settings, *DIMENSIONS)
+    star = update_dimensions(store, extracts, settings, *(name for name in DIMENSIONS if name in store))
     if not store.tables[ITEMS].partition_by:
         store.save(ITEMS, star.attach_month(store.read(ITEMS)), ["month"])
     return reload_month(store, star.attach_month(star[ITEMS]), month)
