@@ -26,7 +26,6 @@ from starforge.operators.lookups import (
     lookup_rate,
 )
 from starforge.plans.keys import BIGINT_KEYS, Keying
-from starforge.plans.prices import gapless_cpi
 from starforge.schema import table_specs
 from starforge.session import materialize
 from starforge.settings import Settings

@@ -79,7 +79,7 @@ def read_rate_answers(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_fields(spark: SparkSession, path: str, separator: str) -> Iterator[tuple[list[str], DataFrame]]:
     """For each group of like files, its header, and its records as `row_no` and the texts `_0`, `_1` and so on."""
-    files = _survey(spark, path)
+    files = _inspect_files(spark, path)
     if not files:
         raise ExtractError(f"{path} holds no header")
     step = sum(file.size for file in files) // _SPLIT_STEPS + 1
@@ -104,7 +104,7 @@ def _read_fields(spark: SparkSession, path: str, separator: str) -> Iterator[tup
         yield names, records.hint("rebalance", ROW_NO) if spans_lines else records
 
 
-def _survey(spark: SparkSession, path: str) -> list[Row]:
+def _inspect_files(spark: SparkSession, path: str) -> list[Row]:
     """The `path`, `size`, `header` and `spans_lines` of every file that has a line, in name order."""
     lines = spark.read.text(path).where("value != ''")
     files = lines.groupBy(F.expr("_metadata.file_path AS path"), F.expr("_metadata.file_size AS size")).agg(
