@@ -39,7 +39,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     members = write_out(_neighbourhoods(nodes, similarity))
     suspects = write_out(nodes.drop("sketch").join(members, "node", "left_semi"))
     texts = write_out(_texts_of(suspects, docs))
-    placed = write_out(_into_blocks(members.join(suspects.select("node", "n_shingles"), "node"), block_docs))
+    sized = _merge_alike(members, similarity).join(suspects.select("node", "n_shingles"), "node")
+    placed = write_out(_into_blocks(sized, block_docs))
 
     labels = write_out(connected_components(_find_links(_single_blocks(placed), texts, similarity)))
     split = placed.where("blocks > 1")
@@ -87,12 +88,23 @@ def _sketch_distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `node` with the first node, the `pivot`, of every inverted list that it shares with another."""
+    """Each `node` with the first node, the `pivot`, of every inverted list that it shares with another.
+
+    The more `lists` these are and the longer, the greater is the node's `weight`, and the more typical it is.
+    """
     following = "".join(f", sketch[(place + {step}) % size(sketch)]" for step in range(1, similarity.run_length))
     lists = f"transform(sketch, (value, place) -> xxhash64(value{following}))"
     postings = nodes.selectExpr("node", f"explode({lists}) AS list")
     heads = postings.groupBy("list").agg(F.min("node").alias("pivot"), F.count("*").alias("length"))
-    return lookup(postings, heads.where("length > 1"), "list").select("pivot", "node").distinct()
+    shared = lookup(postings, heads.where("length > 1"), "list")
+    return shared.groupBy("pivot", "node").agg(F.count("*").alias("lists"), F.sum("length").alias("weight"))
+
+
+def _merge_alike(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Join the neighbourhoods of pivots that share an eighth of their lists, as they hold mostly the same nodes."""
+    homes = members.where(8 * F.col("lists") >= similarity.sketch_size).groupBy("node").agg(F.min("pivot"))
+    moved = lookup(members, homes.toDF("pivot", "home"), "pivot", "left")
+    return moved.groupBy(F.coalesce("home", "pivot").alias("pivot"), "node").agg(F.sum("weight").alias("weight"))
 
 
 def _texts_of(suspects: DataFrame, docs: DataFrame) -> DataFrame:
@@ -106,16 +118,18 @@ def _blocks_needed(block_docs: int) -> Column:
 
 
 def _into_blocks(members: DataFrame, block_docs: int) -> DataFrame:
-    sizes = members.groupBy("pivot").agg(_blocks_needed(block_docs).alias("blocks"))
+    sizes = members.groupBy("pivot").agg(
+        _blocks_needed(block_docs).alias("blocks"), F.max(F.struct("weight", "node"))["node"].alias("typical")
+    )
     return lookup(members, sizes, "pivot").withColumn("block", F.expr("pmod(xxhash64(pivot, node), blocks)"))
 
 
 def _single_blocks(placed: DataFrame) -> DataFrame:
-    """One tile for each block. The pivot is in all of them, which usually connects them."""
+    """One tile for each block. The most typical node is in all of them, which usually connects them."""
     return placed.selectExpr(
         "pivot",
         "0L AS strip",
-        "explode(IF(node = pivot, sequence(0L, blocks - 1), array(block))) AS block",
+        "explode(IF(node = typical, sequence(0L, blocks - 1), array(block))) AS block",
         "node",
         "node AS component",
         "true AS probe",
