@@ -12,12 +12,16 @@ are ignored.
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.corpus import whole_text
 from starforge.llm.expressions import code_points, cut, let, quoted, running
 
+PART_TURNS = 1000
+
+_TURN = f"coalesce(bigint(turn), {2**63 - 1})"
+
 
 @dataclass(frozen=True)
 class Template:
@@ -41,7 +45,7 @@ class Template:
     def __post_init__(self) -> None:
         controls = self.controls
         nested = sum(inner in outer for inner in controls for outer in controls) > len(controls)
-        overlapping = any(b.startswith(a[cut:]) for a in controls for b in controls for cut in range(1, len(a)))
+        overlapping = any(b.startswith(a[skip:]) for a in controls for b in controls for skip in range(1, len(a)))
         if nested or overlapping or any(len(control) < 2 or "\\" in control for control in controls):
             raise ValueError("control strings need two or more characters and no backslash, and must not overlap")
 
@@ -107,7 +111,7 @@ class Template:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), loss_role: str = "assistant", part_turns: int = 1000
+    turns: DataFrame, template: Template = Template(), loss_role: str = "assistant", part_turns: int = PART_TURNS
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` as `formatted` texts.
 
@@ -117,7 +121,8 @@ def format_conversations(
     """
     source = turns.select(
         "conv_id",
-        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
+        part_of_turn(part_turns).alias("part"),
+        F.expr(_TURN).alias("turn"),
         F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role"),
         whole_text().alias("text"),
     )
@@ -133,7 +138,7 @@ def format_conversations(
 
     # A digest stands in for the source text in the last comparison, which halves the shuffle.
     entry = "struct(turn, role, said.content, said.opening, said.closing, md5(text) AS digest)"
-    parts = rendered.groupBy("conv_id", F.expr(f"turn DIV {part_turns}").alias("part")).agg(
+    parts = rendered.groupBy("conv_id", "part").agg(
         F.expr(f"collect_list({entry}) AS entries"), F.count_if(F.expr("said.content != text")).alias("n_escaped")
     )
     keyed = f"transform(entries, e -> struct(e.turn, e.role, {template.unescape('e.content')} AS text, e AS entry))"
@@ -155,6 +160,10 @@ def format_conversations(
     )
 
 
+def part_of_turn(part_turns: int = PART_TURNS) -> Column:
+    return F.expr(f"{_TURN} DIV {part_turns}")
+
+
 def read_back(rendered: DataFrame, template: Template = Template()) -> DataFrame:
     """Add the `turns` that `formatted` parses into, null if it does not, and the unescaped `loss_text`."""
     under_mask = template.unescape(cut("points", "span.start", "span.stop"))

@@ -5,8 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.chat import format_conversations, read_back
-from starforge.llm.corpus import read_table
+from starforge.llm.chat import format_conversations, part_of_turn, read_back
+from starforge.llm.corpus import join_keys, read_table
 from starforge.llm.decontamination import mark_leaks
 from starforge.llm.language import identify_languages, train_language_filters
 from starforge.llm.line_dedup import remove_repeated_blocks
@@ -19,6 +19,7 @@ from starforge.llm.quality import BASE_RULES, judge_documents
 from starforge.llm.sharding import assign_shards
 from starforge.llm.sketches import Similarity
 from starforge.llm.token_counts import count_tokens
+from starforge.session import write_out
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -82,30 +83,27 @@ def document_token_counts(spark: SparkSession, source: str, tokenizers: str | No
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the text under the loss mask as read back from the output.
 
-    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, needs a conversation to fit a task.
+    A conversation in one part is digested where it lies. SHA-256 cannot be computed in parts, so a longer one
+    has to be put together for this audit, though not for the formatting.
     """
-    parts = read_back(format_conversations(turns)).selectExpr(
-        "conv_id",
-        "part",
-        "size(turns) AS n_turns",
-        "array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS transcript",
-        "loss_text",
-        "length(formatted) AS formatted_chars",
-        "n_escaped",
-    )
+    key = F.struct("conv_id").alias("key")
+    split = write_out(turns.groupBy(key).agg(F.count_distinct(part_of_turn()).alias("n_parts")).where("n_parts > 1"))
+    transcript = "array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
+    digested = {"turns_sha256": transcript, "loss_sha256": "loss_text"}
+    pieces = (F.expr(f"IF(n_parts IS NULL, sha2({text}, 256), {text}) AS {name}") for name, text in digested.items())
+    parts = join_keys(read_back(format_conversations(turns)).select("*", key), split, "key", "left")
     whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("part", "transcript", "loss_text"))).alias("parts"),
-        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_escaped")),
+        F.sort_array(F.collect_list(F.struct("part", *pieces))).alias("parts"),
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss_text")).alias("loss_chars"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+        F.sum("n_escaped").alias("n_escaped"),
     )
-    return whole.selectExpr(
-        "conv_id",
-        "n_turns",
-        "sha2(array_join(parts.transcript, ''), 256) AS turns_sha256",
-        "bigint(length(array_join(parts.loss_text, ''))) AS loss_chars",
-        "sha2(array_join(parts.loss_text, ''), 256) AS loss_sha256",
-        "formatted_chars",
-        "n_escaped",
+    turns_digest, loss_digest = (
+        f"IF(size(parts) = 1, parts[0].{name}, sha2(array_join(parts.{name}, ''), 256)) AS {name}" for name in digested
     )
+    counts = ("formatted_chars", "n_escaped")
+    return whole.selectExpr("conv_id", "n_turns", turns_digest, "loss_chars", loss_digest, *counts)
 
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
