@@ -9,6 +9,7 @@ that fits goes into a table, and the ids are read from that table backwards.
 import re
 from array import array
 from collections.abc import Iterator
+from functools import partial
 from math import inf
 from pathlib import Path
 
@@ -79,31 +80,40 @@ def load_model(path: str) -> ModelProto:
 
 
 class PieceEncoder:
-    """The automaton and merge ranks of a model. Pieces are spelled with plain spaces here."""
+    """Encodes texts word by word, and remembers the ids of frequent words.
+
+    No memo refers back to its owner, so a worker frees them as soon as it moves on to another model.
+    """
 
     def __init__(self, model: "ModelProto", begin: list[int], end: list[int]) -> None:
-        self._ids, self._ranks, self._byte_ids = {}, {}, {}
+        self._prefix = " " * model.normalizer_spec.add_dummy_prefix
+        self._begin, self._end = array("i", begin).tobytes(), array("i", end).tobytes()
+        self._words = Memo(WordEncoder(model).encode, limit=680_000)
+
+    def encode(self, text: str) -> np.ndarray:
+        spaced = self._prefix + text.replace(SPACE_MARK, " ") if text else ""
+        blocks = (b"".join(map(self._words.__getitem__, words)) for words in _word_blocks(spaced))
+        return np.frombuffer(b"".join((self._begin, *blocks, self._end)), np.intc)
+
+
+class WordEncoder:
+    """The automaton and merge ranks of a model. Pieces are spelled with plain spaces here."""
+
+    def __init__(self, model: "ModelProto") -> None:
+        self._ids, ranks, self._byte_ids = {}, {}, {}
         self._automaton = ahocorasick.Automaton()
         for number, entry in enumerate(model.pieces):
             if entry.type == entry.BYTE:
                 self._byte_ids[_byte_of(entry.piece)] = number
             elif entry.type == entry.NORMAL:
                 piece = entry.piece.replace(SPACE_MARK, " ")
-                self._ids[piece], self._ranks[piece] = number, -entry.score
+                self._ids[piece], ranks[piece] = number, -entry.score
                 if len(piece) > 1:
                     self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
-        self._prefix = " " * model.normalizer_spec.add_dummy_prefix
-        self._begin, self._end = array("i", begin).tobytes(), array("i", end).tobytes()
-        self._compatible = Memo(self._test_pair)
-        self._words = Memo(self._encode_word, limit=680_000)
+        self._compatible = Memo(partial(_are_compatible, ranks))
 
-    def encode(self, text: str) -> np.ndarray:
-        spaced = self._prefix + text.replace(SPACE_MARK, " ") if text else ""
-        blocks = (b"".join(map(self._words.__getitem__, words)) for words in _word_blocks(spaced))
-        return np.frombuffer(b"".join((self._begin, *blocks, self._end)), np.intc)
-
-    def _encode_word(self, word: str) -> bytes:
+    def encode(self, word: str) -> bytes:
         # last[n] ends the prefix of n characters. It is the character itself unless a longer match fits.
         last, settled, compatible = ["", *word], 0, self._compatible
         for place, piece in self._automaton.iter(word):
@@ -122,9 +132,10 @@ class PieceEncoder:
         ids.reverse()
         return ids.tobytes()
 
-    def _test_pair(self, pair: tuple[str, str]) -> bool:
-        merged = merge("".join(pair), lambda left, right: self._ranks.get(left + right, inf))
-        return merged == [piece for piece in pair if piece]
+
+def _are_compatible(ranks: dict[str, float], pair: tuple[str, str]) -> bool:
+    merged = merge("".join(pair), lambda left, right: ranks.get(left + right, inf))
+    return merged == [piece for piece in pair if piece]
 
 
 class PieceDecoder:
