@@ -6,8 +6,10 @@
 3. All lists with the same first node form a neighbourhood, which goes to one task, or in blocks to several. There
    the lists of single values give each pair's overlap, the sketch of the pair's union estimates its similarity, and
    pairs that pass are verified on their full shingle sets. Only a spanning forest of the links leaves the task.
-4. In a neighbourhood of several blocks, the nodes outside its largest component are then compared with all blocks.
-   So a large group of near copies costs little more than its size, and still no link between blocks is lost.
+4. Neighbourhoods of several blocks that are not connected by then, such as documents with one passage in common,
+   are regrouped by their rarest shingles. That parts the nodes that cannot be linked, and step 3 is repeated.
+5. Where several blocks and components still remain, the nodes outside the largest component are compared with all
+   blocks. So a large group costs little more than its size, and still no link between blocks is lost.
 
 A text that is null or has no words is linked with nothing. Repeated rows are copies like any others, and each gets
 a result. A null `doc_id` names a group only if no member has an id. An empty table gives an empty result.
@@ -40,13 +42,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     suspects = write_out(nodes.drop("sketch").join(members, "node", "left_semi"))
     texts = write_out(_texts_of(suspects, docs))
     sized = _merge_alike(members, similarity).join(suspects.select("node", "n_shingles"), "node")
-    placed = write_out(_into_blocks(sized, block_docs))
-
-    labels = write_out(connected_components(_find_links(_single_blocks(placed), texts, similarity)))
-    split = placed.where("blocks > 1")
-    if not split.isEmpty():
-        links = _find_links(_across_blocks(split, labels, block_docs), texts, similarity)
-        labels = write_out(_relabel(labels, write_out(connected_components(links))))
+    placed = write_out(_into_blocks(sized.withColumn("component", F.col("node")), block_docs))
+    labels = _label_components(placed, texts, similarity, block_docs)
 
     linked = suspects.join(labels, "node")
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("lowest_id"))
@@ -113,6 +110,24 @@ def _texts_of(suspects: DataFrame, docs: DataFrame) -> DataFrame:
     return found.select("node", "text").dropDuplicates(["node"])
 
 
+def _label_components(placed: DataFrame, texts: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
+    """The `component` of every `node` that is linked with another of one of its neighbourhoods."""
+
+    def merges(tiles: DataFrame) -> DataFrame:
+        return write_out(connected_components(_find_links(tiles, texts, similarity)))
+
+    labels = merges(_single_blocks(placed))
+    crowd = _unsettled(placed, labels)
+    if crowd.isEmpty():
+        return labels
+    placed = write_out(_into_blocks(_by_rarest_shingles(crowd, texts, similarity), block_docs))
+    labels = write_out(_relabel(labels, merges(_single_blocks(placed))))
+    crowd = _unsettled(placed, labels)
+    if crowd.isEmpty():
+        return labels
+    return write_out(_relabel(labels, merges(_across_blocks(crowd, block_docs))))
+
+
 def _blocks_needed(block_docs: int) -> Column:
     return F.ceil(F.greatest(F.count("*") / block_docs, F.sum("n_shingles") / BLOCK_SHINGLES))
 
@@ -131,24 +146,60 @@ def _single_blocks(placed: DataFrame) -> DataFrame:
         "0L AS strip",
         "explode(IF(node = typical, sequence(0L, blocks - 1), array(block))) AS block",
         "node",
-        "node AS component",
+        "component",
         "true AS probe",
         "true AS target",
     )
 
 
-def _across_blocks(placed: DataFrame, labels: DataFrame, block_docs: int) -> DataFrame:
-    """Tiles that set each strip of a neighbourhood's outsiders against each of its blocks."""
-    labelled = write_out(placed.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
+def _unsettled(placed: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of neighbourhoods with several blocks and components. An `outsider` is not in the largest one."""
+    split = placed.where("blocks > 1").drop("component")
+    labelled = split.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = labelled.groupBy("pivot", "component").count()
-    largest = sizes.groupBy("pivot").agg(F.expr("max(struct(count, component)).component AS largest"))
-    outsiders = write_out(lookup(labelled, largest, "pivot").where("component != largest"))
+    largest = sizes.groupBy("pivot").agg(
+        F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("components")
+    )
+    divided = lookup(labelled, largest.where("components > 1"), "pivot")
+    return write_out(divided.withColumn("outsider", F.col("component") != F.col("largest")))
+
+
+def _by_rarest_shingles(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """New neighbourhoods that keep every link between components, by positional filtering (Xiao et al., 2008).
+
+    Only shingles that several components hold can make such a link. A pair's `overlap` is at most what either node
+    has from their rarest common shingle on. So a node is listed only under the shingles that leave it enough for
+    a link with the smallest node of the list, and a common passage lists only the nodes that have little else.
+    """
+
+    def lists_of(postings: DataFrame, measure: Column) -> DataFrame:
+        mixed = (F.min("component") < F.max("component")).alias("mixed")
+        lists = postings.groupBy("shingle").agg(measure, mixed).where("mixed").drop("mixed")
+        return lookup(postings, write_out(lists), "shingle")
+
+    def enough_for(union: str) -> str:
+        return f"100L * overlap >= {similarity.percent} * ({union})"
+
+    hashes = batched(crowd.sparkSession, similarity.shingle_hashes, "array<long>")
+    nodes = crowd.select("node", "component", "n_shingles").distinct()
+    hashed = texts.join(nodes, "node").withColumn("hashes", hashes("text"))
+    shared = lists_of(hashed.select(*nodes.columns, F.explode("hashes").alias("shingle")), F.count("*").alias("length"))
+    overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("length"), "shingle"))
+    rarest = write_out(shared.withColumn("overlap", overlap).where(enough_for("n_shingles")))
+    sized = lists_of(rarest, F.min("n_shingles").alias("smallest"))
+    listed = lists_of(sized.where(enough_for("n_shingles + smallest - overlap")), F.min("node").alias("pivot"))
+    return listed.groupBy("pivot", *nodes.columns).agg(F.count("*").alias("weight"))
+
+
+def _across_blocks(members: DataFrame, block_docs: int) -> DataFrame:
+    """Tiles that set each strip of a neighbourhood's outsiders against each of its blocks."""
+    outsiders = members.where("outsider")
     strips = outsiders.groupBy("pivot").agg(_blocks_needed(block_docs).alias("strips"))
     shared = ("pivot", "node", "component")
     probes = lookup(outsiders, strips, "pivot").selectExpr(
         *shared, "pmod(xxhash64(node), strips) AS strip", "explode(sequence(0L, blocks - 1)) AS block", "true AS probe"
     )
-    targets = lookup(labelled, strips, "pivot").selectExpr(
+    targets = lookup(members, strips, "pivot").selectExpr(
         *shared, "explode(sequence(0L, strips - 1)) AS strip", "block", "false AS probe"
     )
     return probes.unionByName(targets).withColumn("target", ~F.col("probe"))

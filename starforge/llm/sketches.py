@@ -47,11 +47,15 @@ class Similarity:
 
     def sketch(self, text: bytes) -> tuple[int, np.ndarray]:
         """The number of distinct shingles, and their lowest hashes in ascending order."""
+        distinct = self.shingle_hashes(text)
+        return len(distinct), distinct[: self.sketch_size].copy()
+
+    def shingle_hashes(self, text: bytes) -> np.ndarray:
+        """The distinct hashes of all shingles, in ascending order."""
         words = text.lower().split()
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         shingles = np.sort(gram_hashes(hashes, min(self.shingle_words, len(words))).view(np.int64))
-        distinct = np.concatenate((shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]))
-        return len(distinct), distinct[: self.sketch_size].copy()
+        return np.concatenate((shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]))
 
     def shingles(self, text: bytes) -> set[bytes]:
         words = text.lower().split()

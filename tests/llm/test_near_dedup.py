@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from starforge.llm import near_dedup
 from starforge.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from starforge.llm.queries import near_duplicate_groups
 from starforge.llm.sketches import Similarity, Tile
@@ -42,6 +43,25 @@ def test_groups_equal_brute_force_also_across_blocks(spark, width, percent, bloc
     assert by_id(groups, "component_id") == brute_force(texts, width, percent)
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_across_blocks", lambda *_: pytest.fail("all blocks were compared"))
+    # With 14 words of their own, two texts have 78% of their word pairs in common.
+    endings = (" ".join(f"w{number}x{place}" for place in range(14 + number % 40)) for number in range(200))
+    texts = [f"{prose('passage', 100)} {ending}" for ending in endings]
+    texts += [text + " more" for text in texts[:20]]
+    groups = group_near_duplicates(numbered(spark, texts), Similarity(shingle_words=2), block_docs=10)
+    assert by_id(groups, "component_id") == [*range(200), *range(20)]
+
+
+def test_regrouping_keeps_a_pair_exactly_at_the_threshold_together(spark):
+    # The first two have 8 of 10 words in common. The third could share only 8 of 11 with either.
+    texts = ["a b c d e f g h x", "a b c d e f g h y", "a b c d e f g h v w", "a z"]
+    rows = [(node, node, len(text.split()), text.encode()) for node, text in enumerate(texts)]
+    nodes = table(spark, rows, "node long, component long, n_shingles long, text binary")
+    members = near_dedup._by_rarest_shingles(nodes, nodes.select("node", "text"), Similarity(shingle_words=1))
+    assert sorted((row.pivot, row.node) for row in members.collect()) == [(0, 0), (0, 1)]
+
+
 def test_the_threshold_chains_and_very_long_texts(spark):
     long = prose(1, 150_000)
     texts = ["a b c d e", "A\tb c d e\nf", "b c d e f", "a b c d", "É", "é", "x", " X "]
