@@ -20,6 +20,7 @@ from starforge.session import write_out
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
+CAPITAL = r"\p{Lu}"
 
 # The conditions under which a document fails, by name.
 BASE_RULES = {
@@ -35,6 +36,9 @@ RULES = BASE_RULES | {
 # The prior counts as at least and at most this many documents.
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 10_000.0
 
+# A window's hash and its start are packed into one sortable number, the start in this many low bits.
+_START_BITS = 31
+
 
 @dataclass(frozen=True)
 class BetaPrior:
@@ -80,35 +84,53 @@ def measure_documents(docs: DataFrame, origin: str) -> DataFrame:
         domain_of(F.col(origin)).alias("host"),
         whole_text().alias("text"),
     )
+    # Most of a text is small letters and spaces. Dropping them once spares the searches for rarer characters.
     split = texts.selectExpr(
         "*",
+        "regexp_replace(text, '[a-z ]+', '') AS marks",
         f"regexp_extract_all(text, {quoted(WORD)}, 0) AS words",
         f"filter(split(text, '\n'), line -> line RLIKE {quoted(WORD)}) AS lines",
     )
-    # Sorting puts equal three-word windows side by side, so repeats are found in n log n steps.
-    windowed = split.selectExpr(
+    measured = _count_repeated_words(split).selectExpr(
         "doc_id",
         "key",
         "host",
         "bigint(size(words)) AS n_words",
         "bigint(length(array_join(words, ''))) AS word_chars",
-        f"bigint(regexp_count(text, {quoted(SYMBOL)})) AS n_symbols",
-        r"bigint(regexp_count(text, '\\p{Lu}')) AS n_capitals",
+        f"bigint(regexp_count(marks, {quoted(SYMBOL)})) AS n_symbols",
+        f"bigint(regexp_count(marks, {quoted(CAPITAL)})) AS n_capitals",
         "bigint(size(lines)) AS n_lines",
         "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
-        """sort_array(transform(
-               slice(words, 1, greatest(size(words) - 2, 0)),
-               (word, i) -> named_struct('gram', concat_ws(' ', word, words[i + 1], words[i + 2]), 'start', i)
-           )) AS windows""",
+        "n_repeat_words",
     )
-    repeats = "filter(windows, (own, i) -> own.gram IN (get(windows, i - 1).gram, get(windows, i + 1).gram))"
-    repeated = windowed.withColumn("starts", F.expr(f"sort_array({repeats}.start)")).drop("windows")
-    covered = "aggregate(transform(starts, (start, i) -> least(3, get(starts, i + 1) - start)), 0L, (a, b) -> a + b)"
     failures = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in RULES.items())
+    return measured.withColumn("failed_rules", F.expr(f"array_compact(array({failures}))"))
+
+
+def _count_repeated_words(split: DataFrame) -> DataFrame:
+    """Add `n_repeat_words`: how many of a row's `words` lie in a three-word window that it has twice or more.
+
+    Sorting puts equal windows side by side. All windows are sorted as plain numbers, a hash above the start, and
+    only the few that share a hash are then sorted and compared as text.
+    """
+
+    def with_twin(ordered: str, identity: str) -> str:
+        own, *neighbours = map(identity.format, ("own", f"get({ordered}, i - 1)", f"get({ordered}, i + 1)"))
+        return f"filter({ordered}, (own, i) -> {own} IN ({', '.join(neighbours)}))"
+
+    packed = f"shiftleft(xxhash64(word, words[i + 1], words[i + 2]), {_START_BITS}) | i"
+    hashed = f"transform(slice(words, 1, greatest(size(words) - 2, 0)), (word, i) -> {packed})"
+    suspects = with_twin("hashed", f"shiftright({{}}, {_START_BITS})")
+    starts = f"transform({suspects}, own -> int(own & {2**_START_BITS - 1}))"
+    gram = "concat_ws(' ', words[start], words[start + 1], words[start + 2])"
+    windows = f"transform({starts}, start -> named_struct('gram', {gram}, 'start', start))"
+    covered = "aggregate(transform(starts, (start, i) -> least(3, get(starts, i + 1) - start)), 0L, (a, b) -> a + b)"
     return (
-        repeated.withColumn("n_repeat_words", F.expr(covered))
-        .drop("starts")
-        .withColumn("failed_rules", F.expr(f"array_compact(array({failures}))"))
+        split.withColumn("hashed", F.expr(f"sort_array({hashed})"))
+        .withColumn("windows", F.expr(f"sort_array({windows})"))
+        .withColumn("starts", F.expr(f"sort_array({with_twin('windows', '{}.gram')}.start)"))
+        .withColumn("n_repeat_words", F.expr(covered))
+        .drop("hashed", "windows", "starts")
     )
 
 

@@ -31,7 +31,9 @@ def test_measures_by_hand(spark):
     assert "Exchange" not in plan_of(measured) and "EvalPython" not in plan_of(measured)
 
 
-def test_repeats_match_brute_force_even_in_a_very_long_text(spark):
+@pytest.mark.parametrize("hash_bits", [33, 2])
+def test_repeats_match_brute_force_in_a_very_long_text_and_when_hashes_collide(spark, monkeypatch, hash_bits):
+    monkeypatch.setattr(quality, "_START_BITS", 64 - hash_bits)
     draw = random.Random(1)
     texts = [draw.choices("abcd", k=length) for length in range(40)] + [prose(1, 100_000).split() * 2]
 
