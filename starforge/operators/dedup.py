@@ -6,7 +6,7 @@ order and a hot key shrinks to one row per task before the shuffle. Nulls equal
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,17 @@ def keep_last(rows: DataFrame, keys: Sequence[str], *order_by: str) -> DataFrame
     return _keep(F.max_by, rows, keys, order_by)
 
 
+def is_first(keys: Sequence[str], position: str) -> Column:
+    """Window: whether a row has the lowest `position` of its key."""
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(position)) == 1
+
+
+def dedup_for_join(rows: DataFrame, position: str, key: str) -> DataFrame:
+    """`dedup_rows` within the shuffle and sort of an inner join on `key`, which must not be hot. Null keys go."""
+    first = is_first([key, *rows.drop(key, position).columns], position)
+    return rows.dropna(subset=key).repartition(key).withColumn("_first", first).where("_first").drop("_first")
+
+
 def _keep(pick: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     order = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
     # One aggregate per column, not one over a struct, lets Catalyst prune the columns nobody reads.

@@ -10,17 +10,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.calendar import day_of, month_of
+from starforge.operators.columns import stack
 
 ADDRESS = ["zip", "city", "state"]
 
+# A key is hot if it has about this many rows or more.
+HOT_ROWS = 100_000
+_KEY_BINS = 1024
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+
+def has_hot_key(*keys: DataFrame) -> bool:
+    """Whether a non-null value is hot in these one-column frames together.
+
+    All rows are counted into a fixed number of hash bins, so next to nothing is shuffled. A hot key lifts its bin
+    above the mean.
+    """
+    bins = stack(key.toDF("key") for key in keys).dropna().groupBy(F.pmod(F.xxhash64("key"), _KEY_BINS)).count()
+    return bool(bins.agg(F.max("count") - F.sum("count") / _KEY_BINS > HOT_ROWS).first()[0])
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", even: bool = False
+) -> DataFrame:
     """Equi-join in a shape that adaptive execution can split when a key of `rows` is hot.
 
     Spark only splits a join whose two sides come straight from a shuffle, and a table that was just
     grouped by the key does not. `greatest(key, key)` equals the key but hides that partitioning.
+    Keys that are known to be `even` need no splitting, which spares the table that second shuffle.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if even:
+        return rows.join(table, keys, how)
     return rows.join(table.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys}), keys, how)
 
 

@@ -105,6 +105,9 @@ class BuiltStar(Star):
     def _keying(self, name: str) -> Keying:
         return dense_keys(self.specs[name].fields[0].built_type)
 
+    def _is_even(self, details: DataFrame, orders: DataFrame, dims: facts.Dimensions) -> bool:
+        return facts.evenly_spread(details, orders, dims)
+
     def _build(self, name: str) -> DataFrame:
         """The three small dimensions come from large scans and are joined often, so they are computed at once."""
         source, keying = self.extracts, self._keying(name)
@@ -117,13 +120,17 @@ class BuiltStar(Star):
             case "dim_fx":
                 return materialize(dimensions.dim_fx(parse_fx_payloads(source["fx_payloads"]), self.settings))
             case "fact_order_item":
-                return facts.fact_order_item(*self._item_inputs(priced=True), self.settings, keying)
+                items, orders, dims = self._item_sources()
+                even = self._is_even(items, orders, dims)
+                headers = facts.item_headers(orders, dims, self.price_index(), self.settings, even)
+                return facts.fact_order_item(items, headers, dims, self.settings, keying, even)
             case "fact_payment":
-                dims = self._dimensions_of(name)
-                return facts.fact_payment(source["raw_payments"], self._orders(PURCHASED), dims, keying)
+                dims, payments, orders = self._dimensions_of(name), source["raw_payments"], self._orders(PURCHASED)
+                return facts.fact_payment(payments, orders, dims, keying, self._is_even(payments, orders, dims))
             case "fact_review":
                 dims, reviews = self._dimensions_of(name), source.read("raw_reviews", ROW_NO, *REVIEW_COLUMNS)
-                return facts.fact_review(reviews, self._orders(), dims, keying)
+                orders = self._orders()
+                return facts.fact_review(reviews, orders, dims, keying, self._is_even(reviews, orders, dims))
             case _:
                 return self._listed(name, distinct=True)
 
@@ -137,10 +144,13 @@ class BuiltStar(Star):
 
     def _item_inputs(self, priced: bool) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
         """The items, their order headers, and the dimensions."""
+        items, orders, dims = self._item_sources()
+        return items, facts.item_headers(orders, dims, self.price_index() if priced else None, self.settings), dims
+
+    def _item_sources(self) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
         source = self.extracts.parse_whole("raw_orders")
         dims = concurrently(self.spark, self.members, DIMENSION_KEYS)
-        cpi = self.price_index() if priced else None
-        return source["raw_order_items"], facts.item_headers(source["raw_orders"], dims, cpi, self.settings), dims
+        return source["raw_order_items"], source["raw_orders"], dims
 
     def _orders(self, *columns: str) -> DataFrame:
         return self.extracts.read("raw_orders", ROW_NO, "order_id", "customer_id", *columns)
@@ -156,6 +166,10 @@ class DraftStar(BuiltStar):
         # A status is ordered by its text, and a text key would force slow sort-based aggregation on the fact.
         return arbitrary_keys if name == "dim_order_status" else positional_keys
 
+    def _is_even(self, details: DataFrame, orders: DataFrame, dims: facts.Dimensions) -> bool:
+        # A report stays one lazy plan, so it cannot count its keys first.
+        return False
+
     def members(self, dimension: str) -> DataFrame:
         return self._listed(dimension, distinct=False) if dimension in LISTED else self[dimension]
 

@@ -27,6 +27,8 @@ from starforge.session import prepare, scratch_folder
 MAX_PATCHES = 8
 
 _VERSION_DIGITS = 9
+# Most bytes of these tables are ids and keys, which the default Snappy hardly shrinks.
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -216,7 +218,7 @@ class Change:
         if partition_by:
             # A rebalance gathers each partition into few files, and still splits a large one over tasks.
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.store.root}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.store.root}/{folder}", compression=_COMPRESSION)
         return folder
 
 
