@@ -24,7 +24,10 @@ _SLOT = "_slot"
 def add_surrogate_key(
     rows: DataFrame, name: str, order_by: Sequence[Column | str], key_type: str = "bigint", after: int = 0
 ) -> DataFrame:
-    """Number the rows from `after` + 1 without gaps, as the first column. `order_by` must have no ties."""
+    """Number the rows from `after` + 1 without gaps, as the first column.
+
+    `order_by` must have no ties. If it is empty, the rows are numbered where they lie, without a shuffle.
+    """
     ranged = _into_ranges(rows, order_by)
     (starts,) = _range_starts(ranged, [F.count("*")])
     if after + starts[-1] > _LARGEST_KEY[key_type]:
@@ -56,7 +59,8 @@ def count_before(rows: DataFrame, column: str, name: str, descending: bool = Fal
 
 
 def _into_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    return materialize(rows.orderBy(*order_by).withColumn(_SLOT, F.monotonically_increasing_id()))
+    ordered = rows.orderBy(*order_by) if order_by else rows
+    return materialize(ordered.withColumn(_SLOT, F.monotonically_increasing_id()))
 
 
 def _range() -> Column:

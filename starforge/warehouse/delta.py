@@ -85,8 +85,10 @@ class _Merge:
         added = concurrently(spark, self._extend, DIMENSIONS)
         concurrently(spark, self._keep_rows, _ORDER_EXTRACTS)
         dims = {name: flag_keys(self.change.read(DELTA + name), self.star.specs[name]) for name in DIMENSIONS}
-        touched = self._touched_orders(added)
-        concurrently(spark, lambda update: update(touched, dims), (self._items, self._payments, self._reviews))
+        # The first delivery touches every order, so there is nothing to search for. None stands for all.
+        touched = self._touched_orders(added) if PROGRESS in self.store.marks else None
+        orders = self._rows_of(touched, "raw_orders")
+        concurrently(spark, lambda update: update(touched, orders, dims), (self._items, self._payments, self._reviews))
 
     def totals(self) -> DataFrame:
         read, specs = self.change.read, self.star.specs
@@ -131,16 +133,18 @@ class _Merge:
         ]
         return write_out(stack(rows.select("order_id") for rows in sources).dropna().distinct())
 
-    def _rows_of(self, orders: DataFrame, name: str) -> DataFrame:
+    def _rows_of(self, orders: DataFrame | None, name: str) -> DataFrame:
         """All rows delivered so far that belong to these orders, or to none."""
         rows = self.change.read(DELTA + name)
+        if orders is None:
+            return rows
         return materialize(lookup(rows, orders, "order_id", "left_semi").unionByName(rows.where("order_id IS NULL")))
 
-    def _items(self, touched: DataFrame, dims: facts.Dimensions) -> None:
-        change = self.change
-        items, orders = self._rows_of(touched, "raw_order_items"), self._rows_of(touched, "raw_orders")
-        headers = facts.item_headers(orders, dims, self.star.price_index(), self.star.settings)
-        matched = materialize(facts.match_items(items, headers, dims))
+    def _items(self, touched: DataFrame | None, orders: DataFrame, dims: facts.Dimensions) -> None:
+        change, items = self.change, self._rows_of(touched, "raw_order_items")
+        even = facts.evenly_spread(items, orders, dims)
+        headers = facts.item_headers(orders, dims, self.star.price_index(), self.star.settings, even)
+        matched = materialize(facts.match_items(items, headers, dims, even))
         change.upsert(_MATCHES, matched, [ROW_NO])
 
         # A late match can lend its price index to items of any other order, so the loans are made again in full.
@@ -149,28 +153,43 @@ class _Merge:
         )
         loans = add_last_before(lenders, "last_uplift", "lent", ROW_NO, otherwise="first_uplift")
         change.replace(_LOANS, loans.where("order_id IS NOT NULL").select(ROW_NO, "order_id", "lent"))
-        repriced = not_stored(self.store, _LOANS, change.read(_LOANS), [ROW_NO, "lent"]).select("order_id")
-        affected = lookup(change.read(_MATCHES), write_out(touched.union(repriced).distinct()), "order_id", "left_semi")
-        priced = affected.join(change.read(_LOANS).drop("order_id"), ROW_NO, "left")
-        lines = facts.priced_lines(priced.withColumn("uplift", F.coalesce("uplift", "lent")))
+        affected = matched if touched is None else matched.unionByName(self._repriced_matches(touched))
+        borrowers = affected.where("uplift IS NULL").join(change.read(_LOANS).drop("order_id"), ROW_NO, "left")
+        priced = stack([affected.where("uplift IS NOT NULL"), borrowers.withColumn("uplift", F.col("lent"))])
+        lines = facts.priced_lines(priced)
         self._publish("fact_order_item", lines, facts.ORDER_LINE, items.join(matched, ROW_NO, "left_anti"))
 
-    def _payments(self, touched: DataFrame, dims: facts.Dimensions) -> None:
-        payments, orders = self._rows_of(touched, "raw_payments"), self._rows_of(touched, "raw_orders")
-        rows = materialize(facts.fact_payment(payments, orders, dims, positional_keys))
-        waiting = lookup(payments, rows.select("order_id").distinct(), "order_id", "left_anti")
+    def _repriced_matches(self, touched: DataFrame) -> DataFrame:
+        """The stored matches of the other orders in which an item now borrows a different price index."""
+        loans = not_stored(self.store, _LOANS, self.change.read(_LOANS), [ROW_NO, "lent"])
+        repriced = write_out(loans.select("order_id").distinct().join(touched, "order_id", "left_anti"))
+        return lookup(self.store.read(_MATCHES), repriced, "order_id", "left_semi")
+
+    def _payments(self, touched: DataFrame | None, orders: DataFrame, dims: facts.Dimensions) -> None:
+        payments = self._rows_of(touched, "raw_payments")
+        even = facts.evenly_spread(payments, orders, dims)
+        rows = materialize(facts.fact_payment(payments, orders, dims, positional_keys, even))
+        waiting = lookup(payments, rows.select("order_id").distinct(), "order_id", "left_anti", even)
         self._publish("fact_payment", rows, facts.PAYMENT_COLUMNS, waiting)
 
-    def _reviews(self, touched: DataFrame, dims: facts.Dimensions) -> None:
-        # One review id can be on several orders, all of which take part in choosing its row. Structs equate nulls.
-        review = F.struct("review_id").alias("review")
-        ids = write_out(self._rows_of(touched, "raw_reviews").select(review).distinct())
-        rivals = lookup(self.change.read(f"{DELTA}raw_reviews").select(review, "order_id"), ids, "review", "left_semi")
-        involved = write_out(rivals.select("order_id").distinct())
-        reviews, orders = self._rows_of(involved, "raw_reviews"), self._rows_of(involved, "raw_orders")
-        rows = facts.fact_review(reviews, orders, dims, positional_keys).select("*", review).join(ids, "review")
+    def _reviews(self, touched: DataFrame | None, orders: DataFrame, dims: facts.Dimensions) -> None:
+        reviews = self._rows_of(touched, "raw_reviews")
+        even = facts.evenly_spread(self._rows_of(None, "raw_reviews"), self._rows_of(None, "raw_orders"), dims)
+        if touched is None:
+            rows = facts.fact_review(reviews, orders, dims, positional_keys, even)
+        else:
+            # One review id can be on several orders, all of which take part in choosing its row. Structs equate nulls.
+            review = F.struct("review_id").alias("review")
+            ids = write_out(reviews.select(review).distinct())
+            delivered = self.change.read(f"{DELTA}raw_reviews").select(review, "order_id")
+            rivals = lookup(delivered, ids, "review", "left_semi").select("order_id").dropna().distinct()
+            others = write_out(rivals.join(touched, "order_id", "left_anti"))
+            reviews = reviews.unionByName(self._rows_of(others, "raw_reviews").dropna(subset="order_id"))
+            orders = orders.unionByName(self._rows_of(others, "raw_orders").dropna(subset="order_id"))
+            rows = facts.fact_review(reviews, orders, dims, positional_keys, even)
+            rows = rows.select("*", review).join(ids, "review")
         known = lookup(orders, dims["dim_customer"], "customer_id", "left_semi").selectExpr("order_id", "true AS known")
-        checked = lookup(reviews, known.distinct(), "order_id", "left")
+        checked = lookup(reviews, known.distinct(), "order_id", "left", even)
         waiting = checked.where("known IS NULL OR review_creation_date IS NULL")
         self._publish("fact_review", rows, ["review_id"], waiting.drop("known"))
 
@@ -192,7 +211,7 @@ class _Merge:
         compared = judged.drop(key).select("*", same).join(before, "same", "left")
         changed = write_out(compared.where(~F.struct(*values).eqNullSafe(F.col("before"))).drop("same", "before"))
         highest = stored.agg(F.max(key)).first()[0] or 0
-        new = add_surrogate_key(changed.where(F.isnull(key)).drop(key), key, same_by, after=highest)
+        new = add_surrogate_key(changed.where(F.isnull(key)).drop(key), key, order_by=(), after=highest)
         rows = changed.where(F.isnotnull(key)).unionByName(new)
 
         if not (expelled := changed.where("was_loaded AND fault IS NOT NULL")).isEmpty():

@@ -1,5 +1,7 @@
 """A warehouse built from deliveries holds the rows of a full refresh, under keys that stay."""
 
+import re
+
 import pytest
 
 from starforge import TableStore
@@ -10,7 +12,8 @@ from starforge.sqltext import standalone
 from starforge.warehouse.delta import load_delivery
 from starforge.warehouse.refresh import load_warehouse
 from tests.compare import assert_matches_sql
-from tests.extracts import read_rows, write_extracts
+from tests.extracts import CLEAN, read_rows, write_extracts
+from tests.test_plans import recorded_plans
 
 CONTROL_TOTALS = """
     SELECT table_name, loaded_rows, rejected_rows,
@@ -50,3 +53,12 @@ def test_deliveries_end_like_a_full_refresh(spark, messy, tmp_path, target):
     assert compare_warehouses(spark, target, refreshed).where("added + removed + changed > 0").collect() == []
     with pytest.raises(ValueError, match="not built from deliveries"):
         load_delivery(spark, messy, refreshed)
+
+
+@pytest.mark.usefixtures("distributed")
+def test_a_first_delivery_searches_for_no_orders_and_sorts_no_fact(spark, tmp_path, target, configure):
+    configure({"spark.sql.ui.explainMode": "simple", "spark.sql.shuffle.partitions": "2"})
+    with recorded_plans(spark) as plans:
+        log = load_delivery(spark, write_extracts(tmp_path / "source", **CLEAN), target)
+    assert [row.loaded_rows for row in log.where("table_name LIKE 'fact%'").collect()] == [1, 1, 1]
+    assert not re.search(r"Join \[order_id.*LeftSemi|rangepartitioning\((order|review)_id", "".join(plans))
