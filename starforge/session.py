@@ -1,6 +1,8 @@
 """Session set-up and reliable checkpoints."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +48,26 @@ def set_if_unset(spark: SparkSession, options: dict[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def shuffled_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Give every shuffle that the session runs within the block this many partitions, and keep them apart.
+
+    Adaptive execution merges partitions by their compressed bytes, which says little about a task's memory.
+    """
+    options = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only local mode may leave that unset."""
     context = spark.sparkContext

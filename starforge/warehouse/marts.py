@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from starforge.functions.money import cents, money
 from starforge.operators.columns import stack
-from starforge.plans.star import Star, open_star
+from starforge.plans.star import BuiltStar, Star, open_star
+from starforge.schema import FACTS
+from starforge.session import shuffled_into
 from starforge.settings import DEFAULTS, Settings
 from starforge.sinks.store import TableStore
 
+# A task of the summary holds its rows in several sorts and hash tables at once, so tasks are sized by rows.
+SUMMARY_TASK_ROWS = 500_000
+
 _MART_ATTRIBUTES = {
     "dim_customer": ["customer_id", "state AS customer_state"],
     "dim_location": ["latitude", "longitude"],
@@ -29,7 +34,19 @@ def order_summary(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store one row per order across the three facts, which each cover different orders."""
-    return TableStore(spark, target).save("order_summary", summarize_orders(open_star(spark, source, settings)))
+    store, star = TableStore(spark, target), open_star(spark, source, settings)
+    summary = summarize_orders(star)
+    tasks = max(_source_rows(star) // SUMMARY_TASK_ROWS + 1, spark.sparkContext.defaultParallelism)
+    with shuffled_into(spark, tasks):
+        return store.save("order_summary", summary)
+
+
+def _source_rows(star: Star) -> int:
+    """The rows that the summary shuffles by order, counted without building a fact."""
+    if isinstance(star, BuiltStar):
+        names = ("raw_orders", "raw_order_items", "raw_payments", "raw_reviews")
+        return stack(star.extracts.read(name, "order_id") for name in names).count()
+    return stack(star[name].select("order_id") for name in FACTS).count()
 
 
 def summarize_orders(star: Star) -> DataFrame:
